@@ -1,0 +1,132 @@
+"""Score submissions by rules that a template's author puts into its ``definition_json``.
+
+Rules are data rather than code, so any number of templates are scored in one plan::
+
+    {"scoring": {
+        "rules": [
+            {"question_key": "review_rhythm", "weight": 2, "points": {"Weekly": 1, "Yearly": 0.25}},
+            {"section_key": "safety", "question_type": "number", "worst": 40, "best": 0},
+            {"question_type": "rating"}],
+        "bands": [{"label": "ready", "from": 75}, {"label": "developing", "from": 25}],
+        "blanks_score_zero": false}}
+
+A question follows the first rule whose ``question_key``, ``section_key`` and ``question_type`` all
+fit, where given; without one it isn't scored. An answer earns a credit from 0 to 1: the sum of the
+``points`` of its choices or, in a rule without points, the place of its number between ``worst``
+and ``best``, by default the ends of the rating scale. The score is the weighted mean credit in
+percent, and its band is the highest that it reaches.
+"""
+
+import json
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from formlake.functions import variants
+from formlake.functions.answers import (
+    HIGHEST_RATING,
+    LOWEST_RATING,
+    closed_values,
+    json_member,
+    on_rating_scale,
+)
+from formlake.functions.columns import let, once
+from formlake.operators.answers import with_known_keys
+from formlake.operators.marts import QUESTION
+from formlake.operators.scoring import SUBMISSION
+
+# Applies to templates that bring no rules, or faulty ones.
+DEFAULT_SCORING = {"rules": [{"question_type": "rating"}]}
+
+_SCORING = """
+    rules array<struct<question_key string, section_key string, question_type string,
+        weight double, points map<string, double>, worst double, best double>>,
+    bands array<struct<`from` double, label string>>,
+    blanks_score_zero boolean,
+    _corrupt_record string"""
+
+
+def rule_sets(templates: DataFrame) -> DataFrame:
+    """Each template's ``scoring``, its origin ``rules_source`` and its hash ``rules_version``."""
+    is_valid = f"""parsed._corrupt_record IS NULL AND size(parsed.rules) > 0 AND forall(
+        parsed.rules, rule -> rule IS NOT NULL AND nvl(rule.weight, 1) >= 0
+            AND nvl(rule.worst, {LOWEST_RATING}) != nvl(rule.best, {HIGHEST_RATING}))"""
+    source = f"CASE WHEN own IS NULL THEN 'default' WHEN {is_valid} THEN 'template' ELSE 'invalid' END"
+    in_force = F.when(F.col("rules_source") == "template", F.col("own")).otherwise(
+        json.dumps(DEFAULT_SCORING)
+    )
+    return (
+        templates.withColumn("own", variants.json_text(json_member("definition_json", "scoring")))
+        .withColumn("parsed", once(F.from_json("own", _SCORING)))
+        .withColumn("rules_source", F.expr(source))
+        .select(
+            "template_id",
+            "rules_source",
+            F.md5(in_force).alias("rules_version"),
+            once(F.from_json(in_force, _SCORING)).alias("scoring"),
+        )
+    )
+
+
+def question_rules(questions: DataFrame, rules: DataFrame) -> DataFrame:
+    """The scored questions, each with the ``rule`` that it follows and its ``weight``."""
+    fits = " AND ".join(
+        f"nvl(rule.{selector}, {selector}) = {selector}"
+        for selector in ("question_key", "section_key", "question_type")
+    )
+    return (
+        questions.join(rules, "template_id")
+        .withColumn("rule", F.expr(f"get(filter(scoring.rules, rule -> {fits}), 0)"))
+        .where("rule IS NOT NULL")
+        .selectExpr(*QUESTION, "question_type", "rule", "nvl(rule.weight, 1) AS weight")
+    )
+
+
+def rule_scores(
+    templates: DataFrame, submissions: DataFrame, responses: DataFrame, questions: DataFrame
+) -> DataFrame:
+    """One scoring event per submission, under the current rules of its template."""
+    rules = rule_sets(templates)
+    scored_questions = question_rules(questions, rules)
+    earned = (
+        submissions.join(with_known_keys(responses, scored_questions), "submission_id", "left")
+        .join(scored_questions, list(QUESTION), "left")
+        .withColumn("credit", once(_credit()))
+        .groupBy(*SUBMISSION)
+        .agg(
+            F.count("credit").alias("scored_answers"),
+            F.expr("sum(weight * credit) AS earned"),
+            F.expr("sum(nvl2(credit, weight, NULL)) AS answered_weight"),
+        )
+    )
+    form_weights = scored_questions.groupBy("template_id").agg(F.sum("weight").alias("form_weight"))
+    score = """round(100 * if(scoring.blanks_score_zero,
+        try_divide(zeroifnull(earned), form_weight), try_divide(earned, answered_weight)), 9)"""
+    return (
+        earned.join(rules, "template_id")
+        .join(form_weights, "template_id", "left")
+        .withColumn("score", F.expr(score))
+        .selectExpr(
+            *SUBMISSION,
+            "rules_source",
+            "rules_version",
+            "scored_answers",
+            "score",
+            "array_max(filter(scoring.bands, band -> band.`from` <= score)).label AS band",
+        )
+    )
+
+
+def _credit() -> Column:
+    """What an answer earns under its question's rule; null if it gives nothing to score."""
+    points = F.aggregate(
+        closed_values(),
+        F.expr("double(NULL)"),
+        lambda total, value: F.zeroifnull(total) + F.zeroifnull(F.try_element_at("rule.points", value)),
+    )
+    worst, best = f"nvl(rule.worst, {LOWEST_RATING})", f"nvl(rule.best, {HIGHEST_RATING})"
+    credit = F.when(F.isnotnull("rule.points"), points).when(
+        F.expr("question_type != 'rating'") | (F.isnotnull("rule") & on_rating_scale()),
+        F.expr(f"(answer_numeric - {worst}) / ({best} - {worst})"),
+    )
+    return let(credit, lambda raw: F.when(raw < 0, 0.0).when(raw > 1, 1.0).otherwise(raw))
