@@ -1,14 +1,17 @@
 """Cohorts of respondents with similar maturity across sections."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formlake.session import cut_lineage
+from formlake.session import cut_lineage, run_together
 
 SEGMENTS = 4
-SEED = 1
+# k-means can settle in a poor optimum, so the tightest result of several starts is kept.
+STARTS = 3
 
 
 def maturity_profiles(ratings: DataFrame) -> DataFrame:
@@ -45,7 +48,9 @@ def with_segments(profiles: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     points = cut_lineage(profiles).withColumn("features", array_to_vector("profile"))
     if points.isEmpty():
         return points.selectExpr(*profiles.columns, "0 AS segment")
-    model = KMeans(k=segments, seed=SEED, maxIter=50, tol=0.01).fit(points)
+    starts = (KMeans(k=segments, seed=seed, maxIter=50, tol=0.01) for seed in range(STARTS))
+    fitted = run_together(points.sparkSession, *(partial(start.fit, points) for start in starts))
+    model = min(fitted, key=lambda each: each.summary.trainingCost)
     levels = [centre.mean() for centre in model.clusterCenters()]
     by_level = sorted(range(len(levels)), key=levels.__getitem__)
     segment = (F.array_position(F.lit(by_level), F.col("prediction")) - 1).cast("int")

@@ -91,12 +91,12 @@ def decode(messages: DataFrame, columns: Mapping[str, str], keep: Sequence[str]
     Nearly all payloads are parsed once, by ``from_json``. It is lenient with damaged text and
     repeated members, so the few payloads that it stumbles over are checked by a second parser.
     """
-    # The hash is only reached if nothing follows the payload's object.
-    sealed = """'{"event":' || string(message_value) || ',"seal":' || hash(message_value) || '}'"""
-    schema = f"event struct<{ddl(columns)}>, seal int, damaged string"
+    # The hash only comes second if nothing follows the payload's object.
+    sealed = """'{"pair":[' || string(message_value) || ',{"seal":' || hash(message_value) || '}]}'"""
+    schema = f"pair array<struct<{ddl(columns)}, seal int>>, damaged string"
     parsed = messages.select(
         "*", F.inline(F.array(F.from_json(F.expr(sealed), schema, _STRICT_JSON)))
-    )
+    ).selectExpr("*", "get(pair, 0) AS event", "get(pair, 1).seal AS seal")
     checked = let(
         variants.members(variants.parse(payload())), lambda members: _checked(members, columns)
     )

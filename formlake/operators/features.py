@@ -81,8 +81,11 @@ def monthly_snapshots(
     )
     so_far = Window.partitionBy("respondent_id").orderBy("enters")
     holds_until = F.coalesce(F.add_months(F.lead("enters").over(so_far), -1), F.lit(last))
+    follows_directly = F.add_months(F.lag("enters").over(so_far), 1) == F.col("enters")
+    carried_over = F.when(follows_directly, F.lag("still_recent").over(so_far)).otherwise(0)
     totals = entering.withColumns(
         {
+            "recent": F.col("recent") + carried_over,
             **{name: F.sum(name).over(so_far) for name in ("submissions", "ratings", "rating_sum")},
             "first_day": F.min("first_day").over(so_far),
             "holds_until": holds_until,

@@ -77,10 +77,10 @@ def _in_slices(
     slices = Window.partitionBy(*keys).orderBy("slice")
     seams = (
         sliced.groupBy(*slice_keys)
-        .agg(F.count("*").alias("size"), F.min(row).alias("head"), F.max(row).alias("tail"))
+        .agg(F.count("*").alias("slice_rows"), F.min(row).alias("head"), F.max(row).alias("tail"))
         .select(
             *slice_keys,
-            (F.sum("size").over(slices) - F.col("size")).alias("rows_before"),
+            (F.sum("slice_rows").over(slices) - F.col("slice_rows")).alias("rows_before"),
             F.lag("tail").over(slices).alias("row_before"),
             F.lead("head").over(slices).alias("row_after"),
         )

@@ -125,8 +125,9 @@ def _credit() -> Column:
         lambda total, value: F.zeroifnull(total) + F.zeroifnull(F.try_element_at("rule.points", value)),
     )
     worst, best = f"nvl(rule.worst, {LOWEST_RATING})", f"nvl(rule.best, {HIGHEST_RATING})"
-    credit = F.when(F.isnotnull("rule.points"), points).when(
-        F.expr("question_type != 'rating'") | (F.isnotnull("rule") & on_rating_scale()),
-        F.expr(f"(answer_numeric - {worst}) / ({best} - {worst})"),
+    credit = (
+        F.when(F.isnull("rule") | (F.expr("question_type = 'rating'") & ~on_rating_scale()), None)
+        .when(F.isnotnull("rule.points"), points)
+        .otherwise(F.expr(f"(answer_numeric - {worst}) / ({best} - {worst})"))
     )
     return let(credit, lambda raw: F.when(raw < 0, 0.0).when(raw > 1, 1.0).otherwise(raw))

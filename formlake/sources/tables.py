@@ -50,7 +50,8 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows that the table holds now."""
-        self.spark.catalog.refreshTable(self.full_name)
+        if self.exists():
+            self.spark.catalog.refreshTable(self.full_name)
         return self.spark.table(self.full_name)
 
     def count(self) -> int:
