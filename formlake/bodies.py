@@ -1,6 +1,7 @@
 """The request bodies that intake accepts: their members, types, defaults and limits."""
 
 from dataclasses import dataclass
+from typing import Literal
 
 from formlake.schemas import MAX_LENGTHS, QUESTION_TYPES
 
@@ -8,17 +9,9 @@ TEMPLATES_ROUTE = "/templates"
 SUBMISSIONS_ROUTE = "/submissions"
 DEFAULT_CHANNEL = "virtual"
 
-# The kinds of JSON value that can stand for each type. An integer is a whole number, or a string
-# of digits with an optional sign.
-JSON_KINDS = {
-    "string": ("string",),
-    "integer": ("number", "string"),
-    "boolean": ("boolean",),
-    "object": ("object",),
-    "list": ("list",),
-    "list_of_objects": ("list",),
-    "object_or_list": ("object", "list"),
-}
+type MemberType = Literal[
+    "string", "integer", "boolean", "object", "list_of_objects", "object_or_list"
+]
 
 
 @dataclass(frozen=True)
@@ -26,7 +19,7 @@ class Member:
     """A member of a JSON object. Only a nullable member may be null, even if it has a default."""
 
     name: str
-    type: str
+    type: MemberType
     default: str | int | bool | None = None
     nullable: bool = False
     max_length: int | None = None
@@ -37,11 +30,6 @@ class Member:
         """Whether an object without this member is faulty."""
         return self.default is None and not self.nullable
 
-    @property
-    def kinds(self) -> tuple[str, ...]:
-        """The kinds of JSON value that the member may hold."""
-        return JSON_KINDS[self.type] + (("null",) if self.nullable else ())
-
 
 @dataclass(frozen=True)
 class Body:
@@ -52,6 +40,11 @@ class Body:
     list_name: str
     item_members: tuple[Member, ...]
 
+    @property
+    def names_template(self) -> bool:
+        """Whether the body points to a template, which must then exist."""
+        return any(member.name == "template_id" for member in self.members)
+
 
 def _bounded(name: str, default: str | None = None) -> Member:
     return Member(name, "string", default, max_length=MAX_LENGTHS[name])

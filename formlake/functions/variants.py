@@ -4,10 +4,10 @@ In a variant column, SQL null stands for an absent member or broken JSON, while
 value of kind ``null``.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formlake.functions.columns import let
+from formlake.functions.columns import let, once
 
 # How schema_of_variant begins for each kind of JSON value.
 _KINDS = """map(
@@ -16,20 +16,24 @@ _KINDS = """map(
 
 
 def parse(text: Column) -> Column:
-    """Parse untrusted text: null unless all of it is exactly one JSON value.
-
-    Spark stops reading after the first value and ignores the rest. Parsing ``[text, hash]`` and
-    finding the hash in second place proves that there is no rest.
-    """
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-    return let(
-        sealed,
-        lambda pair: F.when(
-            F.try_variant_get(pair, "$[1]", "bigint") == seal,
-            F.try_variant_get(pair, "$[0]", "variant"),
-        ),
-    )
+    """Parse untrusted text: null unless all of it is exactly one JSON value."""
+    return let(_parse_sealed(text), lambda pair: _unseal(pair, text, "variant"))
+
+
+def with_parsed(rows: DataFrame, name: str, text: Column, data_type: str = "variant") -> DataFrame:
+    """Add ``parse(text)``, cast to a type. Unlike :func:`parse`, this stays in generated code."""
+    sealed = rows.withColumn(name, once(_parse_sealed(text)))
+    return sealed.withColumn(name, once(_unseal(F.col(name), text, data_type)))
+
+
+def _parse_sealed(text: Column) -> Column:
+    """Parse ``[text, hash]``, because Spark would ignore whatever follows the first value."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text), F.lit("]")))
+
+
+def _unseal(pair: Column, text: Column, data_type: str) -> Column:
+    is_whole = F.try_variant_get(pair, "$[1]", "bigint") == F.xxhash64(text)
+    return F.when(is_whole, F.try_variant_get(pair, "$[0]", data_type))
 
 
 def kind(value: Column) -> Column:

@@ -1,13 +1,14 @@
 """Event contracts: which members each topic's payloads must have, and what to do with the rest."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formlake.functions import variants
 from formlake.functions.answers import has_content
-from formlake.functions.columns import once
 from formlake.operators.events import payload
-from formlake.schemas import RESPONSE_EVENT, SUBMISSION_EVENT
+from formlake.schemas import RESPONSE_EVENT, SUBMISSION_EVENT, ddl
 
 _IDENTITY = ("event_type", "event_time", "submission_id", "template_id", "respondent_id")
 
@@ -18,65 +19,68 @@ REQUIRED_MEMBERS = {
 }
 OPTIONAL_MEMBERS = {"submissions": (), "responses": ("answer_text", "answer_numeric")}
 
-_MEMBER_TYPES = SUBMISSION_EVENT | RESPONSE_EVENT
 _HAS_TYPE = {
     "string": "schema_of_variant({0}) = 'STRING'",
     "int": "schema_of_variant({0}) = 'BIGINT' AND try_cast({0} AS int) IS NOT NULL",
 }
+_MEMBER_TYPES = {
+    name: data_type
+    for name, data_type in (SUBMISSION_EVENT | RESPONSE_EVENT).items()
+    if data_type in _HAS_TYPE
+}
 
 
 def contract_violations(messages: DataFrame) -> DataFrame:
     """One row per message and member that breaks the contract of the message's ``topic``."""
-    return _parsed(messages).select(
-        "topic", "topic_partition", "topic_offset", F.inline(_violations())
+    findings = ", ".join(f"'{field}', {reason}" for field, reason in _reasons().items())
+    return (
+        _with_members(messages)
+        .selectExpr(
+            "topic",
+            "topic_partition",
+            "topic_offset",
+            f"stack({len(_reasons())}, {findings}) AS (field, reason)",
+        )
+        .where("reason IS NOT NULL")
     )
 
 
 def with_dead_letter_reason(messages: DataFrame) -> DataFrame:
     """Add the ``reason`` why consumers can't use a message; null for a good one."""
+    is_good = f"coalesce({', '.join(_reasons().values())}) IS NULL AS is_good"
+    checked = _with_members(messages).selectExpr(
+        *messages.columns, f"inline(array(struct({is_good}, members IS NOT NULL AS is_object)))"
+    )
     reason = (
-        F.when(
-            F.isnull("document"), F.when(has_content(payload()), "unparseable").otherwise("empty")
-        )
-        .when(F.isnull("members"), "not_object")
-        .when(F.size(_violations()) > 0, "contract")
+        F.when(F.col("is_good"), None)
+        .when(F.col("is_object"), "contract")
+        .when(~has_content(payload()), "empty")
+        .when(F.isnull(variants.parse(payload())), "unparseable")
+        .otherwise("not_object")
     )
-    return _parsed(messages).select(*messages.columns, reason.alias("reason"))
+    return checked.select(*messages.columns, reason.alias("reason"))
 
 
-def _checked_members(topic: str) -> tuple[str, ...]:
-    return (*REQUIRED_MEMBERS[topic], *OPTIONAL_MEMBERS[topic])
+def _with_members(messages: DataFrame) -> DataFrame:
+    """Add the payload's checked ``members`` as a struct of variants; null if it is no object."""
+    members = ddl(dict.fromkeys(_MEMBER_TYPES, "variant"))
+    return variants.with_parsed(messages, "members", payload(), f"struct<{members}>")
 
 
-def _parsed(messages: DataFrame) -> DataFrame:
-    """Add the payload as a ``document`` and, if that is an object, its checked ``members``."""
-    names = dict.fromkeys(name for topic in REQUIRED_MEMBERS for name in _checked_members(topic))
-    members = "struct<{}>".format(", ".join(f"{name} variant" for name in names))
-    return messages.withColumn("document", once(variants.parse(payload()))).withColumn(
-        "members", once(F.try_variant_get("document", "$", members))
-    )
-
-
-def _violations() -> Column:
-    """The message's violations, as an array of ``field`` and ``reason``."""
-    per_topic = " ".join(
-        "WHEN topic = '{}' THEN array({})".format(
-            topic, ", ".join(_finding(topic, name) for name in _checked_members(topic))
-        )
-        for topic in REQUIRED_MEMBERS
-    )
-    return F.expr(
-        f"""filter(
-            CASE WHEN members IS NULL THEN array(struct('$' AS field, 'not_object' AS reason))
-            {per_topic} END,
-            finding -> finding.reason IS NOT NULL)"""
-    )
+def _reasons() -> dict[str, str]:
+    """For the payload, ``$``, and for each member: why it breaks the contract, or null."""
 
+    def among(members: Mapping[str, Sequence[str]], name: str) -> str:
+        topics = (f"topic = '{topic}'" for topic, names in members.items() if name in names)
+        return " OR ".join(topics) or "false"
 
-def _finding(topic: str, name: str) -> str:
-    value = f"members.{name}"
-    if_absent = "'missing'" if name in REQUIRED_MEMBERS[topic] else "NULL"
-    return f"""struct('{name}' AS field, CASE
-        WHEN {value} IS NULL OR is_variant_null({value}) THEN {if_absent}
-        WHEN NOT ({_HAS_TYPE[_MEMBER_TYPES[name]].format(value)}) THEN 'wrong_type'
-    END AS reason)"""
+    reasons = {"$": "if(members IS NULL, 'not_object', NULL)"}
+    for name, data_type in _MEMBER_TYPES.items():
+        value, required = f"members.{name}", among(REQUIRED_MEMBERS, name)
+        reasons[name] = f"""CASE
+            WHEN members IS NULL OR NOT ({required} OR {among(OPTIONAL_MEMBERS, name)}) THEN NULL
+            WHEN {_HAS_TYPE[data_type].format(value)} THEN NULL
+            WHEN schema_of_variant({value}) != 'VOID' THEN 'wrong_type'
+            WHEN {required} THEN 'missing'
+        END"""
+    return reasons

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from formlake import names
 from formlake.functions import variants
-from formlake.functions.columns import all_of, let, once
+from formlake.functions.columns import let, once
 from formlake.functions.times import format_event_time, parse_event_time
 from formlake.schemas import RESPONSE_EVENT, STRING_MAP, SUBMISSION_EVENT, ddl
 
@@ -87,41 +87,53 @@ def decode(messages: DataFrame, columns: Mapping[str, str], keep: Sequence[str]
 
     A payload that is no JSON object gives a row of nulls, and a mistyped int or map nulls that
     column alone. String columns and map values hold other JSON values as compact text.
+    """
+    return _with_event(messages, columns).selectExpr(*keep, "inline(array(event))")
+
+
+def _with_event(messages: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Add the payload as an ``event`` struct; null if it is no JSON object.
 
     Nearly all payloads are parsed once, by ``from_json``. It is lenient with damaged text and
     repeated members, so the few payloads that it stumbles over are checked by a second parser.
     """
     # The hash only comes second if nothing follows the payload's object.
-    sealed = """'{"pair":[' || string(message_value) || ',{"seal":' || hash(message_value) || '}]}'"""
-    schema = f"pair array<struct<{ddl(columns)}, seal int>>, damaged string"
-    parsed = messages.select(
-        "*", F.inline(F.array(F.from_json(F.expr(sealed), schema, _STRICT_JSON)))
-    ).selectExpr("*", "get(pair, 0) AS event", "get(pair, 1).seal AS seal")
+    sealed = """'{"pair":[' || string(message_value) || ',{"seal":' || xxhash64(message_value) || '}]}'"""
+    schema = f"pair array<struct<{ddl(columns)}, seal bigint>>, damaged string"
+    parsed = messages.withColumn("parsed", F.from_json(F.expr(sealed), schema, _STRICT_JSON))
+    as_read = F.expr("struct({})".format(", ".join(f"{_read(name)} AS {name}" for name in columns)))
     checked = let(
         variants.members(variants.parse(payload())), lambda members: _checked(members, columns)
     )
-    event = F.when(_is_regular(columns), F.col("event")).otherwise(checked)
-    return parsed.select(*keep, F.inline(F.array(event)))
+    return parsed.withColumn("event", F.when(_is_regular(columns), as_read).otherwise(checked))
+
+
+def _read(name: str) -> str:
+    """A member as ``from_json`` has read it."""
+    return f"get(parsed.pair, 0).{name}"
 
 
 def _is_regular(columns: Mapping[str, str]) -> Column:
     """Whether ``from_json`` has read the event just as it should be stored."""
-    texts = [f"event.{name}" for name, data_type in columns.items() if data_type == "string"]
-    maps = [f"event.{name}" for name, data_type in columns.items() if data_type == STRING_MAP]
+    texts = [_read(name) for name, data_type in columns.items() if data_type == "string"]
+    maps = [_read(name) for name, data_type in columns.items() if data_type == STRING_MAP]
     all_text = ", ".join(["''", *texts, *(f"map_values({column})" for column in maps)])
     conditions = [
-        "damaged IS NULL AND seal = hash(message_value)",
+        "parsed.damaged IS NULL AND get(parsed.pair, 0) IS NOT NULL",
+        "get(parsed.pair, 1).seal = xxhash64(message_value)",
         rf"NOT contains(concat_ws({all_text}), r'\uD')",
         *(f"size(array_distinct(map_keys({column}))) <=> size({column})" for column in maps),
     ]
-    return all_of(map(F.expr, conditions))
+    return F.expr(" AND ".join(conditions))
 
 
 def _checked(members: Column, columns: Mapping[str, str]) -> Column:
     """The event, with types and repeated members settled by its variant ``members``."""
 
     def column(name: str, data_type: str) -> Column:
-        value, read = members[name], F.expr(f"event.{name}")
+        value, read = members[name], F.expr(_read(name))
+        if data_type == "variant":
+            return value
         if data_type == "int":
             return variants.int_literal(value)
         if data_type == "string":
@@ -160,15 +172,13 @@ def decode_responses_losslessly(messages: DataFrame) -> DataFrame:
     ``picks`` holds the strings of a list, whether it was sent bare or inside ``value``. Messages
     whose payload is no JSON object are left out.
     """
-    objects = messages.withColumn(
-        "members", once(variants.members(variants.parse(payload())))
-    ).where("members IS NOT NULL")
-    events = decode_responses(
-        objects.withColumn("answer", F.expr("members['answer_json']")),
-        only=["submission_id", "question_key", "event_time", "answer_text", "answer_numeric"],
-        keep=["topic_partition", "topic_offset", "answer"],
+    events = (
+        _with_event(messages, RESPONSE_EVENT | {"answer_json": "variant"})
+        .withColumn("event", once(F.col("event")))
+        .where("event IS NOT NULL")
+        .select("topic_partition", "topic_offset", "event.*")
     )
-    answer = F.col("answer")
+    answer = F.col("answer_json")
     return events.select(
         "topic_partition",
         "topic_offset",

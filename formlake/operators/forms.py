@@ -3,12 +3,12 @@
 Edits are ordered by the browser's clock and then by id; their arrival plays no role.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formlake.bodies import DEFAULT_CHANNEL
 from formlake.functions import variants
-from formlake.functions.columns import let, once
+from formlake.functions.columns import once
 from formlake.operators.ordering import (
     MAX_GROUP_ROWS,
     crowded_keys,
@@ -92,47 +92,39 @@ def drop_off(edits: DataFrame, questions: DataFrame) -> DataFrame:
 
 def submission_requests(edits: DataFrame, questions: DataFrame) -> DataFrame:
     """One row per form of a known template: a slot for every question, and the request ``body``."""
-    answers = _with_known_key(last_edits(edits), questions)
-    entry = F.expr("if(known_key IS NULL, NULL, struct(known_key, value_json))")
+    answers = _with_slot(_with_known_key(last_edits(edits), questions))
     forms = answers.groupBy("form_id").agg(
         F.max(F.struct(*EDIT_ORDER, "template_id", "respondent_id")).alias("top"),
-        F.map_from_entries(F.collect_list(entry)).alias("entries"),
-    )
-
-    def slot(key: Column) -> Column:
-        value = variants.parse(F.try_element_at("entries", key))
-        return let(value, lambda parsed: _routed(key, parsed))
-
-    body = F.struct(
-        "template_id",
-        "respondent_id",
-        F.lit(DEFAULT_CHANNEL).alias("channel"),
-        F.transform("slots", lambda routed: routed.dropFields("value_kind")).alias("answers"),
+        F.expr("collect_list(nvl2(known_key, struct(known_key, slot), NULL)) AS entries"),
     )
+    slots = """transform(question_keys, key -> struct(
+        key AS question_key, nvl(filled[key].value_kind, 'none') AS value_kind,
+        filled[key].answer_text, filled[key].answer_numeric, filled[key].answer_json))"""
+    body = f"""struct(template_id, respondent_id, '{DEFAULT_CHANNEL}' AS channel,
+        transform(slots, slot -> struct(slot.question_key, slot.answer_text, slot.answer_numeric,
+            parse_json(slot.answer_json) AS answer_json)) AS answers)"""
     return (
-        forms.select("form_id", "top.template_id", "top.respondent_id", "entries")
+        forms.selectExpr("form_id", "top.*", "map_from_entries(entries) AS filled")
         .join(_keys_per_template(questions), "template_id")
-        .withColumn("slots", F.transform("question_keys", slot))
-        .withColumn("body", F.to_json(body, {"ignoreNullFields": "false"}))
+        .withColumn("slots", F.expr(slots))
+        .withColumn("body", F.to_json(F.expr(body), {"ignoreNullFields": "false"}))
         .select("form_id", "template_id", "respondent_id", "slots", "body")
     )
 
 
-def _routed(key: Column, value: Column) -> Column:
-    """Put a value into the answer column for its own JSON type, not for the question's type."""
-
-    def route(kind: Column) -> Column:
-        is_json = kind.isin("boolean", "list")
-        value_kind = F.when(kind == "string", "text").when(is_json | (kind == "number"), kind)
-        return F.struct(
-            key.alias("question_key"),
-            value_kind.otherwise("none").alias("value_kind"),
-            F.when(kind == "string", value.cast("string")).alias("answer_text"),
-            F.when(kind == "number", value.cast("double")).alias("answer_numeric"),
-            F.when(is_json, F.struct(value.alias("value"))).alias("answer_json"),
-        )
-
-    return let(variants.kind(value), route)
+def _with_slot(answers: DataFrame) -> DataFrame:
+    """Put each value into the answer column for its own JSON type, not for the question's type."""
+    slot = """struct(
+        CASE WHEN kind = 'string' THEN 'text' WHEN kind IN ('number', 'boolean', 'list') THEN kind
+            END AS value_kind,
+        if(kind = 'string', string(value), NULL) AS answer_text,
+        if(kind = 'number', double(value), NULL) AS answer_numeric,
+        if(kind IN ('boolean', 'list'), '{"value":' || string(value) || '}', NULL) AS answer_json)"""
+    return (
+        variants.with_parsed(answers, "value", F.col("value_json"))
+        .withColumn("kind", variants.kind(F.col("value")))
+        .withColumn("slot", once(F.expr(slot)))
+    )
 
 
 def _keys_per_template(questions: DataFrame) -> DataFrame:

@@ -1,27 +1,42 @@
 """Validate logged requests in bulk, decide on each as a whole, and type the accepted ones.
 
-A body is parsed once and checked inside its own row, with the rules of ``formlake.bodies`` as a
-literal, so the only shuffle is the one that drops repeated log rows.
+A body is parsed once and checked inside its own row, by expressions that are generated from the
+rules in ``formlake.bodies``. The only shuffle is the one that drops repeated log rows.
 """
 
-from collections.abc import Sequence
-from dataclasses import asdict
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formlake.bodies import BODIES, SUBMISSIONS_ROUTE, Body, Member
-from formlake.functions import variants
-from formlake.functions.columns import constant, let, once
+from formlake.bodies import BODIES, Body, Member
+from formlake.functions.columns import once
+from formlake.functions.variants import with_parsed
+from formlake.operators.joins import union_all
 
 ACCEPTED = "outcome = 'accepted'"
 REJECTED = "outcome != 'accepted'"
 DECISION = ("request_id", "received_at", "route", "body", "outcome")
 
-_RULES = """array<struct<name string, type string, kinds array<string>, required boolean,
-    max_length int, choices array<string>>>"""
-_SPECS = f"map<string, struct<members {_RULES}, list_name string, item_members {_RULES}>>"
-_SCALAR_TYPES = {"string": "string", "integer": "int", "boolean": "boolean"}
+# Whether a variant has each type. An integer is a whole number or a string of digits with an
+# optional sign; a variant spells 3.0 as 3, and only numbers with an exponent become doubles.
+_HAS_TYPE = {
+    "string": "schema_of_variant({0}) = 'STRING'",
+    "integer": r"""schema_of_variant({0}) = 'BIGINT' OR string({0}) RLIKE r'\A[+-]?\d+\z'
+        OR schema_of_variant({0}) = 'DOUBLE' AND rint(double({0})) = double({0})""",
+    "boolean": "schema_of_variant({0}) = 'BOOLEAN'",
+    "object": "try_cast({0} AS struct<>) IS NOT NULL",
+    "list_of_objects": "forall(try_cast({0} AS array<struct<>>), each -> each IS NOT NULL)",
+    "object_or_list": """try_cast({0} AS struct<>) IS NOT NULL
+        OR try_cast({0} AS array<variant>) IS NOT NULL""",
+}
+# Free-form values are cast to string, which gives their JSON text.
+_COLUMN_TYPES = {"integer": "int", "boolean": "boolean"}
+
+
+def on_route(requests: DataFrame, body: Body) -> DataFrame:
+    """The requests that are meant to carry this body."""
+    return requests.where(f"route = '{body.route}'")
 
 
 def schema_faults(requests: DataFrame, body: Body) -> DataFrame:
@@ -29,141 +44,113 @@ def schema_faults(requests: DataFrame, body: Body) -> DataFrame:
 
     Limits are the store's concern and are left to :func:`decide`.
     """
+    item_path = f"if(place > 0, format_string('{body.list_name}[%d]', place - 1), NULL)"
     return (
-        _parsed(on_route(requests, body))
-        .select("request_id", F.inline(_faults()))
+        _parsed(on_route(requests, body), body)
+        .selectExpr("request_id", f"posexplode({_faults(body)}) AS (place, faults)")
+        .selectExpr("request_id", "place", "inline(faults)")
         .where("reason != 'over_limit'")
+        .selectExpr(
+            "request_id", f"nvl(nullif(concat_ws('.', {item_path}, name), ''), '$') AS path", "reason"
+        )
         .distinct()
     )
 
 
-def on_route(requests: DataFrame, body: Body) -> DataFrame:
-    """The requests that are meant to carry this body."""
-    return requests.where(F.col("route") == body.route)
-
-
-def decide(requests: DataFrame, templates: DataFrame | None = None) -> DataFrame:
-    """Give each distinct request its ``outcome``: accepted, or the first reason to reject it.
+def decide(requests: DataFrame, body: Body, templates: DataFrame | None = None) -> DataFrame:
+    """Give each distinct request of a route its ``outcome``: accepted, or why it is rejected.
 
-    One faulty question or answer rejects the whole request. Submissions must name one of
-    ``templates``, which may be left out when there are none among the requests.
+    One faulty question or answer rejects the whole request. An accepted request also gets its body
+    as a ``typed`` struct with the defaults filled in. A body that names a template must name one of
+    ``templates``.
     """
-    parsed = _parsed(requests.distinct()).withColumn("faults", once(_faults()))
-    if templates is None:
-        parsed = parsed.withColumn("known_template", F.lit(None))
-    else:
+    parsed = _parsed(on_route(requests, body).distinct(), body)
+    unknown_template = "false"
+    if body.names_template:
         known = templates.selectExpr("template_id AS known_template")
         parsed = parsed.join(known, F.expr("known_template = string(members.template_id)"), "left")
+        unknown_template = "known_template IS NULL"
+    typed_items = f"transform(items, item -> struct({_typed('item', body.item_members)}))"
+    checked = parsed.selectExpr(
+        "*",
+        f"flatten({_faults(body)}).reason AS reasons",
+        f"struct({_typed('members', body.members)}, {typed_items} AS {body.list_name}) AS typed",
+    )
+    keys = f"typed.{body.list_name}.question_key"
     outcome = f"""CASE
-        WHEN spec IS NULL THEN 'unknown_route'
-        WHEN exists(faults, fault -> fault.reason != 'over_limit') THEN 'invalid_body'
-        WHEN size(faults) > 0 THEN 'over_limit'
-        WHEN size(array_distinct(transform(items, item -> string(item.question_key)))) < size(items)
-            THEN 'repeated_key'
-        WHEN route = '{SUBMISSIONS_ROUTE}' AND known_template IS NULL THEN 'unknown_template'
+        WHEN size(array_remove(reasons, 'over_limit')) > 0 THEN 'invalid_body'
+        WHEN size(reasons) > 0 THEN 'over_limit'
+        WHEN size(array_distinct({keys})) < size({keys}) THEN 'repeated_key'
+        WHEN {unknown_template} THEN 'unknown_template'
         ELSE 'accepted'
     END"""
-    return parsed.withColumn("outcome", F.expr(outcome)).select(*DECISION, "members", "items")
-
-
-def with_typed_body(decided: DataFrame, body: Body) -> DataFrame:
-    """Replace the text of each accepted body by a ``typed`` struct, with its defaults filled in.
-
-    Free-form members stay JSON text. Rejected requests keep their ``body`` instead.
-    """
-    items = F.transform("items", lambda item: F.struct(*_typed(item, body.item_members)))
-    typed = F.struct(*_typed(F.col("members"), body.members), items.alias(body.list_name))
-    return decided.withColumns(
-        {"typed": F.when(F.expr(ACCEPTED), typed), "body": F.expr(f"if({REJECTED}, body, NULL)")}
-    ).select(*DECISION, "typed")
+    return checked.withColumn("outcome", once(F.expr(outcome))).select(*DECISION, "typed")
 
 
-def _typed(values: Column, members: Sequence[Member]) -> list[Column]:
-    def typed(member: Member) -> Column:
-        value = values[member.name]
-        scalar_type = _SCALAR_TYPES.get(member.type)
-        value = value.try_cast(scalar_type) if scalar_type else variants.json_text(value)
-        return value if member.default is None else F.coalesce(value, F.lit(member.default))
-
-    return [typed(member).alias(member.name) for member in members]
-
+def decide_all(requests: DataFrame, templates: DataFrame) -> DataFrame:
+    """The outcome of every distinct request, whatever its route."""
+    misrouted = requests.where(f"route NOT IN ({_quoted(body.route for body in BODIES)})")
+    return union_all(
+        [
+            misrouted.distinct().withColumn("outcome", F.lit("unknown_route")),
+            *(decide(requests, body, templates).select(*DECISION) for body in BODIES),
+        ]
+    )
 
-def _specs() -> Column:
-    """The rules for every route's body."""
 
-    def rules(members: Sequence[Member]) -> list[dict]:
-        return [asdict(each) | {"kinds": each.kinds, "required": each.required} for each in members]
+def _parsed(requests: DataFrame, body: Body) -> DataFrame:
+    """Add the body's ``members`` and ``items`` as structs of variants, null where no object is."""
 
-    specs = {
-        body.route: {
-            "members": rules([*body.members, Member(body.list_name, "list")]),
-            "list_name": body.list_name,
-            "item_members": rules(body.item_members),
-        }
-        for body in BODIES
-    }
-    return constant(specs, _SPECS)
+    def variants(*names: str) -> str:
+        return "struct<{}>".format(", ".join(f"{name} variant" for name in names))
 
-
-def _parsed(requests: DataFrame) -> DataFrame:
-    """Add the route's ``spec``, and the body's ``members`` and ``items`` as maps of variants."""
-    items = F.expr("try_cast(members[spec.list_name] AS array<map<string, variant>>)")
-    return (
-        requests.withColumn("members", once(variants.members(variants.parse(F.col("body")))))
-        .withColumn("spec", F.try_element_at(_specs(), "route"))
-        .withColumn("items", once(items))
+    members = variants(*(member.name for member in body.members), body.list_name)
+    item = variants(*(member.name for member in body.item_members))
+    return with_parsed(requests, "members", F.col("body"), members).selectExpr(
+        "*", f"try_cast(members.{body.list_name} AS array<{item}>) AS items"
     )
 
 
-def _faults() -> Column:
-    """All faults of a parsed request, as an array of ``path`` and ``reason``."""
-
-    def item_faults(item: Column, index: Column) -> Column:
-        path = F.format_string("%s[%d]", "spec.list_name", index)
-        return _object_faults(item, F.col("spec.item_members"), path)
+def _faults(body: Body) -> str:
+    """One array of faults, each a ``name`` and a ``reason``, for the body and then for each item."""
+    list_reason = f"""CASE WHEN members.{body.list_name} IS NULL THEN 'missing'
+        WHEN items IS NULL THEN 'wrong_type' END"""
+    own = _object_faults("members", body.members, **{body.list_name: list_reason})
+    of_items = f"transform(items, item -> {_object_faults('item', body.item_members)})"
+    return f"concat(array({own}), coalesce({of_items}, array()))"
 
-    body_faults = _object_faults(F.col("members"), F.col("spec.members"), F.lit(None))
-    return F.concat(body_faults, F.coalesce(F.flatten(F.transform("items", item_faults)), F.array()))
 
+def _object_faults(values: str, members: Sequence[Member], **more_reasons: str) -> str:
+    reasons = {each.name: _reason(f"{values}.{each.name}", each) for each in members} | more_reasons
+    findings = ", ".join(f"struct('{name}' AS name, {why} AS reason)" for name, why in reasons.items())
+    return f"""if({values} IS NULL,
+        array(struct(string(NULL) AS name, 'not_object' AS reason)),
+        filter(array({findings}), finding -> finding.reason IS NOT NULL))"""
 
-def _object_faults(values: Column, rules: Column, path: Column) -> Column:
-    """The faults of one object; its ``path`` is null for the body itself."""
 
-    def fault(place: Column, reason: Column) -> Column:
-        return F.struct(place.alias("path"), reason.alias("reason"))
-
-    def member_fault(rule: Column) -> Column:
-        return let(
-            _reason(values[rule.getField("name")], rule),
-            lambda reason: F.when(
-                reason.isNotNull(), fault(F.concat_ws(".", path, rule.getField("name")), reason)
-            ),
-        )
+def _reason(value: str, member: Member) -> str:
+    """Why a member's variant value is faulty; null if it isn't."""
+    cases = {
+        f"{value} IS NULL": "'missing'" if member.required else "NULL",
+        f"is_variant_null({value})": "NULL" if member.nullable else "'wrong_type'",
+        f"({_HAS_TYPE[member.type].format(value)}) IS NOT TRUE": "'wrong_type'",
+    }
+    if member.choices:
+        cases[f"string({value}) NOT IN ({_quoted(member.choices)})"] = "'bad_choice'"
+    if member.max_length:
+        cases[f"length(string({value})) > {member.max_length}"] = "'over_limit'"
+    if member.type == "integer":
+        cases[f"try_cast({value} AS int) IS NULL"] = "'over_limit'"
+    return "CASE {} END".format(" ".join(f"WHEN {test} THEN {why}" for test, why in cases.items()))
 
-    not_object = F.array(fault(F.coalesce(path, F.lit("$")), F.lit("not_object")))
-    member_faults = F.array_compact(F.transform(rules, member_fault))
-    return F.when(values.isNull(), not_object).otherwise(member_faults)
 
+def _typed(values: str, members: Sequence[Member]) -> str:
+    def typed(member: Member) -> str:
+        value = f"try_cast({values}.{member.name} AS {_COLUMN_TYPES.get(member.type, 'string')})"
+        return value if member.default is None else f"coalesce({value}, {member.default!r})"
 
-def _reason(value: Column, rule: Column) -> Column:
-    """Why a member's value breaks its rule; null if it doesn't."""
-    text = value.cast("string")
-    has_other_than_objects = F.exists(value.try_cast("array<map<string, variant>>"), F.isnull)
-    return (
-        F.when(value.isNull(), F.when(rule.required, "missing"))
-        .when(~F.array_contains(rule.kinds, variants.kind(value)), "wrong_type")
-        .when(F.is_variant_null(value), None)
-        .when(rule.type == "integer", _integer_reason(value))
-        .when(rule.type == "list_of_objects", F.when(has_other_than_objects, "wrong_type"))
-        .when(rule.max_length < F.length(text), "over_limit")
-        .when(~F.array_contains(rule.choices, text), "bad_choice")
-    )
+    return ", ".join(f"{typed(member)} AS {member.name}" for member in members)
 
 
-def _integer_reason(value: Column) -> Column:
-    # A variant spells 3.0 as 3; only numbers with an exponent, such as 1e3, become doubles.
-    is_whole = value.cast("string").rlike(r"\A[+-]?\d+\z") | (
-        (F.schema_of_variant(value) == "DOUBLE")
-        & (F.rint(value.try_cast("double")) == value.try_cast("double"))
-    )
-    return F.when(~is_whole, "wrong_type").when(value.try_cast("int").isNull(), "over_limit")
+def _quoted(words: Iterable[str]) -> str:
+    return ", ".join(f"'{word}'" for word in words)

@@ -39,7 +39,7 @@ def submit_forms(spark: SparkSession, data_dir: str, *, lake: Lakehouse | None =
     lake = lake or Lakehouse.scratch(spark)
     requests = forms.submission_requests(*read_tables(spark, data_dir, "answer_edits", "questions"))
     stored = lake.table(FORM_REQUESTS).replace(requests).read()
-    return stored.selectExpr("*", "inline(slots)").selectExpr(
+    return stored.selectExpr("*", "inline(slots)").select(
         "form_id",
         "question_key",
         "template_id",
@@ -47,7 +47,7 @@ def submit_forms(spark: SparkSession, data_dir: str, *, lake: Lakehouse | None =
         "value_kind",
         "answer_text",
         "answer_numeric",
-        "to_json(answer_json) AS answer_json",
+        "answer_json",
     )
 
 

@@ -43,7 +43,7 @@ def decide_requests(
     for table in (accepted, rejected):
         if table.exists():
             log = log.join(table.read(), "request_id", "left_anti")
-    with cached(requests.decide(log, templates).select(*requests.DECISION)) as decided:
+    with cached(requests.decide_all(log, templates)) as decided:
         run_together(
             spark,
             lambda: accepted.append(decided.where(requests.ACCEPTED)),
@@ -184,10 +184,10 @@ def publish_response_events(
 
 
 def typed_requests(spark: SparkSession, data_dir: str, body: Body) -> DataFrame:
-    """The logged requests of one route, each with its outcome and, if accepted, its typed body."""
-    log = requests.on_route(read_table(spark, data_dir, "api_requests"), body)
-    templates = read_table(spark, data_dir, "templates") if body is SUBMISSION_BODY else None
-    return requests.with_typed_body(requests.decide(log, templates), body)
+    """The decided requests of one route: a typed body if accepted, the body's text if rejected."""
+    templates = read_table(spark, data_dir, "templates") if body.names_template else None
+    decided = requests.decide(read_table(spark, data_dir, "api_requests"), body, templates)
+    return decided.withColumn("body", F.expr(f"if({requests.REJECTED}, body, NULL)"))
 
 
 def _accepted_submissions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from typing import TYPE_CHECKING
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formlake.operators.joins import without_keys
+from formlake.operators.joins import with_keys, without_keys
 from formlake.session import cached
 
 if TYPE_CHECKING:
@@ -63,6 +63,12 @@ class BucketedTable:
             self._table.append(self._with_bucket(new_rows))
         return self._read_buckets(buckets)
 
+    def extend(self, rows: DataFrame, group_by: Sequence[str]) -> DataFrame:
+        """Add the rows whose keys are new, and return the whole groups that ``rows`` belong to."""
+        if self.exists():
+            return with_keys(self.append_new(rows), rows, group_by)
+        return self.append_new(rows)
+
     def upsert(self, rows: DataFrame, replace: Combine | None = None) -> None:
         """Insert rows in place of the stored ones with the same keys, or as ``replace`` says."""
 

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formlake.operators import forms, sessions
-from formlake.operators.joins import with_keys
 from formlake.session import cached
 from formlake.sources.datasets import FILES_PER_BATCH, stream_table
 from formlake.sources.lakehouse import Lakehouse
@@ -42,8 +41,7 @@ def stream_answer_snapshot(
 
     def update(batch: DataFrame, _batch_id: int) -> None:
         with cached(batch.distinct()) as edits:
-            history = with_keys(log.append_new(edits), edits, forms.ANSWER)
-            snapshot.upsert(forms.answer_snapshot(history))
+            snapshot.upsert(forms.answer_snapshot(log.extend(edits, forms.ANSWER)))
 
     stream = stream_table(spark, data_dir, "answer_edits", files_per_batch)
     run_batches(lake, ANSWER_SNAPSHOT, stream, update, interval)

@@ -83,8 +83,7 @@ def stream_assemble_submissions(
 
     def assemble(batch: DataFrame, _batch_id: int) -> None:
         with cached(increments.arrivals(batch)) as arrived:
-            pieces = with_keys(log.append_new(arrived), arrived, ["submission_id"])
-            states.upsert(increments.assembly_states(pieces))
+            states.upsert(increments.assembly_states(log.extend(arrived, ["submission_id"])))
 
     members = {"submission_id": "string", "question_key": "string", "answer_count": "int"}
     both = events.decode(topics.stream_both(spark), members, keep=["topic", "broker_time"])
@@ -112,8 +111,7 @@ def stream_scoring_events(
     def score(batch: DataFrame, batch_id: int) -> None:
         questions = read_table(spark, data_dir, "questions")
         with cached(increments.rating_events(batch, questions)) as rated:
-            all_ratings = with_keys(log.append_new(rated), rated, SCORED_SUBMISSION)
-            scores = increments.event_scores(all_ratings)
+            scores = increments.event_scores(log.extend(rated, SCORED_SUBMISSION))
             if emitted.exists():
                 earlier = with_keys(emitted.read_near(rated), rated, SCORED_SUBMISSION)
                 scores = without_keys(scores, latest(earlier), scores.columns)
