@@ -5,8 +5,7 @@ import hmac
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The digits that conv() writes in base 32, and Crockford's alphabet, which ULIDs use.
-_BASE32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
+# Crockford's base-32 alphabet, in which ULIDs are written.
 ULID_DIGITS = "0123456789ABCDEFGHJKMNPQRSTVWXYZ"
 
 # Block size and pad bytes of HMAC-SHA256 (RFC 2104).
@@ -21,14 +20,15 @@ def ulid(entity: str, time: str, *identity: str) -> Column:
     Hashing in place of random bits gives a record the same key when a task is retried or a job
     is run again, so parents and children always agree.
     """
-    digest = f"sha2(concat_ws('/', '{entity}', {', '.join(identity)}), 256)"
-    return F.expr(
-        f"""translate(
-            lpad(conv(greatest(unix_millis({time}), 0), 10, 32), 10, '0')
-                || lpad(conv(substr({digest}, 1, 10), 16, 32), 8, '0')
-                || lpad(conv(substr({digest}, 11, 10), 16, 32), 8, '0'),
-            '{_BASE32_DIGITS}', '{ULID_DIGITS}')"""
-    )
+    halves = [f"xxhash64('{entity}', {half}, {', '.join(identity)})" for half in (1, 2)]
+    parts = [_base32(f"greatest(unix_millis({time}), 0)", 10), *(_base32(h, 8) for h in halves)]
+    return F.expr(f"concat({', '.join(parts)})")
+
+
+def _base32(number: str, length: int) -> str:
+    """The last ``length`` digits of a number, as a list of SQL expressions."""
+    shifts = range(5 * (length - 1), -1, -5)
+    return ", ".join(f"substr('{ULID_DIGITS}', int({number} >> {n} & 31) + 1, 1)" for n in shifts)
 
 
 def ulid_period(key: str) -> Column:

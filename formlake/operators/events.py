@@ -97,30 +97,29 @@ def _with_event(messages: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     Nearly all payloads are parsed once, by ``from_json``. It is lenient with damaged text and
     repeated members, so the few payloads that it stumbles over are checked by a second parser.
     """
-    # The hash only comes second if nothing follows the payload's object.
-    sealed = """'{"pair":[' || string(message_value) || ',{"seal":' || xxhash64(message_value) || '}]}'"""
-    schema = f"pair array<struct<{ddl(columns)}, seal bigint>>, damaged string"
-    parsed = messages.withColumn("parsed", F.from_json(F.expr(sealed), schema, _STRICT_JSON))
-    as_read = F.expr("struct({})".format(", ".join(f"{_read(name)} AS {name}" for name in columns)))
+    # A hash is added as the object's last member. It is only reached if nothing follows the object.
+    sealed = """if(endswith(trimmed, '}'),
+        string(substr(binary(trimmed), 1, octet_length(trimmed) - 1))
+            || ',"seal":' || xxhash64(message_value) || '}',
+        NULL)"""
+    schema = f"{ddl(columns)}, seal bigint, damaged string"
+    parsed = messages.withColumn("trimmed", F.rtrim(payload(), F.lit(" \t\r\n"))).withColumn(
+        "parsed", F.from_json(F.expr(sealed), schema, _STRICT_JSON)
+    )
+    as_read = F.struct(*(f"parsed.{name}" for name in columns))
     checked = let(
         variants.members(variants.parse(payload())), lambda members: _checked(members, columns)
     )
     return parsed.withColumn("event", F.when(_is_regular(columns), as_read).otherwise(checked))
 
 
-def _read(name: str) -> str:
-    """A member as ``from_json`` has read it."""
-    return f"get(parsed.pair, 0).{name}"
-
-
 def _is_regular(columns: Mapping[str, str]) -> Column:
     """Whether ``from_json`` has read the event just as it should be stored."""
-    texts = [_read(name) for name, data_type in columns.items() if data_type == "string"]
-    maps = [_read(name) for name, data_type in columns.items() if data_type == STRING_MAP]
+    texts = [f"parsed.{name}" for name, data_type in columns.items() if data_type == "string"]
+    maps = [f"parsed.{name}" for name, data_type in columns.items() if data_type == STRING_MAP]
     all_text = ", ".join(["''", *texts, *(f"map_values({column})" for column in maps)])
     conditions = [
-        "parsed.damaged IS NULL AND get(parsed.pair, 0) IS NOT NULL",
-        "get(parsed.pair, 1).seal = xxhash64(message_value)",
+        "parsed.damaged IS NULL AND parsed.seal = xxhash64(message_value)",
         rf"NOT contains(concat_ws({all_text}), r'\uD')",
         *(f"size(array_distinct(map_keys({column}))) <=> size({column})" for column in maps),
     ]
@@ -131,7 +130,7 @@ def _checked(members: Column, columns: Mapping[str, str]) -> Column:
     """The event, with types and repeated members settled by its variant ``members``."""
 
     def column(name: str, data_type: str) -> Column:
-        value, read = members[name], F.expr(_read(name))
+        value, read = members[name], F.col(f"parsed.{name}")
         if data_type == "variant":
             return value
         if data_type == "int":

@@ -84,7 +84,8 @@ def decide(requests: DataFrame, body: Body, templates: DataFrame | None = None)
         WHEN {unknown_template} THEN 'unknown_template'
         ELSE 'accepted'
     END"""
-    return checked.withColumn("outcome", once(F.expr(outcome))).select(*DECISION, "typed")
+    decided = checked.withColumn("outcome", once(F.expr(outcome)))
+    return decided.select(*DECISION, once(F.col("typed")).alias("typed"))
 
 
 def decide_all(requests: DataFrame, templates: DataFrame) -> DataFrame:

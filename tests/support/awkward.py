@@ -147,7 +147,8 @@ def _damaged(rng, make_document):
         texts.append(_object([*members, (name, rng.choice(ODD_VALUES))]))
         texts.append(_object([(name, rng.choice(ODD_VALUES)), *members]))
     whole = json.dumps(make_document())
-    return [*texts, whole[:-1], whole[:40], f"[{whole}]", *(whole + rest for rest in ("}", "]", " x"))]
+    texts += [whole + rest for rest in ("}", "]", " x", "\r\n", "\f", "{}", ', "a": {}')]
+    return [*texts, whole[:-1], whole[:-1] + "]", whole[:40], whole[:40] + "}", f"[{whole}]"]
 
 
 def _catalog(rng):
