@@ -98,13 +98,17 @@ def _with_event(messages: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     repeated members, so the few payloads that it stumbles over are checked by a second parser.
     """
     # A hash is added as the object's last member. It is only reached if nothing follows the object.
-    sealed = """if(endswith(trimmed, '}'),
-        string(substr(binary(trimmed), 1, octet_length(trimmed) - 1))
+    trimmed = r"if(endswith(text, '}'), text, trim(TRAILING ' \t\r\n' FROM text))"
+    sealed = """if(endswith(text, '}'),
+        string(substr(binary(text), 1, octet_length(text) - 1))
             || ',"seal":' || xxhash64(message_value) || '}',
         NULL)"""
     schema = f"{ddl(columns)}, seal bigint, damaged string"
-    parsed = messages.withColumn("trimmed", F.rtrim(payload(), F.lit(" \t\r\n"))).withColumn(
-        "parsed", F.from_json(F.expr(sealed), schema, _STRICT_JSON)
+    parsed = (
+        messages.withColumn("text", payload())
+        .withColumn("text", F.expr(trimmed))
+        .withColumn("text", once(F.expr(sealed)))
+        .withColumn("parsed", F.from_json("text", schema, _STRICT_JSON))
     )
     as_read = F.struct(*(f"parsed.{name}" for name in columns))
     checked = let(
@@ -121,7 +125,7 @@ def _is_regular(columns: Mapping[str, str]) -> Column:
     conditions = [
         "parsed.damaged IS NULL AND parsed.seal = xxhash64(message_value)",
         rf"NOT contains(concat_ws({all_text}), r'\uD')",
-        *(f"size(array_distinct(map_keys({column}))) <=> size({column})" for column in maps),
+        *(f"(size({m}) < 2 OR size(array_distinct(map_keys({m}))) <=> size({m}))" for m in maps),
     ]
     return F.expr(" AND ".join(conditions))
 

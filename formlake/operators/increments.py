@@ -3,8 +3,6 @@
 Every function here gives the same final table however the events are cut into batches.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +16,7 @@ from formlake.operators.scoring import rating_questions
 ANSWER_RANK = ("event_ts", "answer_numeric", "answer_text")
 SCORED_SUBMISSION = ("submission_id", "template_id")
 RATING_EVENT = (*SCORED_SUBMISSION, "question_key", "event_ts", "answer_numeric")
+WINDOW = ("template_id", "channel", "window_start", "window_end")
 ARRIVAL = ("submission_id", "question_key", "answer_count", "broker_time")
 RESPONDENT_SUBMISSION = ("respondent_id", "submission_id")
 
@@ -71,6 +70,12 @@ def windowed_submissions(events: DataFrame, length: str) -> DataFrame:
     )
 
 
+def merge_windows(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Add the counts of late and new events to their windows."""
+    totals = (F.sum(name).alias(name) for name in ("submissions", "total_answers"))
+    return stored.unionByName(new).groupBy(*WINDOW).agg(*totals)
+
+
 def arrivals(events: DataFrame) -> DataFrame:
     """When each piece of a submission first arrived, from decoded events of both topics.
 

@@ -15,15 +15,18 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def with_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys, none of them null, occur in ``others``."""
-    return rows.join(others.select(*keys).distinct(), list(keys), "left_semi")
+    """The rows whose keys occur in ``others``. Null is a key value like any other."""
+    return _filter_by_keys(rows, others.select(*keys).distinct(), keys, "left_semi")
 
 
 def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys don't occur in ``others``. Null is a key value like any other."""
+    return _filter_by_keys(rows, others, keys, "left_anti")
+
+
+def _filter_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     other_keys = others.selectExpr(*(f"{key} AS other_{key}" for key in keys))
-    same_keys = F.expr(" AND ".join(f"{key} <=> other_{key}" for key in keys))
-    return rows.join(other_keys, same_keys, "left_anti")
+    return rows.join(other_keys, F.expr(" AND ".join(f"{k} <=> other_{k}" for k in keys)), how)
 
 
 def join_daily_as_of(

@@ -13,6 +13,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Split the hot key of a join even when an aggregation on that key follows.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Fit the partitions of cached rows to their size, so that a small batch writes few files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 MAX_CONCURRENT_ACTIONS = 8
@@ -71,6 +73,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def overridden(spark: SparkSession, setting: str, value: object) -> Iterator[None]:
+    """Give a session setting another value inside the block."""
+    previous = spark.conf.get(setting)
+    spark.conf.set(setting, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, previous)
+
+
 def run_together[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent actions side by side and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:

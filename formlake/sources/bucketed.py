@@ -69,27 +69,26 @@ class BucketedTable:
             return with_keys(self.append_new(rows), rows, group_by)
         return self.append_new(rows)
 
-    def upsert(self, rows: DataFrame, replace: Combine | None = None) -> None:
-        """Insert rows in place of the stored ones with the same keys, or as ``replace`` says."""
-
-        def prefer_new(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return without_keys(stored, new, self.keys).unionByName(new)
-
-        if self.exists():
-            self.merge(rows, replace or prefer_new)
-        else:
-            self.create_if_absent(rows)
+    def upsert(self, rows: DataFrame) -> None:
+        """Insert rows in place of the stored ones with the same keys."""
+        self.merge(rows, lambda stored, new: without_keys(stored, new, self.keys).unionByName(new))
 
     def merge(self, changes: DataFrame, combine: Combine, change_id: str | None = None) -> None:
-        """Replace the touched buckets of an existing table by ``combine(stored rows, changes)``.
+        """Replace the touched buckets by ``combine(stored rows, changes)``.
 
         Overwriting files isn't atomic, so the new buckets are written aside first, and an
         overwrite that was interrupted is finished from that copy. Changes with a ``change_id``
-        are applied only once, which makes it safe for ``combine`` to add up counts.
+        are applied only once, which makes it safe for ``combine`` to add up counts. A table that
+        doesn't exist yet begins with the changes as they are.
         """
+        change_id = change_id or uuid.uuid4().hex
+        if not self.exists():
+            # Noted beforehand: the note only counts once the table exists.
+            (self._journal / "applied" / change_id).create()
+            self.create_if_absent(changes)
+            return
         for interrupted in (self._journal / "staged").names():
             self._apply_staged(interrupted)
-        change_id = change_id or uuid.uuid4().hex
         if self._is_applied(change_id):
             return
         staged = self._journal / "staged" / change_id

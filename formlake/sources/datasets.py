@@ -1,5 +1,7 @@
 """A dataset folder: one Parquet file or folder, ``NAME.parquet``, for each input table."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from formlake.schemas import TABLES
@@ -39,7 +41,7 @@ def read_answers(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int) -> DataFrame:
     """Follow a Parquet file or folder as a stream, oldest files first."""
     # The file source takes a plain path for a folder; a glob pattern may also match one file.
-    pattern = f"{path[:-1]}[{path[-1]}]"
+    pattern = re.sub(r"([^/])/*$", r"[\1]", path)
     reader = configure(spark).readStream.schema(schema)
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 

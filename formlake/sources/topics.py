@@ -19,6 +19,8 @@ from formlake.sources.folders import Folder
 
 # monotonically_increasing_id keeps a row's position within its task in the lower 33 bits.
 _POSITION_MASK = (1 << 33) - 1
+# By default Spark cuts files into splits no smaller than this.
+_SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -34,11 +36,11 @@ class FolderTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the topic holds now."""
-        return configure(spark).read.schema(MESSAGE).parquet(self.path)
+        return self._spread(configure(spark).read.schema(MESSAGE).parquet(self.path))
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """All messages, from the earliest on, as they arrive."""
-        return stream_parquet(spark, self.path.rstrip("/"), MESSAGE, self.files_per_batch)
+        return self._spread(stream_parquet(spark, self.path, MESSAGE, self.files_per_batch))
 
     def publish(self, messages: DataFrame) -> None:
         """Append messages: each task writes one topic partition, after all earlier offsets."""
@@ -54,6 +56,12 @@ class FolderTopic:
             "current_timestamp() AS broker_time",
         ).write.parquet(self.path, mode="append")
 
+    def _spread(self, messages: DataFrame) -> DataFrame:
+        """Share out a topic too small to give each core a split: parsing costs more than that."""
+        spark = messages.sparkSession
+        enough = spark.sparkContext.defaultParallelism * _SMALLEST_SPLIT_BYTES
+        return messages.hint("rebalance") if Folder(spark, self.path).size() < enough else messages
+
 
 @dataclass(frozen=True)
 class KafkaTopic:

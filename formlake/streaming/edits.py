@@ -68,7 +68,7 @@ def stream_respondent_sessions(
             stored = table.read_near(edits) if table.exists() else None
             with cached(sessions.changed_session_cells(stored, edits, gap)) as cells:
                 changed = sessions.edit_sessions(log.read_near(cells), cells)
-                table.upsert(changed, sessions.replace_sessions)
+                table.merge(changed, sessions.replace_sessions)
 
     activity = (
         stream_table(spark, data_dir, "answer_edits", files_per_batch)

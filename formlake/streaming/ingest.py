@@ -1,6 +1,6 @@
 """Land the two event topics in raw bronze tables and typed silver tables.
 
-Each table has its own stateless stream and checkpoint, and no row is shuffled.
+Each table has its own stateless stream and checkpoint.
 """
 
 from collections.abc import Callable, Sequence

@@ -2,19 +2,25 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from formlake.functions.times import utc_day
 from formlake.operators import events, increments, marts
-from formlake.session import cached
+from formlake.operators.joins import with_keys
+from formlake.session import cached, overridden
 from formlake.sources.datasets import read_table
 from formlake.sources.lakehouse import Lakehouse
 from formlake.sources.topics import Topics
-from formlake.streaming.runner import run_batches
+from formlake.streaming.runner import run_batches, run_streams, start_batches
 
 LIVE_QUESTION_SUMMARY = "gold.question_response_summary_live"
 LIVE_QUESTION_METRICS = "gold.fact_question_metric_live"
 SUBMISSION_METRICS = "gold.submission_metrics"
 
+# The summary's state is one row per question, however many events arrive. Every state partition
+# writes files in every micro-batch, so it gets a few instead of the cluster's usual thousands.
+SUMMARY_STATE_PARTITIONS = 4
+
 
 def stream_question_summary(
     spark: SparkSession,
@@ -31,7 +37,14 @@ def stream_question_summary(
     )
     table = lake.bucketed(LIVE_QUESTION_SUMMARY, marts.QUESTION, F.col("template_id"))
     summary = marts.question_summary(responses)
-    run_batches(lake, LIVE_QUESTION_SUMMARY, summary, lambda rows, _: table.upsert(rows), interval)
+
+    def start() -> StreamingQuery:
+        with overridden(spark, "spark.sql.shuffle.partitions", SUMMARY_STATE_PARTITIONS):
+            return start_batches(
+                lake, LIVE_QUESTION_SUMMARY, summary, lambda rows, _: table.upsert(rows), interval
+            )
+
+    run_streams([start])
     return table.read()
 
 
@@ -50,17 +63,16 @@ def stream_submission_metrics(
         topics.submissions.stream(spark),
         only=["event_time", "template_id", "channel", "answer_count"],
     )
-    keys = ["template_id", "channel", "window_start"]
-    table = lake.bucketed(SUBMISSION_METRICS, keys, utc_day("window_start"))
+    table = lake.bucketed(SUBMISSION_METRICS, increments.WINDOW, utc_day("window_start"))
 
-    def write_revised(windows: DataFrame, _batch_id: int) -> None:
-        with cached(windows):
-            table.upsert(windows)
+    def revise(batch: DataFrame, batch_id: int) -> None:
+        with cached(increments.windowed_submissions(batch, window)) as counts:
+            table.merge(counts, increments.merge_windows, str(batch_id))
             if topics.metrics:
-                topics.metrics.publish(events.encode(windows, key="template_id"))
+                revised = with_keys(table.read_near(counts), counts, increments.WINDOW)
+                topics.metrics.publish(events.encode(revised, key="template_id"))
 
-    metrics = increments.windowed_submissions(submissions, window)
-    run_batches(lake, SUBMISSION_METRICS, metrics, write_revised, interval)
+    run_batches(lake, SUBMISSION_METRICS, submissions, revise, interval)
     return table.read()
 
 
