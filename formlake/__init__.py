@@ -1,8 +1,8 @@
 """Questionnaire analytics on Spark: request intake, event ingest, marts, features and models."""
 
 from formlake.session import build_session, configure
-from formlake.sources.datasets import read_table
+from formlake.sources.datasets import Dataset, read_table
 from formlake.sources.lakehouse import Lakehouse
 from formlake.sources.topics import Topics
 
-__all__ = ["Lakehouse", "Topics", "build_session", "configure", "read_table"]
+__all__ = ["Dataset", "Lakehouse", "Topics", "build_session", "configure", "read_table"]

@@ -7,8 +7,11 @@ from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 from pathlib import Path
 
+from pyspark.sql import DataFrame, SparkSession
+
 from formlake.jobs import JOBS
 from formlake.session import build_session
+from formlake.sources.datasets import Dataset
 from formlake.sources.lakehouse import Lakehouse
 from formlake.sources.topics import Topics
 
@@ -35,27 +38,35 @@ _OPTION_STYLES = {
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and show or write its result."""
-    options = vars(build_parser().parse_args(argv))
+    parser = build_parser()
+    options = parser.parse_args(argv)
+    if options.from_lake and not options.lake:
+        parser.error("--from-lake needs --lake")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("formlake").setLevel(logging.INFO)
-    spark = build_session(options.pop("master"))
-    job, data_dir, output = JOBS[options.pop("job")], options.pop("data_dir"), options.pop("output")
-
-    layout = {name: options.pop(name, None) for name in ("prefix", "table_format", "buckets")}
-    if root := options.pop("lake", None):
-        options["lake"] = Lakehouse(spark, root, **layout)
-    if brokers := options.pop("brokers", None):
-        options["topics"] = Topics.on_kafka(brokers)
-    if folder := options.pop("topic_folder", None):
-        options["topics"] = Topics.in_folder(folder)
-
-    result = job(spark, data_dir, **options)
-    if output:
-        result.write.parquet(output)
+    result = run_job(build_session(options.master), options)
+    if options.output:
+        result.write.parquet(options.output)
     else:
         result.show()
 
 
+def run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Call a job with those of the parsed options that it takes."""
+    lake = options.lake and Lakehouse(
+        spark,
+        options.lake,
+        prefix=options.prefix,
+        table_format=options.table_format,
+        buckets=options.buckets,
+    )
+    tables = lake.as_source(options.data_dir).tables if options.from_lake else {}
+    source = Dataset(options.data_dir, {**tables, **dict(options.table)})
+    job = JOBS[options.job]
+    settings, accepted = vars(options) | {"lake": lake}, inspect.signature(job).parameters
+    return job(spark, source, **{name: settings[name] for name in accepted if name in settings})
+
+
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of the job's own settings."""
     parser = argparse.ArgumentParser(prog="formlake", description="Questionnaire analytics on Spark.")
@@ -63,32 +74,39 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
-        command.add_argument("data_dir", help="folder with the input tables, as NAME.parquet")
-        command.add_argument("--master", help="Spark master, unless spark-submit names it")
-        command.add_argument("--output", help="new folder for the result; shown if absent")
-        _add_job_options(command, job)
+        _add_common_options(command.add_argument)
+        _add_job_options(command.add_argument, job)
     return parser
 
 
-def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
+def _add_common_options(add: Callable) -> None:
+    add("data_dir", help="folder with the input tables, as NAME.parquet")
+    add(
+        "--table",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("NAME", "TABLE"),
+        help="read an input from a catalog table instead",
+    )
+    add("--lake", help="root folder of the lakehouse; a scratch one if absent")
+    add("--from-lake", action="store_true", help="read the lakehouse's own store and silver tables")
+    add("--prefix", default="", help="put before every namespace of the lakehouse")
+    add("--table-format", default="parquet", help="format of new tables; default: parquet")
+    add("--buckets", type=int, help="partitions of new tables that are updated in place")
+    add("--master", help="Spark master, unless spark-submit names it")
+    add("--output", help="new folder for the result, which is otherwise shown")
+
+
+def _add_job_options(add: Callable, job: Callable) -> None:
     for name, parameter in inspect.signature(job).parameters.items():
-        if name == "lake":
-            command.add_argument("--lake", help="root folder of the lakehouse; scratch if absent")
-            command.add_argument("--prefix", default="", help="put before every namespace")
-            command.add_argument("--table-format", default="parquet", help="default: parquet")
-            command.add_argument("--buckets", type=int, help="partitions of new updatable tables")
-        elif name == "topics":
-            source = command.add_mutually_exclusive_group()
-            source.add_argument("--brokers", help="Kafka bootstrap servers that hold the topics")
-            source.add_argument("--topic-folder", help="folder that holds the topics")
+        if name == "topics":
+            add("--brokers", dest=name, type=Topics.on_kafka, metavar="HOSTS", help="topics on Kafka")
+            add("--topic-folder", dest=name, type=Topics.in_folder, metavar="PATH")
         elif name == "interval":
-            command.add_argument("--interval", help="keep running, e.g. every '1 minute'")
+            add("--interval", help="keep running, with a batch every '1 minute' or so")
         elif name == "secret":
-            command.add_argument("--secret-file", dest=name, type=_file_content, metavar="PATH")
-        elif parameter.kind is parameter.KEYWORD_ONLY and parameter.annotation in _OPTION_STYLES:
-            command.add_argument(
-                f"--{name.replace('_', '-')}",
-                default=parameter.default,
-                help="default: %(default)s",
-                **_OPTION_STYLES[parameter.annotation],
-            )
+            add("--secret-file", dest=name, type=_file_content, metavar="PATH")
+        elif parameter.annotation in _OPTION_STYLES:
+            flag, style = "--" + name.replace("_", "-"), _OPTION_STYLES[parameter.annotation]
+            add(flag, default=parameter.default, help="default: %(default)s", **style)

@@ -3,7 +3,7 @@
 import json
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -24,3 +24,8 @@ def once(value: Column) -> Column:
 def constant(value: object, data_type: str) -> Column:
     """A literal of a nested type, from plain lists and dictionaries."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def constant_rows(spark: SparkSession, rows: list[dict], columns: str) -> DataFrame:
+    """A few rows of a report as one partition, built without starting Python workers."""
+    return spark.range(1, numPartitions=1).select(F.inline(constant(rows, f"array<struct<{columns}>>")))

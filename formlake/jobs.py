@@ -1,4 +1,4 @@
-"""All jobs by name. Each takes a session and a dataset folder, and returns a DataFrame."""
+"""All jobs by name. Each takes a session and a source of input tables, and returns a DataFrame."""
 
 from collections.abc import Callable
 
@@ -15,7 +15,7 @@ from formlake.plans import (
     quality,
     scoring,
 )
-from formlake.streaming import cleaning, edits, ingest, submissions, summaries
+from formlake.streaming import cleaning, edits, ingest, requests, submissions, summaries
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     job.__name__: job
@@ -28,7 +28,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         intake.intake_responses,
         intake.publish_submission_events,
         intake.publish_response_events,
+        requests.stream_submission_intake,
         ingest.ingest_event_topics,
+        ingest.resume_ingest,
         ingest.ingest_bronze_messages,
         ingest.ingest_silver_submissions,
         ingest.ingest_silver_responses,

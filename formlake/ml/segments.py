@@ -21,7 +21,7 @@ def maturity_profiles(ratings: DataFrame) -> DataFrame:
     respondents stands in, so that not having been asked isn't mistaken for a low level.
     """
     means = ratings.groupBy("respondent_id", "section_key").agg(
-        F.count("*").alias("ratings"), F.avg("rating").alias("mean")
+        F.count("*").alias("ratings"), F.expr("sum(rating) / count(*) AS mean")
     )
     typical = (
         means.groupBy("section_key")

@@ -42,6 +42,7 @@ def value_distribution(
         *QUESTION, "question_type", F.posexplode(closed_values()).alias("place", "answer_value")
     )
     # A response's first value also counts under a null value, which gives the question's total.
+    # Telling the two apart by an aggregate, ``valued``, lets both sides share one shuffle.
     counts = (
         values.withColumn(
             "answer_value",

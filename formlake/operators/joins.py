@@ -24,6 +24,15 @@ def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return _filter_by_keys(rows, others, keys, "left_anti")
 
 
+def not_yet_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like :func:`without_keys`, for a first key that is never null and grows with time.
+
+    Only the key range of ``rows`` is read from ``stored``, so file statistics skip its history.
+    """
+    lowest, highest = rows.agg(F.min(keys[0]), F.max(keys[0])).first()
+    return without_keys(rows, stored.where(F.col(keys[0]).between(lowest, highest)), keys)
+
+
 def _filter_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     other_keys = others.selectExpr(*(f"{key} AS other_{key}" for key in keys))
     return rows.join(other_keys, F.expr(" AND ".join(f"{k} <=> other_{k}" for k in keys)), how)

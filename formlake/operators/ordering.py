@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from formlake.session import cut_lineage
 
 # The most rows of one group that a single task is asked to sort.
-MAX_GROUP_ROWS = 1_000_000
+MAX_GROUP_ROWS = 100_000
 
 
 def highest_per_key(rows: DataFrame, keys: Sequence[str], rank_by: Sequence[str]) -> DataFrame:

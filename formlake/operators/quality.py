@@ -44,8 +44,11 @@ def missing_parents(children: DataFrame, parents: DataFrame, key: str) -> DataFr
     """The non-null values of a foreign key that no parent has, with their ``row_count``.
 
     Both sides are reduced to one row per key before they meet, so no key can be hot in the join.
+    It is an outer join because Catalyst would move an anti join below that reduction.
     """
-    return _rows_per_key(children, [key]).join(parents.select(key).distinct(), key, "left_anti")
+    known = parents.selectExpr(f"{key} AS parent_key").distinct()
+    matched = _rows_per_key(children, [key]).join(known, F.expr(f"{key} = parent_key"), "left")
+    return matched.where("parent_key IS NULL").drop("parent_key")
 
 
 def _rows_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

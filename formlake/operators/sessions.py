@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from formlake.functions.times import micros, period_number
 from formlake.operators.conform import usable_events
-from formlake.operators.joins import union_all
+from formlake.operators.joins import union_all, with_keys
+from formlake.session import cut_lineage
 
 SESSION_GAP = timedelta(minutes=30)
 
@@ -47,7 +48,7 @@ def event_sessions(
         table.select("respondent_id", "submission_id", "event_time")
         for table in (submission_facts, response_facts)
     )
-    visits = (
+    visits = cut_lineage(
         usable_events(facts, ["respondent_id"])
         .groupBy("respondent_id", cell_of("event_ts", gap), "submission_id")
         .agg(*covering_span("event_ts", "event_ts"), F.count("*").alias("events"))
@@ -65,32 +66,40 @@ def event_sessions(
     )
 
 
+def sessions_near(sessions: DataFrame, new_edits: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """The stored sessions that reach into the cell of a new edit, or into one next to it.
+
+    They include all sessions that the edits can change. File statistics skip the older history.
+    """
+    earliest = new_edits.agg(F.unix_micros(F.min("edited_at")) - micros(gap)).first()[0]
+    recent = sessions.where(F.col("session_end") >= F.timestamp_micros(F.lit(earliest).cast("bigint")))
+    reach = new_edits.selectExpr("respondent_id", "explode(sequence(cell - 1, cell + 1)) AS cell")
+    cells = recent.withColumn("cell", F.explode(_cells_of_session(gap)))
+    return with_keys(cells, reach, ["respondent_id", "cell"]).drop("cell").distinct()
+
+
 def changed_session_cells(
-    sessions: DataFrame | None, new_edits: DataFrame, gap: timedelta = SESSION_GAP
+    nearby: DataFrame | None, new_edits: DataFrame, gap: timedelta = SESSION_GAP
 ) -> DataFrame:
-    """The cells covered by each session that new edits open, extend or merge.
+    """Join new edits and the ``nearby`` stored sessions, if any, into sessions, and list their cells.
 
     A row holds ``respondent_id``, ``cell`` and the ``session_start`` after the change.
-    ``sessions`` are those stored so far, if any.
     """
-    spans = (
-        new_edits.groupBy("respondent_id", cell_of("edited_at", gap))
-        .agg(*covering_span("edited_at", "edited_at"))
-        .selectExpr("respondent_id", "session_start", "session_end", "true AS is_new")
-    )
-    if sessions is not None:
-        earlier = sessions.join(spans.select("respondent_id").distinct(), "respondent_id", "left_semi")
-        spans = spans.unionByName(earlier, allowMissingColumns=True)
-    cells = F.sequence(period_number("session_start", gap), period_number("session_end", gap))
+    spans = new_edits.groupBy("respondent_id", "cell").agg(*covering_span("edited_at", "edited_at"))
+    if nearby is not None:
+        spans = spans.unionByName(nearby, allowMissingColumns=True)
     return (
         with_session_number(spans, gap)
         .groupBy("respondent_id", "session_number")
-        .agg(*covering_span(), F.bool_or("is_new").alias("is_changed"))
-        .where("is_changed")
-        .select("respondent_id", "session_start", F.explode(cells).alias("cell"))
+        .agg(*covering_span())
+        .select("respondent_id", "session_start", F.explode(_cells_of_session(gap)).alias("cell"))
     )
 
 
+def _cells_of_session(gap: timedelta) -> Column:
+    return F.sequence(period_number("session_start", gap), period_number("session_end", gap))
+
+
 def edit_sessions(edits: DataFrame, session_cells: DataFrame) -> DataFrame:
     """Count distinct edits, each with its ``cell``, into the sessions that cover their cells."""
     return (

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formlake.bodies import TEMPLATE_BODY
-from formlake.operators import conform, dimensions, intake, linking, privacy
+from formlake.operators import conform, dimensions, intake, linking, privacy, requests
 from formlake.operators.completion import SLOT
-from formlake.plans.intake import typed_requests
 from formlake.session import run_together
-from formlake.sources.datasets import read_table, read_tables
+from formlake.sources.datasets import Source, read_table, read_tables
 from formlake.sources.lakehouse import Lakehouse
 
 CONFORMED_SUBMISSIONS = "silver.conformed_submissions"
@@ -28,11 +27,11 @@ TRIAL_SECRET = "made-up-secret-for-trial-runs"
 
 
 def conform_submission_facts(
-    spark: SparkSession, data_dir: str, *, lake: Lakehouse | None = None
+    spark: SparkSession, source: Source, *, lake: Lakehouse | None = None
 ) -> DataFrame:
     """Store one typed fact per submission, and quarantine the events that can't be placed."""
     lake = lake or Lakehouse.scratch(spark)
-    facts, templates = read_tables(spark, data_dir, "submission_facts", "templates")
+    facts, templates = read_tables(spark, source, "submission_facts", "templates")
     conformed, quarantine = lake.table(CONFORMED_SUBMISSIONS), lake.table(UNUSABLE_SUBMISSIONS)
     run_together(
         spark,
@@ -43,11 +42,11 @@ def conform_submission_facts(
 
 
 def conform_response_facts(
-    spark: SparkSession, data_dir: str, *, lake: Lakehouse | None = None
+    spark: SparkSession, source: Source, *, lake: Lakehouse | None = None
 ) -> DataFrame:
     """Store the latest typed fact per answer, and quarantine the events that can't be placed."""
     lake = lake or Lakehouse.scratch(spark)
-    facts, questions = read_tables(spark, data_dir, "response_facts", "questions")
+    facts, questions = read_tables(spark, source, "response_facts", "questions")
     conformed, quarantine = lake.table(CONFORMED_RESPONSES), lake.table(UNUSABLE_RESPONSES)
     run_together(
         spark,
@@ -57,70 +56,71 @@ def conform_response_facts(
     return conformed.read()
 
 
-def template_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def template_documents(spark: SparkSession, source: Source) -> DataFrame:
     """Assemble each template with its ordered questions into one nested document."""
-    return dimensions.template_documents(*read_tables(spark, data_dir, "templates", "questions"))
+    return dimensions.template_documents(*read_tables(spark, source, "templates", "questions"))
 
 
-def dim_template(spark: SparkSession, data_dir: str, *, lake: Lakehouse | None = None) -> DataFrame:
+def dim_template(spark: SparkSession, source: Source, *, lake: Lakehouse | None = None) -> DataFrame:
     """Store the slowly changing template dimension, with a validity interval for each version."""
     lake = lake or Lakehouse.scratch(spark)
-    history = dimensions.template_history(read_table(spark, data_dir, "templates"))
+    history = dimensions.template_history(read_table(spark, source, "templates"))
     return lake.table(DIM_TEMPLATE).replace(history).read()
 
 
 def merge_dim_template(
-    spark: SparkSession, data_dir: str, *, lake: Lakehouse | None = None
+    spark: SparkSession, source: Source, *, lake: Lakehouse | None = None
 ) -> DataFrame:
     """Merge newly requested templates into the dimension, closing the versions they supersede."""
     lake = lake or Lakehouse.scratch(spark)
     dimension = lake.bucketed(MERGED_DIM_TEMPLATE, ["name", "source_id"], F.col("name"))
     dimension.create_if_absent(
-        dimensions.mergeable_template_history(read_table(spark, data_dir, "templates"))
+        dimensions.mergeable_template_history(read_table(spark, source, "templates"))
     )
-    accepted = intake.accepted_templates(typed_requests(spark, data_dir, TEMPLATE_BODY))
+    log = read_table(spark, source, "api_requests")
+    accepted = intake.accepted_templates(requests.decide(log, TEMPLATE_BODY))
     dimension.merge(
         dimensions.requested_template_versions(accepted), dimensions.merge_template_versions
     )
     return dimension.read().drop("request_id")
 
 
-def dim_question(spark: SparkSession, data_dir: str, *, lake: Lakehouse | None = None) -> DataFrame:
+def dim_question(spark: SparkSession, source: Source, *, lake: Lakehouse | None = None) -> DataFrame:
     """Store the question dimension, with option labels and the template's name and version."""
     lake = lake or Lakehouse.scratch(spark)
-    rows = dimensions.question_dimension(*read_tables(spark, data_dir, "questions", "templates"))
+    rows = dimensions.question_dimension(*read_tables(spark, source, "questions", "templates"))
     return lake.table(DIM_QUESTION).replace(rows).read()
 
 
 def dim_respondent(
-    spark: SparkSession, data_dir: str, *, lake: Lakehouse | None = None
+    spark: SparkSession, source: Source, *, lake: Lakehouse | None = None
 ) -> DataFrame:
     """Store the respondent dimension: first and last activity, volume, breadth and channel."""
     lake = lake or Lakehouse.scratch(spark)
-    rows = dimensions.respondent_dimension(read_table(spark, data_dir, "submissions"))
+    rows = dimensions.respondent_dimension(read_table(spark, source, "submissions"))
     return lake.table(DIM_RESPONDENT).replace(rows).read()
 
 
-def dim_time(spark: SparkSession, data_dir: str, *, lake: Lakehouse | None = None) -> DataFrame:
+def dim_time(spark: SparkSession, source: Source, *, lake: Lakehouse | None = None) -> DataFrame:
     """Store the calendar dimension that spans all submissions."""
     lake = lake or Lakehouse.scratch(spark)
-    days = dimensions.calendar(read_table(spark, data_dir, "submissions"))
+    days = dimensions.calendar(read_table(spark, source, "submissions"))
     return lake.table(DIM_TIME).replace(days).read()
 
 
-def link_respondent_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def link_respondent_ids(spark: SparkSession, source: Source) -> DataFrame:
     """Group the respondent ids that belong together by their spelling or by shared contacts."""
-    return linking.respondent_groups(read_table(spark, data_dir, "submissions"))
+    return linking.respondent_groups(read_table(spark, source, "submissions"))
 
 
 def tokenize_personal_data(
-    spark: SparkSession, data_dir: str, *, lake: Lakehouse | None = None, secret: str | None = None
+    spark: SparkSession, source: Source, *, lake: Lakehouse | None = None, secret: str | None = None
 ) -> DataFrame:
     """Store the submissions with tokens for personal data, and the raw values in a table apart."""
     if lake and not secret:
         raise ValueError("Tokens that are kept in a lakehouse need a secret.")
     lake, secret = lake or Lakehouse.scratch(spark), secret or TRIAL_SECRET
-    submissions = read_table(spark, data_dir, "submissions")
+    submissions = read_table(spark, source, "submissions")
     facts, lookup = lake.table(TOKENIZED_SUBMISSIONS), lake.table(TOKEN_LOOKUP)
     run_together(
         spark,

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from formlake.operators import answers, completion, features, sessions
-from formlake.sources.datasets import read_answers, read_table, read_tables
+from formlake.sources.datasets import Source, read_answers, read_table, read_tables
 from formlake.sources.lakehouse import Lakehouse
 
 RESPONDENT_FEATURES = "ml.respondent_features"
@@ -14,43 +14,43 @@ OUTCOME_LABELS = "ml.outcome_labels"
 LABEL_CUTOFF = date(2025, 10, 1)
 
 
-def submission_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+def submission_velocity(spark: SparkSession, source: Source) -> DataFrame:
     """Count each respondent's submissions per day and over the trailing 7 and 30 days."""
-    return features.velocity(read_table(spark, data_dir, "submissions"))
+    return features.velocity(read_table(spark, source, "submissions"))
 
 
-def question_completion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def question_completion_rates(spark: SparkSession, source: Source) -> DataFrame:
     """Compute for each question the share of its template's submissions that really answer it."""
-    return completion.completion_rates(*read_answers(spark, data_dir))
+    return completion.completion_rates(*read_answers(spark, source))
 
 
-def multiselect_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
+def multiselect_entropy(spark: SparkSession, source: Source) -> DataFrame:
     """Measure how evenly the picks of each multi-select question spread over its options."""
-    return answers.pick_entropy(*read_answers(spark, data_dir))
+    return answers.pick_entropy(*read_answers(spark, source))
 
 
-def publish_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_lag(spark: SparkSession, source: Source) -> DataFrame:
     """Measure the time from a template's publication to its first complete submission."""
-    templates = read_table(spark, data_dir, "templates")
-    return completion.time_to_first_completion(templates, *read_answers(spark, data_dir))
+    templates = read_table(spark, source, "templates")
+    return completion.time_to_first_completion(templates, *read_answers(spark, source))
 
 
-def cohort_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_adoption(spark: SparkSession, source: Source) -> DataFrame:
     """Follow monthly cohorts of respondents and the share of each that stays active."""
-    return features.cohort_activity(read_table(spark, data_dir, "submissions"))
+    return features.cohort_activity(read_table(spark, source, "submissions"))
 
 
 def respondent_sessions(
-    spark: SparkSession, data_dir: str, *, gap: timedelta = sessions.SESSION_GAP
+    spark: SparkSession, source: Source, *, gap: timedelta = sessions.SESSION_GAP
 ) -> DataFrame:
     """Split each respondent's events in silver into sessions of activity."""
-    facts = read_tables(spark, data_dir, "submission_facts", "response_facts")
+    facts = read_tables(spark, source, "submission_facts", "response_facts")
     return sessions.event_sessions(*facts, gap)
 
 
 def respondent_feature_table(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     lake: Lakehouse | None = None,
     first: date = date(2024, 2, 1),
@@ -58,13 +58,13 @@ def respondent_feature_table(
 ) -> DataFrame:
     """Backfill monthly snapshots of each respondent's features; a rerun replaces its snapshots."""
     table = (lake or Lakehouse.scratch(spark)).table(RESPONDENT_FEATURES, ["snapshot_date"])
-    snapshots = features.monthly_snapshots(*read_answers(spark, data_dir), first, last)
+    snapshots = features.monthly_snapshots(*read_answers(spark, source), first, last)
     return table.replace_partitions(snapshots).read().select(*snapshots.columns)
 
 
 def outcome_labels(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     lake: Lakehouse | None = None,
     cutoff: date = LABEL_CUTOFF,
@@ -72,18 +72,18 @@ def outcome_labels(
 ) -> DataFrame:
     """Store the labels for churn, readiness and risk of the respondents known at the cutoff."""
     lake = lake or Lakehouse.scratch(spark)
-    labels = features.outcomes(*read_answers(spark, data_dir), cutoff, horizon)
+    labels = features.outcomes(*read_answers(spark, source), cutoff, horizon)
     return lake.table(OUTCOME_LABELS).replace(labels).read()
 
 
-def feature_view_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_view_as_of(spark: SparkSession, source: Source) -> DataFrame:
     """Attach to each outcome review the features known at its time, and nothing later."""
-    reviews, submissions = read_tables(spark, data_dir, "outcome_reviews", "submissions")
+    reviews, submissions = read_tables(spark, source, "outcome_reviews", "submissions")
     return features.with_velocity_as_of(reviews, "reviewed_at", submissions)
 
 
 def answer_drift(
-    spark: SparkSession, data_dir: str, *, current_from: date = date(2025, 1, 1)
+    spark: SparkSession, source: Source, *, current_from: date = date(2025, 1, 1)
 ) -> DataFrame:
     """Compare each question's answers between a baseline and the current period."""
-    return answers.drift(*read_answers(spark, data_dir), current_from)
+    return answers.drift(*read_answers(spark, source), current_from)

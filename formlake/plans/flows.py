@@ -8,7 +8,7 @@ from formlake.plans.intake import store_and_publish
 from formlake.plans.marts import create_overview_view, create_staging_view
 from formlake.plans.quality import report_null_question_keys
 from formlake.session import run_together
-from formlake.sources.datasets import read_table
+from formlake.sources.datasets import Source, read_table
 from formlake.sources.lakehouse import Lakehouse
 from formlake.sources.tables import INITIAL_LOAD
 from formlake.sources.topics import Topics
@@ -20,7 +20,7 @@ REPLAYED_RESPONSES = "silver.replayed_responses"
 
 def refresh_lakehouse(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     lake: Lakehouse | None = None,
     topics: Topics | None = None,
@@ -32,11 +32,11 @@ def refresh_lakehouse(
     lake = lake or Lakehouse.scratch(spark)
     silver, gold = lake.table(names.SILVER_RESPONSES), lake.table(QUESTION_OVERVIEW)
     if not silver.exists():
-        silver.append_load(read_table(spark, data_dir, "response_facts"), INITIAL_LOAD)
+        silver.append_load(read_table(spark, source, "response_facts"), INITIAL_LOAD)
     create_staging_view(lake, silver.full_name)
     gold.create_if_absent(create_overview_view(lake, exact=True))
 
-    run_ingest(lake, topics or Topics.in_folder(data_dir), ["bronze_responses", "silver_responses"])
+    run_ingest(lake, topics or Topics.in_folder(source), ["bronze_responses", "silver_responses"])
     run_together(
         spark,
         lambda: report_null_question_keys(lake, lake.table(names.STAGED_RESPONSES).read()),
@@ -47,7 +47,7 @@ def refresh_lakehouse(
 
 def requests_to_overview(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     lake: Lakehouse | None = None,
     topics: Topics | None = None,
@@ -55,7 +55,7 @@ def requests_to_overview(
     """Run the whole flow: accept requests, store and publish them, ingest, and give the overview."""
     lake = lake or Lakehouse.scratch(spark)
     topics = topics or lake.topics()
-    store_and_publish(lake, data_dir, topics)
+    store_and_publish(read_table(spark, source, "api_requests"), source, lake, topics)
     run_ingest(lake, topics)
     create_staging_view(lake, lake.full_name(names.SILVER_RESPONSES))
     return create_overview_view(lake, exact=True)
@@ -63,12 +63,12 @@ def requests_to_overview(
 
 def replay_raw_responses(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     lake: Lakehouse | None = None,
     topics: Topics | None = None,
 ) -> DataFrame:
     """Rebuild the responses from the raw messages, with the bare lists that silver's map drops."""
     lake = lake or Lakehouse.scratch(spark)
-    messages = (topics or Topics.in_folder(data_dir)).responses.read(spark)
+    messages = (topics or Topics.in_folder(source)).responses.read(spark)
     return lake.table(REPLAYED_RESPONSES).replace(decode_responses_losslessly(messages)).read()

@@ -3,41 +3,41 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from formlake.operators import completion, forms
-from formlake.sources.datasets import read_answers, read_table, read_tables
+from formlake.sources.datasets import Source, read_answers, read_table, read_tables
 from formlake.sources.lakehouse import Lakehouse
 
 ANSWER_HISTORY = "silver.answer_history"
 FORM_REQUESTS = "store.form_requests"
 
 
-def latest_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_answers(spark: SparkSession, source: Source) -> DataFrame:
     """Reduce the edit log to the current answers, in which the last edit of each wins."""
-    return forms.last_edits(read_table(spark, data_dir, "answer_edits"))
+    return forms.last_edits(read_table(spark, source, "answer_edits"))
 
 
 def answer_history(
-    spark: SparkSession, data_dir: str, *, lake: Lakehouse | None = None
+    spark: SparkSession, source: Source, *, lake: Lakehouse | None = None
 ) -> DataFrame:
     """Store every answer revision with its validity interval, so that any past state can be read."""
     lake = lake or Lakehouse.scratch(spark)
-    revisions = forms.revisions(read_table(spark, data_dir, "answer_edits"))
+    revisions = forms.revisions(read_table(spark, source, "answer_edits"))
     return lake.table(ANSWER_HISTORY).replace(revisions).read()
 
 
-def form_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+def form_progress(spark: SparkSession, source: Source) -> DataFrame:
     """Compute for every open form the share of its questions that have been touched."""
-    return forms.progress(*read_tables(spark, data_dir, "answer_edits", "questions"))
+    return forms.progress(*read_tables(spark, source, "answer_edits", "questions"))
 
 
-def form_drop_off(spark: SparkSession, data_dir: str) -> DataFrame:
+def form_drop_off(spark: SparkSession, source: Source) -> DataFrame:
     """Show authors at which questions users abandon a questionnaire."""
-    return forms.drop_off(*read_tables(spark, data_dir, "answer_edits", "questions"))
+    return forms.drop_off(*read_tables(spark, source, "answer_edits", "questions"))
 
 
-def submit_forms(spark: SparkSession, data_dir: str, *, lake: Lakehouse | None = None) -> DataFrame:
+def submit_forms(spark: SparkSession, source: Source, *, lake: Lakehouse | None = None) -> DataFrame:
     """Store a submission request body for each open form, and list the slots that it carries."""
     lake = lake or Lakehouse.scratch(spark)
-    requests = forms.submission_requests(*read_tables(spark, data_dir, "answer_edits", "questions"))
+    requests = forms.submission_requests(*read_tables(spark, source, "answer_edits", "questions"))
     stored = lake.table(FORM_REQUESTS).replace(requests).read()
     return stored.selectExpr("*", "inline(slots)").select(
         "form_id",
@@ -51,11 +51,11 @@ def submit_forms(spark: SparkSession, data_dir: str, *, lake: Lakehouse | None =
     )
 
 
-def answer_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+def answer_sheet(spark: SparkSession, source: Source) -> DataFrame:
     """Lay out every submission against its whole form, one slot per question, answered or not."""
-    return completion.answer_slots(*read_answers(spark, data_dir))
+    return completion.answer_slots(*read_answers(spark, source))
 
 
-def submission_completion_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def submission_completion_state(spark: SparkSession, source: Source) -> DataFrame:
     """Tell for every submission whether all required questions are answered, and which aren't."""
-    return completion.completion_states(*read_answers(spark, data_dir)).drop("submitted_at")
+    return completion.completion_states(*read_answers(spark, source)).drop("submitted_at")

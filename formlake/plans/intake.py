@@ -7,38 +7,35 @@ write adds only the keys that it lacks, so running a job again completes whateve
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formlake.bodies import SUBMISSION_BODY, TEMPLATE_BODY, Body
+from formlake import names
+from formlake.bodies import SUBMISSION_BODY, TEMPLATE_BODY
 from formlake.functions.answers import json_member
 from formlake.operators import events, intake, requests
 from formlake.session import cached, run_together
-from formlake.sources.datasets import read_table, read_tables
+from formlake.sources.datasets import Source, read_table, read_tables
 from formlake.sources.lakehouse import Lakehouse
 from formlake.sources.topics import Topic, Topics, publish_new_keys
 
-TEMPLATES = "store.templates"
-QUESTIONS = "store.questions"
-SUBMISSIONS = "store.submissions"
-RESPONSES = "store.responses"
 ACCEPTED_REQUESTS = "store.accepted_requests"
 REJECTED_REQUESTS = "quarantine.rejected_requests"
 
 
-def validate_template_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_template_requests(spark: SparkSession, source: Source) -> DataFrame:
     """List every schema fault of the template requests, with its place in the body."""
-    return requests.schema_faults(read_table(spark, data_dir, "api_requests"), TEMPLATE_BODY)
+    return requests.schema_faults(read_table(spark, source, "api_requests"), TEMPLATE_BODY)
 
 
-def validate_submission_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_submission_requests(spark: SparkSession, source: Source) -> DataFrame:
     """List every schema fault of the submission requests, with its place in the body."""
-    return requests.schema_faults(read_table(spark, data_dir, "api_requests"), SUBMISSION_BODY)
+    return requests.schema_faults(read_table(spark, source, "api_requests"), SUBMISSION_BODY)
 
 
 def decide_requests(
-    spark: SparkSession, data_dir: str, *, lake: Lakehouse | None = None
+    spark: SparkSession, source: Source, *, lake: Lakehouse | None = None
 ) -> DataFrame:
     """Split the request log into accepted and quarantined requests. A decision is final."""
     lake = lake or Lakehouse.scratch(spark)
-    log, templates = read_tables(spark, data_dir, "api_requests", "templates")
+    log, templates = read_tables(spark, source, "api_requests", "templates")
     accepted, rejected = lake.table(ACCEPTED_REQUESTS), lake.table(REJECTED_REQUESTS)
     for table in (accepted, rejected):
         if table.exists():
@@ -53,12 +50,13 @@ def decide_requests(
 
 
 def intake_templates(
-    spark: SparkSession, data_dir: str, *, lake: Lakehouse | None = None
+    spark: SparkSession, source: Source, *, lake: Lakehouse | None = None
 ) -> DataFrame:
     """Store the accepted template requests with their questions, and list what is stored."""
     lake = lake or Lakehouse.scratch(spark)
-    templates, questions = lake.table(TEMPLATES), lake.table(QUESTIONS)
-    with cached(typed_requests(spark, data_dir, TEMPLATE_BODY)) as decided:
+    templates, questions = lake.table(names.TEMPLATES), lake.table(names.QUESTIONS)
+    log = read_table(spark, source, "api_requests")
+    with cached(_without_accepted_bodies(requests.decide(log, TEMPLATE_BODY))) as decided:
         accepted = intake.accepted_templates(decided)
         run_together(
             spark,
@@ -89,15 +87,15 @@ def intake_templates(
     )
 
 
-def store_and_publish(lake: Lakehouse, data_dir: str, topics: Topics) -> None:
-    """Store the accepted submission requests with their responses, then publish their events."""
+def store_and_publish(log: DataFrame, source: Source, lake: Lakehouse, topics: Topics) -> None:
+    """Store a log's accepted submission requests with their responses, then publish their events."""
     spark = lake.spark
-    with cached(typed_requests(spark, data_dir, SUBMISSION_BODY)) as decided:
+    with cached(_without_accepted_bodies(_decided_submissions(log, source))) as decided:
         accepted = intake.accepted_submissions(decided)
         headers = intake.submission_rows(accepted)
         run_together(
             spark,
-            lambda: lake.table(SUBMISSIONS).append_new(headers, ["submission_id"]),
+            lambda: lake.table(names.SUBMISSIONS).append_new(headers, ["submission_id"]),
             lambda: _store_responses(lake, accepted),
             lambda: _quarantine(lake, decided),
         )
@@ -110,17 +108,23 @@ def store_and_publish(lake: Lakehouse, data_dir: str, topics: Topics) -> None:
 
 def intake_submissions(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     lake: Lakehouse | None = None,
     topics: Topics | None = None,
 ) -> DataFrame:
     """Store and publish the accepted submission requests, and list the stored submissions."""
     lake = lake or Lakehouse.scratch(spark)
-    store_and_publish(lake, data_dir, topics or lake.topics())
-    counts = lake.table(RESPONSES).read().groupBy("submission_id").count()
+    log = read_table(spark, source, "api_requests")
+    store_and_publish(log, source, lake, topics or lake.topics())
+    return stored_submissions(lake)
+
+
+def stored_submissions(lake: Lakehouse) -> DataFrame:
+    """The submissions that intake has stored, each with its number of stored responses."""
+    counts = lake.table(names.RESPONSES).read().groupBy("submission_id").count()
     return (
-        lake.table(SUBMISSIONS)
+        lake.table(names.SUBMISSIONS)
         .read()
         .join(counts, "submission_id", "left")
         .selectExpr(
@@ -138,26 +142,26 @@ def intake_submissions(
 
 
 def intake_responses(
-    spark: SparkSession, data_dir: str, *, lake: Lakehouse | None = None
+    spark: SparkSession, source: Source, *, lake: Lakehouse | None = None
 ) -> DataFrame:
     """Store one response per answer of the accepted submission requests."""
     lake = lake or Lakehouse.scratch(spark)
-    _store_responses(lake, _accepted_submissions(spark, data_dir))
-    return lake.table(RESPONSES).read()
+    _store_responses(lake, _accepted_submissions(spark, source))
+    return lake.table(names.RESPONSES).read()
 
 
 def publish_submission_events(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     lake: Lakehouse | None = None,
     topics: Topics | None = None,
 ) -> DataFrame:
     """Publish one event per accepted submission request, and read the messages back."""
     topics = topics or (lake or Lakehouse.scratch(spark)).topics()
-    _publish_submissions(topics, _accepted_submissions(spark, data_dir))
+    _publish_submissions(topics, _accepted_submissions(spark, source))
     return events.decode_submissions(
-        _read_back(spark, data_dir, topics.submissions),
+        _read_back(spark, source, topics.submissions),
         only=["event_type", "event_time", "template_id", "respondent_id", "channel", "answer_count"],
         keep=["request_id", "message_key", "payload"],
     )
@@ -165,17 +169,17 @@ def publish_submission_events(
 
 def publish_response_events(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     lake: Lakehouse | None = None,
     topics: Topics | None = None,
 ) -> DataFrame:
     """Publish one event per answer of the accepted submission requests, and read them back."""
     topics = topics or (lake or Lakehouse.scratch(spark)).topics()
-    _publish_responses(topics, _accepted_submissions(spark, data_dir))
+    _publish_responses(topics, _accepted_submissions(spark, source))
     values = ["event_type", "event_time", "template_id", "respondent_id", "answer_text", "answer_numeric"]
     decoded = events.decode_responses(
-        _read_back(spark, data_dir, topics.responses),
+        _read_back(spark, source, topics.responses),
         only=["question_key", *values],
         keep=["request_id", "message_key", "payload"],
     )
@@ -183,15 +187,18 @@ def publish_response_events(
     return decoded.select("request_id", "question_key", "message_key", "payload", *values, json_kind)
 
 
-def typed_requests(spark: SparkSession, data_dir: str, body: Body) -> DataFrame:
-    """The decided requests of one route: a typed body if accepted, the body's text if rejected."""
-    templates = read_table(spark, data_dir, "templates") if body.names_template else None
-    decided = requests.decide(read_table(spark, data_dir, "api_requests"), body, templates)
-    return decided.withColumn("body", F.expr(f"if({requests.REJECTED}, body, NULL)"))
+def _decided_submissions(log: DataFrame, source: Source) -> DataFrame:
+    return requests.decide(log, SUBMISSION_BODY, read_table(log.sparkSession, source, "templates"))
 
 
-def _accepted_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return intake.accepted_submissions(typed_requests(spark, data_dir, SUBMISSION_BODY))
+def _accepted_submissions(spark: SparkSession, source: Source) -> DataFrame:
+    log = read_table(spark, source, "api_requests")
+    return intake.accepted_submissions(_decided_submissions(log, source))
+
+
+def _without_accepted_bodies(decided: DataFrame) -> DataFrame:
+    """Keep a body's text only where it is to be quarantined, which halves what is cached."""
+    return decided.withColumn("body", F.expr(f"if({requests.REJECTED}, body, NULL)"))
 
 
 def _quarantine(lake: Lakehouse, decided: DataFrame) -> None:
@@ -200,7 +207,7 @@ def _quarantine(lake: Lakehouse, decided: DataFrame) -> None:
 
 
 def _store_responses(lake: Lakehouse, accepted: DataFrame) -> None:
-    lake.table(RESPONSES).append_new(intake.response_rows(accepted), ["response_id"])
+    lake.table(names.RESPONSES).append_new(intake.response_rows(accepted), ["response_id"])
 
 
 def _publish_submissions(topics: Topics, accepted: DataFrame) -> None:
@@ -211,10 +218,10 @@ def _publish_responses(topics: Topics, accepted: DataFrame) -> None:
     publish_new_keys(topics.responses, events.encode_responses(intake.answer_rows(accepted)))
 
 
-def _read_back(spark: SparkSession, data_dir: str, topic: Topic) -> DataFrame:
+def _read_back(spark: SparkSession, source: Source, topic: Topic) -> DataFrame:
     """The topic's messages that stem from the logged requests, traced back by their key."""
     keys = (
-        requests.on_route(read_table(spark, data_dir, "api_requests"), SUBMISSION_BODY)
+        requests.on_route(read_table(spark, source, "api_requests"), SUBMISSION_BODY)
         .select("request_id", "received_at")
         .distinct()
         .select("request_id", intake.submission_key().alias("message_key"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from formlake import names
 from formlake.operators import answers, marts, scoring
-from formlake.sources.datasets import read_answers, read_table, table_relation
+from formlake.sources.datasets import Source, read_answers, read_table, table_relation
 from formlake.sources.lakehouse import Lakehouse
 
 QUESTION_METRICS = "gold.fact_question_metric"
@@ -23,60 +23,60 @@ def create_overview_view(lake: Lakehouse, exact: bool = False) -> DataFrame:
 
 
 def stage_responses(
-    spark: SparkSession, data_dir: str, *, lake: Lakehouse | None = None
+    spark: SparkSession, source: Source, *, lake: Lakehouse | None = None
 ) -> DataFrame:
     """Expose the silver responses to SQL users as the staging view under marts and tests."""
     lake = lake or Lakehouse.scratch(spark)
-    return create_staging_view(lake, table_relation(spark, data_dir, "response_facts"))
+    return create_staging_view(lake, table_relation(spark, source, "response_facts"))
 
 
 def question_overview_mart(
-    spark: SparkSession, data_dir: str, *, lake: Lakehouse | None = None, exact: bool = False
+    spark: SparkSession, source: Source, *, lake: Lakehouse | None = None, exact: bool = False
 ) -> DataFrame:
     """Serve responses, mean score and distinct respondents per question as an always current view."""
     lake = lake or Lakehouse.scratch(spark)
-    stage_responses(spark, data_dir, lake=lake)
+    stage_responses(spark, source, lake=lake)
     return create_overview_view(lake, exact)
 
 
 def build_gold_question_summary(
-    spark: SparkSession, data_dir: str, *, lake: Lakehouse | None = None, refresh: bool = False
+    spark: SparkSession, source: Source, *, lake: Lakehouse | None = None, refresh: bool = False
 ) -> DataFrame:
     """Store response counts and mean numeric answers per question, once unless told to refresh."""
     table = (lake or Lakehouse.scratch(spark)).table(names.QUESTION_SUMMARY)
-    summary = marts.question_summary(read_table(spark, data_dir, "response_facts"))
+    summary = marts.question_summary(read_table(spark, source, "response_facts"))
     return (table.replace(summary) if refresh else table.create_if_absent(summary)).read()
 
 
 def fact_question_metric(
-    spark: SparkSession, data_dir: str, *, lake: Lakehouse | None = None
+    spark: SparkSession, source: Source, *, lake: Lakehouse | None = None
 ) -> DataFrame:
     """Store counts and numeric totals per question and day, which roll up to the gold summary."""
     lake = lake or Lakehouse.scratch(spark)
-    metrics = marts.daily_question_metrics(read_table(spark, data_dir, "response_facts"))
+    metrics = marts.daily_question_metrics(read_table(spark, source, "response_facts"))
     return lake.table(QUESTION_METRICS).replace(metrics).read()
 
 
-def numeric_answer_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def numeric_answer_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Profile each question's numeric answers by quantiles, which outliers can't distort."""
-    return marts.numeric_quantiles(read_table(spark, data_dir, "response_facts"))
+    return marts.numeric_quantiles(read_table(spark, source, "response_facts"))
 
 
 def respondent_reach_rollup(
-    spark: SparkSession, data_dir: str, *, lake: Lakehouse | None = None
+    spark: SparkSession, source: Source, *, lake: Lakehouse | None = None
 ) -> DataFrame:
     """Store daily sketches of each template's respondents, and merge them by month and overall."""
     lake = lake or Lakehouse.scratch(spark)
-    daily = marts.daily_reach(read_table(spark, data_dir, "response_facts"))
+    daily = marts.daily_reach(read_table(spark, source, "response_facts"))
     return marts.reach_by_period(lake.table(DAILY_REACH).replace(daily).read())
 
 
-def submission_kpi_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def submission_kpi_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Compute submission KPIs by questionnaire, channel and month, with all subtotals."""
-    templates = read_table(spark, data_dir, "templates")
-    return scoring.kpi_cube(templates, *read_answers(spark, data_dir))
+    templates = read_table(spark, source, "templates")
+    return scoring.kpi_cube(templates, *read_answers(spark, source))
 
 
-def answer_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def answer_distribution(spark: SparkSession, source: Source) -> DataFrame:
     """Tabulate how often each choice, rating and yes or no was given to every closed question."""
-    return answers.value_distribution(*read_answers(spark, data_dir))
+    return answers.value_distribution(*read_answers(spark, source))

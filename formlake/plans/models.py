@@ -8,7 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formlake.functions.columns import constant
+from formlake.functions.columns import constant_rows
 from formlake.functions.times import midnight
 from formlake.ml import churn, effects, experiments, feedback, segments, verdicts
 from formlake.ml.classifiers import new_version, save_model
@@ -17,7 +17,7 @@ from formlake.operators.features import CHURN_HORIZON
 from formlake.operators.joins import union_all
 from formlake.plans.features import LABEL_CUTOFF
 from formlake.session import cut_lineage, run_together
-from formlake.sources.datasets import read_answers, read_table, read_tables
+from formlake.sources.datasets import Source, read_answers, read_table, read_tables
 from formlake.sources.lakehouse import Lakehouse
 
 CHURN_PREDICTIONS = "ml.churn_predictions"
@@ -32,7 +32,7 @@ OUTCOMES_UNTIL = date(2026, 1, 1)
 
 def predict_churn(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     lake: Lakehouse | None = None,
     cutoff: date = LABEL_CUTOFF,
@@ -40,7 +40,7 @@ def predict_churn(
 ) -> DataFrame:
     """Train a churn model on what was known at the cutoff, and score every respondent known then."""
     lake = lake or Lakehouse.scratch(spark)
-    submissions = read_table(spark, data_dir, "submissions")
+    submissions = read_table(spark, source, "submissions")
     points = churn.respondents_at(submissions, [cutoff, *churn.training_cutoffs(cutoff, horizon)])
     examples = cut_lineage(churn.examples(submissions, points, horizon))
     model = churn.train(examples, cutoff, horizon)
@@ -51,46 +51,46 @@ def predict_churn(
 
 def predict_review_verdict(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     lake: Lakehouse | None = None,
     cutoff: date = date(2025, 7, 1),
 ) -> DataFrame:
     """Learn from the verdicts before the cutoff, and predict those of all later outcome reviews."""
     lake = lake or Lakehouse.scratch(spark)
-    examples = cut_lineage(_review_examples(spark, data_dir))
+    examples = cut_lineage(_review_examples(spark, source))
     is_earlier = F.col("reviewed_at") < midnight(cutoff)
     model = verdicts.train(examples.where(is_earlier))
     predictions = verdicts.score(model, examples.where(~is_earlier))
     return _release(lake, model, new_version("verdict", cutoff), predictions, VERDICT_PREDICTIONS)
 
 
-def segment_respondents(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_respondents(spark: SparkSession, source: Source) -> DataFrame:
     """Learn four cohorts of respondents with similar maturity profiles across sections."""
-    ratings = scoring.ratings(*read_answers(spark, data_dir))
+    ratings = scoring.ratings(*read_answers(spark, source))
     return segments.with_segments(segments.maturity_profiles(ratings))
 
 
-def adjusted_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
+def adjusted_maturity(spark: SparkSession, source: Source) -> DataFrame:
     """Make maturity comparable between respondents that answered different questionnaires."""
-    return effects.adjusted_means(*read_answers(spark, data_dir))
+    return effects.adjusted_means(*read_answers(spark, source))
 
 
-def model_feedback(spark: SparkSession, data_dir: str, *, until: date = OUTCOMES_UNTIL) -> DataFrame:
+def model_feedback(spark: SparkSession, source: Source, *, until: date = OUTCOMES_UNTIL) -> DataFrame:
     """Compare served churn predictions with what happened, per model version."""
-    return evaluation.confusion_counts(_judged_predictions(spark, data_dir, until))
+    return evaluation.confusion_counts(_judged_predictions(spark, source, until))
 
 
 def model_quality_trend(
-    spark: SparkSession, data_dir: str, *, until: date = OUTCOMES_UNTIL
+    spark: SparkSession, source: Source, *, until: date = OUTCOMES_UNTIL
 ) -> DataFrame:
     """Watch served churn models for decay: ranking and calibration per version and month."""
-    return evaluation.monthly_quality(_judged_predictions(spark, data_dir, until))
+    return evaluation.monthly_quality(_judged_predictions(spark, source, until))
 
 
 def compare_model_candidates(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     lake: Lakehouse | None = None,
     until: date = OUTCOMES_UNTIL,
@@ -106,8 +106,8 @@ def compare_model_candidates(
     starts = experiments.fold_starts(until, folds)
     churn_task, verdict_tasks = run_together(
         spark,
-        lambda: experiments.churn_task(read_table(spark, data_dir, "submissions"), starts),
-        lambda: experiments.verdict_tasks(_review_examples(spark, data_dir)),
+        lambda: experiments.churn_task(read_table(spark, source, "submissions"), starts),
+        lambda: experiments.verdict_tasks(_review_examples(spark, source)),
     )
     tasks = {task.name: task for task in (churn_task, *verdict_tasks)}
     run = new_version("comparison", until)
@@ -125,7 +125,7 @@ def compare_model_candidates(
 
 def retrain_on_feedback(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     lake: Lakehouse | None = None,
     until: date = OUTCOMES_UNTIL,
@@ -138,8 +138,8 @@ def retrain_on_feedback(
     """
     lake = lake or Lakehouse.scratch(spark)
     loop = feedback.FeedbackLoop(
-        *read_tables(spark, data_dir, "served_predictions", "submissions"),
-        scoring.ratings(*read_answers(spark, data_dir)),
+        *read_tables(spark, source, "served_predictions", "submissions"),
+        scoring.ratings(*read_answers(spark, source)),
         days=[until - back * feedback.PERIOD for back in range(periods)],
     )
     checks = list(loop.checks(policy or feedback.Policy()))
@@ -148,18 +148,17 @@ def retrain_on_feedback(
             save_model(lake, check.winner.model, check.winner.version)
     if scores := [loop.rescore(check) for check in checks if check.winner.model]:
         lake.table(FEEDBACK_SCORES, ["as_of"]).replace_partitions(union_all(scores))
-    records = constant([check.record() for check in checks], f"array<struct<{feedback.CHECK_COLUMNS}>>")
-    log = spark.range(1, numPartitions=1).select(F.inline(records))
+    log = constant_rows(spark, [check.record() for check in checks], feedback.CHECK_COLUMNS)
     return _append_version(lake, FEEDBACK_CHECKS, log, "run", new_version("feedback", until))
 
 
-def _review_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    reviews = read_table(spark, data_dir, "outcome_reviews")
-    return verdicts.examples(reviews, *read_answers(spark, data_dir))
+def _review_examples(spark: SparkSession, source: Source) -> DataFrame:
+    reviews = read_table(spark, source, "outcome_reviews")
+    return verdicts.examples(reviews, *read_answers(spark, source))
 
 
-def _judged_predictions(spark: SparkSession, data_dir: str, until: date) -> DataFrame:
-    tables = read_tables(spark, data_dir, "served_predictions", "submissions")
+def _judged_predictions(spark: SparkSession, source: Source, until: date) -> DataFrame:
+    tables = read_tables(spark, source, "served_predictions", "submissions")
     return evaluation.judged_predictions(*tables, as_of=until)
 
 

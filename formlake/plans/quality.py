@@ -9,7 +9,7 @@ from formlake.plans.marts import stage_responses
 from formlake.schemas import MAX_LENGTHS
 from formlake.session import cut_lineage, run_together
 from formlake.sources.audit import report_finding
-from formlake.sources.datasets import read_answers, read_table, read_tables
+from formlake.sources.datasets import Source, read_answers, read_table, read_tables
 from formlake.sources.lakehouse import Lakehouse
 from formlake.sources.topics import Topics
 
@@ -51,37 +51,37 @@ def report_null_question_keys(lake: Lakehouse, staged: DataFrame) -> DataFrame:
 
 
 def check_question_key_not_null(
-    spark: SparkSession, data_dir: str, *, lake: Lakehouse | None = None
+    spark: SparkSession, source: Source, *, lake: Lakehouse | None = None
 ) -> DataFrame:
     """Test the staging view for responses without a question key, and return the failing rows."""
     lake = lake or Lakehouse.scratch(spark)
-    return report_null_question_keys(lake, stage_responses(spark, data_dir, lake=lake))
+    return report_null_question_keys(lake, stage_responses(spark, source, lake=lake))
 
 
 def check_event_contracts(
-    spark: SparkSession, data_dir: str, *, topics: Topics | None = None
+    spark: SparkSession, source: Source, *, topics: Topics | None = None
 ) -> DataFrame:
     """List every violation of its event contract in the messages of both topics."""
-    return contracts.contract_violations((topics or Topics.in_folder(data_dir)).read_both(spark))
+    return contracts.contract_violations((topics or Topics.in_folder(source)).read_both(spark))
 
 
-def check_storage_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_storage_limits(spark: SparkSession, source: Source) -> DataFrame:
     """Find silver facts that the operational store would refuse for a null or an overlong value."""
 
     def breaches(table: str, columns: tuple[str, ...]) -> DataFrame:
         limits = {column: MAX_LENGTHS[column] for column in columns}
-        found = quality.limit_breaches(read_table(spark, data_dir, table), "submission_id", limits)
+        found = quality.limit_breaches(read_table(spark, source, table), "submission_id", limits)
         return found.selectExpr(f"'{table}' AS table_name", "*")
 
     return union_all(breaches(table, columns) for table, columns in LIMITED_COLUMNS.items())
 
 
-def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_unique_keys(spark: SparkSession, source: Source) -> DataFrame:
     """List the primary and composite key values that repeat, in the store and in silver."""
 
     def repeated(table: str, keys: tuple[str, ...]) -> DataFrame:
         key_kind, key_2 = ("primary", "string(NULL)") if len(keys) == 1 else ("composite", keys[1])
-        return quality.repeated_keys(read_table(spark, data_dir, table), keys).selectExpr(
+        return quality.repeated_keys(read_table(spark, source, table), keys).selectExpr(
             f"'{table}' AS table_name",
             f"'{key_kind}' AS key_kind",
             f"{keys[0]} AS key_1",
@@ -92,11 +92,11 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(repeated(table, keys) for table, keys in UNIQUE_KEYS)
 
 
-def find_orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def find_orphan_rows(spark: SparkSession, source: Source) -> DataFrame:
     """List the parents that rows point to but that don't exist, in the store and in silver."""
 
     def missing(child: str, parent: str, key: str) -> DataFrame:
-        return quality.missing_parents(*read_tables(spark, data_dir, child, parent), key).selectExpr(
+        return quality.missing_parents(*read_tables(spark, source, child, parent), key).selectExpr(
             f"'{child}' AS child_table",
             f"'{parent}' AS parent_table",
             f"{key} AS missing_key",
@@ -106,18 +106,18 @@ def find_orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(missing(*foreign_key) for foreign_key in FOREIGN_KEYS)
 
 
-def check_answer_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_answer_domain(spark: SparkSession, source: Source) -> DataFrame:
     """Report stored answers to unknown questions, off the rating scale or outside the options."""
-    return quality.answers_outside_domain(*read_answers(spark, data_dir))
+    return quality.answers_outside_domain(*read_answers(spark, source))
 
 
 def data_test_report(
-    spark: SparkSession, data_dir: str, *, lake: Lakehouse | None = None
+    spark: SparkSession, source: Source, *, lake: Lakehouse | None = None
 ) -> DataFrame:
     """Run all data tests over the silver facts and store the report, as a gate for the marts."""
     lake = lake or Lakehouse.scratch(spark)
     submissions, responses, templates = read_tables(
-        spark, data_dir, "submission_facts", "response_facts", "templates"
+        spark, source, "submission_facts", "response_facts", "templates"
     )
 
     def common_tests(topic: str, event_type: str) -> list[quality.RowTest | quality.KeyTest]:
@@ -142,28 +142,28 @@ def data_test_report(
     return lake.table(TEST_REPORT).replace(report).read()
 
 
-def reconcile_answer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_answer_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Find submissions that announce more or fewer answers than reached silver."""
     return quality.answer_count_mismatches(
-        *read_tables(spark, data_dir, "submission_facts", "response_facts")
+        *read_tables(spark, source, "submission_facts", "response_facts")
     )
 
 
-def repeated_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeated_submissions(spark: SparkSession, source: Source) -> DataFrame:
     """Find submissions that a resent request stored again, and that the marts count twice."""
-    return repeats.resent_submissions(*read_tables(spark, data_dir, "submissions", "responses"))
+    return repeats.resent_submissions(*read_tables(spark, source, "submissions", "responses"))
 
 
 def delivery_lag_report(
-    spark: SparkSession, data_dir: str, *, topics: Topics | None = None
+    spark: SparkSession, source: Source, *, topics: Topics | None = None
 ) -> DataFrame:
     """Report each topic's daily volume, unreadable events and delay from event to arrival."""
-    return delivery.delivery_lag((topics or Topics.in_folder(data_dir)).read_both(spark))
+    return delivery.delivery_lag((topics or Topics.in_folder(source)).read_both(spark))
 
 
 def backfill_lost_events(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     lake: Lakehouse | None = None,
     topics: Topics | None = None,
@@ -173,18 +173,18 @@ def backfill_lost_events(
     Given ``topics`` are both searched and repaired, so a second run finds nothing. Without them
     the dataset's topics are searched and left untouched, and the events go to the lakehouse's own.
     """
-    searched = topics or Topics.in_folder(data_dir)
+    searched = topics or Topics.in_folder(source)
     sinks = topics or (lake or Lakehouse.scratch(spark)).topics()
-    stored = read_tables(spark, data_dir, "submissions", "responses")
+    stored = read_tables(spark, source, "submissions", "responses")
 
     def backfill_submissions() -> DataFrame:
-        facts = read_table(spark, data_dir, "submission_facts")
+        facts = read_table(spark, source, "submission_facts")
         lost = cut_lineage(delivery.lost_submissions(*stored, facts, searched.submissions.read(spark)))
         sinks.submissions.publish(events.encode_submissions(lost))
         return lost
 
     def backfill_responses() -> DataFrame:
-        facts = read_table(spark, data_dir, "response_facts")
+        facts = read_table(spark, source, "response_facts")
         lost = cut_lineage(delivery.lost_responses(*stored, facts, searched.responses.read(spark)))
         sinks.responses.publish(events.encode_responses(lost))
         return lost

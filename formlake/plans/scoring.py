@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from formlake.operators import scoring, scoring_rules
-from formlake.sources.datasets import read_answers, read_table
+from formlake.sources.datasets import Source, read_answers, read_table
 from formlake.sources.lakehouse import Lakehouse
 
 SCORING_EVENTS = "gold.scoring_events"
@@ -11,11 +11,11 @@ RULE_SCORING_EVENTS = "gold.rule_scoring_events"
 
 
 def score_submissions(
-    spark: SparkSession, data_dir: str, *, lake: Lakehouse | None = None
+    spark: SparkSession, source: Source, *, lake: Lakehouse | None = None
 ) -> DataFrame:
     """Persist one scoring event, the mean of its ratings, for each submission that has none yet."""
     events = (lake or Lakehouse.scratch(spark)).table(SCORING_EVENTS)
-    submissions, responses, questions = read_answers(spark, data_dir)
+    submissions, responses, questions = read_answers(spark, source)
     if events.exists():
         submissions = submissions.join(events.read(), "submission_id", "left_anti")
     return events.append(scoring.submission_scores(submissions, responses, questions)).read()
@@ -23,7 +23,7 @@ def score_submissions(
 
 def custom_scoring_hooks(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     lake: Lakehouse | None = None,
     templates: DataFrame | None = None,
@@ -35,17 +35,17 @@ def custom_scoring_hooks(
     """
     lake = lake or Lakehouse.scratch(spark)
     if templates is None:
-        templates = read_table(spark, data_dir, "templates")
-    scores = scoring_rules.rule_scores(templates, *read_answers(spark, data_dir))
+        templates = read_table(spark, source, "templates")
+    scores = scoring_rules.rule_scores(templates, *read_answers(spark, source))
     events = lake.table(RULE_SCORING_EVENTS)
     return events.append_new(scores, ["submission_id", "rules_version"]).read()
 
 
-def section_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
+def section_maturity(spark: SparkSession, source: Source) -> DataFrame:
     """Compute the mean rating of each section of each template."""
-    return scoring.maturity_per_section(*read_answers(spark, data_dir))
+    return scoring.maturity_per_section(*read_answers(spark, source))
 
 
-def respondent_section_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+def respondent_section_ranks(spark: SparkSession, source: Source) -> DataFrame:
     """Rank each respondent's latest section scores among its peers on the same template."""
-    return scoring.section_ranks(*read_answers(spark, data_dir))
+    return scoring.section_ranks(*read_answers(spark, source))

@@ -3,7 +3,7 @@
 import tempfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -74,14 +74,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def overridden(spark: SparkSession, setting: str, value: object) -> Iterator[None]:
-    """Give a session setting another value inside the block."""
-    previous = spark.conf.get(setting)
-    spark.conf.set(setting, str(value))
-    try:
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Give session settings other values inside the block."""
+    with ExitStack() as restore:
+        for name, value in settings.items():
+            restore.callback(spark.conf.set, name, spark.conf.get(name))
+            spark.conf.set(name, value)
         yield
-    finally:
-        spark.conf.set(setting, previous)
 
 
 def run_together[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

@@ -26,13 +26,15 @@ class BucketedTable:
 
     ``locality`` must depend on the keys alone, so that a row never moves. It should be shared by
     rows that change at about the same time, such as their day: a micro-batch then reads and
-    rewrites a few buckets, however long the history is. One job writes a table at a time.
+    rewrites a few buckets, however long the history is. ``deletes`` says that merges may also
+    remove rows, and so empty a bucket. One job writes a table at a time.
     """
 
-    def __init__(self, lake: Lakehouse, name: str, keys: Sequence[str], locality: Column):
+    def __init__(self, lake: Lakehouse, name: str, keys: Sequence[str], locality: Column, deletes: bool):
         self.keys = list(keys)
         self._lake = lake
         self._locality = locality
+        self._deletes = deletes
         self._table = lake.table(name, [BUCKET])
         self._journal = lake.root / "journal" / name
 
@@ -87,26 +89,39 @@ class BucketedTable:
             (self._journal / "applied" / change_id).create()
             self.create_if_absent(changes)
             return
-        for interrupted in (self._journal / "staged").names():
-            self._apply_staged(interrupted)
+        self.finish_interrupted()
         if self._is_applied(change_id):
             return
         staged = self._journal / "staged" / change_id
+        is_own = not staged.exists()
         with cached(changes):
-            merged = self._with_bucket(combine(self.read_near(changes), changes))
-            merged.write.parquet(staged.path, mode="overwrite")
+            buckets = self._buckets_of(changes)
+            for bucket in buckets:
+                (staged / "buckets" / str(bucket)).create()
+            merged = self._with_bucket(combine(self._read_buckets(buckets), changes))
+            merged.write.parquet((staged / "rows").path, mode="overwrite")
         self._apply_staged(change_id)
-        staged.remove()
+        if is_own:
+            staged.remove()
+
+    def finish_interrupted(self) -> None:
+        """Complete the overwrite that a stop may have cut short, so that the table can be read."""
+        for change_id in (self._journal / "staged").names():
+            self._apply_staged(change_id)
 
     def _is_applied(self, change_id: str) -> bool:
         return (self._journal / "applied" / change_id).exists()
 
     def _apply_staged(self, change_id: str) -> None:
         staged = self._journal / "staged" / change_id
-        if staged.is_committed() and not self._is_applied(change_id):
-            reader = self._lake.spark.read.schema(self._table.read().schema)
-            self._table.replace_partitions(reader.parquet(staged.path))
-            (self._journal / "applied" / change_id).create()
+        if self._is_applied(change_id) or not (staged / "rows").is_committed():
+            return
+        rows = self._lake.spark.read.schema(self._table.read().schema).parquet((staged / "rows").path)
+        self._table.replace_partitions(rows)
+        if self._deletes:
+            for emptied in {*map(int, (staged / "buckets").names())} - {*self._buckets_of(rows)}:
+                self._table.replace_partition(BUCKET, emptied, rows.where("false").drop(BUCKET))
+        (self._journal / "applied" / change_id).create()
 
     @cached_property
     def _bucket(self) -> Column:

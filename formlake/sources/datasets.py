@@ -1,8 +1,11 @@
-"""A dataset folder: one Parquet file or folder, ``NAME.parquet``, for each input table."""
+"""The input tables of the jobs: Parquet files in a folder, or tables of a catalog."""
 
 import re
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from formlake.schemas import TABLES
 from formlake.session import configure
@@ -12,30 +15,56 @@ from formlake.sources.folders import Folder
 FILES_PER_BATCH = 10_000
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where a dataset folder keeps a table."""
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+@dataclass(frozen=True)
+class Dataset:
+    """A folder with a Parquet file or folder ``NAME.parquet`` for each input table.
 
+    ``tables`` maps input names to catalog tables that are read instead, such as the silver tables
+    of a lakehouse or the operational store behind a JDBC catalog.
+    """
 
-def table_relation(spark: SparkSession, data_dir: str, name: str) -> str:
-    """A table as SQL can name it. Its files are listed anew by every query."""
-    path = Folder(spark, table_path(data_dir, name)).absolute().path
+    folder: str
+    tables: Mapping[str, str] = field(default_factory=dict)
+
+    def __post_init__(self):
+        if unknown := sorted(self.tables.keys() - TABLES.keys()):
+            raise ValueError(f"No job reads a table named {', '.join(unknown)}.")
+
+
+# A job's input: a dataset, or just its folder.
+type Source = str | Dataset
+
+
+def table_path(source: Source, name: str) -> str:
+    """Where a dataset's folder keeps a table."""
+    return f"{_dataset(source).folder.rstrip('/')}/{name}.parquet"
+
+
+def table_relation(spark: SparkSession, source: Source, name: str) -> str:
+    """A table as SQL can name it. A folder's files are listed anew by every query."""
+    if table := _dataset(source).tables.get(name):
+        return table
+    path = Folder(spark, table_path(source, name)).absolute().path
     return "parquet.`{}`".format(path.replace("`", "``"))
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """Scan a table with its declared schema."""
-    return configure(spark).read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    configure(spark)
+    if table := _dataset(source).tables.get(name):
+        spark.catalog.refreshTable(table)
+        return spark.table(table).to(StructType.fromDDL(TABLES[name]))
+    return spark.read.schema(TABLES[name]).parquet(table_path(source, name))
 
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+def read_tables(spark: SparkSession, source: Source, *names: str) -> list[DataFrame]:
     """Scan several tables, in the order named."""
-    return [read_table(spark, data_dir, name) for name in names]
+    return [read_table(spark, source, name) for name in names]
 
 
-def read_answers(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+def read_answers(spark: SparkSession, source: Source) -> list[DataFrame]:
     """Submissions, responses and questions: the three tables that give an answer its meaning."""
-    return read_tables(spark, data_dir, "submissions", "responses", "questions")
+    return read_tables(spark, source, "submissions", "responses", "questions")
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int) -> DataFrame:
@@ -47,7 +76,13 @@ def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, source: Source, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Follow a table as a stream of the files that are added to it."""
-    return stream_parquet(spark, table_path(data_dir, name), TABLES[name], files_per_batch)
+    """Follow a table as a stream of the rows that are added to it."""
+    if table := _dataset(source).tables.get(name):
+        return configure(spark).readStream.table(table).to(StructType.fromDDL(TABLES[name]))
+    return stream_parquet(spark, table_path(source, name), TABLES[name], files_per_batch)
+
+
+def _dataset(source: Source) -> Dataset:
+    return source if isinstance(source, Dataset) else Dataset(str(source))

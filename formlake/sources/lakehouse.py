@@ -8,12 +8,24 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from formlake import names
 from formlake.session import shared_folder
 from formlake.sources.bucketed import BucketedTable
+from formlake.sources.datasets import Dataset
 from formlake.sources.folders import Folder
 from formlake.sources.tables import Table
 from formlake.sources.topics import Topics
 
+# Input tables that intake and ingest also produce, and where a lakehouse keeps them.
+_PRODUCED_INPUTS = {
+    "templates": names.TEMPLATES,
+    "questions": names.QUESTIONS,
+    "submissions": names.SUBMISSIONS,
+    "responses": names.RESPONSES,
+    "submission_facts": names.SILVER_SUBMISSIONS,
+    "response_facts": names.SILVER_RESPONSES,
+}
+
 
 class Lakehouse:
     """Catalog tables named ``namespace.name`` and stored under ``root``.
@@ -40,6 +52,7 @@ class Lakehouse:
         self.prefix = prefix
         self.table_format = table_format
         self.buckets = buckets or spark.sparkContext.defaultParallelism
+        self.open_tables: set[str] = set()
         self._namespaces: set[str] = set()
         self._namespace_lock = threading.Lock()
 
@@ -65,9 +78,13 @@ class Lakehouse:
         """A table that is appended to or replaced."""
         return Table(self, name, partition_by)
 
-    def bucketed(self, name: str, keys: Sequence[str], locality: Column) -> BucketedTable:
-        """A table that is updated by key; see :class:`BucketedTable`."""
-        return BucketedTable(self, name, keys, locality)
+    def bucketed(
+        self, name: str, keys: Sequence[str], locality: Column, *, deletes: bool = False
+    ) -> BucketedTable:
+        """Open a table for the job that updates it by key; see :class:`BucketedTable`."""
+        table = BucketedTable(self, name, keys, locality, deletes)
+        table.finish_interrupted()
+        return table
 
     def create_view(self, name: str, query: str) -> DataFrame:
         """Define or redefine a view and return its rows."""
@@ -87,6 +104,11 @@ class Lakehouse:
         """Folder topics inside the lakehouse, for publishing without a broker."""
         return Topics.in_folder((self.root / "topics").path)
 
+    def as_source(self, folder: str) -> Dataset:
+        """A dataset in which this lakehouse's store and silver tables replace those of ``folder``."""
+        tables = {name: self.table(table) for name, table in _PRODUCED_INPUTS.items()}
+        return Dataset(folder, {name: each.full_name for name, each in tables.items() if each.exists()})
+
     def _location(self, name: str) -> str:
         path = (self.root / name.partition(".")[0]).path
         return " LOCATION '{}'".format(path.replace("\\", "\\\\").replace("'", "\\'"))

@@ -9,7 +9,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formlake.operators.joins import without_keys
+from formlake.operators.joins import not_yet_stored
+from formlake.session import cached
 
 if TYPE_CHECKING:
     from formlake.sources.lakehouse import Lakehouse
@@ -33,7 +34,6 @@ class Table:
         self.folder = lake.root / name.replace(".", "/")
         self.partition_by = list(partition_by)
         self._is_files = lake.table_format in FILE_FORMATS
-        self._known_to_exist = False
 
     @property
     def options(self) -> dict[str, str]:
@@ -44,9 +44,9 @@ class Table:
 
     def exists(self) -> bool:
         """Whether the table has been written, in this session or an earlier one."""
-        if not self._known_to_exist:
-            self._known_to_exist = self._open()
-        return self._known_to_exist
+        if self.name not in self.lake.open_tables and self._open():
+            self.lake.open_tables.add(self.name)
+        return self.name in self.lake.open_tables
 
     def read(self) -> DataFrame:
         """The rows that the table holds now."""
@@ -61,6 +61,7 @@ class Table:
     def replace(self, rows: DataFrame) -> Table:
         """Make ``rows`` the table's whole content."""
         self.lake.create_namespace_of(self.name)
+        self.lake.open_tables.discard(self.name)
         self._arranged(rows).write.saveAsTable(
             self.full_name,
             format=self.lake.table_format,
@@ -69,7 +70,7 @@ class Table:
             partitionOverwriteMode="static",
             **self.options,
         )
-        self._known_to_exist = True
+        self.lake.open_tables.add(self.name)
         return self
 
     def create_if_absent(self, rows: DataFrame) -> Table:
@@ -85,7 +86,10 @@ class Table:
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> Table:
         """Add the rows whose keys the table doesn't hold yet."""
-        return self.append(without_keys(rows, self.read(), keys) if self.exists() else rows)
+        if not self.exists():
+            return self.replace(rows)
+        with cached(rows):
+            return self.append(not_yet_stored(rows, self.read(), keys))
 
     def replace_partitions(self, rows: DataFrame) -> Table:
         """Overwrite the partitions that ``rows`` fall into, and leave the others alone."""
@@ -105,18 +109,19 @@ class Table:
             rows.writeTo(self.full_name).overwritePartitions()
         return self
 
-    def append_load(self, rows: DataFrame, load_id: int) -> Table:
-        """Add a micro-batch as a partition of its own, which a replay of that batch overwrites."""
-        if not self.exists():
-            self.partition_by = [LOAD_ID]
-            return self.replace(rows.withColumn(LOAD_ID, F.lit(load_id)))
-        rows.sparkSession.sql(
-            f"INSERT OVERWRITE {self.full_name} PARTITION ({LOAD_ID} = {load_id}) TABLE {{rows}}",
-            rows=rows,
-        )
+    def replace_partition(self, column: str, value: int, rows: DataFrame) -> Table:
+        """Make ``rows``, which may be none and lack ``column``, the content of one partition."""
+        statement = f"INSERT OVERWRITE {self.full_name} PARTITION ({column} = {value}) TABLE {{rows}}"
+        rows.sparkSession.sql(statement, rows=rows)
         self.spark.catalog.refreshTable(self.full_name)
         return self
 
+    def append_load(self, rows: DataFrame, load_id: int) -> Table:
+        """Add a micro-batch as a partition of its own, which a replay of that batch overwrites."""
+        if self.exists():
+            return self.replace_partition(LOAD_ID, load_id, rows)
+        return self.lake.table(self.name, [LOAD_ID]).replace(rows.withColumn(LOAD_ID, F.lit(load_id)))
+
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Gather each partition's rows into files of a good size, splitting large partitions."""
         columns = [column for column in self.partition_by if column != LOAD_ID]
@@ -136,7 +141,7 @@ class Table:
 
     def _register_files(self) -> bool:
         """Restore the entry of a table whose catalog didn't outlive its session."""
-        if not (self.folder.is_committed() or (self.folder / "_spark_metadata").exists()):
+        if not (self.folder.is_committed() or (self.folder / "_spark_metadata").names()):
             return False
         self.lake.create_namespace_of(self.name)
         try:

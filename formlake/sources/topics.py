@@ -6,19 +6,21 @@ Both kinds deliver the columns of ``schemas.MESSAGE`` and accept ``message_key``
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from formlake import names
+from formlake.operators.joins import not_yet_stored
 from formlake.schemas import MESSAGE
-from formlake.session import configure
-from formlake.sources.datasets import FILES_PER_BATCH, stream_parquet, table_path
+from formlake.session import cached, configure
+from formlake.sources.datasets import FILES_PER_BATCH, Source, stream_parquet, table_path
 from formlake.sources.folders import Folder
 
 # monotonically_increasing_id keeps a row's position within its task in the lower 33 bits.
-_POSITION_MASK = (1 << 33) - 1
+_OFFSETS_PER_FILE = 1 << 33
 # By default Spark cuts files into splits no smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 
@@ -43,16 +45,13 @@ class FolderTopic:
         return self._spread(stream_parquet(spark, self.path, MESSAGE, self.files_per_batch))
 
     def publish(self, messages: DataFrame) -> None:
-        """Append messages: each task writes one topic partition, after all earlier offsets."""
-        spark = messages.sparkSession
-        first_offset = 0
-        if self.exists(spark):
-            first_offset = self.read(spark).agg(F.max("topic_offset") + 1).first()[0] or 0
+        """Append messages. Each task writes one topic partition, above all earlier offsets."""
+        first_offset = len(Folder(messages.sparkSession, self.path).names()) * _OFFSETS_PER_FILE
         messages.selectExpr(
             "message_key",
             "message_value",
             "spark_partition_id() AS topic_partition",
-            f"{first_offset} + (monotonically_increasing_id() & {_POSITION_MASK}) AS topic_offset",
+            f"{first_offset} + (monotonically_increasing_id() & {_OFFSETS_PER_FILE - 1}) AS topic_offset",
             "current_timestamp() AS broker_time",
         ).write.parquet(self.path, mode="append")
 
@@ -65,10 +64,15 @@ class FolderTopic:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic. Needs the ``spark-sql-kafka`` package on the class path."""
+    """A Kafka topic. Needs the ``spark-sql-kafka`` package on the class path.
+
+    ``options`` go to the connector: security settings, ``maxOffsetsPerTrigger`` and the like.
+    """
 
     brokers: str
     name: str
+    options: Mapping[str, str] = field(default_factory=dict)
+    connector: ClassVar[str] = "kafka"
 
     def exists(self, spark: SparkSession) -> bool:
         """Always true: Kafka topics are created by their administrator."""
@@ -85,14 +89,14 @@ class KafkaTopic:
     def publish(self, messages: DataFrame) -> None:
         """Send messages, at least once each."""
         records = messages.selectExpr("message_key AS key", "message_value AS value")
-        records.write.save(format="kafka", topic=self.name, **self._connection())
+        records.write.save(format=self.connector, mode="append", topic=self.name, **self._connection())
 
     def _connection(self) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.brokers}
+        return {"kafka.bootstrap.servers": self.brokers, **self.options}
 
     def _load(self, reader) -> DataFrame:
         records = reader.load(
-            format="kafka", subscribe=self.name, startingOffsets="earliest", **self._connection()
+            format=self.connector, subscribe=self.name, startingOffsets="earliest", **self._connection()
         )
         return records.selectExpr(
             "key AS message_key",
@@ -116,21 +120,21 @@ class Topics:
     dead_letters: Topic | None = None
 
     @classmethod
-    def in_folder(cls, data_dir: str, files_per_batch: int = FILES_PER_BATCH) -> Topics:
+    def in_folder(cls, source: Source, files_per_batch: int = FILES_PER_BATCH) -> Topics:
         """The event topics of a dataset folder."""
         return cls(
-            FolderTopic(table_path(data_dir, "submission_messages"), files_per_batch),
-            FolderTopic(table_path(data_dir, "response_messages"), files_per_batch),
+            FolderTopic(table_path(source, "submission_messages"), files_per_batch),
+            FolderTopic(table_path(source, "response_messages"), files_per_batch),
         )
 
     @classmethod
-    def on_kafka(cls, brokers: str) -> Topics:
+    def on_kafka(cls, brokers: str, **options: str) -> Topics:
         """All four topics under their usual names on a Kafka cluster."""
         return cls(
-            KafkaTopic(brokers, names.SUBMISSION_TOPIC),
-            KafkaTopic(brokers, names.RESPONSE_TOPIC),
-            KafkaTopic(brokers, names.METRICS_TOPIC),
-            KafkaTopic(brokers, names.DEAD_LETTER_TOPIC),
+            KafkaTopic(brokers, names.SUBMISSION_TOPIC, options),
+            KafkaTopic(brokers, names.RESPONSE_TOPIC, options),
+            KafkaTopic(brokers, names.METRICS_TOPIC, options),
+            KafkaTopic(brokers, names.DEAD_LETTER_TOPIC, options),
         )
 
     def read_both(self, spark: SparkSession) -> DataFrame:
@@ -145,10 +149,11 @@ class Topics:
 def publish_new_keys(topic: Topic, messages: DataFrame) -> None:
     """Publish the messages whose key the topic doesn't hold yet, so that a rerun adds nothing."""
     spark = messages.sparkSession
-    if topic.exists(spark):
-        published = topic.read(spark).select("message_key").distinct()
-        messages = messages.join(published, "message_key", "left_anti")
-    topic.publish(messages)
+    if not topic.exists(spark):
+        topic.publish(messages)
+        return
+    with cached(messages):
+        topic.publish(not_yet_stored(messages, topic.read(spark), ["message_key"]))
 
 
 def _labelled(submissions: DataFrame, responses: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from formlake.functions.keys import ulid_period
 from formlake.operators import contracts, events
 from formlake.session import cached, run_together
+from formlake.sources.datasets import Source
 from formlake.sources.lakehouse import Lakehouse
 from formlake.sources.tables import LOAD_ID
 from formlake.sources.topics import Topics
@@ -17,14 +18,14 @@ DISTINCT_RESPONSES = "silver.distinct_response_events"
 
 def route_dead_letters(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     lake: Lakehouse | None = None,
     topics: Topics | None = None,
     interval: str | None = None,
 ) -> DataFrame:
     """Split both topics into good messages and dead letters, and return the dead with a reason."""
-    lake, topics = lake or Lakehouse.scratch(spark), topics or Topics.in_folder(data_dir)
+    lake, topics = lake or Lakehouse.scratch(spark), topics or Topics.in_folder(source)
     dead, good = lake.table(DEAD_LETTERS), lake.table(GOOD_MESSAGES)
     judged = contracts.with_dead_letter_reason(topics.stream_both(spark)).selectExpr(
         "topic",
@@ -52,7 +53,7 @@ def route_dead_letters(
 
 def stream_drop_resent_events(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     lake: Lakehouse | None = None,
     topics: Topics | None = None,
@@ -63,7 +64,7 @@ def stream_drop_resent_events(
     The sink is its own memory. A copy falls into the bucket of its original, so each micro-batch
     is compared with a few buckets only.
     """
-    lake, topics = lake or Lakehouse.scratch(spark), topics or Topics.in_folder(data_dir)
+    lake, topics = lake or Lakehouse.scratch(spark), topics or Topics.in_folder(source)
     responses = (
         events.decode_responses(topics.responses.stream(spark))
         .where("submission_id IS NOT NULL AND question_key IS NOT NULL")

@@ -9,9 +9,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from formlake.functions.times import utc_day
 from formlake.operators import forms, sessions
 from formlake.session import cached
-from formlake.sources.datasets import FILES_PER_BATCH, stream_table
+from formlake.sources.datasets import FILES_PER_BATCH, Source, stream_table
 from formlake.sources.lakehouse import Lakehouse
 from formlake.streaming.runner import run_batches
 
@@ -27,7 +28,7 @@ CELLS_STORED_TOGETHER = 16
 
 def stream_answer_snapshot(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     lake: Lakehouse | None = None,
     interval: str | None = None,
@@ -43,14 +44,14 @@ def stream_answer_snapshot(
         with cached(batch.distinct()) as edits:
             snapshot.upsert(forms.answer_snapshot(log.extend(edits, forms.ANSWER)))
 
-    stream = stream_table(spark, data_dir, "answer_edits", files_per_batch)
+    stream = stream_table(spark, source, "answer_edits", files_per_batch)
     run_batches(lake, ANSWER_SNAPSHOT, stream, update, interval)
     return snapshot.read()
 
 
 def stream_respondent_sessions(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     lake: Lakehouse | None = None,
     interval: str | None = None,
@@ -60,18 +61,29 @@ def stream_respondent_sessions(
     """Track each respondent's sessions of form activity; a late edit that closes a gap merges two."""
     lake = lake or Lakehouse.scratch(spark)
     log = lake.bucketed(ACTIVITY_LOG, ["cell", "edit_id"], F.expr(f"cell DIV {CELLS_STORED_TOGETHER}"))
-    table = lake.bucketed(FORM_SESSIONS, ["respondent_id", "session_start"], F.col("respondent_id"))
+    keys = ["respondent_id", "session_start"]
+    table = lake.bucketed(FORM_SESSIONS, keys, utc_day("session_start"), deletes=True)
 
     def update(batch: DataFrame, _batch_id: int) -> None:
         with cached(batch.distinct()) as edits:
             log.append_new(edits)
-            stored = table.read_near(edits) if table.exists() else None
-            with cached(sessions.changed_session_cells(stored, edits, gap)) as cells:
-                changed = sessions.edit_sessions(log.read_near(cells), cells)
-                table.merge(changed, sessions.replace_sessions)
+            if table.exists():
+                revise(edits)
+            else:
+                cells = sessions.changed_session_cells(None, edits, gap)
+                table.create_if_absent(sessions.edit_sessions(edits, cells))
+
+    def revise(edits: DataFrame) -> None:
+        with (
+            cached(sessions.sessions_near(table.read(), edits, gap)) as nearby,
+            cached(sessions.changed_session_cells(nearby, edits, gap)) as cells,
+        ):
+            changed = sessions.edit_sessions(log.read_near(cells), cells)
+            # The old pieces go along, so that their buckets are rewritten without them.
+            table.merge(changed.unionByName(nearby), sessions.replace_sessions)
 
     activity = (
-        stream_table(spark, data_dir, "answer_edits", files_per_batch)
+        stream_table(spark, source, "answer_edits", files_per_batch)
         .where("respondent_id IS NOT NULL")
         .select("edit_id", "respondent_id", "form_id", "edited_at", sessions.cell_of("edited_at", gap))
     )

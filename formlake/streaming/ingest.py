@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from formlake import names
+from formlake.functions.columns import constant_rows
 from formlake.operators import events
 from formlake.operators.joins import union_all
 from formlake.session import run_together
+from formlake.sources.datasets import Source
 from formlake.sources.lakehouse import Lakehouse
 from formlake.sources.tables import LOAD_ID
 from formlake.sources.topics import Topics
@@ -68,14 +70,14 @@ def count_rows(lake: Lakehouse) -> dict[str, int]:
 
 def ingest_event_topics(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     lake: Lakehouse | None = None,
     topics: Topics | None = None,
     interval: str | None = None,
 ) -> DataFrame:
     """Fan both topics out to the bronze and silver tables, and count their rows per submission."""
-    tables = _ingest(spark, data_dir, lake, topics, tuple(SINKS), interval)
+    tables = _ingest(spark, source, lake, topics, tuple(SINKS), interval)
     keys = union_all(
         rows.selectExpr(f"'{name}' AS sink", f"{SINKS[name].record_key} AS record_key")
         for name, rows in tables.items()
@@ -83,9 +85,23 @@ def ingest_event_topics(
     return keys.groupBy("sink", "record_key").agg(F.count("*").alias("row_count"))
 
 
+def resume_ingest(
+    spark: SparkSession, source: Source, *, lake: Lakehouse | None = None, topics: Topics | None = None
+) -> DataFrame:
+    """Let all four tables catch up from their checkpoints, and report what each has gained."""
+    lake = lake or Lakehouse.scratch(spark)
+    before = count_rows(lake)
+    run_ingest(lake, topics or Topics.in_folder(source))
+    report = [
+        {"sink": sink, "added_rows": total - before[sink], "total_rows": total}
+        for sink, total in count_rows(lake).items()
+    ]
+    return constant_rows(spark, report, "sink string, added_rows bigint, total_rows bigint")
+
+
 def ingest_bronze_messages(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     lake: Lakehouse | None = None,
     topics: Topics | None = None,
@@ -95,43 +111,43 @@ def ingest_bronze_messages(
     sinks = ["bronze_submissions", "bronze_responses"]
     return union_all(
         rows.selectExpr(f"'{SINKS[name].topic}' AS topic", "*")
-        for name, rows in _ingest(spark, data_dir, lake, topics, sinks, interval).items()
+        for name, rows in _ingest(spark, source, lake, topics, sinks, interval).items()
     )
 
 
 def ingest_silver_submissions(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     lake: Lakehouse | None = None,
     topics: Topics | None = None,
     interval: str | None = None,
 ) -> DataFrame:
     """Decode the submission topic and append it to the silver submission facts."""
-    (rows,) = _ingest(spark, data_dir, lake, topics, ["silver_submissions"], interval).values()
+    (rows,) = _ingest(spark, source, lake, topics, ["silver_submissions"], interval).values()
     return rows
 
 
 def ingest_silver_responses(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     lake: Lakehouse | None = None,
     topics: Topics | None = None,
     interval: str | None = None,
 ) -> DataFrame:
     """Decode the response topic and append it to the silver response facts."""
-    (rows,) = _ingest(spark, data_dir, lake, topics, ["silver_responses"], interval).values()
+    (rows,) = _ingest(spark, source, lake, topics, ["silver_responses"], interval).values()
     return rows
 
 
 def _ingest(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     lake: Lakehouse | None,
     topics: Topics | None,
     sinks: Sequence[str],
     interval: str | None,
 ) -> dict[str, DataFrame]:
     lake = lake or Lakehouse.scratch(spark)
-    return run_ingest(lake, topics or Topics.in_folder(data_dir), sinks, interval)
+    return run_ingest(lake, topics or Topics.in_folder(source), sinks, interval)

@@ -1,14 +1,15 @@
 """Start streams with their checkpoints, and watch them until they end or one fails."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from formlake.session import overridden
+from formlake.sources.folders import Folder
 from formlake.sources.lakehouse import Lakehouse
-from formlake.sources.tables import LOAD_ID, Table
+from formlake.sources.tables import INITIAL_LOAD, LOAD_ID, Table
 
 type ApplyBatch = Callable[[DataFrame, int], object]
 
@@ -40,10 +41,25 @@ def start_batches(
 
 
 def run_batches(
-    lake: Lakehouse, name: str, rows: DataFrame, apply_batch: ApplyBatch, interval: str | None
+    lake: Lakehouse,
+    name: str,
+    rows: DataFrame,
+    apply_batch: ApplyBatch,
+    interval: str | None,
+    settings: Mapping[str, str] | None = None,
 ) -> None:
-    """Start a stream as :func:`start_batches` does, and wait for its end."""
-    run_streams([partial(start_batches, lake, name, rows, apply_batch, interval)])
+    """Start a stream as :func:`start_batches` does, under its own ``settings``, and await its end.
+
+    If nothing has ever arrived, an empty batch is applied, so that the stream's tables exist.
+    """
+
+    def start() -> StreamingQuery:
+        with overridden(lake.spark, settings or {}):
+            return start_batches(lake, name, rows, apply_batch, interval)
+
+    run_streams([start])
+    if not (Folder(lake.spark, lake.checkpoint(name)) / "commits").names():
+        apply_batch(lake.spark.createDataFrame([], rows.schema), INITIAL_LOAD)
 
 
 def run_streams(starters: Sequence[Callable[[], StreamingQuery]]) -> None:

@@ -12,7 +12,7 @@ from formlake.operators.joins import with_keys, without_keys
 from formlake.operators.ordering import highest_per_key
 from formlake.session import cached, run_together
 from formlake.sources.audit import report_finding
-from formlake.sources.datasets import read_table
+from formlake.sources.datasets import Source, read_table
 from formlake.sources.lakehouse import Lakehouse
 from formlake.sources.tables import INITIAL_LOAD, LOAD_ID
 from formlake.sources.topics import Topics
@@ -29,14 +29,14 @@ COUNTED_SUBMISSIONS = "state.respondent_submissions"
 
 def merge_response_events(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     lake: Lakehouse | None = None,
     topics: Topics | None = None,
     interval: str | None = None,
 ) -> DataFrame:
     """Upsert new and late events into the current answers: corrections win, replays do nothing."""
-    lake, topics = lake or Lakehouse.scratch(spark), topics or Topics.in_folder(data_dir)
+    lake, topics = lake or Lakehouse.scratch(spark), topics or Topics.in_folder(source)
     table = lake.bucketed(CURRENT_ANSWERS, SLOT, ulid_period("submission_id"))
     columns = [*SLOT, "event_time", "answer_numeric", "answer_text"]
     is_skipped = F.isnotnull(unusable_reason(SLOT))
@@ -46,7 +46,7 @@ def merge_response_events(
         report_finding(lake, check, timed.where(is_skipped).count())
 
     if not table.exists():
-        history = events.with_event_ts(read_table(spark, data_dir, "response_facts"))
+        history = events.with_event_ts(read_table(spark, source, "response_facts"))
         answers = increments.current_answers(history.where(~is_skipped))
         run_together(
             spark,
@@ -70,14 +70,14 @@ def merge_response_events(
 
 def stream_assemble_submissions(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     lake: Lakehouse | None = None,
     topics: Topics | None = None,
     interval: str | None = None,
 ) -> DataFrame:
     """Tell when each submission has arrived with all its responses, whichever topic runs ahead."""
-    lake, topics = lake or Lakehouse.scratch(spark), topics or Topics.in_folder(data_dir)
+    lake, topics = lake or Lakehouse.scratch(spark), topics or Topics.in_folder(source)
     log = lake.bucketed(ARRIVAL_LOG, increments.ARRIVAL, ulid_period("submission_id"))
     states = lake.bucketed(SUBMISSION_ASSEMBLY, ["submission_id"], ulid_period("submission_id"))
 
@@ -93,14 +93,14 @@ def stream_assemble_submissions(
 
 def stream_scoring_events(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     lake: Lakehouse | None = None,
     topics: Topics | None = None,
     interval: str | None = None,
 ) -> DataFrame:
     """Append a scoring event whenever streamed ratings change a score; return the latest scores."""
-    lake, topics = lake or Lakehouse.scratch(spark), topics or Topics.in_folder(data_dir)
+    lake, topics = lake or Lakehouse.scratch(spark), topics or Topics.in_folder(source)
     locality = ulid_period("submission_id")
     log = lake.bucketed(RATING_LOG, increments.RATING_EVENT, locality)
     emitted = lake.bucketed(LIVE_SCORING_EVENTS, [*SCORED_SUBMISSION, LOAD_ID], locality)
@@ -109,7 +109,7 @@ def stream_scoring_events(
         return highest_per_key(scoring_events, SCORED_SUBMISSION, [LOAD_ID]).drop(LOAD_ID)
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        questions = read_table(spark, data_dir, "questions")
+        questions = read_table(spark, source, "questions")
         with cached(increments.rating_events(batch, questions)) as rated:
             scores = increments.event_scores(log.extend(rated, SCORED_SUBMISSION))
             if emitted.exists():
@@ -127,7 +127,7 @@ def stream_scoring_events(
 
 def stream_dim_respondent(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     lake: Lakehouse | None = None,
     topics: Topics | None = None,
@@ -138,7 +138,7 @@ def stream_dim_respondent(
     A log notes the load that first brought each submission. A batch adds just those to the stored
     counts, so a busy respondent's history is never read again.
     """
-    lake, topics = lake or Lakehouse.scratch(spark), topics or Topics.in_folder(data_dir)
+    lake, topics = lake or Lakehouse.scratch(spark), topics or Topics.in_folder(source)
     counted = lake.bucketed(COUNTED_SUBMISSIONS, RESPONDENT_SUBMISSION, ulid_period("submission_id"))
     dimension = lake.bucketed(LIVE_DIM_RESPONDENT, ["respondent_id"], F.col("respondent_id"))
 
@@ -152,7 +152,7 @@ def stream_dim_respondent(
             dimension.merge(activity(batch, batch_id), increments.merge_respondents, str(batch_id))
 
     if not dimension.exists():
-        history = read_table(spark, data_dir, "submission_facts")
+        history = read_table(spark, source, "submission_facts")
         dimension.create_if_absent(
             activity(usable_events(history, RESPONDENT_SUBMISSION), INITIAL_LOAD)
         )

@@ -2,16 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from formlake.functions.times import utc_day
 from formlake.operators import events, increments, marts
 from formlake.operators.joins import with_keys
-from formlake.session import cached, overridden
-from formlake.sources.datasets import read_table
+from formlake.session import cached
+from formlake.sources.datasets import Source, read_table
 from formlake.sources.lakehouse import Lakehouse
 from formlake.sources.topics import Topics
-from formlake.streaming.runner import run_batches, run_streams, start_batches
+from formlake.streaming.runner import run_batches
 
 LIVE_QUESTION_SUMMARY = "gold.question_response_summary_live"
 LIVE_QUESTION_METRICS = "gold.fact_question_metric_live"
@@ -19,38 +18,33 @@ SUBMISSION_METRICS = "gold.submission_metrics"
 
 # The summary's state is one row per question, however many events arrive. Every state partition
 # writes files in every micro-batch, so it gets a few instead of the cluster's usual thousands.
-SUMMARY_STATE_PARTITIONS = 4
+SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 
 
 def stream_question_summary(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     lake: Lakehouse | None = None,
     topics: Topics | None = None,
     interval: str | None = None,
 ) -> DataFrame:
     """Keep response counts and mean numeric answers per question current from the topic."""
-    lake, topics = lake or Lakehouse.scratch(spark), topics or Topics.in_folder(data_dir)
+    lake, topics = lake or Lakehouse.scratch(spark), topics or Topics.in_folder(source)
     responses = events.decode_responses(
         topics.responses.stream(spark), only=[*marts.QUESTION, "answer_numeric"]
     )
     table = lake.bucketed(LIVE_QUESTION_SUMMARY, marts.QUESTION, F.col("template_id"))
     summary = marts.question_summary(responses)
-
-    def start() -> StreamingQuery:
-        with overridden(spark, "spark.sql.shuffle.partitions", SUMMARY_STATE_PARTITIONS):
-            return start_batches(
-                lake, LIVE_QUESTION_SUMMARY, summary, lambda rows, _: table.upsert(rows), interval
-            )
-
-    run_streams([start])
+    run_batches(
+        lake, LIVE_QUESTION_SUMMARY, summary, lambda rows, _: table.upsert(rows), interval, SMALL_STATE
+    )
     return table.read()
 
 
 def stream_submission_metrics(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     lake: Lakehouse | None = None,
     topics: Topics | None = None,
@@ -58,7 +52,7 @@ def stream_submission_metrics(
     window: str = "1 hour",
 ) -> DataFrame:
     """Count submissions and answers per template, channel and hour; late events revise their hour."""
-    lake, topics = lake or Lakehouse.scratch(spark), topics or Topics.in_folder(data_dir)
+    lake, topics = lake or Lakehouse.scratch(spark), topics or Topics.in_folder(source)
     submissions = events.decode_submissions(
         topics.submissions.stream(spark),
         only=["event_time", "template_id", "channel", "answer_count"],
@@ -78,16 +72,16 @@ def stream_submission_metrics(
 
 def merge_question_metrics(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     lake: Lakehouse | None = None,
     topics: Topics | None = None,
     interval: str | None = None,
 ) -> DataFrame:
     """Add newly arrived events to the daily question metrics, rewriting only the days they touch."""
-    lake, topics = lake or Lakehouse.scratch(spark), topics or Topics.in_folder(data_dir)
+    lake, topics = lake or Lakehouse.scratch(spark), topics or Topics.in_folder(source)
     table = lake.bucketed(LIVE_QUESTION_METRICS, marts.QUESTION_DAY, F.col("event_date"))
-    history = marts.daily_question_metrics(read_table(spark, data_dir, "response_facts"))
+    history = marts.daily_question_metrics(read_table(spark, source, "response_facts"))
     table.create_if_absent(history.withColumn("outcome", F.lit("kept")))
 
     def add(batch: DataFrame, batch_id: int) -> None:

@@ -7,7 +7,7 @@ import pytest
 
 from formlake import Lakehouse, build_session
 from tests.support.awkward import awkward_tables
-from tests.support.dataset import Dataset
+from tests.support.dataset import DataFolder
 
 
 def pytest_addoption(parser):
@@ -51,19 +51,19 @@ def samples():
 
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory):
-    return Dataset.create(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+    return DataFolder.create(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory):
-    return Dataset.create(tmp_path_factory.mktemp("empty"))
+    return DataFolder.create(tmp_path_factory.mktemp("empty"))
 
 
 @pytest.fixture
 def data(request, samples):
     if request.param in ("awkward", "empty"):
         return request.getfixturevalue(request.param)
-    return Dataset(samples / request.param)
+    return DataFolder(samples / request.param)
 
 
 @pytest.fixture

@@ -1,4 +1,4 @@
-"""Dataset folders that tests can build, extend and read without Spark."""
+"""DataFolder folders that tests can build, extend and read without Spark."""
 
 import os
 import time
@@ -42,13 +42,13 @@ def records(table):
     return [Record(row) for row in table.to_pylist(maps_as_pydicts="strict")]
 
 
-class Dataset:
+class DataFolder:
     def __init__(self, path):
         self.path = str(path)
 
     @classmethod
     def create(cls, path, **tables):
-        """A folder with all tables; those that aren't given are empty."""
+        """A folder with all tables; those not given are empty, and those given as None lack a file."""
         dataset = cls(path)
         for name in TABLES:
             dataset.add(name, tables.get(name, []))
@@ -58,6 +58,8 @@ class Dataset:
         """Add one file to a table. Streams read the files in the order in which they were added."""
         folder = Path(self.path, f"{name}.parquet")
         folder.mkdir(parents=True, exist_ok=True)
+        if rows is None:
+            return
         fields = (column.split() for column in TABLES[name].split(", "))
         schema = pa.schema([(column, _TYPES[data_type]) for column, data_type in fields])
         stamp = next(_file_times)

@@ -10,7 +10,7 @@ import pytest
 
 import formlake
 from formlake.cli import build_parser
-from tests.support.dataset import Dataset
+from tests.support.dataset import DataFolder
 
 
 def test_job_settings_become_options():
@@ -21,15 +21,15 @@ def test_job_settings_become_options():
 
 @pytest.mark.parametrize(
     "arguments",
-    [["no_such_job", "data"], ["dim_time", "data", "--brokers", "host"], ["outcome_labels", "data", "--horizon", "long"]],
+    ["no_such_job data", "dim_time data --brokers host", "outcome_labels data --horizon long"],
 )
 def test_faulty_arguments_are_refused(arguments):
     with pytest.raises(SystemExit):
-        build_parser().parse_args(arguments)
+        build_parser().parse_args(arguments.split())
 
 
 def test_a_second_process_continues_the_lakehouse(awkward, tmp_path):
-    dataset = Dataset.create(tmp_path / "data", response_facts=awkward["response_facts"][:10])
+    dataset = DataFolder.create(tmp_path / "data", response_facts=awkward["response_facts"][:10])
     for run in (1, 2):
         dataset.add("response_messages", awkward["response_messages"][:5])
         output = tmp_path / f"result-{run}"

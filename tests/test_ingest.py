@@ -13,7 +13,7 @@ from formlake.plans import flows
 from formlake.streaming import ingest
 from tests.support import rules
 from tests.support.compare import assert_columns, assert_rows, rows_of
-from tests.support.dataset import Dataset
+from tests.support.dataset import DataFolder
 
 
 def test_bronze_keeps_every_message_unchanged(spark, data):
@@ -29,7 +29,7 @@ def test_bronze_keeps_every_message_unchanged(spark, data):
 
 
 def test_ingest_runs_until_it_is_stopped(spark, awkward, lake, tmp_path):
-    dataset = Dataset.create(tmp_path)
+    dataset = DataFolder.create(tmp_path)
     topics = Topics.in_folder(dataset.path)
     ingest.run_ingest(lake, topics)
     with ThreadPoolExecutor(1) as pool:
@@ -48,7 +48,7 @@ def test_ingest_runs_until_it_is_stopped(spark, awkward, lake, tmp_path):
 
 
 def test_one_failing_stream_stops_the_others_and_is_raised(spark, tmp_path):
-    dataset = Dataset.create(tmp_path)
+    dataset = DataFolder.create(tmp_path)
     # A made-up, deliberately corrupt file.
     Path(dataset.path, "response_messages.parquet", "corrupt.parquet").write_text("no parquet")
     with pytest.raises(StreamingQueryException):
@@ -65,7 +65,7 @@ def test_one_failing_stream_stops_the_others_and_is_raised(spark, tmp_path):
     ids=["refresh first", "ingest first"],
 )
 def test_ingest_and_refresh_share_tables_and_checkpoints(spark, awkward, lake, tmp_path, jobs):
-    dataset = Dataset.create(tmp_path)
+    dataset = DataFolder.create(tmp_path)
     for job in jobs:
         dataset.add("response_messages", awkward["response_messages"][:7])
         job(spark, dataset.path, lake=lake)

@@ -11,8 +11,10 @@ from formlake import names
 from formlake.functions.keys import ULID_DIGITS
 from formlake.plans import dimensions, flows, intake
 from formlake.schemas import QUESTION_TYPES
+from formlake.streaming.requests import stream_submission_intake
 from tests.support.compare import assert_columns, assert_rows, grouped, mean, rows_of
-from tests.support.dataset import Dataset, Record, utc
+from tests.support.dataset import DataFolder, Record, utc
+from tests.support.restarts import forget_last_commits, reopened
 from tests.support.rules import is_int, loads
 
 REQUIRED = object()
@@ -196,7 +198,7 @@ def test_templates_are_stored_with_their_questions(spark, data, lake):
     assert_rows(comparable(rows, ["template_id", "question_id"], "options_json"), expected)
     assert_keys(rows, "template_id", "created_at", "request_id")
     assert_keys(rows, "question_id", "created_at", "request_id", "question_key")
-    stored = rows_of(lake.table(intake.TEMPLATES).read().select("request_id", "definition_json"))
+    stored = rows_of(lake.table(names.TEMPLATES).read().select("request_id", "definition_json"))
     assert_rows(
         comparable(stored, [], "definition_json"),
         [each.pick("request_id", "definition_json") for each in requests],
@@ -317,7 +319,7 @@ def test_requests_flow_to_the_overview(spark, data, lake):
         unique_respondents bigint""",
     )
     announced = sum(each.answer_count for each in rows_of(lake.table(names.SILVER_SUBMISSIONS).read()))
-    assert announced == lake.table(intake.RESPONSES).count() == len(accepted_answers(data))
+    assert announced == lake.table(names.RESPONSES).count() == len(accepted_answers(data))
 
 
 def expected_dimension(data):
@@ -355,7 +357,7 @@ def test_requested_templates_are_merged_into_the_dimension(spark, data):
 
 def test_a_growing_log_is_taken_in_once(spark, awkward, lake, tmp_path):
     log = awkward["api_requests"]
-    growing = Dataset.create(tmp_path, templates=awkward["templates"])
+    growing = DataFolder.create(tmp_path, templates=awkward["templates"])
     for part in (log[:400], log[300:]):
         growing.add("api_requests", part)
         overview = flows.requests_to_overview(spark, growing.path, lake=lake)
@@ -366,11 +368,23 @@ def test_a_growing_log_is_taken_in_once(spark, awkward, lake, tmp_path):
     assert_rows(templates, intake.intake_templates(spark, awkward.path))
     assert_rows(dimension, expected_dimension(awkward))
     assert decided.count() == len({each.request_id for each in log})
-    assert lake.table(intake.RESPONSES).count() == len(accepted_answers(awkward))
+    assert lake.table(names.RESPONSES).count() == len(accepted_answers(awkward))
 
 
 def test_a_rerun_completes_an_intake_that_stopped_after_storing(spark, awkward, lake):
     stored = intake.intake_responses(spark, awkward.path, lake=lake).count()
     intake.intake_submissions(spark, awkward.path, lake=lake)
-    assert lake.table(intake.RESPONSES).count() == stored
+    assert lake.table(names.RESPONSES).count() == stored
     assert lake.topics().responses.read(spark).count() == stored
+
+
+def test_streamed_intake_equals_bulk_intake(spark, awkward, lake, tmp_path):
+    log = awkward["api_requests"]
+    growing = DataFolder.create(tmp_path, templates=awkward["templates"], api_requests=log[:400])
+    stream_submission_intake(spark, growing.path, lake=lake)
+    growing.add("api_requests", log[300:])
+    forget_last_commits(lake)
+    stored = stream_submission_intake(spark, growing.path, lake=reopened(lake))
+    assert_rows(stored, intake.intake_submissions(spark, awkward.path))
+    assert lake.topics().submissions.read(spark).count() == stored.count()
+    assert lake.topics().responses.read(spark).count() == len(accepted_answers(awkward))

@@ -7,7 +7,7 @@ from formlake.plans import marts, quality
 from formlake.sources.audit import FINDINGS
 from tests.support import rules
 from tests.support.compare import assert_columns, assert_rows, grouped, mean, present, rows_of
-from tests.support.dataset import Dataset
+from tests.support.dataset import DataFolder
 
 FACT = {"template_id": "t", "question_key": "k", "respondent_id": "", "answer_numeric": 2}
 
@@ -35,7 +35,7 @@ def test_overview(spark, data):
 
 def test_many_respondents_are_estimated_closely_and_repeats_change_nothing(spark, tmp_path):
     facts = [FACT | {"respondent_id": f"org-{number}"} for number in range(60_000)]
-    dataset = Dataset.create(tmp_path, response_facts=facts)
+    dataset = DataFolder.create(tmp_path, response_facts=facts)
     estimate = marts.question_overview_mart(spark, dataset.path).first().unique_respondents
     assert estimate == pytest.approx(60_000, rel=0.05)
     dataset.add("response_facts", facts[::-2])
@@ -83,7 +83,7 @@ def test_quantiles(spark, data):
 
 
 def test_views_follow_silver_while_gold_waits_for_a_refresh(spark, lake, tmp_path):
-    dataset = Dataset.create(tmp_path, response_facts=[FACT])
+    dataset = DataFolder.create(tmp_path, response_facts=[FACT])
     marts.question_overview_mart(spark, dataset.path, lake=lake).collect()
     marts.build_gold_question_summary(spark, dataset.path, lake=lake)
     dataset.add("response_facts", [FACT | {"answer_numeric": 4}])
@@ -97,7 +97,7 @@ def test_views_follow_silver_while_gold_waits_for_a_refresh(spark, lake, tmp_pat
 
 
 def test_the_not_null_check_reports_pass_and_fail(spark, lake, tmp_path):
-    dataset = Dataset.create(tmp_path, response_facts=[FACT | {"question_key": ""}])
+    dataset = DataFolder.create(tmp_path, response_facts=[FACT | {"question_key": ""}])
     quality.check_question_key_not_null(spark, dataset.path, lake=lake)
     dataset.add("response_facts", [{}, {}])
     quality.check_question_key_not_null(spark, dataset.path, lake=lake)

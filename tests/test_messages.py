@@ -9,7 +9,7 @@ from formlake.schemas import RESPONSE_EVENT, SUBMISSION_EVENT
 from tests.support import rules
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_columns, assert_rows, grouped, present, rows_of
-from tests.support.dataset import Dataset
+from tests.support.dataset import DataFolder
 
 
 def test_contract_violations(spark, data):
@@ -112,7 +112,7 @@ def test_lost_events_are_found_and_published(spark, data, lake):
 
 
 def test_repaired_topics_leave_nothing_to_backfill(spark, tmp_path):
-    dataset = Dataset.create(tmp_path, **awkward_tables())
+    dataset = DataFolder.create(tmp_path, **awkward_tables())
     topics = Topics.in_folder(dataset.path)
     assert quality.backfill_lost_events(spark, dataset.path, topics=topics).count() > 0
     assert quality.backfill_lost_events(spark, dataset.path, topics=topics).count() == 0

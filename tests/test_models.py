@@ -12,19 +12,19 @@ from formlake.ml.classifiers import load_model
 from formlake.plans import models
 from tests.support import rules
 from tests.support.compare import assert_columns, assert_rows, grouped, mean, rows_of
-from tests.support.dataset import Dataset, utc
+from tests.support.dataset import DataFolder, utc
 
 CHURN_CUTOFF, VERDICT_CUTOFF = utc("2025-10-01"), utc("2025-07-01")
 
 
 @pytest.fixture
 def small(samples):
-    return Dataset(samples / "sf0.01")
+    return DataFolder(samples / "sf0.01")
 
 
 @pytest.fixture
 def large(samples):
-    return Dataset(samples / "sf0.1")
+    return DataFolder(samples / "sf0.1")
 
 
 def auc(rows, score, outcome):
@@ -61,14 +61,14 @@ def test_churn_is_ranked_and_calibrated_and_the_saved_model_agrees(spark, large,
 def test_later_submissions_do_not_change_churn_probabilities(spark, small, tmp_path):
     earlier = [each for each in small["submissions"] if each.submitted_at < CHURN_CUTOFF]
     assert_rows(
-        models.predict_churn(spark, Dataset.create(tmp_path, submissions=earlier).path).drop("churned"),
+        models.predict_churn(spark, DataFolder.create(tmp_path, submissions=earlier).path).drop("churned"),
         models.predict_churn(spark, small.path).drop("churned"),
     )
 
 
 @pytest.mark.parametrize("day", ["2024-01-01", "2025-09-30"], ids=["one class", "no training rows"])
 def test_churn_is_predicted_from_the_thinnest_history(spark, tmp_path, day):
-    dataset = Dataset.create(tmp_path, submissions=[{"respondent_id": "a", "submitted_at": utc(day)}])
+    dataset = DataFolder.create(tmp_path, submissions=[{"respondent_id": "a", "submitted_at": utc(day)}])
     (row,) = rows_of(models.predict_churn(spark, dataset.path))
     assert row.churned and 0.5 <= row.churn_probability <= 1
 
@@ -97,7 +97,7 @@ def test_predicted_verdicts_beat_the_most_common_one(spark, large):
 
 def test_later_verdicts_and_submissions_do_not_change_predictions(spark, small, tmp_path):
     end = utc("2025-10-01")
-    tampered = Dataset.create(
+    tampered = DataFolder.create(
         tmp_path,
         questions=small["questions"],
         responses=small["responses"],
@@ -146,7 +146,7 @@ def test_segments_are_tight_and_ordered(spark, request, size):
 
 def test_identical_profiles_share_a_segment(spark, tmp_path):
     question = {"template_id": "t", "question_key": "k", "section_key": "s", "question_type": "rating"}
-    dataset = Dataset.create(
+    dataset = DataFolder.create(
         tmp_path,
         questions=[question],
         submissions=[{"submission_id": name, "respondent_id": name, "template_id": "t"} for name in "ab"],

@@ -5,7 +5,7 @@ from collections import Counter
 from formlake.plans import quality
 from tests.support import rules
 from tests.support.compare import assert_rows, present
-from tests.support.dataset import Dataset
+from tests.support.dataset import DataFolder
 
 SHARED_COLUMNS = ["event_type", "event_time", "submission_id", "template_id", "respondent_id"]
 
@@ -48,7 +48,7 @@ def test_data_test_report(spark, data):
 
 
 def test_broken_keys_in_the_store_are_reported(spark, tmp_path):
-    dataset = Dataset.create(
+    dataset = DataFolder.create(
         tmp_path,
         templates=[{"template_id": "t"}] * 2,
         questions=[{"question_id": "q", "template_id": "gone", "question_key": "k"}] * 3,

@@ -7,7 +7,7 @@ import pytest
 from formlake import read_table
 from formlake.plans import scoring
 from tests.support.compare import assert_rows, rows_of
-from tests.support.dataset import Dataset
+from tests.support.dataset import DataFolder
 
 # Per question: its section, its type, and the one submission's answer.
 FORM = {
@@ -22,7 +22,7 @@ BANDS = [{"label": "high", "from": 75}, {"label": "low", "from": 10}]
 
 
 def dataset_with(folder, rules):
-    return Dataset.create(
+    return DataFolder.create(
         folder,
         templates=[{"template_id": "t", "definition_json": json.dumps({"scoring": rules})}],
         questions=[
@@ -34,21 +34,28 @@ def dataset_with(folder, rules):
     )
 
 
+def rule_set(*rules, **settings):
+    return {"rules": rules, "bands": BANDS, **settings}
+
+
 @pytest.mark.parametrize(
     ("rules", "expected"),
     [
         (None, ("default", 1, 75, None)),
-        ({"rules": [{"question_type": "rating"}], "bands": BANDS}, ("template", 1, 75, "high")),
-        ({"rules": [{"question_type": "rating"}], "blanks_score_zero": True}, ("template", 1, 37.5, None)),
-        ({"rules": [{"question_key": "accidents", "worst": 40, "best": 0}], "bands": BANDS}, ("template", 1, 25, "low")),
-        ({"rules": [{"question_key": "accidents", "worst": 10, "best": 0}], "bands": BANDS}, ("template", 1, 0, None)),
-        ({"rules": [{"section_key": "tools", "points": {"a": 0.25, "b": 0.5}}]}, ("template", 1, 75, None)),
-        ({"rules": [{"section_key": "tools", "points": {"a": 1, "b": 1}}]}, ("template", 1, 100, None)),
-        ({"rules": [{"question_key": "level", "weight": 2}, {"points": {"Yearly": 0.5, "true": 1}}]}, ("template", 4, 40, None)),
-        ({"rules": [{"question_key": "unasked"}]}, ("template", 0, None, None)),
-        ({"rules": [{"weight": "heavy"}]}, ("invalid", 1, 75, None)),
-        ({"rules": [{"weight": -1}]}, ("invalid", 1, 75, None)),
-        ({"rules": [{"worst": 5}]}, ("invalid", 1, 75, None)),
+        (rule_set({"question_type": "rating"}), ("template", 1, 75, "high")),
+        (rule_set({"question_type": "rating"}, blanks_score_zero=True), ("template", 1, 37.5, "low")),
+        (rule_set({"question_key": "accidents", "worst": 40, "best": 0}), ("template", 1, 25, "low")),
+        (rule_set({"question_key": "accidents", "worst": 10, "best": 0}), ("template", 1, 0, None)),
+        (rule_set({"section_key": "tools", "points": {"a": 0.25, "b": 0.5}}), ("template", 1, 75, "high")),
+        (rule_set({"section_key": "tools", "points": {"a": 1, "b": 1}}), ("template", 1, 100, "high")),
+        (
+            rule_set({"question_key": "level", "weight": 2}, {"points": {"Yearly": 0.5, "true": 1}}),
+            ("template", 4, 40, "low"),
+        ),
+        (rule_set({"question_key": "unasked"}), ("template", 0, None, None)),
+        (rule_set({"weight": "heavy"}), ("invalid", 1, 75, None)),
+        (rule_set({"weight": -1}), ("invalid", 1, 75, None)),
+        (rule_set({"worst": 5}), ("invalid", 1, 75, None)),
         ("by feel", ("invalid", 1, 75, None)),
     ],
 )

@@ -18,7 +18,7 @@ from formlake.sources.topics import FolderTopic
 from formlake.streaming import cleaning, edits, ingest, submissions, summaries
 from tests.support import rules
 from tests.support.compare import assert_rows, grouped, mean, nulls_lowest, present, rows_of
-from tests.support.dataset import Dataset, Record, utc
+from tests.support.dataset import DataFolder, Record, utc
 from tests.support.restarts import forget_last_commits, reopened
 
 EXPECTED = {}
@@ -269,7 +269,7 @@ def test_one_batch(spark, data, job):
 @every_stream
 def test_restarts_and_batches_delivered_again(spark, awkward, lake, tmp_path, job):
     history = ("questions", "submission_facts", "response_facts")
-    growing = Dataset.create(tmp_path, **{name: awkward[name] for name in history})
+    growing = DataFolder.create(tmp_path, **{name: awkward[name] for name in history})
     for part in range(3):
         for name in STREAMED_TABLES:
             growing.add(name, awkward[name][part::3])
@@ -279,8 +279,9 @@ def test_restarts_and_batches_delivered_again(spark, awkward, lake, tmp_path, jo
 
 
 @every_stream
-def test_a_stream_may_begin_without_rows(spark, awkward, lake, tmp_path, job):
-    growing = Dataset.create(tmp_path, questions=awkward["questions"])
+def test_a_stream_may_begin_without_any_file(spark, awkward, lake, tmp_path, job):
+    no_files = dict.fromkeys(STREAMED_TABLES)
+    growing = DataFolder.create(tmp_path, questions=awkward["questions"], **no_files)
     job(spark, growing.path, lake=lake)
     for name in STREAMED_TABLES:
         growing.add(name, awkward[name][:200])
@@ -295,7 +296,7 @@ def message(offset, **event):
 
 def test_a_scoring_event_is_added_only_when_a_score_changes(spark, lake, tmp_path):
     question = {"template_id": "t", "question_key": "k"}
-    dataset = Dataset.create(tmp_path, questions=[question | {"question_type": "rating"}])
+    dataset = DataFolder.create(tmp_path, questions=[question | {"question_type": "rating"}])
     for offset, (day, rating) in enumerate([(2, 3), (2, 3), (1, 1), (3, 5)]):
         time = f"2025-05-0{day}T00:00:00"
         event = message(offset, **question, submission_id="s", event_time=time, answer_numeric=rating)
@@ -305,9 +306,10 @@ def test_a_scoring_event_is_added_only_when_a_score_changes(spark, lake, tmp_pat
     assert_rows(lake.table(submissions.LIVE_SCORING_EVENTS).read().select("score"), [[3.0], [5.0]])
 
 
-def test_a_late_edit_merges_two_sessions(spark, lake, tmp_path):
-    dataset, sizes = Dataset.create(tmp_path), []
-    for number, time in enumerate(["2025-05-01T23:45", "2025-05-02T00:45", "2025-05-02T00:15"]):
+@pytest.mark.parametrize(("day", "next_day"), [("2025-05-01", "2025-05-02"), ("2024-12-31", "2025-01-01")])
+def test_a_late_edit_merges_two_sessions_across_midnight(spark, lake, tmp_path, day, next_day):
+    dataset, sizes = DataFolder.create(tmp_path), []
+    for number, time in enumerate([f"{day}T23:45", f"{next_day}T00:45", f"{next_day}T00:15"]):
         edit = {"edit_id": number, "form_id": 1, "respondent_id": "a", "edited_at": utc(time)}
         dataset.add("answer_edits", [edit])
         sessions = edits.stream_respondent_sessions(spark, dataset.path, lake=lake)
@@ -329,7 +331,7 @@ def test_good_and_dead_messages_add_up_and_dead_ones_are_forwarded(spark, awkwar
 
 
 def test_revised_windows_reach_the_metrics_topic(spark, lake, tmp_path):
-    dataset = Dataset.create(tmp_path)
+    dataset = DataFolder.create(tmp_path)
     topics = replace(Topics.in_folder(dataset.path), metrics=FolderTopic(f"{tmp_path}/metrics"))
     for offset in range(2):
         dataset.add("submission_messages", [message(offset, event_time="2025-01-01T09:59:59")])
