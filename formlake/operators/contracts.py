@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from formlake.functions import variants
 from formlake.functions.answers import has_content
-from formlake.operators.events import payload
+from formlake.operators.payloads import payload
 from formlake.schemas import RESPONSE_EVENT, SUBMISSION_EVENT, ddl
 
 _IDENTITY = ("event_type", "event_time", "submission_id", "template_id", "respondent_id")

@@ -9,19 +9,10 @@ from formlake import names
 from formlake.functions import variants
 from formlake.functions.columns import let, once
 from formlake.functions.times import format_event_time, parse_event_time
-from formlake.schemas import RESPONSE_EVENT, STRING_MAP, SUBMISSION_EVENT, ddl
+from formlake.operators.payloads import with_event
+from formlake.schemas import RESPONSE_EVENT, SUBMISSION_EVENT
 
 _EVENT_JSON = {"ignoreNullFields": "false", "timeZone": "UTC"}
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "damaged",
-}
-
-
-def payload() -> Column:
-    """A message's value as text."""
-    return F.expr("string(message_value)")
 
 
 def encode_submissions(submissions: DataFrame) -> DataFrame:
@@ -88,80 +79,7 @@ def decode(messages: DataFrame, columns: Mapping[str, str], keep: Sequence[str]
     A payload that is no JSON object gives a row of nulls, and a mistyped int or map nulls that
     column alone. String columns and map values hold other JSON values as compact text.
     """
-    return _with_event(messages, columns).selectExpr(*keep, "inline(array(event))")
-
-
-def _with_event(messages: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Add the payload as an ``event`` struct; null if it is no JSON object.
-
-    Nearly all payloads are parsed once, by ``from_json``. It is lenient with damaged text and
-    repeated members, so the few payloads that it stumbles over are checked by a second parser.
-    """
-    # A hash is added as the object's last member. It is only reached if nothing follows the object.
-    trimmed = r"if(endswith(text, '}'), text, trim(TRAILING ' \t\r\n' FROM text))"
-    sealed = """if(endswith(text, '}'),
-        string(substr(binary(text), 1, octet_length(text) - 1))
-            || ',"seal":' || xxhash64(message_value) || '}',
-        NULL)"""
-    schema = f"{ddl(columns)}, seal bigint, damaged string"
-    parsed = (
-        messages.withColumn("text", payload())
-        .withColumn("text", F.expr(trimmed))
-        .withColumn("text", once(F.expr(sealed)))
-        .withColumn("parsed", F.from_json("text", schema, _STRICT_JSON))
-    )
-    as_read = F.struct(*(f"parsed.{name}" for name in columns))
-    checked = let(
-        variants.members(variants.parse(payload())), lambda members: _checked(members, columns)
-    )
-    return parsed.withColumn("event", F.when(_is_regular(columns), as_read).otherwise(checked))
-
-
-def _is_regular(columns: Mapping[str, str]) -> Column:
-    """Whether ``from_json`` has read the event just as it should be stored."""
-    texts = [f"parsed.{name}" for name, data_type in columns.items() if data_type == "string"]
-    maps = [f"parsed.{name}" for name, data_type in columns.items() if data_type == STRING_MAP]
-    all_text = ", ".join(["''", *texts, *(f"map_values({column})" for column in maps)])
-    conditions = [
-        "parsed.damaged IS NULL AND parsed.seal = xxhash64(message_value)",
-        rf"NOT contains(concat_ws({all_text}), r'\uD')",
-        *(f"(size({m}) < 2 OR size(array_distinct(map_keys({m}))) <=> size({m}))" for m in maps),
-    ]
-    return F.expr(" AND ".join(conditions))
-
-
-def _checked(members: Column, columns: Mapping[str, str]) -> Column:
-    """The event, with types and repeated members settled by its variant ``members``."""
-
-    def column(name: str, data_type: str) -> Column:
-        value, read = members[name], F.col(f"parsed.{name}")
-        if data_type == "variant":
-            return value
-        if data_type == "int":
-            return variants.int_literal(value)
-        if data_type == "string":
-            return _as_text(value, read)
-        return F.transform_values(
-            variants.members(value), lambda key, entry: _as_text(entry, _last_entry(read, key))
-        )
-
-    fields = [column(name, data_type).alias(name) for name, data_type in columns.items()]
-    return F.when(members.isNotNull(), F.struct(*fields))
-
-
-def _last_entry(entries: Column, key: Column) -> Column:
-    repeats = F.filter(F.map_entries(entries), lambda entry: entry.key == key)
-    return F.try_element_at(repeats, F.lit(-1)).value
-
-
-def _as_text(value: Column, read: Column) -> Column:
-    """Undo the escaping of emoji that ``from_json`` applies inside nested values.
-
-    The text becomes a JSON string in which only those escapes are left to be decoded.
-    """
-    quoted = F.regexp_replace(read, r'(\\)\\|"|\\(?!uD)', r"\\$0$1")
-    decoded = F.try_parse_json(F.concat(F.lit('"'), quoted, F.lit('"'))).cast("string")
-    return F.coalesce(variants.string(value), decoded)
+    return with_event(messages, columns).selectExpr(*keep, "inline(array(event))")
 
 
 def with_event_ts(events: DataFrame) -> DataFrame:
@@ -176,7 +94,7 @@ def decode_responses_losslessly(messages: DataFrame) -> DataFrame:
     whose payload is no JSON object are left out.
     """
     events = (
-        _with_event(messages, RESPONSE_EVENT | {"answer_json": "variant"})
+        with_event(messages, RESPONSE_EVENT | {"answer_json": "variant"})
         .withColumn("event", once(F.col("event")))
         .where("event IS NOT NULL")
         .select("topic_partition", "topic_offset", "event.*")

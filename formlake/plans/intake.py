@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from formlake import names
 from formlake.bodies import SUBMISSION_BODY, TEMPLATE_BODY
 from formlake.functions.answers import json_member
-from formlake.operators import events, intake, requests
+from formlake.operators import events, intake, payloads, requests
 from formlake.session import cached, run_together
 from formlake.sources.datasets import Source, read_table, read_tables
 from formlake.sources.lakehouse import Lakehouse
@@ -227,6 +227,6 @@ def _read_back(spark: SparkSession, source: Source, topic: Topic) -> DataFrame:
         .select("request_id", intake.submission_key().alias("message_key"))
     )
     messages = topic.read(spark).withColumns(
-        {"message_key": F.expr("string(message_key)"), "payload": events.payload()}
+        {"message_key": F.expr("string(message_key)"), "payload": payloads.payload()}
     )
     return messages.join(keys, "message_key")

@@ -13,6 +13,7 @@ from formlake.sources.datasets import Source, read_answers, read_table, read_tab
 from formlake.sources.lakehouse import Lakehouse
 from formlake.sources.topics import Topics
 
+STAGING_FINDINGS = "audit.staging_findings"
 TEST_REPORT = "audit.data_test_report"
 
 # Silver columns that the operational store requires and limits in length.
@@ -46,7 +47,7 @@ FOREIGN_KEYS = (
 def report_null_question_keys(lake: Lakehouse, staged: DataFrame) -> DataFrame:
     """Report whether every staged response has a question key, and return those that don't."""
     failing = quality.null_rows(staged, "question_key")
-    report_finding(lake, f"{names.STAGED_RESPONSES}.question_key is not null", failing.count())
+    report_finding(lake, STAGING_FINDINGS, "staged responses have a question key", failing.count())
     return failing
 
 

@@ -8,8 +8,8 @@ from contextlib import ExitStack, contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-REQUIRED_SETTINGS = {
-    # A JSON object may repeat a member name; the last one counts.
+DEFAULT_SETTINGS = {
+    # A JSON object may repeat a member name; the last one counts. Results depend on this one.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Split the hot key of a join even when an aggregation on that key follows.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -21,9 +21,10 @@ MAX_CONCURRENT_ACTIONS = 8
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings that the operators rely on. The readers call this themselves."""
-    for name, value in REQUIRED_SETTINGS.items():
-        spark.conf.set(name, value)
+    """Apply the settings that the operators rely on, unless they are set. The readers call this."""
+    for name, value in DEFAULT_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
 
 

@@ -6,13 +6,11 @@ from pyspark.sql import functions as F
 
 from formlake.sources.lakehouse import Lakehouse
 
-FINDINGS = "audit.findings"
-
 log = logging.getLogger(__name__)
 
 
-def report_finding(lake: Lakehouse, check: str, failing_rows: int) -> None:
-    """Log the result of a check, and add it to the lakehouse's table of findings."""
+def report_finding(lake: Lakehouse, table: str, check: str, failing_rows: int) -> None:
+    """Log the result of a check, and add it to the job's own table of findings."""
     if failing_rows:
         log.warning("%s: failed for %d rows", check, failing_rows)
     else:
@@ -23,4 +21,4 @@ def report_finding(lake: Lakehouse, check: str, failing_rows: int) -> None:
         F.lit(failing_rows == 0).alias("passed"),
         F.current_timestamp().alias("reported_at"),
     )
-    lake.table(FINDINGS).append(finding)
+    lake.table(table).append(finding)

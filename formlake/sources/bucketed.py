@@ -96,7 +96,7 @@ class BucketedTable:
         is_own = not staged.exists()
         with cached(changes):
             buckets = self._buckets_of(changes)
-            for bucket in buckets:
+            for bucket in buckets if self._deletes else ():
                 (staged / "buckets" / str(bucket)).create()
             merged = self._with_bucket(combine(self._read_buckets(buckets), changes))
             merged.write.parquet((staged / "rows").path, mode="overwrite")

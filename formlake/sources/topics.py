@@ -21,8 +21,8 @@ from formlake.sources.folders import Folder
 
 # monotonically_increasing_id keeps a row's position within its task in the lower 33 bits.
 _OFFSETS_PER_FILE = 1 << 33
-# By default Spark cuts files into splits no smaller than this.
-_SMALLEST_SPLIT_BYTES = 4 << 20
+# Spark's splits are at least four times this size, so with less most cores would get none.
+_SPREAD_BELOW_BYTES_PER_CORE = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -56,9 +56,9 @@ class FolderTopic:
         ).write.parquet(self.path, mode="append")
 
     def _spread(self, messages: DataFrame) -> DataFrame:
-        """Share out a topic too small to give each core a split: parsing costs more than that."""
+        """Share a small topic out among the cores: parsing its payloads costs more than moving them."""
         spark = messages.sparkSession
-        enough = spark.sparkContext.defaultParallelism * _SMALLEST_SPLIT_BYTES
+        enough = spark.sparkContext.defaultParallelism * _SPREAD_BELOW_BYTES_PER_CORE
         return messages.hint("rebalance") if Folder(spark, self.path).size() < enough else messages
 
 

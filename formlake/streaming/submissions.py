@@ -22,6 +22,7 @@ CURRENT_ANSWERS = "silver.current_answers"
 SUBMISSION_ASSEMBLY = "silver.submission_assembly"
 LIVE_DIM_RESPONDENT = "silver.dim_respondent_live"
 LIVE_SCORING_EVENTS = "gold.scoring_events_live"
+SKIPPED_EVENTS = "audit.skipped_response_events"
 ARRIVAL_LOG = "state.submission_arrivals"
 RATING_LOG = "state.rating_events"
 COUNTED_SUBMISSIONS = "state.respondent_submissions"
@@ -41,9 +42,9 @@ def merge_response_events(
     columns = [*SLOT, "event_time", "answer_numeric", "answer_text"]
     is_skipped = F.isnotnull(unusable_reason(SLOT))
 
-    def report_skipped(timed: DataFrame, source: str) -> None:
-        check = f"{CURRENT_ANSWERS}: no event of {source} is skipped"
-        report_finding(lake, check, timed.where(is_skipped).count())
+    def report_skipped(timed: DataFrame, origin: str) -> None:
+        check = f"response events of {origin} have keys and a readable time"
+        report_finding(lake, SKIPPED_EVENTS, check, timed.where(is_skipped).count())
 
     if not table.exists():
         history = events.with_event_ts(read_table(spark, source, "response_facts"))

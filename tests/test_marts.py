@@ -4,7 +4,6 @@ import pytest
 
 from formlake import names
 from formlake.plans import marts, quality
-from formlake.sources.audit import FINDINGS
 from tests.support import rules
 from tests.support.compare import assert_columns, assert_rows, grouped, mean, present, rows_of
 from tests.support.dataset import DataFolder
@@ -101,5 +100,5 @@ def test_the_not_null_check_reports_pass_and_fail(spark, lake, tmp_path):
     quality.check_question_key_not_null(spark, dataset.path, lake=lake)
     dataset.add("response_facts", [{}, {}])
     quality.check_question_key_not_null(spark, dataset.path, lake=lake)
-    findings = lake.table(FINDINGS).read().select("failing_rows", "passed")
+    findings = lake.table(quality.STAGING_FINDINGS).read().select("failing_rows", "passed")
     assert_rows(findings, [(0, True), (2, False)])

@@ -13,7 +13,6 @@ import pytest
 
 from formlake import Topics
 from formlake.plans import flows
-from formlake.sources.audit import FINDINGS
 from formlake.sources.topics import FolderTopic
 from formlake.streaming import cleaning, edits, ingest, submissions, summaries
 from tests.support import rules
@@ -349,4 +348,4 @@ def test_skipped_events_are_reported(spark, awkward, lake):
         [len(events) - len(rules.timed(events, "submission_id", "question_key"))]
         for events in (awkward["response_facts"], rules.response_events(awkward))
     ]
-    assert_rows(lake.table(FINDINGS).read().select("failing_rows"), skipped)
+    assert_rows(lake.table(submissions.SKIPPED_EVENTS).read().select("failing_rows"), skipped)
