@@ -1,10 +1,11 @@
-"""Small building blocks for column expressions."""
+"""Small building blocks for column expressions and literal frames."""
 
 import json
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -29,3 +30,8 @@ def constant(value: object, data_type: str) -> Column:
 def constant_rows(spark: SparkSession, rows: list[dict], columns: str) -> DataFrame:
     """A few rows of a report as one partition, built without starting Python workers."""
     return spark.range(1, numPartitions=1).select(F.inline(constant(rows, f"array<struct<{columns}>>")))
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame."""
+    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from formlake.operators.joins import with_keys, without_keys
 from formlake.session import cached
+from formlake.sources.folders import commit_options
 
 if TYPE_CHECKING:
     from formlake.sources.lakehouse import Lakehouse
@@ -99,7 +100,7 @@ class BucketedTable:
             for bucket in buckets if self._deletes else ():
                 (staged / "buckets" / str(bucket)).create()
             merged = self._with_bucket(combine(self._read_buckets(buckets), changes))
-            merged.write.parquet((staged / "rows").path, mode="overwrite")
+            merged.write.options(**commit_options()).parquet((staged / "rows").path, mode="overwrite")
         self._apply_staged(change_id)
         if is_own:
             staged.remove()
@@ -120,7 +121,7 @@ class BucketedTable:
         self._table.replace_partitions(rows)
         if self._deletes:
             for emptied in {*map(int, (staged / "buckets").names())} - {*self._buckets_of(rows)}:
-                self._table.replace_partition(BUCKET, emptied, rows.where("false").drop(BUCKET))
+                self._table.empty_partition(BUCKET, emptied)
         (self._journal / "applied" / change_id).create()
 
     @cached_property

@@ -2,9 +2,21 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import SparkSession
 
 
+def commit_options() -> dict[str, str]:
+    """Options for one write of files that let it be told apart from an unfinished one."""
+    return {
+        # Whatever the cluster's default, since Folder.is_committed looks for the marker.
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+        # A pending folder of its own, or the commit would adopt the files of a killed write.
+        "mapreduce.job.application.attempt.id": str(1 + secrets.randbits(30)),
+    }
+
+
 class Folder:
     """A path on HDFS, an object store or the local disk. It need not exist."""
 

@@ -6,11 +6,13 @@ from collections.abc import Sequence
 from typing import TYPE_CHECKING
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from formlake.functions.columns import no_rows
 from formlake.operators.joins import not_yet_stored
 from formlake.session import cached
+from formlake.sources.folders import commit_options
 
 if TYPE_CHECKING:
     from formlake.sources.lakehouse import Lakehouse
@@ -62,14 +64,7 @@ class Table:
         """Make ``rows`` the table's whole content."""
         self.lake.create_namespace_of(self.name)
         self.lake.open_tables.discard(self.name)
-        self._arranged(rows).write.saveAsTable(
-            self.full_name,
-            format=self.lake.table_format,
-            mode="overwrite",
-            partitionBy=self.partition_by or None,
-            partitionOverwriteMode="static",
-            **self.options,
-        )
+        self._writer(rows).saveAsTable(self.full_name, mode="overwrite", partitionOverwriteMode="static")
         self.lake.open_tables.add(self.name)
         return self
 
@@ -81,7 +76,11 @@ class Table:
         """Add rows."""
         if not self.exists():
             return self.replace(rows)
-        self._in_table_order(rows).write.insertInto(self.full_name)
+        if self._is_files:
+            self._writer(self._conformed(rows)).save(mode="append")
+            self._sync_catalog()
+        else:
+            self._arranged(rows).writeTo(self.full_name).append()
         return self
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> Table:
@@ -95,50 +94,52 @@ class Table:
         """Overwrite the partitions that ``rows`` fall into, and leave the others alone."""
         if not self.exists():
             return self.replace(rows)
-        rows = self._in_table_order(rows)
         if self._is_files:
-            rows.write.save(
-                format=self.lake.table_format,
-                mode="overwrite",
-                partitionBy=self.partition_by,
-                partitionOverwriteMode="dynamic",
-                **self.options,
-            )
-            self.spark.catalog.recoverPartitions(self.full_name)
+            self._writer(self._conformed(rows)).save(mode="overwrite", partitionOverwriteMode="dynamic")
+            self._sync_catalog()
         else:
-            rows.writeTo(self.full_name).overwritePartitions()
+            self._arranged(rows).writeTo(self.full_name).overwritePartitions()
         return self
 
-    def replace_partition(self, column: str, value: int, rows: DataFrame) -> Table:
-        """Make ``rows``, which may be none and lack ``column``, the content of one partition."""
-        statement = f"INSERT OVERWRITE {self.full_name} PARTITION ({column} = {value}) TABLE {{rows}}"
-        rows.sparkSession.sql(statement, rows=rows)
-        self.spark.catalog.refreshTable(self.full_name)
-        return self
+    def empty_partition(self, column: str, value: int) -> None:
+        """Overwrite one partition with no rows."""
+        self.spark.sql(
+            f"INSERT OVERWRITE {self.full_name} PARTITION ({column} = {value}) TABLE {{nothing}}",
+            nothing=no_rows(self.spark, self.read().drop(column).schema),
+        )
 
     def append_load(self, rows: DataFrame, load_id: int) -> Table:
         """Add a micro-batch as a partition of its own, which a replay of that batch overwrites."""
-        if self.exists():
-            return self.replace_partition(LOAD_ID, load_id, rows)
-        return self.lake.table(self.name, [LOAD_ID]).replace(rows.withColumn(LOAD_ID, F.lit(load_id)))
+        by_load = self.lake.table(self.name, [LOAD_ID])
+        return by_load.replace_partitions(rows.withColumn(LOAD_ID, F.lit(load_id)))
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Gather each partition's rows into files of a good size, splitting large partitions."""
         columns = [column for column in self.partition_by if column != LOAD_ID]
         return rows.hint("rebalance", *columns) if columns else rows
 
-    def _in_table_order(self, rows: DataFrame) -> DataFrame:
-        return self._arranged(rows).select(*self.spark.table(self.full_name).columns)
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        return rows.to(self.spark.table(self.full_name).schema)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        writer = self._arranged(rows).write.format(self.lake.table_format)
+        writer = writer.partitionBy(self.partition_by) if self.partition_by else writer
+        return writer.options(**self.options, **commit_options())
 
     def _open(self) -> bool:
         """Look the table up, and bring the catalog up to date with files written earlier."""
-        catalog = self.spark.catalog
-        if not catalog.tableExists(self.full_name) and not self._register_files():
+        if not self.spark.catalog.tableExists(self.full_name) and not self._register_files():
             return False
-        if self._is_files and any("=" in entry for entry in self.folder.names()):
-            catalog.recoverPartitions(self.full_name)
+        if self._is_files:
+            self._sync_catalog()
         return True
 
+    def _sync_catalog(self) -> None:
+        catalog = self.spark.catalog
+        if self.partition_by or any(column.isPartition for column in catalog.listColumns(self.full_name)):
+            catalog.recoverPartitions(self.full_name)
+        catalog.refreshTable(self.full_name)
+
     def _register_files(self) -> bool:
         """Restore the entry of a table whose catalog didn't outlive its session."""
         if not (self.folder.is_committed() or (self.folder / "_spark_metadata").names()):

@@ -17,7 +17,7 @@ from formlake.operators.joins import not_yet_stored
 from formlake.schemas import MESSAGE
 from formlake.session import cached, configure
 from formlake.sources.datasets import FILES_PER_BATCH, Source, stream_parquet, table_path
-from formlake.sources.folders import Folder
+from formlake.sources.folders import Folder, commit_options
 
 # monotonically_increasing_id keeps a row's position within its task in the lower 33 bits.
 _OFFSETS_PER_FILE = 1 << 33
@@ -53,7 +53,7 @@ class FolderTopic:
             "spark_partition_id() AS topic_partition",
             f"{first_offset} + (monotonically_increasing_id() & {_OFFSETS_PER_FILE - 1}) AS topic_offset",
             "current_timestamp() AS broker_time",
-        ).write.parquet(self.path, mode="append")
+        ).write.options(**commit_options()).parquet(self.path, mode="append")
 
     def _spread(self, messages: DataFrame) -> DataFrame:
         """Share a small topic out among the cores: parsing its payloads costs more than moving them."""

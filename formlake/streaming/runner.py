@@ -6,8 +6,7 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from formlake.functions.columns import constant_rows
-from formlake.schemas import ddl
+from formlake.functions.columns import no_rows
 from formlake.session import overridden
 from formlake.sources.folders import Folder
 from formlake.sources.lakehouse import Lakehouse
@@ -61,7 +60,7 @@ def run_batches(
 
     run_streams([start])
     if not (Folder(lake.spark, lake.checkpoint(name)) / "commits").names():
-        apply_batch(constant_rows(lake.spark, [], ddl(dict(rows.dtypes))), INITIAL_LOAD)
+        apply_batch(no_rows(lake.spark, rows.schema), INITIAL_LOAD)
 
 
 def run_streams(starters: Sequence[Callable[[], StreamingQuery]]) -> None:
