@@ -58,7 +58,7 @@ def run_ingest(
         messages = getattr(topics, sink.topic).stream(lake.spark)
         return start_append(sink.shape(messages), lake.table(sink.table), interval)
 
-    run_streams([partial(start, SINKS[name]) for name in sinks])
+    run_streams(lake.spark, [partial(start, SINKS[name]) for name in sinks])
     return {name: lake.table(SINKS[name].table).read().drop(LOAD_ID) for name in sinks}
 
 

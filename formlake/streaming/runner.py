@@ -1,9 +1,11 @@
 """Start streams with their checkpoints, and watch them until they end or one fails."""
 
+import threading
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from formlake.functions.columns import no_rows
@@ -14,6 +16,11 @@ from formlake.sources.tables import INITIAL_LOAD, LOAD_ID, Table
 
 type ApplyBatch = Callable[[DataFrame, int], object]
 
+# A stream killed while noting its first offsets leaves a temporary file, which this check takes for
+# another stream's state, refusing ever to start. Here each stream has a checkpoint of its own.
+_STREAM_SETTINGS = {"spark.sql.streaming.verifyCheckpointDirectoryEmptyOnStart": "false"}
+# A stream copies the session's settings when it starts, so only one may override them at a time.
+_STARTING = threading.Lock()
 _FAILURE_CHECK_SECONDS = 1
 
 
@@ -25,22 +32,12 @@ def start_append(rows: DataFrame, table: Table, interval: str | None = None) ->
     """
     lake = table.lake
     if table.exists() and LOAD_ID in table.read().columns:
-        return start_batches(lake, table.name, rows, table.append_load, interval)
+        return _start_batches(lake, table.name, rows, table.append_load, interval)
     lake.create_namespace_of(table.name)
     writer = _writer(lake, table.name, rows, interval)
     return writer.toTable(table.full_name, lake.table_format, "append", **table.options)
 
 
-def start_batches(
-    lake: Lakehouse, name: str, rows: DataFrame, apply_batch: ApplyBatch, interval: str | None
-) -> StreamingQuery:
-    """Call ``apply_batch`` with the new or revised rows of each micro-batch, and its number.
-
-    After a stop, the last micro-batch may be delivered again under the same number.
-    """
-    return _writer(lake, name, rows, interval).outputMode("update").foreachBatch(apply_batch).start()
-
-
 def run_batches(
     lake: Lakehouse,
     name: str,
@@ -49,31 +46,38 @@ def run_batches(
     interval: str | None,
     settings: Mapping[str, str] | None = None,
 ) -> None:
-    """Start a stream as :func:`start_batches` does, under its own ``settings``, and await its end.
+    """Call ``apply_batch`` with the new or revised rows of each micro-batch, and its number.
 
-    If nothing has ever arrived, an empty batch is applied, so that the stream's tables exist.
+    After a stop, the last micro-batch may be delivered again under the same number. If nothing has
+    ever arrived, an empty batch is applied, so that the stream's tables exist.
     """
-
-    def start() -> StreamingQuery:
-        with overridden(lake.spark, settings or {}):
-            return start_batches(lake, name, rows, apply_batch, interval)
-
-    run_streams([start])
+    run_streams(lake.spark, [partial(_start_batches, lake, name, rows, apply_batch, interval)], settings)
     if not (Folder(lake.spark, lake.checkpoint(name)) / "commits").names():
         apply_batch(no_rows(lake.spark, rows.schema), INITIAL_LOAD)
 
 
-def run_streams(starters: Sequence[Callable[[], StreamingQuery]]) -> None:
+def run_streams(
+    spark: SparkSession,
+    starters: Sequence[Callable[[], StreamingQuery]],
+    settings: Mapping[str, str] | None = None,
+) -> None:
     """Run streams side by side. The failure of any one stops the others and is raised."""
     with ExitStack() as cleanup:
         running = []
-        for start in starters:
-            running.append(start())
-            cleanup.callback(running[-1].stop)
+        with _STARTING, overridden(spark, {**_STREAM_SETTINGS, **(settings or {})}):
+            for start in starters:
+                running.append(start())
+                cleanup.callback(running[-1].stop)
         while running:
             running = [each for each in running if not each.awaitTermination(_FAILURE_CHECK_SECONDS)]
 
 
+def _start_batches(
+    lake: Lakehouse, name: str, rows: DataFrame, apply_batch: ApplyBatch, interval: str | None
+) -> StreamingQuery:
+    return _writer(lake, name, rows, interval).outputMode("update").foreachBatch(apply_batch).start()
+
+
 def _writer(lake: Lakehouse, name: str, rows: DataFrame, interval: str | None) -> DataStreamWriter:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = rows.writeStream.queryName(lake.full_name(name)).trigger(**trigger)

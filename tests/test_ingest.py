@@ -14,6 +14,7 @@ from formlake.streaming import ingest
 from tests.support import rules
 from tests.support.compare import assert_columns, assert_rows, rows_of
 from tests.support.dataset import DataFolder
+from tests.support.restarts import local_root
 
 
 def test_bronze_keeps_every_message_unchanged(spark, data):
@@ -71,3 +72,11 @@ def test_ingest_and_refresh_share_tables_and_checkpoints(spark, awkward, lake, t
         job(spark, dataset.path, lake=lake)
     assert lake.table(names.BRONZE_RESPONSES).count() == 14
     assert lake.table(names.SILVER_RESPONSES).count() == 14
+
+
+def test_a_stream_killed_while_noting_its_first_offsets_starts_again(spark, awkward, lake):
+    offsets = local_root(lake) / "checkpoints" / names.SILVER_RESPONSES / "offsets"
+    offsets.mkdir(parents=True)
+    (offsets / ".0.unfinished.tmp").touch()
+    rows = ingest.ingest_silver_responses(spark, awkward.path, lake=lake)
+    assert rows.count() == len(awkward["response_messages"])
