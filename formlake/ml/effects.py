@@ -35,7 +35,8 @@ def adjusted_means(
         .selectExpr("posexplode(ids) AS (question, question_id)")
     )
     respondents = cut_lineage(
-        ratings(submissions, responses, questions.join(numbered, "question_id"))
+        ratings(submissions, responses, questions)
+        .join(numbered, "question_id")
         .groupBy("respondent_id", "question")
         .agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
         .groupBy("respondent_id")

@@ -28,9 +28,18 @@ def last_edits(edits: DataFrame) -> DataFrame:
 
 def answer_snapshot(distinct_edits: DataFrame) -> DataFrame:
     """The current value of each answer and its number of ``revisions``."""
+    return _combined_snapshot(distinct_edits.withColumn("revisions", F.lit(1)))
+
+
+def merge_snapshots(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Combine the snapshots of two sets of edits that have no edit in common."""
+    return _combined_snapshot(stored.unionByName(new))
+
+
+def _combined_snapshot(rows: DataFrame) -> DataFrame:
     return (
-        distinct_edits.groupBy(*ANSWER)
-        .agg(F.max(F.struct(*EDIT_ORDER, "value_json")).alias("top"), F.count("*").alias("revisions"))
+        rows.groupBy(*ANSWER)
+        .agg(F.max(F.struct(*EDIT_ORDER, "value_json")).alias("top"), F.sum("revisions").alias("revisions"))
         .select(*ANSWER, "top.edit_id", "top.value_json", "top.edited_at", "revisions")
     )
 

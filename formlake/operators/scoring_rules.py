@@ -89,7 +89,7 @@ def rule_scores(
     rules = rule_sets(templates)
     scored_questions = question_rules(questions, rules)
     earned = (
-        submissions.join(with_known_keys(responses, scored_questions), "submission_id", "left")
+        submissions.join(with_known_keys(responses, questions), "submission_id", "left")
         .join(scored_questions, list(QUESTION), "left")
         .withColumn("credit", once(_credit()))
         .groupBy(*SUBMISSION)

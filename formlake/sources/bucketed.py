@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from formlake.operators.joins import with_keys, without_keys
 from formlake.session import cached
 from formlake.sources.folders import commit_options
+from formlake.sources.tables import LOAD_ID
 
 if TYPE_CHECKING:
     from formlake.sources.lakehouse import Lakehouse
@@ -66,6 +67,11 @@ class BucketedTable:
             self._table.append(self._with_bucket(new_rows))
         return self._read_buckets(buckets)
 
+    def first_seen(self, rows: DataFrame, load_id: int) -> DataFrame:
+        """Add the rows whose keys are new and return them: the same ones if the load is repeated."""
+        stored = self.append_new(rows.withColumn(LOAD_ID, F.lit(load_id)))
+        return stored.where(f"{LOAD_ID} = {load_id}").drop(LOAD_ID)
+
     def extend(self, rows: DataFrame, group_by: Sequence[str]) -> DataFrame:
         """Add the rows whose keys are new, and return the whole groups that ``rows`` belong to."""
         if self.exists():

@@ -152,8 +152,9 @@ def publish_new_keys(topic: Topic, messages: DataFrame) -> None:
     if not topic.exists(spark):
         topic.publish(messages)
         return
+    published = topic.read(spark).select("message_key").distinct()
     with cached(messages):
-        topic.publish(not_yet_stored(messages, topic.read(spark), ["message_key"]))
+        topic.publish(not_yet_stored(messages, published, ["message_key"]))
 
 
 def _labelled(submissions: DataFrame, responses: DataFrame) -> DataFrame:

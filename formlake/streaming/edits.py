@@ -1,6 +1,6 @@
 """Tables kept current from form edits that arrive late, out of order and twice.
 
-Each micro-batch adds its new edits to a log and recomputes, from the log, only what they touch.
+Each micro-batch adds its new edits to a log and then revises only the rows that they touch.
 Both steps give the same result when a batch is delivered again.
 """
 
@@ -40,9 +40,9 @@ def stream_answer_snapshot(
     log = lake.bucketed(EDIT_LOG, ["form_id", "edit_id"], locality)
     snapshot = lake.bucketed(ANSWER_SNAPSHOT, forms.ANSWER, locality)
 
-    def update(batch: DataFrame, _batch_id: int) -> None:
-        with cached(batch.distinct()) as edits:
-            snapshot.upsert(forms.answer_snapshot(log.extend(edits, forms.ANSWER)))
+    def update(batch: DataFrame, batch_id: int) -> None:
+        new_edits = log.first_seen(batch.distinct(), batch_id)
+        snapshot.merge(forms.answer_snapshot(new_edits), forms.merge_snapshots, str(batch_id))
 
     stream = stream_table(spark, source, "answer_edits", files_per_batch)
     run_batches(lake, ANSWER_SNAPSHOT, stream, update, interval)

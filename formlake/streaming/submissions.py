@@ -144,8 +144,7 @@ def stream_dim_respondent(
     dimension = lake.bucketed(LIVE_DIM_RESPONDENT, ["respondent_id"], F.col("respondent_id"))
 
     def activity(timed: DataFrame, load_id: int) -> DataFrame:
-        pairs = timed.select(*RESPONDENT_SUBMISSION).distinct().withColumn(LOAD_ID, F.lit(load_id))
-        new_pairs = counted.append_new(pairs).where(f"{LOAD_ID} = {load_id}")
+        new_pairs = counted.first_seen(timed.select(*RESPONDENT_SUBMISSION).distinct(), load_id)
         return increments.respondent_activity(timed, new_pairs)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
