@@ -54,12 +54,23 @@ def mean_rating() -> Column:
 
 
 def submission_scores(
-    submissions: DataFrame, responses: DataFrame, questions: DataFrame
+    submissions: DataFrame, responses: DataFrame, questions: DataFrame, score: Column | None = None
 ) -> DataFrame:
-    """Score every submission by the mean of its ratings; null, never 0, without any."""
-    return with_rating_totals(submissions, responses, questions).selectExpr(
-        *SUBMISSION, "ratings AS scored_answers", "try_divide(rating_sum, ratings) AS score"
+    """Score every submission by the mean of its ratings; null, never 0, without any.
+
+    ``score`` takes the place of the ratings: an expression over the columns of a response and its
+    question, which is null for answers that don't count.
+    """
+    if score is None:
+        return with_rating_totals(submissions, responses, questions).selectExpr(
+            *SUBMISSION, "ratings AS scored_answers", "try_divide(rating_sum, ratings) AS score"
+        )
+    scores = (
+        answers_to(submissions, responses, questions)
+        .groupBy("submission_id")
+        .agg(F.count(score).alias("scored_answers"), F.avg(score.cast("double")).alias("score"))
     )
+    return submissions.select(*SUBMISSION).join(scores, "submission_id", "left").fillna(0, "scored_answers")
 
 
 def maturity_per_section(

@@ -1,4 +1,4 @@
-"""Batch jobs: each reads a dataset folder, applies operators and returns its result.
+"""Batch jobs: each reads its input tables, applies operators and returns its result.
 
 Jobs that store tables take a ``lake``. Without one they work in a new scratch lakehouse. The
 ``sql`` folder states the results of the relational jobs a second time, in DuckDB SQL, for the

@@ -1,6 +1,6 @@
 """Scoring jobs: scoring events per submission, and maturity per section."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from formlake.operators import scoring, scoring_rules
 from formlake.sources.datasets import Source, read_answers, read_table
@@ -11,14 +11,17 @@ RULE_SCORING_EVENTS = "gold.rule_scoring_events"
 
 
 def score_submissions(
-    spark: SparkSession, source: Source, *, lake: Lakehouse | None = None
+    spark: SparkSession, source: Source, *, lake: Lakehouse | None = None, score: Column | None = None
 ) -> DataFrame:
-    """Persist one scoring event, the mean of its ratings, for each submission that has none yet."""
+    """Persist one scoring event, the mean of its ratings, for each submission that has none yet.
+
+    From Python, ``score`` can give another expression to average over the answers.
+    """
     events = (lake or Lakehouse.scratch(spark)).table(SCORING_EVENTS)
     submissions, responses, questions = read_answers(spark, source)
     if events.exists():
         submissions = submissions.join(events.read(), "submission_id", "left_anti")
-    return events.append(scoring.submission_scores(submissions, responses, questions)).read()
+    return events.append(scoring.submission_scores(submissions, responses, questions, score)).read()
 
 
 def custom_scoring_hooks(

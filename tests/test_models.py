@@ -95,6 +95,12 @@ def test_predicted_verdicts_beat_the_most_common_one(spark, large):
     assert mean(row.verdict == row.predicted_verdict for row in rows) >= most_common + 0.12
 
 
+def test_both_models_still_rank_on_a_small_sample(spark, small):
+    assert auc(rows_of(models.predict_churn(spark, small.path)), "churn_probability", "churned") >= 0.8
+    reviews = grouped(rows_of(models.predict_review_verdict(spark, small.path)), lambda row: row.verdict)
+    assert mean(r.p_ready for r in reviews["ready"]) > mean(r.p_ready for r in reviews["at_risk"]) + 0.1
+
+
 def test_later_verdicts_and_submissions_do_not_change_predictions(spark, small, tmp_path):
     end = utc("2025-10-01")
     tampered = DataFolder.create(

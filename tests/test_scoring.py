@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from formlake import read_table
 from formlake.plans import scoring
@@ -81,6 +82,14 @@ def test_only_changed_rules_add_events(spark, lake, tmp_path):
     assert_rows(events.select("score"), [[75.0], [100.0]])
 
 
+def test_an_expression_can_take_the_place_of_the_ratings(spark, tmp_path):
+    dataset = dataset_with(tmp_path, None)
+    dataset.add("submissions", [{"submission_id": "blank", "template_id": "t"}])
+    score = F.expr("if(section_key = 'people', answer_numeric * 10, NULL)")
+    events = scoring.score_submissions(spark, dataset.path, score=score)
+    assert_rows(events.select("submission_id", "scored_answers", "score"), [("s", 2, 20), ("blank", 0, None)])
+
+
 def test_a_rerun_scores_only_new_submissions(spark, lake, tmp_path):
     dataset = dataset_with(tmp_path, None)
     scoring.score_submissions(spark, dataset.path, lake=lake)
