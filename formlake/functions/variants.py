@@ -7,7 +7,7 @@ value of kind ``null``.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formlake.functions.columns import let, once
+from formlake.functions.columns import once
 
 # How schema_of_variant begins for each kind of JSON value.
 _KINDS = """map(
@@ -15,25 +15,25 @@ _KINDS = """map(
     'BIG', 'number', 'DEC', 'number', 'DOU', 'number')"""
 
 
-def parse(text: Column) -> Column:
-    """Parse untrusted text: null unless all of it is exactly one JSON value."""
-    return let(_parse_sealed(text), lambda pair: _unseal(pair, text, "variant"))
+def parse_sql(text: str, data_type: str = "variant") -> str:
+    """SQL that parses untrusted ``text`` into a type: null unless all of it is one JSON value."""
+    return f"get(transform(array({_sealed(text)}), pair -> {_unsealed('pair', text, data_type)}), 0)"
 
 
-def with_parsed(rows: DataFrame, name: str, text: Column, data_type: str = "variant") -> DataFrame:
-    """Add ``parse(text)``, cast to a type. Unlike :func:`parse`, this stays in generated code."""
-    sealed = rows.withColumn(name, once(_parse_sealed(text)))
-    return sealed.withColumn(name, once(_unseal(F.col(name), text, data_type)))
+def with_parsed(rows: DataFrame, name: str, text: str, data_type: str = "variant") -> DataFrame:
+    """Add what :func:`parse_sql` gives as a column. This form is faster: it stays in generated code."""
+    sealed = rows.withColumn(name, once(F.expr(_sealed(text))))
+    return sealed.withColumn(name, once(F.expr(_unsealed(name, text, data_type))))
 
 
-def _parse_sealed(text: Column) -> Column:
+def _sealed(text: str) -> str:
     """Parse ``[text, hash]``, because Spark would ignore whatever follows the first value."""
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text), F.lit("]")))
+    return f"try_parse_json('[' || {text} || ',' || xxhash64({text}) || ']')"
 
 
-def _unseal(pair: Column, text: Column, data_type: str) -> Column:
-    is_whole = F.try_variant_get(pair, "$[1]", "bigint") == F.xxhash64(text)
-    return F.when(is_whole, F.try_variant_get(pair, "$[0]", data_type))
+def _unsealed(pair: str, text: str, data_type: str) -> str:
+    return f"""if(try_variant_get({pair}, '$[1]', 'bigint') = xxhash64({text}),
+        try_variant_get({pair}, '$[0]', '{data_type}'), NULL)"""
 
 
 def kind(value: Column) -> Column:
@@ -46,11 +46,6 @@ def member(value: Column, name: str) -> Column:
     return F.try_variant_get(value, f"$.{name}", "variant")
 
 
-def members(value: Column) -> Column:
-    """An object as a map of variants; null for any other value."""
-    return F.try_variant_get(value, "$", "map<string,variant>")
-
-
 def elements(value: Column) -> Column:
     """A list as an array of variants; null for any other value."""
     return F.try_variant_get(value, "$", "array<variant>")
@@ -66,11 +61,6 @@ def strings(value: Column) -> Column:
     return F.array_compact(F.transform(elements(value), string))
 
 
-def int_literal(value: Column) -> Column:
-    """A 32-bit integer written as one; null for ``"3"``, ``3.0`` and everything else."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("int"))
-
-
 def json_text(value: Column) -> Column:
     """Compact JSON text; SQL null for JSON null."""
     return F.when(~F.is_variant_null(value), F.to_json(value))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from formlake.functions import variants
 from formlake.functions.answers import has_content
-from formlake.operators.payloads import payload
+from formlake.operators.payloads import PAYLOAD
 from formlake.schemas import RESPONSE_EVENT, SUBMISSION_EVENT, ddl
 
 _IDENTITY = ("event_type", "event_time", "submission_id", "template_id", "respondent_id")
@@ -54,8 +54,8 @@ def with_dead_letter_reason(messages: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("is_good"), None)
         .when(F.col("is_object"), "contract")
-        .when(~has_content(payload()), "empty")
-        .when(F.isnull(variants.parse(payload())), "unparseable")
+        .when(~has_content(F.expr(PAYLOAD)), "empty")
+        .when(F.expr(f"{variants.parse_sql(PAYLOAD)} IS NULL"), "unparseable")
         .otherwise("not_object")
     )
     return checked.select(*messages.columns, reason.alias("reason"))
@@ -64,7 +64,7 @@ def with_dead_letter_reason(messages: DataFrame) -> DataFrame:
 def _with_members(messages: DataFrame) -> DataFrame:
     """Add the payload's checked ``members`` as a struct of variants; null if it is no object."""
     members = ddl(dict.fromkeys(_MEMBER_TYPES, "variant"))
-    return variants.with_parsed(messages, "members", payload(), f"struct<{members}>")
+    return variants.with_parsed(messages, "members", PAYLOAD, f"struct<{members}>")
 
 
 def _reasons() -> dict[str, str]:

@@ -130,7 +130,7 @@ def _with_slot(answers: DataFrame) -> DataFrame:
         if(kind = 'number', double(value), NULL) AS answer_numeric,
         if(kind IN ('boolean', 'list'), '{"value":' || string(value) || '}', NULL) AS answer_json)"""
     return (
-        variants.with_parsed(answers, "value", F.col("value_json"))
+        variants.with_parsed(answers, "value", "value_json")
         .withColumn("kind", variants.kind(F.col("value")))
         .withColumn("slot", once(F.expr(slot)))
     )

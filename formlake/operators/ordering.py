@@ -17,9 +17,7 @@ def highest_per_key(rows: DataFrame, keys: Sequence[str], rank_by: Sequence[str]
     Every task reduces its own rows before the shuffle, so a hot key costs one row per task.
     """
     others = [column for column in rows.columns if column not in (*keys, *rank_by)]
-    # Aggregating structs sorts by the grouping columns; a hash compares faster than long ids.
-    key_hash = F.xxhash64(*keys).alias("key_hash")
-    highest = rows.groupBy(key_hash, *keys).agg(F.max(F.struct(*rank_by, *others)).alias("top"))
+    highest = rows.groupBy(*keys).agg(F.max(F.struct(*rank_by, *others)).alias("top"))
     return highest.selectExpr(*(name if name in keys else f"top.{name}" for name in rows.columns))
 
 

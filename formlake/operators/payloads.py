@@ -11,9 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formlake.functions import variants
-from formlake.functions.columns import let, once
+from formlake.functions.columns import once
 from formlake.schemas import STRING_MAP, ddl
 
+# A message's value as text.
+PAYLOAD = "string(message_value)"
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -29,11 +32,6 @@ _SEALED = """if(endswith(text, '}'),
     NULL)"""
 
 
-def payload() -> Column:
-    """A message's value as text."""
-    return F.expr("string(message_value)")
-
-
 def with_event(messages: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Add the payload as an ``event`` struct; null if it is no JSON object.
 
@@ -41,13 +39,12 @@ def with_event(messages: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """
     schema = f"{ddl(columns)}, seal bigint, damaged string"
     as_read = F.expr("struct({})".format(", ".join(f"parsed.{name}" for name in columns)))
-    settled = let(variants.members(variants.parse(payload())), lambda members: _settled(members, columns))
     return (
-        messages.withColumn("text", payload())
+        messages.withColumn("text", F.expr(PAYLOAD))
         .withColumn("text", F.expr(_TRIMMED))
         .withColumn("text", once(F.expr(_SEALED)))
         .withColumn("parsed", F.from_json("text", schema, _STRICT_JSON))
-        .withColumn("event", F.when(_is_regular(columns), as_read).otherwise(settled))
+        .withColumn("event", F.when(_is_regular(columns), as_read).otherwise(_settled(columns)))
         .drop("text", "parsed")
     )
 
@@ -65,35 +62,30 @@ def _is_regular(columns: Mapping[str, str]) -> Column:
     return F.expr(" AND ".join(conditions))
 
 
-def _settled(members: Column, columns: Mapping[str, str]) -> Column:
-    """The event, with its types and repeated members decided by its variant ``members``."""
-
-    def column(name: str, data_type: str) -> Column:
-        value, read = members[name], F.col(f"parsed.{name}")
-        if data_type == "variant":
-            return value
-        if data_type == "int":
-            return variants.int_literal(value)
-        if data_type == "string":
-            return _as_text(value, read)
-        return F.transform_values(
-            variants.members(value), lambda key, entry: _as_text(entry, _last_entry(read, key))
-        )
-
-    fields = [column(name, data_type).alias(name) for name, data_type in columns.items()]
-    return F.when(members.isNotNull(), F.struct(*fields))
+def _settled(columns: Mapping[str, str]) -> Column:
+    """The event, with its validity, types and repeated members decided by the variant parser."""
+    members = variants.parse_sql(PAYLOAD, "map<string, variant>")
+    fields = ", ".join(f"{_settled_member(name, kind)} AS {name}" for name, kind in columns.items())
+    return F.expr(f"get(transform(array({members}), members -> nvl2(members, struct({fields}), NULL)), 0)")
 
 
-def _last_entry(entries: Column, key: Column) -> Column:
-    repeats = F.filter(F.map_entries(entries), lambda entry: entry.key == key)
-    return F.try_element_at(repeats, F.lit(-1)).value
+def _settled_member(name: str, data_type: str) -> str:
+    value, read = f"members['{name}']", f"parsed.{name}"
+    if data_type == "variant":
+        return value
+    if data_type == "int":
+        return f"if(schema_of_variant({value}) = 'BIGINT', try_cast({value} AS int), NULL)"
+    if data_type == "string":
+        return _as_text(value, read)
+    last_read = f"try_element_at(filter(map_entries({read}), each -> each.key = entry_key), -1).value"
+    return f"""transform_values(
+        try_cast({value} AS map<string, variant>), (entry_key, entry) -> {_as_text("entry", last_read)})"""
 
 
-def _as_text(value: Column, read: Column) -> Column:
+def _as_text(value: str, read: str) -> str:
     """A string as it is; any other value as ``from_json`` spelt it, which keeps the members' order.
 
     To restore its emoji, that text is quoted as a JSON string in which only their escapes are live.
     """
-    quoted = F.regexp_replace(read, r'(\\)\\|"|\\(?!uD)', r"\\$0$1")
-    restored = F.try_parse_json(F.concat(F.lit('"'), quoted, F.lit('"'))).cast("string")
-    return F.coalesce(variants.string(value), restored)
+    quoted = rf"""'"' || regexp_replace({read}, r'(\\)\\|"|\\(?!uD)', r'\\$0$1') || '"'"""
+    return f"string(if(schema_of_variant({value}) = 'STRING', {value}, try_parse_json({quoted})))"

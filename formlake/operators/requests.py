@@ -107,7 +107,7 @@ def _parsed(requests: DataFrame, body: Body) -> DataFrame:
 
     members = variants(*(member.name for member in body.members), body.list_name)
     item = variants(*(member.name for member in body.item_members))
-    return with_parsed(requests, "members", F.col("body"), members).selectExpr(
+    return with_parsed(requests, "members", "body", members).selectExpr(
         "*", f"try_cast(members.{body.list_name} AS array<{item}>) AS items"
     )
 

@@ -227,6 +227,6 @@ def _read_back(spark: SparkSession, source: Source, topic: Topic) -> DataFrame:
         .select("request_id", intake.submission_key().alias("message_key"))
     )
     messages = topic.read(spark).withColumns(
-        {"message_key": F.expr("string(message_key)"), "payload": payloads.payload()}
+        {"message_key": F.expr("string(message_key)"), "payload": F.expr(payloads.PAYLOAD)}
     )
     return messages.join(keys, "message_key")

@@ -46,7 +46,7 @@ def test_damaged_payloads(spark):
     messages = as_frame(spark, texts).select(
         "original",
         F.expr("binary(original) AS message_value"),
-        F.isnull(variants.parse(F.col("original"))).alias("is_broken"),
+        F.isnull(F.expr(variants.parse_sql("original"))).alias("is_broken"),
     )
     for row in rows_of(events.decode_responses(messages, keep=["original", "is_broken"])):
         text = row.pop("original")
