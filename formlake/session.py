@@ -15,6 +15,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Fit the partitions of cached rows to their size, so that a small batch writes few files.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A stream killed while noting its first offsets leaves a temporary file, which this check takes
+    # for another stream's state, refusing ever to start. Here no two streams share a checkpoint.
+    "spark.sql.streaming.verifyCheckpointDirectoryEmptyOnStart": "false",
 }
 
 MAX_CONCURRENT_ACTIONS = 8

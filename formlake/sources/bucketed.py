@@ -38,7 +38,7 @@ class BucketedTable:
         self._locality = locality
         self._deletes = deletes
         self._table = lake.table(name, [BUCKET])
-        self._journal = lake.root / "journal" / name
+        self._journal = self._table.journal
 
     def exists(self) -> bool:
         """Whether the table has been written."""

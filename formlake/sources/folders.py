@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import secrets
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -62,6 +63,10 @@ class Folder:
         file_system, path = self._resolve()
         return Folder(self._spark, file_system.makeQualified(path).toString())
 
+    def is_at(self, location: str) -> bool:
+        """Whether a location, as the catalog shows it, is this folder."""
+        return unquote(Folder(self._spark, location).absolute().path) == unquote(self.absolute().path)
+
     def _resolve(self):
         path = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self._spark._jsc.hadoopConfiguration()), path

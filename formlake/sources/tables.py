@@ -34,6 +34,7 @@ class Table:
         self.name = name
         self.full_name = lake.full_name(name)
         self.folder = lake.root / name.replace(".", "/")
+        self.journal = lake.root / "journal" / name
         self.partition_by = list(partition_by)
         self._is_files = lake.table_format in FILE_FORMATS
 
@@ -62,6 +63,7 @@ class Table:
 
     def replace(self, rows: DataFrame) -> Table:
         """Make ``rows`` the table's whole content."""
+        self._claim_folder()
         self.lake.create_namespace_of(self.name)
         self.lake.open_tables.discard(self.name)
         self._writer(rows).saveAsTable(self.full_name, mode="overwrite", partitionOverwriteMode="static")
@@ -128,12 +130,29 @@ class Table:
 
     def _open(self) -> bool:
         """Look the table up, and bring the catalog up to date with files written earlier."""
-        if not self.spark.catalog.tableExists(self.full_name) and not self._register_files():
+        if self.spark.catalog.tableExists(self.full_name):
+            self._check_location()
+        elif not self._register_files():
             return False
         if self._is_files:
             self._sync_catalog()
         return True
 
+    def _claim_folder(self) -> None:
+        """Refuse to overwrite files that weren't written as this table."""
+        claim = self.journal / "claimed"
+        if self._is_files and not claim.exists():
+            if self.folder.names():
+                raise FileExistsError(f"{self.folder.path} holds files that this lakehouse didn't write.")
+            claim.create()
+
+    def _check_location(self) -> None:
+        """Refuse a catalog entry of the same name that belongs to another lakehouse."""
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.full_name}")
+        found = details.where("col_name = 'Location'").first()
+        if self._is_files and found and not self.folder.is_at(found.data_type):
+            raise ValueError(f"{self.full_name} is stored at {found.data_type}; choose another prefix.")
+
     def _sync_catalog(self) -> None:
         catalog = self.spark.catalog
         if self.partition_by or any(column.isPartition for column in catalog.listColumns(self.full_name)):

@@ -16,9 +16,6 @@ from formlake.sources.tables import INITIAL_LOAD, LOAD_ID, Table
 
 type ApplyBatch = Callable[[DataFrame, int], object]
 
-# A stream killed while noting its first offsets leaves a temporary file, which this check takes for
-# another stream's state, refusing ever to start. Here each stream has a checkpoint of its own.
-_STREAM_SETTINGS = {"spark.sql.streaming.verifyCheckpointDirectoryEmptyOnStart": "false"}
 # A stream copies the session's settings when it starts, so only one may override them at a time.
 _STARTING = threading.Lock()
 _FAILURE_CHECK_SECONDS = 1
@@ -64,7 +61,7 @@ def run_streams(
     """Run streams side by side. The failure of any one stops the others and is raised."""
     with ExitStack() as cleanup:
         running = []
-        with _STARTING, overridden(spark, {**_STREAM_SETTINGS, **(settings or {})}):
+        with _STARTING, overridden(spark, settings or {}):
             for start in starters:
                 running.append(start())
                 cleanup.callback(running[-1].stop)
