@@ -10,9 +10,15 @@ import pytest
 
 import formlake
 from formlake.cli import build_parser
+from formlake.jobs import JOBS
 from tests.support.dataset import DataFolder
 
 
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [job for job in JOBS if f"| `{job}` |" not in readme] == []
+
+
 def test_job_settings_become_options():
     arguments = ["outcome_labels", "data", "--cutoff", "2025-03-01", "--horizon", "30 days"]
     options = build_parser().parse_args(arguments)
