@@ -4,10 +4,13 @@ import tempfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
+from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from formlake.sources.folders import Folder
+
 DEFAULT_SETTINGS = {
     # A JSON object may repeat a member name; the last one counts. Results depend on this one.
     "spark.sql.variant.allowDuplicateKeys": "true",
@@ -65,6 +68,20 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to a new Parquet table in the shared folder, and scan that.
+
+    Unlike a checkpoint, the table tells the planner its true size and can be read by column. The
+    shuffle files behind it are released at once, and the table itself when the application ends.
+    """
+    spark = rows.sparkSession
+    folder = Folder(spark, shared_folder(spark)) / f"rows-{uuid4().hex}"
+    with overridden(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows.select("*").write.parquet(folder.path)
+    folder.remove_on_exit()
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the actions inside the block, unless the caller already does."""

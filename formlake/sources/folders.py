@@ -58,6 +58,11 @@ class Folder:
         file_system, path = self._resolve()
         file_system.delete(path, True)
 
+    def remove_on_exit(self) -> None:
+        """Remove the folder when the application ends."""
+        file_system, path = self._resolve()
+        file_system.deleteOnExit(path)
+
     def absolute(self) -> Folder:
         """The same folder by its full URI, which the catalog needs for a table's location."""
         file_system, path = self._resolve()
