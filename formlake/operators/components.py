@@ -34,7 +34,8 @@ def _only_stars(edges: DataFrame) -> bool:
 
 
 def _least_lower_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("least"))
+    """``node`` is an aggregate, so a join shuffles it anew. Only then can Spark split a hub's edges."""
+    return edges.groupBy("high").agg(F.max("high").alias("node"), F.min("low").alias("least")).drop("high")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
