@@ -112,8 +112,8 @@ def _describe(vectors: DataFrame, pivots: np.ndarray, threshold: float, index: P
 
 
 def _core_links(described: DataFrame) -> DataFrame:
-    """Link each vector of a core to all others in it."""
-    cores = (
+    """Link each vector of a core to all others in it. Joining a written table lets Spark split a large core."""
+    cores = materialize(
         described.where("clique IS NOT NULL")
         .groupBy("space", "clique")
         .agg((F.count("*") - 1).alias("n_links"), F.min("vec_id").alias("least"))

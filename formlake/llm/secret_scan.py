@@ -72,7 +72,8 @@ def scan_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFra
     holders = F.col(ownership.owner).alias("owner"), F.col(ownership.repository).alias("repository")
     docs = one_row_per_id(docs.select("doc_id", text_or_empty(), *holders), "doc_id")
     candidates = materialize(_candidates(docs))
-    spread = (
+    # Spark splits the hot key of a join with a written table, but not with an aggregate on that key.
+    spread = materialize(
         candidates.select("secret_sha256", "owner", "repository")
         .distinct()
         .groupBy("secret_sha256", "owner")

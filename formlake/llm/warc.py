@@ -119,9 +119,12 @@ def _identified(pages: DataFrame) -> DataFrame:
 
 
 def _revisits(records: DataFrame, min_bytes: int) -> DataFrame:
-    """Each ``record`` whose payload is stored with another one, its ``original``."""
+    """Each ``record`` whose payload is stored with another one, its ``original``.
+
+    The originals are written before the join, which lets Spark split a payload with many copies.
+    """
     heads = materialize(records.where(F.length("payload") >= min_bytes).drop("payload"))
-    originals = (
+    originals = materialize(
         heads.groupBy("content")
         .agg(F.max(F.struct("page_id", "url", "record")).alias("original"), F.count("*").alias("holders"))
         .where("holders > 1")
