@@ -13,6 +13,7 @@ from formlake.llm.chat_parts import PartVisitor, TokenCounter, text_parts
 TURN, BODY, END = "<turn>", "<body>", "</turn>\n"
 # What follows the bracket of a control string, escaped or not.
 CONTROL_TAIL = r"(?=\\*+/?(?:turn|body|image|audio|document|attachment)>)"
+SEGMENT_TURNS = 256
 
 
 def escape(text: Column) -> Column:
@@ -53,7 +54,7 @@ def format_conversations(
     parts: str | None = None,
     counter: TokenCounter = TokenCounter(),
     trained_role: str = "assistant",
-    segment_turns: int = 256,
+    segment_turns: int = SEGMENT_TURNS,
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``, or the list column named ``parts``.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from formlake.llm import chat, pii, stages, warc
 from formlake.llm.decontamination import find_benchmark_items
 from formlake.llm.embeddings import embedding_duplicate_groups
+from formlake.llm.frames import broadcast_if_small
 from formlake.llm.near_duplicates import Similarity, near_duplicate_groups
 from formlake.llm.pii_candidates import STRICT_FORMATS
 from formlake.llm.pii_examples import made_up_annotations
@@ -15,6 +16,8 @@ from formlake.llm.quality import score_quality
 from formlake.llm.secret_scan import BASE_DETECTORS, scan_secrets
 from formlake.llm.stages import read_corpus_table
 from formlake.llm.substrings import remove_repeated_passages
+from formlake.operators.joins import union_all
+from formlake.operators.ordering import crowded_keys
 from formlake.session import materialize, shared_folder
 
 
@@ -120,9 +123,19 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
-    """Format conversations, and digest the turns and the masked text that can be read back from them."""
-    # A digest needs its whole conversation. Dealing turns out that way at once saves a second shuffle.
-    segments = chat.format_conversations(turns.select("conv_id", "turn", "role", "text").repartition("conv_id"))
+    """Format conversations, and digest the turns and the masked text that can be read back from them.
+
+    A digest needs its whole conversation. Short ones are dealt out that way at once, which saves a
+    shuffle. A long one is formatted and read back by many tasks, and only its digest is left to one.
+    """
+    turns = turns.select("conv_id", "turn", "role", "text")
+    crowded = materialize(crowded_keys(turns, ["conv_id"], chat.SEGMENT_TURNS))
+    long, is_same = broadcast_if_small(crowded.selectExpr("conv_id AS long_id")), F.expr("conv_id <=> long_id")
+    shares = turns.join(long, is_same, "left_anti").repartition("conv_id"), turns.join(long, is_same, "left_semi")
+    return union_all(_segment_digests(chat.format_conversations(share)) for share in shares)
+
+
+def _segment_digests(segments: DataFrame) -> DataFrame:
     parsed = segments.withColumn("turns", chat.parse_turns(F.col("formatted")))
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
     segment = F.struct(
