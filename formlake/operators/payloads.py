@@ -1,7 +1,7 @@
 """Read message payloads strictly, at close to the speed of a plain ``from_json``.
 
 ``from_json`` alone ignores text after the first object, can salvage members from broken text,
-keeps repeated map keys, and escapes emoji inside nested values. Nearly all payloads have none of
+keeps repeated members, and escapes emoji inside nested values. Nearly all payloads have none of
 this and are parsed once. The others are recognised, and settled by a second parse as a variant.
 """
 
@@ -31,6 +31,10 @@ _SEALED = """if(endswith(text, '}'),
     string(substr(binary(text), 1, octet_length(text) - 1)) || ',"seal":' || xxhash64(message_value) || '}',
     NULL)"""
 
+# One step through compact JSON text: a member's name, if there is one, then a bracket or a whole scalar.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_STEP = rf"""({_STRING}:)?({_STRING}|[\[\]{{}}]|[^\[\]{{}},"]++)"""
+
 
 def with_event(messages: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Add the payload as an ``event`` struct; null if it is no JSON object.
@@ -57,6 +61,7 @@ def _is_regular(columns: Mapping[str, str]) -> Column:
     conditions = [
         "parsed.damaged IS NULL AND parsed.seal = xxhash64(message_value)",
         rf"NOT contains(concat_ws({all_text}), r'\uD')",
+        f"""NOT contains(concat_ws({all_text}), '{{"')""",
         *(f"(size({m}) < 2 OR size(array_distinct(map_keys({m}))) <=> size({m}))" for m in maps),
     ]
     return F.expr(" AND ".join(conditions))
@@ -64,28 +69,59 @@ def _is_regular(columns: Mapping[str, str]) -> Column:
 
 def _settled(columns: Mapping[str, str]) -> Column:
     """The event, with its validity, types and repeated members decided by the variant parser."""
-    members = variants.parse_sql(PAYLOAD, "map<string, variant>")
-    fields = ", ".join(f"{_settled_member(name, kind)} AS {name}" for name, kind in columns.items())
-    return F.expr(f"get(transform(array({members}), members -> nvl2(members, struct({fields}), NULL)), 0)")
+    texts = [name for name, data_type in columns.items() if data_type == "string"]
+
+    def field(name: str, data_type: str) -> str:
+        value = f"members['{name}']"
+        if data_type == "variant":
+            return value
+        if data_type == "int":
+            return f"if(schema_of_variant({value}) = 'BIGINT', try_cast({value} AS int), NULL)"
+        if data_type == "string":
+            return f"texts[{texts.index(name)}]"
+        last_read = f"try_element_at(filter(map_entries(parsed.{name}), each -> each.key = entry_key), -1).value"
+        return f"""transform_values(
+            try_cast({value} AS map<string, variant>), (entry_key, entry) -> {_as_text("entry", last_read)})"""
 
+    event = "struct({})".format(", ".join(f"{field(*column)} AS {column[0]}" for column in columns.items()))
+    if texts:
+        names, read = ", ".join(map(repr, texts)), ", ".join(f"parsed.{name}" for name in texts)
+        settled = f"zip_with(array({names}), array({read}), (name, read) -> {_as_text('members[name]', 'read')})"
+        event = _let("texts", settled, event)
+    return F.expr(_let("members", variants.parse_sql(PAYLOAD, "map<string, variant>"), f"nvl2(members, {event}, NULL)"))
 
-def _settled_member(name: str, data_type: str) -> str:
-    value, read = f"members['{name}']", f"parsed.{name}"
-    if data_type == "variant":
-        return value
-    if data_type == "int":
-        return f"if(schema_of_variant({value}) = 'BIGINT', try_cast({value} AS int), NULL)"
-    if data_type == "string":
-        return _as_text(value, read)
-    last_read = f"try_element_at(filter(map_entries({read}), each -> each.key = entry_key), -1).value"
-    return f"""transform_values(
-        try_cast({value} AS map<string, variant>), (entry_key, entry) -> {_as_text("entry", last_read)})"""
+
+def _let(name: str, value: str, body: str) -> str:
+    return f"get(transform(array({value}), {name} -> {body}), 0)"
 
 
 def _as_text(value: str, read: str) -> str:
     """A string as it is; any other value as ``from_json`` spelt it, which keeps the members' order.
 
-    To restore its emoji, that text is quoted as a JSON string in which only their escapes are live.
+    The text is rewritten only if it has more steps than the variant, which holds no repeated
+    member. To restore its emoji, it is quoted as a JSON string in which only their escapes are live.
     """
-    quoted = rf"""'"' || regexp_replace({read}, r'(\\)\\|"|\\(?!uD)', r'\\$0$1') || '"'"""
+    has_repeats = f"regexp_count({read}, r'{_STEP}') > regexp_count(to_json({value}), r'{_STEP}')"
+    spelt = f"if({has_repeats}, {_without_repeats(read)}, {read})"
+    quoted = rf"""'"' || regexp_replace({spelt}, r'(\\)\\|"|\\(?!uD)', r'\\$0$1') || '"'"""
     return f"string(if(schema_of_variant({value}) = 'STRING', {value}, try_parse_json({quoted})))"
+
+
+def _without_repeats(text: str) -> str:
+    """Compact JSON text in which a repeated member keeps its first place and its last value.
+
+    Steps are pushed on a stack, and a closing bracket folds those since its opening one into a value.
+    """
+    inner = "reverse(slice(stack, 1, depth - 1))"
+    last_value = "element_at(stack.spelling, int(array_position(stack.label, label)))"
+    members = f"transform(array_distinct({inner}.label), label -> label || {last_value})"
+    content = f"array_join(if(step.spelling = ']', {inner}.spelling, {members}), ',')"
+    folded = f"struct(stack[depth - 1].label, stack[depth - 1].spelling || {content} || step.spelling AS spelling)"
+    depth = "int(array_position(stack.spelling, if(step.spelling = ']', '[', '{')))"
+    closed = _let("depth", depth, f"array({folded}) || slice(stack, depth + 1, size(stack))")
+    return f"""aggregate(
+        zip_with(regexp_extract_all({text}, r'{_STEP}', 1), regexp_extract_all({text}, r'{_STEP}', 2),
+            (label, spelling) -> struct(label, spelling)),
+        cast(array() AS array<struct<label string, spelling string>>),
+        (stack, step) -> if(step.spelling IN (']', '}}'), {closed}, array(step) || stack),
+        stack -> stack[0].spelling)"""

@@ -16,22 +16,14 @@ _ISO_TIME = re.compile(
 )
 
 
-class SentObject(dict):
-    """A JSON object that also remembers its members as they were sent, repeated ones included."""
-
-    def __init__(self, pairs):
-        super().__init__(pairs)
-        self.pairs = pairs
-
-
-def loads(text, make_object=dict):
+def loads(text):
     """A JSON value, or BROKEN."""
 
     def refuse(constant):
         raise ValueError(constant)
 
     try:
-        return json.loads(text_of(text), parse_constant=refuse, object_pairs_hook=make_object)
+        return json.loads(text_of(text), parse_constant=refuse)
     except (TypeError, ValueError):
         return BROKEN
 
@@ -63,20 +55,14 @@ def event_ts(text):
     return time.astimezone(UTC) if time.tzinfo else time.replace(tzinfo=UTC)
 
 
-def _compact(value):
-    if isinstance(value, SentObject):
-        return "{" + ",".join(f"{_compact(k)}:{_compact(v)}" for k, v in value.pairs) + "}"
-    if isinstance(value, list):
-        return "[" + ",".join(map(_compact, value)) + "]"
-    return json.dumps(value, ensure_ascii=False)
-
-
 def _as_text(value):
-    return value if value is None or isinstance(value, str) else _compact(value)
+    if value is None or isinstance(value, str):
+        return value
+    return json.dumps(value, ensure_ascii=False, separators=(",", ":"))
 
 
 def decode(payload, columns):
-    document = loads(payload, SentObject)
+    document = loads(payload)
     document = document if isinstance(document, dict) else {}
 
     def column(value, data_type):

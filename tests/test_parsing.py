@@ -62,6 +62,35 @@ def test_long_and_deep_payloads_are_read_whole(spark):
     assert (row.answer_text, row.answer_json) == (long_text, {"value": deep_list})
 
 
+def test_the_last_of_repeated_nested_members_counts_in_silver_and_replay(spark):
+    sent = r'{"b": 1, "a": [{"}": "\":", "\u007d": {}}, [], "b"], "b": {"c": null, "c": "😀"}}'
+    kept = '{"b":{"c":"😀"},"a":[{"}":{}},[],"b"]}'
+    payload = f'{{"answer_text": {sent}, "question_key": {json.dumps(sent)}, "answer_json": {{"value": {sent}}}}}'
+    messages = as_frame(spark, [payload]).selectExpr(
+        "binary(original) AS message_value", "0 AS topic_partition", "0L AS topic_offset"
+    )
+    (silver,) = rows_of(events.decode_responses(messages))
+    (replayed,) = rows_of(events.decode_responses_losslessly(messages))
+    assert silver.pick("answer_text", "answer_json", "question_key") == (kept, {"value": kept}, sent)
+    assert (replayed.answer_text, json.loads(replayed.answer_json)) == (kept, {"value": json.loads(kept)})
+
+
+def test_random_nested_values_are_spelt_as_python_spells_them(spark):
+    rng = random.Random(2)
+
+    def value(depth):
+        items = [value(depth - 1) for _ in range(rng.randrange(4) if depth else 0)]
+        members = ", ".join(f"{json.dumps(rng.choice(['a', 'b', '', '":', '{']))}: {item}" for item in items)
+        scalar = json.dumps(rng.choice([None, True, -7, "", "]", "\\", '","', "é"]))
+        return rng.choice([scalar, f"[{','.join(items)}]", f"{{{members}}}", f"{{{members}}}"])
+
+    texts = [f'{{"answer_text": {value(4)}, "answer_json": {value(4)}}}' for _ in range(2000)]
+    messages = as_frame(spark, texts).selectExpr("original", "binary(original) AS message_value")
+    for row in rows_of(events.decode_responses(messages, keep=["original"])):
+        text = row.pop("original")
+        assert row == rules.decode(text, RESPONSE_EVENT), text
+
+
 def test_damaged_times(spark):
     times = damaged("2024-02-29T23:59:50.250000+02:30", [*"0123569:-+.TZ ", "٣"])
     parsed = as_frame(spark, times).withColumn("time", parse_event_time("original"))
