@@ -23,13 +23,14 @@ FEATURES = (
     *(f"submissions_{days}d" for days in TRAILING_DAYS),
 )
 
+# A model learns from one labelled row per respondent at each of so many cutoffs, this far apart.
 TRAINING_CUTOFFS = 3
 CUTOFF_SPACING = timedelta(days=90)
 
 
-def training_cutoffs(until: date, horizon: timedelta = CHURN_HORIZON) -> list[date]:
-    """The latest cutoffs whose whole horizon lies before ``until``."""
-    return [until - horizon - step * CUTOFF_SPACING for step in range(TRAINING_CUTOFFS)]
+def training_cutoffs(until: date, count: int, horizon: timedelta = CHURN_HORIZON) -> list[date]:
+    """The latest ``count`` cutoffs whose whole horizon lies before ``until``."""
+    return [until - horizon - step * CUTOFF_SPACING for step in range(count)]
 
 
 def respondents_at(submissions: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
@@ -82,9 +83,9 @@ def examples(
     )
 
 
-def train(history: DataFrame, until: date, horizon: timedelta = CHURN_HORIZON) -> PipelineModel:
-    """Fit a logistic model on the examples at the training cutoffs before ``until``."""
-    training = history.where(F.col("as_of").isin(training_cutoffs(until, horizon)))
+def train(history: DataFrame, cutoffs: Sequence[date]) -> PipelineModel:
+    """Fit a logistic model on the examples at the given cutoffs."""
+    training = history.where(F.col("as_of").isin(*cutoffs))
     classifier = LogisticRegression(regParam=0.01, tol=1e-4)
     return fit_classifier(training.withColumnRenamed("churned", "label"), FEATURES, classifier)
 

@@ -63,9 +63,9 @@ def fold_starts(until: date, folds: int) -> list[date]:
     return [until - (folds - fold) * FOLD_LENGTH for fold in range(folds)]
 
 
-def churn_task(submissions: DataFrame, starts: Sequence[date]) -> Task:
-    """Churn of all known respondents at the start of each fold and at the cutoffs before them."""
-    points = churn.respondents_at(submissions, [*churn.training_cutoffs(starts[0]), *starts])
+def churn_task(submissions: DataFrame, starts: Sequence[date], cutoffs: int) -> Task:
+    """Churn of all known respondents at the start of each fold and at so many cutoffs before them."""
+    points = churn.respondents_at(submissions, [*churn.training_cutoffs(starts[0], cutoffs), *starts])
     examples = churn.examples(submissions, points).withColumnRenamed("churned", "label")
     return Task("churn", cut_lineage(examples), churn.FEATURES, CHURN_HORIZON)
 

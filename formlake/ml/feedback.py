@@ -8,12 +8,13 @@ challenger learns only from outcomes known before that period, and is judged on
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import chain
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formlake.functions.times import utc_day
+from formlake.functions.times import micros, midnight, utc_day
 from formlake.ml import churn
 from formlake.ml.classifiers import new_version
 from formlake.operators.answers import stability_index
@@ -130,27 +131,37 @@ def rating_drift(ratings: DataFrame, days: Sequence[date]) -> DataFrame:
     return stability_index(buckets, ("checked_on",))
 
 
+def with_check_day(predictions: DataFrame, until: date) -> DataFrame:
+    """Add ``checked_on``: the first day, a whole number of periods before ``until``, that knows the outcome."""
+    lead = F.unix_micros(midnight(until - CHURN_HORIZON)) - F.unix_micros("predicted_at")
+    periods = F.call_function("div", lead, F.lit(micros(PERIOD)))
+    return predictions.withColumn("checked_on", F.date_sub(F.lit(until), (periods * PERIOD.days).cast("int")))
+
+
 class FeedbackLoop:
-    """Checks on the given days, over features and outcomes that are computed once for them all."""
+    """A check on the day ``until``, and one for every earlier period in which predictions were served.
+
+    Each prediction with a known outcome is judged in exactly one check. Features and outcomes are
+    computed once for them all. A challenger learns from ``training_cutoffs`` cutoffs.
+    """
 
     def __init__(
-        self, served: DataFrame, submissions: DataFrame, ratings: DataFrame, days: Sequence[date]
+        self, served: DataFrame, submissions: DataFrame, ratings: DataFrame, until: date, training_cutoffs: int
     ):
-        self._days = sorted(days)
-        cutoffs = [
-            cutoff for day in days for cutoff in (day, *churn.training_cutoffs(_period_start(day)))
-        ]
         judged = (
-            judged_predictions(served, submissions, as_of=self._days[-1])
+            with_check_day(judged_predictions(served, submissions, as_of=until), until)
             .where("churned IS NOT NULL")
             .withColumn("as_of", utc_day("predicted_at"))
         )
         features = churn.examples(submissions, judged).drop("churned")
-        self._examples, self._judged, self._drift = run_together(
+        self._judged = cut_lineage(judged.join(features, ["respondent_id", "as_of"]))
+        self._days = sorted({until, *self._judged.agg(F.collect_set("checked_on")).first()[0]})
+        self._cutoffs = {day: churn.training_cutoffs(_period_start(day), training_cutoffs) for day in self._days}
+        points = churn.respondents_at(submissions, [*self._days, *chain(*self._cutoffs.values())])
+        self._examples, self._drift = run_together(
             served.sparkSession,
-            lambda: cut_lineage(churn.examples(submissions, churn.respondents_at(submissions, cutoffs))),
-            lambda: cut_lineage(judged.join(features, ["respondent_id", "as_of"])),
-            lambda: dict(rating_drift(ratings, days).select("checked_on", "psi").collect()),
+            lambda: cut_lineage(churn.examples(submissions, points)),
+            lambda: dict(rating_drift(ratings, self._days).select("checked_on", "psi").collect()),
         )
 
     def checks(self, policy: Policy) -> Iterator[Check]:
@@ -177,16 +188,14 @@ class FeedbackLoop:
         )
 
     def _challenger(self, day: date) -> Contender:
-        until = _period_start(day)
-        model = churn.train(self._examples, until)
-        return Contender(new_version("churn", until), model, self._judge(model, day))
+        model = churn.train(self._examples, self._cutoffs[day])
+        return Contender(new_version("churn", _period_start(day)), model, self._judge(model, day))
 
     def _judge(self, model: PipelineModel | None, day: date) -> Quality:
-        start = _period_start(day)
-        rows = self._judged.where((F.col("as_of") >= start) & (F.col("as_of") < start + PERIOD))
+        rows = self._judged.where(F.col("checked_on") == day)
         if model:
             rows = churn.score(model, rows).withColumn("churn_score", F.col("churn_probability"))
-        measured = score_quality(rows.withColumn("day", F.lit(day)), ["day"], "churn_score", "churned")
+        measured = score_quality(rows, ["checked_on"], "churn_score", "churned")
         found = measured.select("predictions", "auc", "brier").collect()
         return Quality(*found[0]) if found else Quality()
 

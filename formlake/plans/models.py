@@ -37,13 +37,18 @@ def predict_churn(
     lake: Lakehouse | None = None,
     cutoff: date = LABEL_CUTOFF,
     horizon: timedelta = CHURN_HORIZON,
+    training_cutoffs: int = churn.TRAINING_CUTOFFS,
 ) -> DataFrame:
-    """Train a churn model on what was known at the cutoff, and score every respondent known then."""
+    """Train a churn model on what was known at the cutoff, and score every respondent known then.
+
+    The labelled rows are all respondents at the last ``training_cutoffs`` cutoffs, 90 days apart.
+    """
     lake = lake or Lakehouse.scratch(spark)
     submissions = read_table(spark, source, "submissions")
-    points = churn.respondents_at(submissions, [cutoff, *churn.training_cutoffs(cutoff, horizon)])
+    earlier = churn.training_cutoffs(cutoff, training_cutoffs, horizon)
+    points = churn.respondents_at(submissions, [cutoff, *earlier])
     examples = cut_lineage(churn.examples(submissions, points, horizon))
-    model = churn.train(examples, cutoff, horizon)
+    model = churn.train(examples, earlier)
     scored = churn.score(model, examples.where(F.col("as_of") == cutoff))
     predictions = scored.select("respondent_id", "churn_probability", "churned")
     return _release(lake, model, new_version("churn", cutoff), predictions, CHURN_PREDICTIONS)
@@ -95,18 +100,20 @@ def compare_model_candidates(
     lake: Lakehouse | None = None,
     until: date = OUTCOMES_UNTIL,
     folds: int = 2,
+    training_cutoffs: int = churn.TRAINING_CUTOFFS,
     candidates: Sequence[experiments.Candidate] = experiments.CANDIDATES,
 ) -> DataFrame:
     """Try candidate churn, risk and readiness models on time-based folds, and record the results.
 
     The best candidate of each task is fitted again on all known labels, and saved as
-    ``<run>/<task>`` under the ``run`` that the experiment table notes.
+    ``<run>/<task>`` under the ``run`` that the experiment table notes. Churn is labelled at the start
+    of each fold, and at ``training_cutoffs`` cutoffs, 90 days apart, before the first.
     """
     lake = lake or Lakehouse.scratch(spark)
     starts = experiments.fold_starts(until, folds)
     churn_task, verdict_tasks = run_together(
         spark,
-        lambda: experiments.churn_task(read_table(spark, source, "submissions"), starts),
+        lambda: experiments.churn_task(read_table(spark, source, "submissions"), starts, training_cutoffs),
         lambda: experiments.verdict_tasks(_review_examples(spark, source)),
     )
     tasks = {task.name: task for task in (churn_task, *verdict_tasks)}
@@ -129,18 +136,20 @@ def retrain_on_feedback(
     *,
     lake: Lakehouse | None = None,
     until: date = OUTCOMES_UNTIL,
-    periods: int = 4,
+    training_cutoffs: int = churn.TRAINING_CUTOFFS,
     policy: feedback.Policy | None = None,
 ) -> DataFrame:
-    """Walk the feedback loop through the last periods, and return what each check decided.
+    """Walk the feedback loop through all served predictions, and return what each check decided.
 
     Promoted models are saved, and rescore all respondents at every check that leaves them serving.
+    A challenger learns from all respondents at ``training_cutoffs`` cutoffs, 90 days apart.
     """
     lake = lake or Lakehouse.scratch(spark)
     loop = feedback.FeedbackLoop(
         *read_tables(spark, source, "served_predictions", "submissions"),
         scoring.ratings(*read_answers(spark, source)),
-        days=[until - back * feedback.PERIOD for back in range(periods)],
+        until,
+        training_cutoffs,
     )
     checks = list(loop.checks(policy or feedback.Policy()))
     for check in checks:

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date, timedelta
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -196,12 +197,18 @@ def test_the_best_candidate_of_each_task_is_recorded_and_saved(spark, large, lak
         assert type(load_model(lake, f"{run}/{task}").stages[-1]).__name__[:12] in best[0].settings
 
 
+def judgeable_predictions(data):
+    scored = [each for each in data["served_predictions"] if each.churn_score is not None]
+    return len({p.prediction_id for p in scored if 0 <= p.churn_score <= 1 and p.predicted_at <= utc("2025-10-03")})
+
+
 def test_the_feedback_loop_replaces_a_weak_model(spark, large, lake):
     checks = rows_of(models.retrain_on_feedback(spark, large.path, lake=lake).orderBy("checked_on"))
-    first = checks[0]
-    assert first.pick("champion", "retrain_reason", "promoted") == ("served", "low_quality", True)
+    first, following = next(pair for pair in pairwise(checks) if pair[0].promoted)
+    assert first.pick("champion", "retrain_reason") == ("served", "low_quality")
     assert first.challenger_auc > first.champion_auc + 0.05
-    assert checks[1].champion == first.challenger
+    assert following.champion == first.challenger
+    assert sum(each.judged_predictions for each in checks) == judgeable_predictions(large)
     scores = grouped(rows_of(lake.table(models.FEEDBACK_SCORES).read()), "as_of")
     known = {each.respondent_id for each in large["submissions"] if each.submitted_at.year < 2026}
     assert sorted(each.respondent_id for each in scores[(date(2026, 1, 1),)]) == sorted(known)
@@ -209,8 +216,8 @@ def test_the_feedback_loop_replaces_a_weak_model(spark, large, lake):
 
 def test_a_challenger_that_does_not_win_clearly_is_not_promoted(spark, small, lake):
     policy = feedback.Policy(min_auc=1, min_brier_gain=1)
-    (check,) = rows_of(models.retrain_on_feedback(spark, small.path, lake=lake, periods=1, policy=policy))
-    assert check.challenger and not check.promoted
+    checks = rows_of(models.retrain_on_feedback(spark, small.path, lake=lake, policy=policy).orderBy("checked_on"))
+    assert checks[-1].challenger and not any(check.promoted for check in checks)
     assert not lake.table(models.FEEDBACK_SCORES).exists()
 
 
@@ -231,6 +238,8 @@ def test_reasons_to_retrain(now, psi, reason):
 
 @pytest.mark.parametrize("tables", ["awkward", "empty"])
 def test_experiments_and_feedback_survive_odd_tables(spark, request, tables):
-    path = request.getfixturevalue(tables).path
-    assert models.retrain_on_feedback(spark, path).count() == 4
-    assert all(0 <= row.brier <= 1 for row in rows_of(models.compare_model_candidates(spark, path)))
+    odd = request.getfixturevalue(tables)
+    checks = rows_of(models.retrain_on_feedback(spark, odd.path))
+    assert max(each.checked_on for each in checks) == models.OUTCOMES_UNTIL
+    assert sum(each.judged_predictions for each in checks) == judgeable_predictions(odd)
+    assert all(0 <= row.brier <= 1 for row in rows_of(models.compare_model_candidates(spark, odd.path)))
