@@ -27,6 +27,12 @@ def ratings(submissions: DataFrame, responses: DataFrame, questions: DataFrame)
     return rated.withColumnRenamed("answer_numeric", "rating")
 
 
+def rating_sheets(submissions: DataFrame, responses: DataFrame, questions: DataFrame) -> DataFrame:
+    """The submissions that have ``ratings``, with the list of these: at most one for each question."""
+    listed = F.collect_list(F.struct("question_key", "rating")).alias("ratings")
+    return ratings(submissions, responses, questions).groupBy(*SUBMISSION).agg(listed)
+
+
 def with_rating_totals(
     submissions: DataFrame, responses: DataFrame, questions: DataFrame, *carry: str
 ) -> DataFrame:
@@ -129,15 +135,20 @@ def section_ranks(submissions: DataFrame, responses: DataFrame, questions: DataF
 def kpi_cube(
     templates: DataFrame, submissions: DataFrame, responses: DataFrame, questions: DataFrame
 ) -> DataFrame:
-    """Submission KPIs for every subset of questionnaire, channel and month; null means all."""
+    """Submission KPIs for every subset of questionnaire, channel and month; null means all.
+
+    Submissions are totalled per respondent first, so the cube multiplies only those totals.
+    """
     dimensions = ("template_name", "channel", "month_start")
     return (
         with_rating_totals(submissions, responses, questions, "channel")
         .join(templates.selectExpr("template_id", "name AS template_name"), "template_id")
         .withColumn("month_start", utc_month("submitted_at"))
+        .groupBy(*dimensions, "respondent_id")
+        .agg(F.count("*").alias("submissions"), *(F.sum(name).alias(name) for name in ("ratings", "rating_sum")))
         .cube(*dimensions)
         .agg(
-            F.count("*").alias("submissions"),
+            F.sum("submissions").alias("submissions"),
             F.count_distinct("respondent_id").alias("respondents"),
             F.sum("ratings").alias("ratings"),
             mean_rating().alias("avg_rating"),

@@ -4,12 +4,14 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from formlake.operators import answers, completion, features, sessions
+from formlake.operators import answers, completion, features, sessions, vectors
 from formlake.sources.datasets import Source, read_answers, read_table, read_tables
 from formlake.sources.lakehouse import Lakehouse
 
 RESPONDENT_FEATURES = "ml.respondent_features"
 OUTCOME_LABELS = "ml.outcome_labels"
+ANSWER_FEATURES = "gold.answer_features"
+ANSWER_FEATURE_LAYOUT = "gold.answer_feature_layout"
 
 LABEL_CUTOFF = date(2025, 10, 1)
 
@@ -62,6 +64,15 @@ def respondent_feature_table(
     return table.replace_partitions(snapshots).read().select(*snapshots.columns)
 
 
+def answer_feature_matrix(spark: SparkSession, source: Source, *, lake: Lakehouse | None = None) -> DataFrame:
+    """Store each submission's answers as a numeric vector, and a layout that names the slots."""
+    lake = lake or Lakehouse.scratch(spark)
+    submissions, responses, questions = read_answers(spark, source)
+    matrix = lake.table(ANSWER_FEATURES).replace(vectors.answer_vectors(submissions, responses, questions))
+    lake.table(ANSWER_FEATURE_LAYOUT).replace(vectors.slot_layout(questions))
+    return matrix.read()
+
+
 def outcome_labels(
     spark: SparkSession,
     source: Source,

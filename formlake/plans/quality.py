@@ -1,13 +1,19 @@
 """Audits of the store, the topics and the silver facts, and the repair of lost events."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from formlake import names
-from formlake.operators import contracts, delivery, events, quality, repeats
+from formlake.operators import contracts, delivery, events, quality, repeats, trail
+from formlake.operators.completion import SLOT
+from formlake.operators.conform import unusable_events, usable_events
+from formlake.operators.constraints import DEFAULT_CONSTRAINTS, Constraint, violations
 from formlake.operators.joins import union_all
 from formlake.plans.marts import stage_responses
 from formlake.schemas import MAX_LENGTHS
-from formlake.session import cut_lineage, run_together
+from formlake.session import cut_lineage, materialize, run_together
 from formlake.sources.audit import report_finding
 from formlake.sources.datasets import Source, read_answers, read_table, read_tables
 from formlake.sources.lakehouse import Lakehouse
@@ -15,6 +21,10 @@ from formlake.sources.topics import Topics
 
 STAGING_FINDINGS = "audit.staging_findings"
 TEST_REPORT = "audit.data_test_report"
+CONSTRAINT_VIOLATIONS = "audit.constraint_violations"
+AUDIT_TRAIL = "audit.submission_trail"
+UNTRACEABLE_SUBMISSIONS = "quarantine.untraceable_submission_events"
+UNTRACEABLE_RESPONSES = "quarantine.untraceable_response_events"
 
 # Silver columns that the operational store requires and limits in length.
 LIMITED_COLUMNS = {
@@ -112,14 +122,28 @@ def check_answer_domain(spark: SparkSession, source: Source) -> DataFrame:
     return quality.answers_outside_domain(*read_answers(spark, source))
 
 
+def check_answer_constraints(
+    spark: SparkSession,
+    source: Source,
+    *,
+    lake: Lakehouse | None = None,
+    constraints: Sequence[Constraint] = DEFAULT_CONSTRAINTS,
+) -> DataFrame:
+    """Store every violation of the authors' constraints by a stored answer. No answer is changed."""
+    found = violations(*read_answers(spark, source), constraints)
+    return (lake or Lakehouse.scratch(spark)).table(CONSTRAINT_VIOLATIONS).replace(found).read()
+
+
 def data_test_report(
     spark: SparkSession, source: Source, *, lake: Lakehouse | None = None
 ) -> DataFrame:
     """Run all data tests over the silver facts and store the report, as a gate for the marts."""
-    lake = lake or Lakehouse.scratch(spark)
-    submissions, responses, templates = read_tables(
-        spark, source, "submission_facts", "response_facts", "templates"
-    )
+    report = run_silver_tests(*read_tables(spark, source, "submission_facts", "response_facts", "templates"))
+    return (lake or Lakehouse.scratch(spark)).table(TEST_REPORT).replace(report).read()
+
+
+def run_silver_tests(submissions: DataFrame, responses: DataFrame, templates: DataFrame) -> DataFrame:
+    """One row for each data test of the two silver facts, with its number of failing rows."""
 
     def common_tests(topic: str, event_type: str) -> list[quality.RowTest | quality.KeyTest]:
         return [
@@ -137,10 +161,9 @@ def data_test_report(
         *common_tests("responses", names.RESPONSE_EVENT_TYPE),
         quality.relationships("submission_id", submissions),
     ]
-    report = quality.run_tests("submission_facts", submissions, submission_tests).unionByName(
+    return quality.run_tests("submission_facts", submissions, submission_tests).unionByName(
         quality.run_tests("response_facts", responses, response_tests)
     )
-    return lake.table(TEST_REPORT).replace(report).read()
 
 
 def reconcile_answer_counts(spark: SparkSession, source: Source) -> DataFrame:
@@ -162,6 +185,34 @@ def delivery_lag_report(
     return delivery.delivery_lag((topics or Topics.in_folder(source)).read_both(spark))
 
 
+def submission_audit_trail(
+    spark: SparkSession,
+    source: Source,
+    *,
+    lake: Lakehouse | None = None,
+    topics: Topics | None = None,
+) -> DataFrame:
+    """Store each submission's records and events in order, marking events that the store doesn't bear out.
+
+    The events come from silver and the topics. Those without their keys or a time are quarantined.
+    """
+    lake, topics = lake or Lakehouse.scratch(spark), topics or Topics.in_folder(source)
+    submitted, answered = read_tables(spark, source, "submission_facts", "response_facts")
+    submitted = submitted.union(materialize(events.decode_submissions(topics.submissions.read(spark))))
+    answered = answered.union(materialize(events.decode_responses(topics.responses.read(spark))))
+    tables = {
+        AUDIT_TRAIL: trail.audit_trail(
+            *read_tables(spark, source, "submissions", "responses"),
+            usable_events(submitted, ["submission_id"]),
+            usable_events(answered, SLOT),
+        ),
+        UNTRACEABLE_SUBMISSIONS: unusable_events(submitted, ["submission_id"]),
+        UNTRACEABLE_RESPONSES: unusable_events(answered, SLOT),
+    }
+    run_together(spark, *(partial(lake.table(name).replace, rows) for name, rows in tables.items()))
+    return lake.table(AUDIT_TRAIL).read()
+
+
 def backfill_lost_events(
     spark: SparkSession,
     source: Source,

@@ -1,13 +1,15 @@
-"""Scoring jobs: scoring events per submission, and maturity per section."""
+"""Scoring jobs: scoring events per submission, maturity per section, progress and reliability."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from formlake.operators import scoring, scoring_rules
+from formlake.operators import point_rules, reassessment, reliability, scoring, scoring_rules
 from formlake.sources.datasets import Source, read_answers, read_table
 from formlake.sources.lakehouse import Lakehouse
 
 SCORING_EVENTS = "gold.scoring_events"
+POINT_SCORING_EVENTS = "gold.point_scoring_events"
 RULE_SCORING_EVENTS = "gold.rule_scoring_events"
+FAULTY_RULES = "quarantine.faulty_scoring_rules"
 
 
 def score_submissions(
@@ -24,14 +26,29 @@ def score_submissions(
     return events.append(scoring.submission_scores(submissions, responses, questions, score)).read()
 
 
-def custom_scoring_hooks(
+def custom_scoring_hooks(spark: SparkSession, source: Source, *, lake: Lakehouse | None = None) -> DataFrame:
+    """Score submissions by the point rules that their template's author supplied, and persist every event.
+
+    Rules that can't be applied are quarantined with their fault. A rerun adds events only for new
+    submissions and for scores whose rules have changed.
+    """
+    lake = lake or Lakehouse.scratch(spark)
+    submissions, responses, questions = read_answers(spark, source)
+    rules = point_rules.with_fault(read_table(spark, source, "scoring_rules"), questions)
+    lake.table(FAULTY_RULES).replace(rules.where("fault IS NOT NULL"))
+    scores = point_rules.point_scores(submissions, responses, rules.where("fault IS NULL"))
+    events = lake.table(POINT_SCORING_EVENTS)
+    return events.append_new(scores, ["submission_id", "score_name", "rules_version"]).read()
+
+
+def weighted_template_scores(
     spark: SparkSession,
     source: Source,
     *,
     lake: Lakehouse | None = None,
     templates: DataFrame | None = None,
 ) -> DataFrame:
-    """Score submissions by the rules in their template's definition, and persist every event.
+    """Grade submissions from 0 to 100 by the weights in their template's definition, and persist every event.
 
     A rerun adds events only for new submissions and changed rules. ``templates`` can stand in for
     the stored ones, to try rules out before they are published.
@@ -52,3 +69,13 @@ def section_maturity(spark: SparkSession, source: Source) -> DataFrame:
 def respondent_section_ranks(spark: SparkSession, source: Source) -> DataFrame:
     """Rank each respondent's latest section scores among its peers on the same template."""
     return scoring.section_ranks(*read_answers(spark, source))
+
+
+def reassessment_progress(spark: SparkSession, source: Source) -> DataFrame:
+    """Show how each respondent's ratings moved since it last took the same questionnaire."""
+    return reassessment.rating_changes(read_table(spark, source, "templates"), *read_answers(spark, source))
+
+
+def questionnaire_reliability(spark: SparkSession, source: Source) -> DataFrame:
+    """Tell whether a template's ratings agree enough to be averaged, and which questions weaken it."""
+    return reliability.item_reliability(*read_answers(spark, source))

@@ -86,4 +86,8 @@ TABLES = {
         "prediction_id bigint, model_version string, respondent_id string, "
         "predicted_at timestamp, churn_score double"
     ),
+    "scoring_rules": (
+        "rule_id bigint, template_id string, score_name string, question_key string, kind string, "
+        "points int, low int, high int, choices array<string>"
+    ),
 }

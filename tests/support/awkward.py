@@ -113,6 +113,7 @@ def awkward_tables(seed=1):
             for number in range(120)
         ],
         "served_predictions": _with_repeats(rng, _predictions(rng)),
+        "scoring_rules": _scoring_rules(rng, questions),
     }
 
 
@@ -346,3 +347,21 @@ def _predictions(rng):
         }
         for number in range(500)
     ]
+
+
+def _scoring_rules(rng, questions):
+    targets = [(each["template_id"], each["question_key"]) for each in questions] + [("unknown", "level")]
+    return [
+        {
+            "rule_id": number,
+            "template_id": template,
+            "score_name": rng.choice(["risk", "Risk", ""]),
+            "question_key": key,
+            "kind": rng.choice(["range", "scale", "choice", "picks", "yes", "no", "Scale"]),
+            "points": rng.choice([None, 0, 1, 7, -1000, 1000]),
+            "low": rng.choice(NUMBERS),
+            "high": rng.choice(NUMBERS),
+            "choices": rng.choice([None, [], [None], ["A", "A", None, "é"], ["B", "3", ""]]),
+        }
+        for number, (template, key) in enumerate(rng.choices(targets, k=300))
+    ]

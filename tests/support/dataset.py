@@ -1,4 +1,4 @@
-"""DataFolder folders that tests can build, extend and read without Spark."""
+"""Dataset folders that tests can build, extend and read without Spark."""
 
 import os
 import time
@@ -20,6 +20,7 @@ _TYPES = {
     "boolean": pa.bool_(),
     "binary": pa.binary(),
     "timestamp": pa.timestamp("us", "UTC"),
+    "array<string>": pa.list_(pa.string()),
     "map<string,string>": pa.map_(pa.string(), pa.string()),
 }
 _file_times = count(int(time.time()))
@@ -38,6 +39,11 @@ def utc(text):
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
+def table_of(columns, *rows, **shared):
+    """Rows from the names of their columns, their values, and the values that all of them share."""
+    return [dict(zip(columns.split(), row, strict=True)) | shared for row in rows]
+
+
 def records(table):
     return [Record(row) for row in table.to_pylist(maps_as_pydicts="strict")]
 
@@ -54,8 +60,8 @@ class DataFolder:
             dataset.add(name, tables.get(name, []))
         return dataset
 
-    def add(self, name, rows):
-        """Add one file to a table. Streams read the files in the order in which they were added."""
+    def add(self, name, rows, days_old=0):
+        """Add one file to a table. Streams read files of one age in the order in which they were added."""
         folder = Path(self.path, f"{name}.parquet")
         folder.mkdir(parents=True, exist_ok=True)
         if rows is None:
@@ -65,7 +71,7 @@ class DataFolder:
         stamp = next(_file_times)
         hidden = folder / f".part-{stamp}"
         pq.write_table(pa.Table.from_pylist([dict(row) for row in rows], schema), hidden)
-        os.utime(hidden, (stamp, stamp))
+        os.utime(hidden, (stamp, stamp - days_old * 86_400))
         hidden.rename(folder / f"part-{stamp}.parquet")
 
     def __getitem__(self, name):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from formlake import read_table
 from formlake.plans import scoring
 from tests.support.compare import assert_rows, rows_of
-from tests.support.dataset import DataFolder
+from tests.support.dataset import DataFolder, table_of
 
 # Per question: its section, its type, and the one submission's answer.
 FORM = {
@@ -61,7 +61,7 @@ def rule_set(*rules, **settings):
     ],
 )
 def test_rules_worked_by_hand(spark, tmp_path, rules, expected):
-    events = scoring.custom_scoring_hooks(spark, dataset_with(tmp_path, rules).path)
+    events = scoring.weighted_template_scores(spark, dataset_with(tmp_path, rules).path)
     assert_rows(events.select("rules_source", "scored_answers", "score", "band"), [expected])
 
 
@@ -70,7 +70,7 @@ def test_default_rules_rescale_the_mean_rating(spark, data):
         (each.submission_id, each.scored_answers, each.score and (each.score - 1) * 25)
         for each in rows_of(scoring.score_submissions(spark, data.path))
     ]
-    events = scoring.custom_scoring_hooks(spark, data.path)
+    events = scoring.weighted_template_scores(spark, data.path)
     assert_rows(events.select("submission_id", "scored_answers", "score"), expected)
 
 
@@ -78,7 +78,7 @@ def test_only_changed_rules_add_events(spark, lake, tmp_path):
     dataset = dataset_with(tmp_path / "first", None)
     revised = dataset_with(tmp_path / "second", {"rules": [{"question_key": "level", "best": 4}]})
     for templates in (None, None, read_table(spark, revised.path, "templates")):
-        events = scoring.custom_scoring_hooks(spark, dataset.path, lake=lake, templates=templates)
+        events = scoring.weighted_template_scores(spark, dataset.path, lake=lake, templates=templates)
     assert_rows(events.select("score"), [[75.0], [100.0]])
 
 
@@ -96,3 +96,40 @@ def test_a_rerun_scores_only_new_submissions(spark, lake, tmp_path):
     dataset.add("submissions", [{"submission_id": "later", "template_id": "t"}])
     events = scoring.score_submissions(spark, dataset.path, lake=lake)
     assert_rows(events.select("submission_id", "score"), [("s", 4.0), ("later", None)])
+
+
+def test_point_rules_worked_by_hand_and_rescored_only_when_they_change(spark, lake, tmp_path):
+    def add_rules(*rows):
+        columns = "score_name question_key kind points low high choices"
+        dataset.add("scoring_rules", table_of(columns, *rows, template_id="t"))
+        return scoring.custom_scoring_hooks(spark, dataset.path, lake=lake).select("score_name", "score")
+
+    dataset = dataset_with(tmp_path, None)
+    events = add_rules(
+        ("maturity", "level", "scale", 3, 1, 5, None),
+        ("maturity", "cleared", "range", 100, 1, 5, None),
+        ("maturity", "aids", "picks", 10, None, None, ["a", "b", "b", "c"]),
+        ("risk", "accidents", "range", 6, 30, None, None),
+        ("risk", "owner", "no", -2, None, None, None),
+        ("risk", "owner", "yes", 50, None, None, None),
+        ("effort", "rhythm", "choice", 1, None, None, ["yearly"]),
+    )
+    first = [("maturity", 3 * 4 + 2 * 10), ("risk", 6 - 2), ("effort", 0)]
+    assert_rows(events, first)
+    assert_rows(add_rules(("effort", "rhythm", "choice", 7, None, None, ["Yearly"])), [*first, ("effort", 7)])
+
+
+def test_reliability_worked_by_hand(spark, tmp_path):
+    sheets = {"p": (1, 1, 3), "q": (2, 3, 3), "r": (3, 2, 3), "incomplete": (5, 5, 0)}
+    answers = [(name, *answer) for name, ratings in sheets.items() for answer in zip("abc", ratings, strict=True)]
+    dataset = DataFolder.create(
+        tmp_path,
+        questions=table_of("question_key", *"abc", template_id="t", question_type="rating"),
+        submissions=table_of("submission_id", *zip(sheets), template_id="t"),
+        responses=table_of("submission_id question_key answer_numeric", *answers),
+    )
+    # The items' variances are 1, 1 and 0, a and b have a covariance of 1/2, and the total's variance is 3.
+    assert_rows(
+        scoring.questionnaire_reliability(spark, dataset.path),
+        [("t", "a", 3, 3, 0.5, 0.0, 0.5), ("t", "b", 3, 3, 0.5, 0.0, 0.5), ("t", "c", 3, 3, 0.5, 0.666666667, None)],
+    )
