@@ -1,6 +1,7 @@
 """Time-ordered record keys and keyed tokens."""
 
 import hmac
+from string import ascii_uppercase, digits
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,9 +32,11 @@ def _base32(number: str, length: int) -> str:
     return ", ".join(f"substr('{ULID_DIGITS}', int({number} >> {n} & 31) + 1, 1)" for n in shifts)
 
 
-def ulid_period(key: str) -> Column:
-    """The period of about nine hours in which a ULID was issued, to store neighbours together."""
-    return F.substring(key, 1, 5)
+def ulid_time(key: str) -> Column:
+    """When a ULID was issued; null for any other text."""
+    millis = F.conv(F.translate(F.substring(key, 1, 10), ULID_DIGITS, (digits + ascii_uppercase)[:32]), 32, 10)
+    is_ulid = F.col(key).rlike(rf"\A[0-7][{ULID_DIGITS}]{{25}}\z")
+    return F.when(is_ulid, F.timestamp_millis(millis.cast("bigint")))
 
 
 def keyed_token(value: Column | str, secret: str, purpose: str) -> Column:

@@ -18,7 +18,13 @@ SCORED_SUBMISSION = ("submission_id", "template_id")
 RATING_EVENT = (*SCORED_SUBMISSION, "question_key", "event_ts", "answer_numeric")
 WINDOW = ("template_id", "channel", "window_start", "window_end")
 ARRIVAL = ("submission_id", "question_key", "answer_count", "broker_time")
-RESPONDENT_SUBMISSION = ("respondent_id", "submission_id")
+RESPONDENT_SUBMISSION = ("submission_id", "respondent_id")
+# Aggregates that combine any rows of a respondent's activity into one.
+RESPONDENT_MEASURES = (
+    "min(first_seen) AS first_seen",
+    "zeroifnull(sum(submission_count)) AS submission_count",
+    "max(latest) AS latest",
+)
 
 
 def current_answers(timed_events: DataFrame) -> DataFrame:
@@ -149,19 +155,13 @@ def respondent_activity(timed_events: DataFrame, new_submissions: DataFrame) ->
         "respondent_id", "event_ts AS first_seen", "struct(event_ts, submission_id, channel) latest"
     )
     counted = new_submissions.selectExpr("respondent_id", "1 AS submission_count")
-    return merge_respondents(seen, counted)
+    both = seen.unionByName(counted, allowMissingColumns=True)
+    return both.groupBy("respondent_id").agg(*map(F.expr, RESPONDENT_MEASURES))
 
 
-def merge_respondents(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Combine rows of respondent activity to one per respondent."""
-    return (
-        stored.unionByName(new, allowMissingColumns=True)
-        .groupBy("respondent_id")
-        .agg(
-            F.min("first_seen").alias("first_seen"),
-            F.expr("max(latest).event_ts AS last_seen"),
-            F.expr("zeroifnull(sum(submission_count)) AS submission_count"),
-            F.expr("max(latest).channel AS latest_channel"),
-            F.max("latest").alias("latest"),
-        )
-    )
+def respondent_dimension_query(activity: str) -> str:
+    """The dimension's columns, over a relation with one row of activity for each respondent."""
+    return f"""
+        SELECT respondent_id, first_seen, latest.event_ts AS last_seen, submission_count,
+            latest.channel AS latest_channel
+        FROM {activity}"""

@@ -66,50 +66,79 @@ def event_sessions(
     )
 
 
-def sessions_near(sessions: DataFrame, new_edits: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+def cell_pieces(edits: DataFrame) -> DataFrame:
+    """Reduce distinct edits to one piece of a session per respondent and ``cell``.
+
+    A piece has the columns of a stored session, but no ``form_count`` yet.
+    """
+    return (
+        edits.groupBy("respondent_id", F.col("cell").alias("first_cell"))
+        .agg(*covering_span("edited_at", "edited_at"), F.count("*").alias("edit_count"))
+        .selectExpr("*", "first_cell AS last_cell", "bigint(NULL) AS form_count")
+    )
+
+
+def sessions_near(sessions: DataFrame, new_edits: DataFrame) -> DataFrame:
     """The stored sessions that reach into the cell of a new edit, or into one next to it.
 
     They include all sessions that the edits can change. File statistics skip the older history.
     """
-    earliest = new_edits.agg(F.unix_micros(F.min("edited_at")) - micros(gap)).first()[0]
-    recent = sessions.where(F.col("session_end") >= F.timestamp_micros(F.lit(earliest).cast("bigint")))
     reach = new_edits.selectExpr("respondent_id", "explode(sequence(cell - 1, cell + 1)) AS cell")
-    cells = recent.withColumn("cell", F.explode(_cells_of_session(gap)))
+    lowest, highest = map(F.lit, reach.agg(F.min("cell"), F.max("cell")).first())
+    overlap = F.sequence(F.greatest("first_cell", lowest), F.least("last_cell", highest))
+    recent = sessions.where((F.col("last_cell") >= lowest) & (F.col("first_cell") <= highest))
+    cells = recent.withColumn("cell", F.explode(overlap))
     return with_keys(cells, reach, ["respondent_id", "cell"]).drop("cell").distinct()
 
 
-def changed_session_cells(
-    nearby: DataFrame | None, new_edits: DataFrame, gap: timedelta = SESSION_GAP
-) -> DataFrame:
-    """Join new edits and the ``nearby`` stored sessions, if any, into sessions, and list their cells.
+def joined_pieces(pieces: DataFrame, gap: timedelta) -> DataFrame:
+    """Give new pieces and stored sessions the ``session_number`` that they now belong to.
 
-    A row holds ``respondent_id``, ``cell`` and the ``session_start`` after the change.
+    Each also gets that session's ``core``: the largest stored session in it, if there is any.
+    """
+    stored = F.expr("nvl2(form_count, struct(edit_count, first_cell, last_cell, form_count), NULL)")
+    session = Window.partitionBy("respondent_id", "session_number")
+    return with_session_number(pieces, gap).withColumn("core", F.max(stored).over(session))
+
+
+def cells_beside_core(pieces: DataFrame) -> DataFrame:
+    """The cells of the joined pieces that may bring a session forms which its core lacks.
+
+    Stored edits are thus read again only when their session merges into a larger one.
     """
-    spans = new_edits.groupBy("respondent_id", "cell").agg(*covering_span("edited_at", "edited_at"))
-    if nearby is not None:
-        spans = spans.unionByName(nearby, allowMissingColumns=True)
     return (
-        with_session_number(spans, gap)
-        .groupBy("respondent_id", "session_number")
-        .agg(*covering_span())
-        .select("respondent_id", "session_start", F.explode(_cells_of_session(gap)).alias("cell"))
+        pieces.where("form_count IS NULL OR first_cell != core.first_cell")
+        .selectExpr("respondent_id", "session_number", "core", "explode(sequence(first_cell, last_cell)) AS cell")
+        .distinct()
     )
 
 
-def _cells_of_session(gap: timedelta) -> Column:
-    return F.sequence(period_number("session_start", gap), period_number("session_end", gap))
+def forms_in(cells: DataFrame, edits: DataFrame) -> DataFrame:
+    """The distinct forms that each session has in those cells."""
+    edited = edits.join(cells, ["respondent_id", "cell"])
+    return edited.select("form_id", "respondent_id", "session_number", "core").distinct()
 
 
-def edit_sessions(edits: DataFrame, session_cells: DataFrame) -> DataFrame:
-    """Count distinct edits, each with its ``cell``, into the sessions that cover their cells."""
+def revised_sessions(pieces: DataFrame, forms: DataFrame, earlier_visits: DataFrame) -> DataFrame:
+    """Add joined pieces up to sessions, counting those of their ``forms`` that are new to the core.
+
+    ``earlier_visits`` are the cells in which the stored sessions have edits of these forms.
+    """
+    session = ["respondent_id", "session_number"]
+    visits = earlier_visits.selectExpr("form_id AS visited_form", "respondent_id AS visitor", "cell")
+    in_core = "visited_form = form_id AND visitor = respondent_id AND cell BETWEEN core.first_cell AND core.last_cell"
+    added = forms.join(visits, F.expr(in_core), "left_anti").selectExpr(*session, "true AS is_new_form")
     return (
-        edits.join(session_cells, ["respondent_id", "cell"])
-        .groupBy("respondent_id", "session_start")
+        pieces.unionByName(added, allowMissingColumns=True)
+        .groupBy(*session)
         .agg(
-            F.max("edited_at").alias("session_end"),
-            F.count("*").alias("edit_count"),
-            F.count_distinct("form_id").alias("form_count"),
+            *covering_span(),
+            F.sum("edit_count").alias("edit_count"),
+            F.expr("zeroifnull(max(core.form_count)) + count(is_new_form) AS form_count"),
+            F.min("first_cell").alias("first_cell"),
+            F.max("last_cell").alias("last_cell"),
         )
+        .drop("session_number")
     )
 
 

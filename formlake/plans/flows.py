@@ -1,5 +1,7 @@
 """Flows that carry data through several layers in one run."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from formlake import names
@@ -10,9 +12,8 @@ from formlake.plans.quality import report_null_question_keys
 from formlake.session import run_together
 from formlake.sources.datasets import Source, read_table
 from formlake.sources.lakehouse import Lakehouse
-from formlake.sources.tables import INITIAL_LOAD
 from formlake.sources.topics import Topics
-from formlake.streaming.ingest import run_ingest
+from formlake.streaming.ingest import rebuild_silver, run_ingest, take_over_history
 
 QUESTION_OVERVIEW = "gold.question_overview"
 REPLAYED_RESPONSES = "silver.replayed_responses"
@@ -27,16 +28,15 @@ def refresh_lakehouse(
 ) -> DataFrame:
     """Ingest the waiting responses, test them, and rebuild the gold overview with exact counts.
 
-    A new lakehouse first takes over the dataset's silver responses as its history.
+    The first refresh of a lakehouse takes over the dataset's silver responses as its history.
     """
-    lake = lake or Lakehouse.scratch(spark)
-    silver, gold = lake.table(names.SILVER_RESPONSES), lake.table(QUESTION_OVERVIEW)
-    if not silver.exists():
-        silver.append_load(read_table(spark, source, "response_facts"), INITIAL_LOAD)
-    create_staging_view(lake, silver.full_name)
+    lake, topics = lake or Lakehouse.scratch(spark), topics or Topics.in_folder(source)
+    gold = lake.table(QUESTION_OVERVIEW)
+    take_over_history(lake, source, topics, "silver_responses")
+    create_staging_view(lake, lake.full_name(names.SILVER_RESPONSES))
     gold.create_if_absent(create_overview_view(lake, exact=True))
 
-    run_ingest(lake, topics or Topics.in_folder(source), ["bronze_responses", "silver_responses"])
+    run_ingest(lake, topics, ["bronze_responses", "silver_responses"])
     run_together(
         spark,
         lambda: report_null_question_keys(lake, lake.table(names.STAGED_RESPONSES).read()),
@@ -68,7 +68,31 @@ def replay_raw_responses(
     lake: Lakehouse | None = None,
     topics: Topics | None = None,
 ) -> DataFrame:
-    """Rebuild the responses from the raw messages, with the bare lists that silver's map drops."""
+    """Rebuild the responses that the topic retains, with the bare lists that silver's map drops."""
     lake = lake or Lakehouse.scratch(spark)
     messages = (topics or Topics.in_folder(source)).responses.read(spark)
     return lake.table(REPLAYED_RESPONSES).replace(decode_responses_losslessly(messages)).read()
+
+
+def rebuild_silver_from_bronze(
+    spark: SparkSession,
+    source: Source,
+    *,
+    lake: Lakehouse | None = None,
+    topics: Topics | None = None,
+    offline: bool = False,
+) -> DataFrame:
+    """Recover both silver tables from the raw history alone, whatever state they are in.
+
+    Bronze first catches up with what the topics still hold, unless the job runs ``offline``. Stop
+    ingest meanwhile; it then continues the rebuilt tables. A rebuild that fails changes nothing.
+    """
+    lake = lake or Lakehouse.scratch(spark)
+    if not offline:
+        run_ingest(lake, topics or Topics.in_folder(source), ["bronze_submissions", "bronze_responses"])
+    submissions, responses = run_together(
+        spark, partial(rebuild_silver, lake, "submissions"), partial(rebuild_silver, lake, "responses")
+    )
+    return submissions.selectExpr("'submissions' AS topic", "*").unionByName(
+        responses.selectExpr("'responses' AS topic", "*"), allowMissingColumns=True
+    )

@@ -2,8 +2,12 @@
 
 There is no transaction across tables. Instead every key is derived from its request, and every
 write adds only the keys that it lacks, so running a job again completes whatever a stop left open.
+A request in quarantine stays there, even if the template that it lacked is added later.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +18,8 @@ from formlake.operators import events, intake, payloads, requests
 from formlake.session import cached, run_together
 from formlake.sources.datasets import Source, read_table, read_tables
 from formlake.sources.lakehouse import Lakehouse
-from formlake.sources.topics import Topic, Topics, publish_new_keys
+from formlake.sources.outbox import publish_once
+from formlake.sources.topics import Topic, Topics
 
 ACCEPTED_REQUESTS = "store.accepted_requests"
 REJECTED_REQUESTS = "quarantine.rejected_requests"
@@ -62,7 +67,7 @@ def intake_templates(
             spark,
             lambda: templates.append_new(accepted.drop("questions"), ["template_id"]),
             lambda: questions.append_new(intake.question_rows(accepted), ["question_id"]),
-            lambda: _quarantine(lake, decided),
+            lambda: lake.table(REJECTED_REQUESTS).append_new(_rejected(decided), ["request_id"]),
         )
     return (
         templates.read()
@@ -90,19 +95,17 @@ def intake_templates(
 def store_and_publish(log: DataFrame, source: Source, lake: Lakehouse, topics: Topics) -> None:
     """Store a log's accepted submission requests with their responses, then publish their events."""
     spark = lake.spark
-    with cached(_without_accepted_bodies(_decided_submissions(log, source))) as decided:
-        accepted = intake.accepted_submissions(decided)
+    with _accepted_submissions(log, source, lake) as accepted:
         headers = intake.submission_rows(accepted)
         run_together(
             spark,
             lambda: lake.table(names.SUBMISSIONS).append_new(headers, ["submission_id"]),
             lambda: _store_responses(lake, accepted),
-            lambda: _quarantine(lake, decided),
         )
         run_together(
             spark,
-            lambda: _publish_submissions(topics, accepted),
-            lambda: _publish_responses(topics, accepted),
+            lambda: _publish_submissions(lake, topics, accepted),
+            lambda: _publish_responses(lake, topics, accepted),
         )
 
 
@@ -146,7 +149,8 @@ def intake_responses(
 ) -> DataFrame:
     """Store one response per answer of the accepted submission requests."""
     lake = lake or Lakehouse.scratch(spark)
-    _store_responses(lake, _accepted_submissions(spark, source))
+    with _accepted_submissions(read_table(spark, source, "api_requests"), source, lake) as accepted:
+        _store_responses(lake, accepted)
     return lake.table(names.RESPONSES).read()
 
 
@@ -158,8 +162,10 @@ def publish_submission_events(
     topics: Topics | None = None,
 ) -> DataFrame:
     """Publish one event per accepted submission request, and read the messages back."""
-    topics = topics or (lake or Lakehouse.scratch(spark)).topics()
-    _publish_submissions(topics, _accepted_submissions(spark, source))
+    lake = lake or Lakehouse.scratch(spark)
+    topics = topics or lake.topics()
+    with _accepted_submissions(read_table(spark, source, "api_requests"), source, lake) as accepted:
+        _publish_submissions(lake, topics, accepted)
     return events.decode_submissions(
         _read_back(spark, source, topics.submissions),
         only=["event_type", "event_time", "template_id", "respondent_id", "channel", "answer_count"],
@@ -175,8 +181,10 @@ def publish_response_events(
     topics: Topics | None = None,
 ) -> DataFrame:
     """Publish one event per answer of the accepted submission requests, and read them back."""
-    topics = topics or (lake or Lakehouse.scratch(spark)).topics()
-    _publish_responses(topics, _accepted_submissions(spark, source))
+    lake = lake or Lakehouse.scratch(spark)
+    topics = topics or lake.topics()
+    with _accepted_submissions(read_table(spark, source, "api_requests"), source, lake) as accepted:
+        _publish_responses(lake, topics, accepted)
     values = ["event_type", "event_time", "template_id", "respondent_id", "answer_text", "answer_numeric"]
     decoded = events.decode_responses(
         _read_back(spark, source, topics.responses),
@@ -187,13 +195,19 @@ def publish_response_events(
     return decoded.select("request_id", "question_key", "message_key", "payload", *values, json_kind)
 
 
-def _decided_submissions(log: DataFrame, source: Source) -> DataFrame:
-    return requests.decide(log, SUBMISSION_BODY, read_table(log.sparkSession, source, "templates"))
+@contextmanager
+def _accepted_submissions(log: DataFrame, source: Source, lake: Lakehouse) -> Iterator[DataFrame]:
+    """Decide the requests that aren't in quarantine, and lend out the accepted ones.
 
-
-def _accepted_submissions(spark: SparkSession, source: Source) -> DataFrame:
-    log = read_table(spark, source, "api_requests")
-    return intake.accepted_submissions(_decided_submissions(log, source))
+    The rejected ones are quarantined afterwards, but for those that an earlier run has stored.
+    """
+    quarantine, templates = lake.table(REJECTED_REQUESTS), read_table(log.sparkSession, source, "templates")
+    decided = requests.decide(quarantine.lacking(log, ["request_id"]), SUBMISSION_BODY, templates)
+    with cached(_without_accepted_bodies(decided)) as decided:
+        keyed = _rejected(decided).withColumn("submission_id", intake.submission_key())
+        never_stored = lake.table(names.SUBMISSIONS).lacking(keyed, ["submission_id"])
+        yield intake.accepted_submissions(decided)
+        quarantine.append(never_stored.drop("submission_id"))
 
 
 def _without_accepted_bodies(decided: DataFrame) -> DataFrame:
@@ -201,21 +215,20 @@ def _without_accepted_bodies(decided: DataFrame) -> DataFrame:
     return decided.withColumn("body", F.expr(f"if({requests.REJECTED}, body, NULL)"))
 
 
-def _quarantine(lake: Lakehouse, decided: DataFrame) -> None:
-    rejected = decided.where(requests.REJECTED).select(*requests.DECISION)
-    lake.table(REJECTED_REQUESTS).append_new(rejected, ["request_id"])
+def _rejected(decided: DataFrame) -> DataFrame:
+    return decided.where(requests.REJECTED).select(*requests.DECISION)
 
 
 def _store_responses(lake: Lakehouse, accepted: DataFrame) -> None:
     lake.table(names.RESPONSES).append_new(intake.response_rows(accepted), ["response_id"])
 
 
-def _publish_submissions(topics: Topics, accepted: DataFrame) -> None:
-    publish_new_keys(topics.submissions, events.encode_submissions(accepted))
+def _publish_submissions(lake: Lakehouse, topics: Topics, accepted: DataFrame) -> None:
+    publish_once(lake, topics.submissions, accepted, events.encode_submissions)
 
 
-def _publish_responses(topics: Topics, accepted: DataFrame) -> None:
-    publish_new_keys(topics.responses, events.encode_responses(intake.answer_rows(accepted)))
+def _publish_responses(lake: Lakehouse, topics: Topics, accepted: DataFrame) -> None:
+    publish_once(lake, topics.responses, accepted, lambda rows: events.encode_responses(intake.answer_rows(rows)))
 
 
 def _read_back(spark: SparkSession, source: Source, topic: Topic) -> DataFrame:

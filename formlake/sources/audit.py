@@ -9,8 +9,13 @@ from formlake.sources.lakehouse import Lakehouse
 log = logging.getLogger(__name__)
 
 
-def report_finding(lake: Lakehouse, table: str, check: str, failing_rows: int) -> None:
-    """Log the result of a check, and add it to the job's own table of findings."""
+def report_finding(
+    lake: Lakehouse, table: str, check: str, failing_rows: int, load_id: int | None = None
+) -> None:
+    """Log the result of a check, and add it to the job's own table of findings.
+
+    A finding about one load of a stream takes the place of an earlier one about that load.
+    """
     if failing_rows:
         log.warning("%s: failed for %d rows", check, failing_rows)
     else:
@@ -21,4 +26,7 @@ def report_finding(lake: Lakehouse, table: str, check: str, failing_rows: int) -
         F.lit(failing_rows == 0).alias("passed"),
         F.current_timestamp().alias("reported_at"),
     )
-    lake.table(table).append(finding)
+    if load_id is None:
+        lake.table(table).append(finding)
+    else:
+        lake.table(table).append_load(finding, load_id)

@@ -5,40 +5,56 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 from functools import cached_property
-from typing import TYPE_CHECKING
+from typing import TYPE_CHECKING, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formlake.operators.joins import with_keys, without_keys
 from formlake.session import cached
-from formlake.sources.folders import commit_options
+from formlake.sources.folders import Marker, commit_options
 from formlake.sources.tables import LOAD_ID
 
 if TYPE_CHECKING:
     from formlake.sources.lakehouse import Lakehouse
 
 BUCKET = "bucket"
+# Rows without a position, such as those of malformed ids, are hashed into so many extra buckets.
+STRAY_BUCKETS = 4
 
 type Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
+class _Reach(NamedTuple):
+    """The buckets that some rows fall into, and the range of their first key."""
+
+    buckets: list[int]
+    lowest: int | str | None
+    highest: int | str | None
+
+
 class BucketedTable:
-    """A table with one row per ``keys``, partitioned by a hash of ``locality``.
+    """A table with one row per ``keys``, partitioned into ranges of ``position`` of one ``width``.
 
-    ``locality`` must depend on the keys alone, so that a row never moves. It should be shared by
-    rows that change at about the same time, such as their day: a micro-batch then reads and
-    rewrites a few buckets, however long the history is. ``deletes`` says that merges may also
-    remove rows, and so empty a bucket. One job writes a table at a time.
+    ``position`` must depend on the keys alone, so that a row never moves. It should grow with
+    time, like a timestamp or a serial number: a micro-batch then reads and rewrites the few recent
+    ranges, however long the history is. ``deletes`` says that merges may also remove rows, and so
+    empty a bucket. One job writes a table at a time.
     """
 
-    def __init__(self, lake: Lakehouse, name: str, keys: Sequence[str], locality: Column, deletes: bool):
+    def __init__(
+        self, lake: Lakehouse, name: str, keys: Sequence[str], position: Column, width: int, deletes: bool
+    ):
+        if min(width, lake.buckets) < 1:
+            raise ValueError("The width and the number of buckets must be positive.")
         self.keys = list(keys)
         self._lake = lake
-        self._locality = locality
+        self._position = position
+        self._width = width
         self._deletes = deletes
         self._table = lake.table(name, [BUCKET])
         self._journal = self._table.journal
+        self._last_change = Marker(self._journal / "last_change")
 
     def exists(self) -> bool:
         """Whether the table has been written."""
@@ -49,23 +65,23 @@ class BucketedTable:
         return self._table.read().drop(BUCKET)
 
     def read_near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of only those buckets that ``rows`` fall into."""
-        return self._read_buckets(self._buckets_of(rows))
+        """The stored rows in the buckets of ``rows``, and within the range of their first key."""
+        return self._read_within(self._reach_of(rows))
 
     def create_if_absent(self, rows: DataFrame) -> None:
         """Give the table its first content, unless it exists."""
         self._table.create_if_absent(self._with_bucket(rows))
 
     def append_new(self, rows: DataFrame) -> DataFrame:
-        """Add the rows whose keys are new, and return all that their buckets hold afterwards."""
+        """Add the rows whose keys are new, and return what :meth:`read_near` finds afterwards."""
         if not self.exists():
             self.create_if_absent(rows)
             return self.read()
         with cached(rows):
-            buckets = self._buckets_of(rows)
-            new_rows = without_keys(rows, self._read_buckets(buckets), self.keys)
-            self._table.append(self._with_bucket(new_rows))
-        return self._read_buckets(buckets)
+            reach = self._reach_of(rows)
+            new_rows = without_keys(rows, self._read_within(reach), self.keys)
+            self._table.append(self._with_bucket(new_rows), reach.buckets)
+        return self._read_within(reach)
 
     def first_seen(self, rows: DataFrame, load_id: int) -> DataFrame:
         """Add the rows whose keys are new and return them: the same ones if the load is repeated."""
@@ -73,7 +89,7 @@ class BucketedTable:
         return stored.where(f"{LOAD_ID} = {load_id}").drop(LOAD_ID)
 
     def extend(self, rows: DataFrame, group_by: Sequence[str]) -> DataFrame:
-        """Add the rows whose keys are new, and return the whole groups that ``rows`` belong to."""
+        """Add the rows whose keys are new, and return their whole groups, which share the first key."""
         if self.exists():
             return with_keys(self.append_new(rows), rows, group_by)
         return self.append_new(rows)
@@ -86,64 +102,71 @@ class BucketedTable:
         """Replace the touched buckets by ``combine(stored rows, changes)``.
 
         Overwriting files isn't atomic, so the new buckets are written aside first, and an
-        overwrite that was interrupted is finished from that copy. Changes with a ``change_id``
-        are applied only once, which makes it safe for ``combine`` to add up counts. A table that
-        doesn't exist yet begins with the changes as they are.
+        overwrite that was interrupted is finished from that copy. A change that repeats the last
+        ``change_id``, as a replayed micro-batch does, is skipped, which makes it safe for
+        ``combine`` to add up counts. A table that doesn't exist yet begins with the changes.
         """
         change_id = change_id or uuid.uuid4().hex
         if not self.exists():
             # Noted beforehand: the note only counts once the table exists.
-            (self._journal / "applied" / change_id).create()
+            self._last_change.advance(change_id)
             self.create_if_absent(changes)
             return
         self.finish_interrupted()
-        if self._is_applied(change_id):
+        if self._last_change.label == change_id:
             return
         staged = self._journal / "staged" / change_id
         is_own = not staged.exists()
         with cached(changes):
-            buckets = self._buckets_of(changes)
+            buckets = self._reach_of(changes).buckets
             for bucket in buckets if self._deletes else ():
                 (staged / "buckets" / str(bucket)).create()
             merged = self._with_bucket(combine(self._read_buckets(buckets), changes))
             merged.write.options(**commit_options()).parquet((staged / "rows").path, mode="overwrite")
-        self._apply_staged(change_id)
+        self._apply_staged(change_id, buckets)
         if is_own:
             staged.remove()
 
     def finish_interrupted(self) -> None:
         """Complete the overwrite that a stop may have cut short, so that the table can be read."""
         for change_id in (self._journal / "staged").names():
-            self._apply_staged(change_id)
+            staged = self._journal / "staged" / change_id
+            if (staged / "rows").is_committed() and not (staged / "applied").exists():
+                if self._last_change.label != change_id:
+                    self._apply_staged(change_id)
+                (staged / "applied").create()
 
-    def _is_applied(self, change_id: str) -> bool:
-        return (self._journal / "applied" / change_id).exists()
-
-    def _apply_staged(self, change_id: str) -> None:
+    def _apply_staged(self, change_id: str, buckets: Sequence[int] | None = None) -> None:
         staged = self._journal / "staged" / change_id
-        if self._is_applied(change_id) or not (staged / "rows").is_committed():
-            return
         rows = self._lake.spark.read.schema(self._table.read().schema).parquet((staged / "rows").path)
-        self._table.replace_partitions(rows)
+        self._table.replace_partitions(rows, buckets)
         if self._deletes:
-            for emptied in {*map(int, (staged / "buckets").names())} - {*self._buckets_of(rows)}:
+            for emptied in {*map(int, (staged / "buckets").names())} - {*self._reach_of(rows).buckets}:
                 self._table.empty_partition(BUCKET, emptied)
-        (self._journal / "applied" / change_id).create()
+        self._last_change.advance(change_id)
 
     @cached_property
     def _bucket(self) -> Column:
-        """A row's bucket. Their number is fixed with the table, whatever later settings say."""
-        recorded = self._journal / "buckets"
-        if not recorded.names():
-            (recorded / str(self._lake.buckets)).create()
-        return F.pmod(F.hash(self._locality), F.lit(int(recorded.names()[0])))
+        """A row's bucket. Their width and number are fixed with the table, whatever later settings say."""
+        layout = Marker(self._journal / "layout")
+        if not layout.count:
+            layout.advance(f"{self._width}x{self._lake.buckets}")
+        width, count = map(int, layout.label.split("x"))
+        in_range = F.pmod(F.call_function("div", self._position, F.lit(width)), count)
+        return F.coalesce(in_range, count + F.pmod(F.hash(self.keys[0]), STRAY_BUCKETS)).cast("int")
 
     def _with_bucket(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(BUCKET, self._bucket)
 
-    def _buckets_of(self, rows: DataFrame) -> list[int]:
-        return rows.agg(F.collect_set(self._bucket)).first()[0]
+    def _reach_of(self, rows: DataFrame) -> _Reach:
+        return _Reach(*rows.agg(F.collect_set(self._bucket), F.min(self.keys[0]), F.max(self.keys[0])).first())
+
+    def _read_within(self, reach: _Reach) -> DataFrame:
+        """Appends leave a file per batch, so the statistics of the first key skip most of a bucket."""
+        key = F.col(self.keys[0])
+        return self._read_buckets(reach.buckets).where(key.between(reach.lowest, reach.highest) | key.isNull())
 
     def _read_buckets(self, buckets: Sequence[int]) -> DataFrame:
+        """Scan without a refresh, which would drop the cached rows that derive from this table."""
         wanted = f"{BUCKET} IN ({', '.join(map(str, buckets))})" if buckets else "false"
-        return self._table.read().where(wanted).drop(BUCKET)
+        return self._lake.spark.table(self._table.full_name).where(wanted).drop(BUCKET)

@@ -5,14 +5,19 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from formlake.schemas import TABLES
 from formlake.session import configure
 from formlake.sources.folders import Folder
+from formlake.sources.tables import LOAD_ID
 
 # Bounds a micro-batch, so that a long backlog is committed piece by piece.
 FILES_PER_BATCH = 10_000
+# Left to itself, the file source skips files that are a week older than the newest it has seen.
+_NEVER_TOO_OLD = "365000d"
 
 
 @dataclass(frozen=True)
@@ -57,6 +62,18 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(source, name))
 
 
+def read_pinned(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    """Scan a table so that every action sees the same rows, although a stream is adding to it.
+
+    A scan keeps its list of files, but looks partitions up anew. So later loads are ruled out.
+    """
+    rows, table = read_table(spark, source, name), _dataset(source).tables.get(name)
+    if not table or LOAD_ID not in spark.table(table).columns:
+        return rows
+    last_load = spark.table(table).agg(F.max(LOAD_ID)).first()[0]
+    return spark.table(table).where(F.col(LOAD_ID) <= F.lit(last_load)).to(rows.schema)
+
+
 def read_tables(spark: SparkSession, source: Source, *names: str) -> list[DataFrame]:
     """Scan several tables, in the order named."""
     return [read_table(spark, source, name) for name in names]
@@ -71,8 +88,7 @@ def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch:
     """Follow a Parquet file or folder as a stream, oldest files first."""
     # The file source takes a plain path for a folder; a glob pattern may also match one file.
     pattern = re.sub(r"([^/])/*$", r"[\1]", path)
-    reader = configure(spark).readStream.schema(schema)
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    return _stream_reader(spark, files_per_batch).schema(schema).parquet(pattern)
 
 
 def stream_table(
@@ -80,9 +96,13 @@ def stream_table(
 ) -> DataFrame:
     """Follow a table as a stream of the rows that are added to it."""
     if table := _dataset(source).tables.get(name):
-        return configure(spark).readStream.table(table).to(StructType.fromDDL(TABLES[name]))
+        return _stream_reader(spark, files_per_batch).table(table).to(StructType.fromDDL(TABLES[name]))
     return stream_parquet(spark, table_path(source, name), TABLES[name], files_per_batch)
 
 
+def _stream_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    return configure(spark).readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_NEVER_TOO_OLD)
+
+
 def _dataset(source: Source) -> Dataset:
     return source if isinstance(source, Dataset) else Dataset(str(source))

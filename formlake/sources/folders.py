@@ -43,16 +43,24 @@ class Folder:
         entries = file_system.listStatus(path) if file_system.exists(path) else []
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def size(self) -> int:
-        """The bytes in all files under this path."""
-        file_system, path = self._resolve()
-        return file_system.getContentSummary(path).getLength()
-
     def create(self) -> None:
         """Create the folder and its parents."""
         file_system, path = self._resolve()
         file_system.mkdirs(path)
 
+    def rename_to(self, target: Folder) -> None:
+        """Give the folder a path that is still free."""
+        file_system, path = self._resolve()
+        if not file_system.rename(path, target._resolve()[1]):
+            raise OSError(f"{self.path} can't be renamed to {target.path}.")
+
+    def copy_into(self, parent: Folder) -> None:
+        """Copy a small folder, under its own name, into another one."""
+        parent.create()
+        files = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil")
+        delete_source, overwrite, settings = False, True, self._spark._jsc.hadoopConfiguration()
+        files.copy(*self._resolve(), *parent._resolve(), delete_source, overwrite, settings)
+
     def remove(self) -> None:
         """Remove the folder with all that it holds."""
         file_system, path = self._resolve()
@@ -72,6 +80,41 @@ class Folder:
         """Whether a location, as the catalog shows it, is this folder."""
         return unquote(Folder(self._spark, location).absolute().path) == unquote(self.absolute().path)
 
+    def as_literal(self) -> str:
+        """The path as a string in SQL."""
+        return "'{}'".format(self.path.replace("\\", "\\\\").replace("'", "\\'"))
+
     def _resolve(self):
         path = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self._spark._jsc.hadoopConfiguration()), path
+
+
+class Marker:
+    """A count and a label that change in one step, kept as the name of a folder's only entry."""
+
+    def __init__(self, folder: Folder):
+        self._folder = folder
+
+    @property
+    def count(self) -> int:
+        """How often the marker has advanced."""
+        return self._read()[0]
+
+    @property
+    def label(self) -> str:
+        """What the last advance noted; empty before the first."""
+        return self._read()[1]
+
+    def advance(self, label: str = "") -> int:
+        """Note a new label, and return the new count."""
+        count, earlier = self._read()
+        entry = self._folder / f"{count + 1}_{label}"
+        if count:
+            (self._folder / f"{count}_{earlier}").rename_to(entry)
+        else:
+            entry.create()
+        return count + 1
+
+    def _read(self) -> tuple[int, str]:
+        entries = (name.split("_", 1) for name in self._folder.names())
+        return max(((int(count), label) for count, label in entries), default=(0, ""))

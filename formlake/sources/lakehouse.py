@@ -5,8 +5,10 @@ from __future__ import annotations
 import threading
 import uuid
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from formlake import names
 from formlake.session import shared_folder
@@ -26,6 +28,9 @@ _PRODUCED_INPUTS = {
     "response_facts": names.SILVER_RESPONSES,
 }
 
+PERIOD = timedelta(days=28)
+MAX_BUCKETS = 4096
+
 
 class Lakehouse:
     """Catalog tables named ``namespace.name`` and stored under ``root``.
@@ -34,8 +39,10 @@ class Lakehouse:
         root: A folder that all executors can reach.
         prefix: Put before every namespace: a catalog (``"lake."``) or an environment (``"dev_"``).
         table_format: The data source of new tables, such as parquet, orc or iceberg.
-        buckets: Partitions of each new table that is updated in place; one per core by default.
-            Choose it so that a bucket of the largest table stays within some tens of gigabytes.
+        period: The time that one bucket covers in new tables that are updated in place. An update
+            rewrites whole buckets, so shorten it until one holds some gigabytes at most.
+        buckets: The most buckets that such a table gets. Periods that far apart share one, so it
+            should exceed the number of periods in the table's life.
     """
 
     def __init__(
@@ -45,13 +52,15 @@ class Lakehouse:
         *,
         prefix: str = "",
         table_format: str = "parquet",
-        buckets: int | None = None,
+        period: timedelta = PERIOD,
+        buckets: int = MAX_BUCKETS,
     ):
         self.spark = spark
         self.root = Folder(spark, root).absolute()
         self.prefix = prefix
         self.table_format = table_format
-        self.buckets = buckets or spark.sparkContext.defaultParallelism
+        self.period = period
+        self.buckets = buckets
         self.open_tables: set[str] = set()
         self._namespaces: set[str] = set()
         self._namespace_lock = threading.Lock()
@@ -71,7 +80,8 @@ class Lakehouse:
         namespace = self.full_name(name).rpartition(".")[0]
         with self._namespace_lock:
             if namespace not in self._namespaces:
-                self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}" + self._location(name))
+                location = (self.root / name.partition(".")[0]).as_literal()
+                self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {location}")
                 self._namespaces.add(namespace)
 
     def table(self, name: str, partition_by: Sequence[str] = ()) -> Table:
@@ -79,13 +89,18 @@ class Lakehouse:
         return Table(self, name, partition_by)
 
     def bucketed(
-        self, name: str, keys: Sequence[str], locality: Column, *, deletes: bool = False
+        self, name: str, keys: Sequence[str], position: Column, width: int = 1, *, deletes: bool = False
     ) -> BucketedTable:
         """Open a table for the job that updates it by key; see :class:`BucketedTable`."""
-        table = BucketedTable(self, name, keys, locality, deletes)
+        table = BucketedTable(self, name, keys, position, width, deletes)
         table.finish_interrupted()
         return table
 
+    def by_period(self, name: str, keys: Sequence[str], time: Column, *, deletes: bool = False) -> BucketedTable:
+        """Open a :meth:`bucketed` table with one bucket for each ``period`` of a time in its keys."""
+        seconds = self.period // timedelta(seconds=1)
+        return self.bucketed(name, keys, F.unix_seconds(time), seconds, deletes=deletes)
+
     def create_view(self, name: str, query: str) -> DataFrame:
         """Define or redefine a view and return its rows."""
         self.create_namespace_of(name)
@@ -108,7 +123,3 @@ class Lakehouse:
         """A dataset in which this lakehouse's store and silver tables replace those of ``folder``."""
         tables = {name: self.table(table) for name, table in _PRODUCED_INPUTS.items()}
         return Dataset(folder, {name: each.full_name for name, each in tables.items() if each.exists()})
-
-    def _location(self, name: str) -> str:
-        path = (self.root / name.partition(".")[0]).path
-        return " LOCATION '{}'".format(path.replace("\\", "\\\\").replace("'", "\\'"))

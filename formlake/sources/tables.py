@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from formlake.functions.columns import no_rows
 from formlake.operators.joins import not_yet_stored
 from formlake.session import cached
-from formlake.sources.folders import commit_options
+from formlake.sources.folders import Folder, Marker, commit_options
 
 if TYPE_CHECKING:
     from formlake.sources.lakehouse import Lakehouse
@@ -20,9 +20,14 @@ if TYPE_CHECKING:
 # Formats that are plain files, without a transaction log of their own.
 FILE_FORMATS = ("parquet", "orc")
 
-# Numbers the micro-batch that delivered a row. History loaded before a stream starts gets -1.
+# Numbers the micro-batch that delivered a row. History from before the stream gets -1, and rows
+# that stand for all batches up to a rebuild get -2.
 LOAD_ID = "load_id"
 INITIAL_LOAD = -1
+REBUILT_LOAD = -2
+
+# Ends the name of the second of the two folders between which a replaced table alternates.
+_SECOND_FOLDER = "-2"
 
 
 class Table:
@@ -33,17 +38,24 @@ class Table:
         self.spark = lake.spark
         self.name = name
         self.full_name = lake.full_name(name)
-        self.folder = lake.root / name.replace(".", "/")
         self.journal = lake.root / "journal" / name
         self.partition_by = list(partition_by)
         self._is_files = lake.table_format in FILE_FORMATS
+        self._current = Marker(self.journal / "generation")
 
     @property
-    def options(self) -> dict[str, str]:
-        """Options for creating the table. Transactional catalogs choose the location themselves."""
-        if not self._is_files:
-            return {}
-        return {"path": self.folder.path}
+    def generation(self) -> int:
+        """How often the table has been written as a whole."""
+        return self._current.count
+
+    @property
+    def folder(self) -> Folder:
+        """Where the table's files lie now."""
+        return self._folder_ending(self._current.label)
+
+    def sink_options(self) -> dict[str, str]:
+        """Options for a stream that creates the table. Transactional catalogs choose the location."""
+        return {"path": self._claimed_folder(self._current.label).path} if self._is_files else {}
 
     def exists(self) -> bool:
         """Whether the table has been written, in this session or an earlier one."""
@@ -62,25 +74,25 @@ class Table:
         return self.read().count() if self.exists() else 0
 
     def replace(self, rows: DataFrame) -> Table:
-        """Make ``rows`` the table's whole content."""
-        self._claim_folder()
-        self.lake.create_namespace_of(self.name)
-        self.lake.open_tables.discard(self.name)
-        self._writer(rows).saveAsTable(self.full_name, mode="overwrite", partitionOverwriteMode="static")
-        self.lake.open_tables.add(self.name)
-        return self
+        """Make ``rows`` the table's whole content; they may be computed from the table itself.
+
+        They go to the folder that isn't in use. Readers see the old rows until the new ones are
+        complete, and keep them if the write fails.
+        """
+        is_first_in_use = self.exists() and not self._current.label
+        return self._write_whole(rows, _SECOND_FOLDER if is_first_in_use else "")
 
     def create_if_absent(self, rows: DataFrame) -> Table:
         """Write ``rows`` unless the table exists, in which case they aren't even computed."""
-        return self if self.exists() else self.replace(rows)
+        return self if self.exists() else self._write_whole(rows)
 
-    def append(self, rows: DataFrame) -> Table:
-        """Add rows."""
+    def append(self, rows: DataFrame, partitions: Sequence[int] | None = None) -> Table:
+        """Add rows. Naming the ``partitions`` that they fall into saves listing all the others."""
         if not self.exists():
-            return self.replace(rows)
+            return self._write_whole(rows)
         if self._is_files:
-            self._writer(self._conformed(rows)).save(mode="append")
-            self._sync_catalog()
+            self._writer(self._conformed(rows)).save(self.folder.path, mode="append")
+            self._sync_catalog(partitions)
         else:
             self._arranged(rows).writeTo(self.full_name).append()
         return self
@@ -88,17 +100,22 @@ class Table:
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> Table:
         """Add the rows whose keys the table doesn't hold yet."""
         if not self.exists():
-            return self.replace(rows)
+            return self._write_whole(rows)
         with cached(rows):
-            return self.append(not_yet_stored(rows, self.read(), keys))
+            return self.append(self.lacking(rows, keys))
 
-    def replace_partitions(self, rows: DataFrame) -> Table:
-        """Overwrite the partitions that ``rows`` fall into, and leave the others alone."""
+    def lacking(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Those of ``rows`` whose keys the table doesn't hold; see :func:`not_yet_stored`."""
+        return not_yet_stored(rows, self.read(), keys) if self.exists() else rows
+
+    def replace_partitions(self, rows: DataFrame, partitions: Sequence[int] | None = None) -> Table:
+        """Overwrite only the partitions that ``rows`` fall into, which may be named as in :meth:`append`."""
         if not self.exists():
-            return self.replace(rows)
+            return self._write_whole(rows)
         if self._is_files:
-            self._writer(self._conformed(rows)).save(mode="overwrite", partitionOverwriteMode="dynamic")
-            self._sync_catalog()
+            writer = self._writer(self._conformed(rows))
+            writer.save(self.folder.path, mode="overwrite", partitionOverwriteMode="dynamic")
+            self._sync_catalog(partitions)
         else:
             self._arranged(rows).writeTo(self.full_name).overwritePartitions()
         return self
@@ -113,7 +130,42 @@ class Table:
     def append_load(self, rows: DataFrame, load_id: int) -> Table:
         """Add a micro-batch as a partition of its own, which a replay of that batch overwrites."""
         by_load = self.lake.table(self.name, [LOAD_ID])
-        return by_load.replace_partitions(rows.withColumn(LOAD_ID, F.lit(load_id)))
+        return by_load.replace_partitions(rows.withColumn(LOAD_ID, F.lit(load_id)), [load_id])
+
+    def has_loads(self) -> bool:
+        """Whether the table exists and is written by :meth:`append_load`."""
+        return self.exists() and LOAD_ID in self.read().columns
+
+    def _folder_ending(self, suffix: str) -> Folder:
+        return self.lake.root / (self.name.replace(".", "/") + suffix)
+
+    def _write_whole(self, rows: DataFrame, suffix: str = "") -> Table:
+        self.lake.create_namespace_of(self.name)
+        if self._is_files:
+            folder = self._claimed_folder(suffix)
+            self._writer(rows).save(folder.path, mode="overwrite", partitionOverwriteMode="static")
+            self._current.advance(suffix)
+            self._point_catalog(rows, folder)
+        else:
+            self._writer(rows).saveAsTable(self.full_name, mode="overwrite")
+            self._current.advance()
+        self.lake.open_tables.add(self.name)
+        return self
+
+    def _point_catalog(self, rows: DataFrame, folder: Folder) -> None:
+        """Let the table's name stand for the folder that ``rows`` were written to. No file is touched."""
+        name, location = self.full_name, f"LOCATION {folder.as_literal()}"
+        if self.name in self.lake.open_tables:
+            self.lake.open_tables.remove(self.name)
+            if self.spark.table(name).dtypes == rows.dtypes and not self._is_partitioned():
+                self.spark.sql(f"ALTER TABLE {name} SET {location}")
+                return
+            self.spark.sql(f"DROP TABLE {name}")
+        layout = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
+        columns = rows.schema.toNullable().toDDL()
+        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING {self.lake.table_format} {layout} {location}")
+        if self.partition_by:
+            self.spark.catalog.recoverPartitions(name)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Gather each partition's rows into files of a good size, splitting large partitions."""
@@ -126,38 +178,51 @@ class Table:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = self._arranged(rows).write.format(self.lake.table_format)
         writer = writer.partitionBy(self.partition_by) if self.partition_by else writer
-        return writer.options(**self.options, **commit_options())
+        return writer.options(**commit_options())
 
     def _open(self) -> bool:
         """Look the table up, and bring the catalog up to date with files written earlier."""
-        if self.spark.catalog.tableExists(self.full_name):
-            self._check_location()
-        elif not self._register_files():
+        is_listed = self.spark.catalog.tableExists(self.full_name)
+        if not self._is_files:
+            return is_listed
+        if not (is_listed and self._keep_entry() or self._register_files()):
             return False
-        if self._is_files:
-            self._sync_catalog()
+        self._sync_catalog()
         return True
 
-    def _claim_folder(self) -> None:
-        """Refuse to overwrite files that weren't written as this table."""
-        claim = self.journal / "claimed"
-        if self._is_files and not claim.exists():
-            if self.folder.names():
-                raise FileExistsError(f"{self.folder.path} holds files that this lakehouse didn't write.")
+    def _claimed_folder(self, suffix: str) -> Folder:
+        """One of the table's two folders, unless it holds files that weren't written as this table."""
+        folder, claim = self._folder_ending(suffix), self.journal / f"claimed{suffix}"
+        if not claim.exists():
+            if folder.names():
+                raise FileExistsError(f"{folder.path} holds files that this lakehouse didn't write.")
             claim.create()
-
-    def _check_location(self) -> None:
-        """Refuse a catalog entry of the same name that belongs to another lakehouse."""
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.full_name}")
-        found = details.where("col_name = 'Location'").first()
-        if self._is_files and found and not self.folder.is_at(found.data_type):
-            raise ValueError(f"{self.full_name} is stored at {found.data_type}; choose another prefix.")
-
-    def _sync_catalog(self) -> None:
-        catalog = self.spark.catalog
-        if self.partition_by or any(column.isPartition for column in catalog.listColumns(self.full_name)):
-            catalog.recoverPartitions(self.full_name)
-        catalog.refreshTable(self.full_name)
+        return folder
+
+    def _keep_entry(self) -> bool:
+        """Drop a catalog entry that a replacement has outdated, and refuse one of another lakehouse."""
+        location = self._description()["Location"]
+        if self.folder.is_at(location):
+            return True
+        if not any(self._folder_ending(suffix).is_at(location) for suffix in ("", _SECOND_FOLDER)):
+            raise ValueError(f"{self.full_name} is stored at {location}; choose another prefix.")
+        self.spark.sql(f"DROP TABLE {self.full_name}")
+        return False
+
+    def _description(self) -> dict[str, str]:
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.full_name}").collect()
+        return {line.col_name: line.data_type for line in details}
+
+    def _is_partitioned(self) -> bool:
+        return "# Partition Information" in self._description()
+
+    def _sync_catalog(self, written: Sequence[int] | None = None) -> None:
+        if written:
+            partitions = " ".join(f"PARTITION ({self.partition_by[0]} = {value})" for value in written)
+            self.spark.sql(f"ALTER TABLE {self.full_name} ADD IF NOT EXISTS {partitions}")
+        elif written is None and self._is_partitioned():
+            self.spark.catalog.recoverPartitions(self.full_name)
+        self.spark.catalog.refreshTable(self.full_name)
 
     def _register_files(self) -> bool:
         """Restore the entry of a table whose catalog didn't outlive its session."""

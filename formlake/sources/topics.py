@@ -11,42 +11,51 @@ from dataclasses import dataclass, field
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from formlake import names
-from formlake.operators.joins import not_yet_stored
+from formlake.functions.columns import no_rows
 from formlake.schemas import MESSAGE
-from formlake.session import cached, configure
+from formlake.session import configure
 from formlake.sources.datasets import FILES_PER_BATCH, Source, stream_parquet, table_path
-from formlake.sources.folders import Folder, commit_options
+from formlake.sources.folders import Folder, Marker, commit_options
 
+# Bounds a micro-batch from Kafka. The messages beyond it wait for the next one.
+MESSAGES_PER_BATCH = 10_000_000
 # monotonically_increasing_id keeps a row's position within its task in the lower 33 bits.
 _OFFSETS_PER_FILE = 1 << 33
-# Spark's splits are at least four times this size, so with less most cores would get none.
-_SPREAD_BELOW_BYTES_PER_CORE = 1 << 20
 
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet files, to which publishers only ever add."""
+    """A topic kept as Parquet files, to which one publisher at a time adds. It needn't exist yet."""
 
     path: str
     files_per_batch: int = FILES_PER_BATCH
 
+    @property
+    def name(self) -> str:
+        """What tells this topic from others."""
+        return self.path
+
     def exists(self, spark: SparkSession) -> bool:
         """Whether anything has been published yet."""
         return Folder(spark, self.path).exists()
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the topic holds now."""
-        return self._spread(configure(spark).read.schema(MESSAGE).parquet(self.path))
+        if not self.exists(configure(spark)):
+            return no_rows(spark, StructType.fromDDL(MESSAGE))
+        return spark.read.schema(MESSAGE).parquet(self.path)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """All messages, from the earliest on, as they arrive."""
-        return self._spread(stream_parquet(spark, self.path, MESSAGE, self.files_per_batch))
+        return stream_parquet(spark, self.path, MESSAGE, self.files_per_batch)
 
     def publish(self, messages: DataFrame) -> None:
         """Append messages. Each task writes one topic partition, above all earlier offsets."""
-        first_offset = len(Folder(messages.sparkSession, self.path).names()) * _OFFSETS_PER_FILE
+        publishes = Marker(Folder(messages.sparkSession, self.path) / "_publishes")
+        first_offset = publishes.advance() * _OFFSETS_PER_FILE
         messages.selectExpr(
             "message_key",
             "message_value",
@@ -55,18 +64,13 @@ class FolderTopic:
             "current_timestamp() AS broker_time",
         ).write.options(**commit_options()).parquet(self.path, mode="append")
 
-    def _spread(self, messages: DataFrame) -> DataFrame:
-        """Share a small topic out among the cores: parsing its payloads costs more than moving them."""
-        spark = messages.sparkSession
-        enough = spark.sparkContext.defaultParallelism * _SPREAD_BELOW_BYTES_PER_CORE
-        return messages.hint("rebalance") if Folder(spark, self.path).size() < enough else messages
-
 
 @dataclass(frozen=True)
 class KafkaTopic:
     """A Kafka topic. Needs the ``spark-sql-kafka`` package on the class path.
 
-    ``options`` go to the connector: security settings, ``maxOffsetsPerTrigger`` and the like.
+    ``options`` go to the connector, and override its defaults here: security settings,
+    ``maxOffsetsPerTrigger`` and the like.
     """
 
     brokers: str
@@ -84,7 +88,7 @@ class KafkaTopic:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """All messages, from the earliest on, as they arrive."""
-        return self._load(configure(spark).readStream)
+        return self._load(configure(spark).readStream.option("maxOffsetsPerTrigger", MESSAGES_PER_BATCH))
 
     def publish(self, messages: DataFrame) -> None:
         """Send messages, at least once each."""
@@ -95,9 +99,8 @@ class KafkaTopic:
         return {"kafka.bootstrap.servers": self.brokers, **self.options}
 
     def _load(self, reader) -> DataFrame:
-        records = reader.load(
-            format=self.connector, subscribe=self.name, startingOffsets="earliest", **self._connection()
-        )
+        subscribed = reader.format(self.connector).options(subscribe=self.name, startingOffsets="earliest")
+        records = subscribed.load(**self._connection())
         return records.selectExpr(
             "key AS message_key",
             "value AS message_value",
@@ -146,17 +149,6 @@ class Topics:
         return _labelled(self.submissions.stream(spark), self.responses.stream(spark))
 
 
-def publish_new_keys(topic: Topic, messages: DataFrame) -> None:
-    """Publish the messages whose key the topic doesn't hold yet, so that a rerun adds nothing."""
-    spark = messages.sparkSession
-    if not topic.exists(spark):
-        topic.publish(messages)
-        return
-    published = topic.read(spark).select("message_key").distinct()
-    with cached(messages):
-        topic.publish(not_yet_stored(messages, published, ["message_key"]))
-
-
 def _labelled(submissions: DataFrame, responses: DataFrame) -> DataFrame:
     return submissions.selectExpr("'submissions' AS topic", "*").unionByName(
         responses.selectExpr("'responses' AS topic", "*")

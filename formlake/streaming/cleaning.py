@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from formlake.functions.keys import ulid_period
+from formlake.functions.keys import ulid_time
 from formlake.operators import contracts, events
 from formlake.session import cached, run_together
 from formlake.sources.datasets import Source
@@ -79,7 +79,7 @@ def stream_drop_resent_events(
             "answer_json['value'] AS answer_value",
         )
     )
-    sink = lake.bucketed(DISTINCT_RESPONSES, responses.columns, ulid_period("submission_id"))
+    sink = lake.by_period(DISTINCT_RESPONSES, responses.columns, ulid_time("submission_id"))
     run_batches(
         lake, DISTINCT_RESPONSES, responses, lambda batch, _: sink.append_new(batch.distinct()), interval
     )

@@ -9,21 +9,21 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formlake.functions.times import utc_day
 from formlake.operators import forms, sessions
+from formlake.operators.joins import union_all
 from formlake.session import cached
 from formlake.sources.datasets import FILES_PER_BATCH, Source, stream_table
 from formlake.sources.lakehouse import Lakehouse
+from formlake.sources.tables import LOAD_ID
 from formlake.streaming.runner import run_batches
 
 EDIT_LOG = "bronze.answer_edits"
 ANSWER_SNAPSHOT = "silver.answer_snapshot"
 ACTIVITY_LOG = "state.form_activity"
+VISIT_LOG = "state.form_visits"
 FORM_SESSIONS = "silver.form_sessions"
 
-# Forms with neighbouring ids, and neighbouring cells of time, are stored in the same bucket.
-FORMS_STORED_TOGETHER = 4096
-CELLS_STORED_TOGETHER = 16
+FORMS_PER_BUCKET = 16_384
 
 
 def stream_answer_snapshot(
@@ -33,12 +33,15 @@ def stream_answer_snapshot(
     lake: Lakehouse | None = None,
     interval: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    forms_per_bucket: int = FORMS_PER_BUCKET,
 ) -> DataFrame:
-    """Keep each answer's current value and number of revisions up to date from the edits."""
+    """Keep each answer's current value and number of revisions up to date from the edits.
+
+    A bucket holds a range of ``forms_per_bucket`` form ids. The first run fixes that number.
+    """
     lake = lake or Lakehouse.scratch(spark)
-    locality = F.expr(f"form_id DIV {FORMS_STORED_TOGETHER}")
-    log = lake.bucketed(EDIT_LOG, ["form_id", "edit_id"], locality)
-    snapshot = lake.bucketed(ANSWER_SNAPSHOT, forms.ANSWER, locality)
+    log = lake.bucketed(EDIT_LOG, ["form_id", "edit_id"], F.col("form_id"), forms_per_bucket)
+    snapshot = lake.bucketed(ANSWER_SNAPSHOT, forms.ANSWER, F.col("form_id"), forms_per_bucket)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         new_edits = log.first_seen(batch.distinct(), batch_id)
@@ -56,31 +59,34 @@ def stream_respondent_sessions(
     lake: Lakehouse | None = None,
     interval: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    forms_per_bucket: int = FORMS_PER_BUCKET,
     gap: timedelta = sessions.SESSION_GAP,
 ) -> DataFrame:
-    """Track each respondent's sessions of form activity; a late edit that closes a gap merges two."""
+    """Track each respondent's sessions of form activity; a late edit that closes a gap merges two.
+
+    New edits are added to the stored counts, and a log of the cells in which each form was edited
+    tells whether a form is new to its session. A session that never pauses is thus never recounted.
+    """
     lake = lake or Lakehouse.scratch(spark)
-    log = lake.bucketed(ACTIVITY_LOG, ["cell", "edit_id"], F.expr(f"cell DIV {CELLS_STORED_TOGETHER}"))
-    keys = ["respondent_id", "session_start"]
-    table = lake.bucketed(FORM_SESSIONS, keys, utc_day("session_start"), deletes=True)
-
-    def update(batch: DataFrame, _batch_id: int) -> None:
-        with cached(batch.distinct()) as edits:
-            log.append_new(edits)
-            if table.exists():
-                revise(edits)
-            else:
-                cells = sessions.changed_session_cells(None, edits, gap)
-                table.create_if_absent(sessions.edit_sessions(edits, cells))
-
-    def revise(edits: DataFrame) -> None:
-        with (
-            cached(sessions.sessions_near(table.read(), edits, gap)) as nearby,
-            cached(sessions.changed_session_cells(nearby, edits, gap)) as cells,
-        ):
-            changed = sessions.edit_sessions(log.read_near(cells), cells)
-            # The old pieces go along, so that their buckets are rewritten without them.
-            table.merge(changed.unionByName(nearby), sessions.replace_sessions)
+    log = lake.bucketed(ACTIVITY_LOG, ["cell", "edit_id"], F.col("cell"), max(lake.period // gap, 1))
+    visits = lake.bucketed(VISIT_LOG, ["form_id", "respondent_id", "cell"], F.col("form_id"), forms_per_bucket)
+    table = lake.by_period(FORM_SESSIONS, ["respondent_id", "session_end"], F.col("session_end"), deletes=True)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        with cached(log.first_seen(batch.distinct(), batch_id)) as edits:
+            visits.first_seen(edits.select(*visits.keys).distinct(), batch_id)
+            nearby = [sessions.sessions_near(table.read(), edits)] if table.exists() else []
+            with cached(sessions.joined_pieces(union_all([sessions.cell_pieces(edits), *nearby]), gap)) as pieces:
+                revise(pieces, batch_id)
+
+    def revise(pieces: DataFrame, batch_id: int) -> None:
+        cells = sessions.cells_beside_core(pieces)
+        with cached(sessions.forms_in(cells, log.read_near(cells))) as edited_forms:
+            earlier_visits = visits.read_near(edited_forms).where(F.col(LOAD_ID) < batch_id)
+            revised = sessions.revised_sessions(pieces, edited_forms, earlier_visits)
+            # The stored pieces go along, so that their buckets are rewritten without them.
+            stored = pieces.where("form_count IS NOT NULL").select(*revised.columns)
+            table.merge(revised.union(stored), sessions.replace_sessions, str(batch_id))
 
     activity = (
         stream_table(spark, source, "answer_edits", files_per_batch)
@@ -88,4 +94,4 @@ def stream_respondent_sessions(
         .select("edit_id", "respondent_id", "form_id", "edited_at", sessions.cell_of("edited_at", gap))
     )
     run_batches(lake, FORM_SESSIONS, activity, update, interval)
-    return table.read()
+    return table.read().drop("first_cell", "last_cell")

@@ -16,11 +16,11 @@ from formlake.functions.columns import constant_rows
 from formlake.operators import events
 from formlake.operators.joins import union_all
 from formlake.session import run_together
-from formlake.sources.datasets import Source
+from formlake.sources.datasets import Source, read_table, table_relation
 from formlake.sources.lakehouse import Lakehouse
-from formlake.sources.tables import LOAD_ID
+from formlake.sources.tables import INITIAL_LOAD, LOAD_ID
 from formlake.sources.topics import Topics
-from formlake.streaming.runner import run_streams, start_append
+from formlake.streaming.runner import rebuild_appended, run_streams, start_append
 
 
 @dataclass(frozen=True)
@@ -48,6 +48,9 @@ SINKS = {
     ),
 }
 
+# The input table that holds the silver rows from before each topic.
+HISTORY = {"submissions": "submission_facts", "responses": "response_facts"}
+
 
 def run_ingest(
     lake: Lakehouse, topics: Topics, sinks: Sequence[str] = tuple(SINKS), interval: str | None = None
@@ -62,6 +65,26 @@ def run_ingest(
     return {name: lake.table(SINKS[name].table).read().drop(LOAD_ID) for name in sinks}
 
 
+def take_over_history(lake: Lakehouse, source: Source, topics: Topics, sink: str) -> None:
+    """Add the source's earlier facts to a silver sink once, whether or not ingest has begun it."""
+    silver, history = lake.table(SINKS[sink].table), HISTORY[SINKS[sink].topic]
+    if table_relation(lake.spark, source, history) == silver.full_name:
+        return
+    if silver.exists() and not silver.has_loads():
+        rebuild_appended(silver, run_ingest(lake, topics, [sink])[sink], origin=silver)
+    if not silver.exists() or silver.read().where(F.col(LOAD_ID) == INITIAL_LOAD).isEmpty():
+        silver.append_load(read_table(lake.spark, source, history), INITIAL_LOAD)
+
+
+def rebuild_silver(lake: Lakehouse, topic: str) -> DataFrame:
+    """Replace a topic's silver table by its bronze rows, decoded anew, and return it. No topic is read."""
+    sink = SINKS[f"silver_{topic}"]
+    bronze, silver = lake.table(SINKS[f"bronze_{topic}"].table), lake.table(sink.table)
+    messages = bronze.read().selectExpr("binary(raw_payload) AS message_value")
+    rebuild_appended(silver, sink.shape(messages), origin=bronze)
+    return silver.read().drop(LOAD_ID)
+
+
 def count_rows(lake: Lakehouse) -> dict[str, int]:
     """The number of rows that each sink holds now."""
     counts = run_together(lake.spark, *(lake.table(sink.table).count for sink in SINKS.values()))

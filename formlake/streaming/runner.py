@@ -6,13 +6,14 @@ from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from formlake.functions.columns import no_rows
 from formlake.session import overridden
 from formlake.sources.folders import Folder
 from formlake.sources.lakehouse import Lakehouse
-from formlake.sources.tables import INITIAL_LOAD, LOAD_ID, Table
+from formlake.sources.tables import INITIAL_LOAD, LOAD_ID, REBUILT_LOAD, Table
 
 type ApplyBatch = Callable[[DataFrame, int], object]
 
@@ -24,15 +25,31 @@ _FAILURE_CHECK_SECONDS = 1
 def start_append(rows: DataFrame, table: Table, interval: str | None = None) -> StreamingQuery:
     """Append a stream to a table, each row exactly once.
 
-    Spark's file sink hides files that it didn't write, so a table that began with a batch load of
-    history is continued load by load instead.
+    Spark's file sink hides files that it didn't write, so a table that began with a batch load, of
+    history or of a rebuild, is continued load by load instead.
     """
-    lake = table.lake
-    if table.exists() and LOAD_ID in table.read().columns:
-        return _start_batches(lake, table.name, rows, table.append_load, interval)
+    lake, has_loads, name = table.lake, table.has_loads(), _stream_name(table, table.generation)
+    if has_loads:
+        return _start_batches(lake, name, rows, table.append_load, interval)
     lake.create_namespace_of(table.name)
-    writer = _writer(lake, table.name, rows, interval)
-    return writer.toTable(table.full_name, lake.table_format, "append", **table.options)
+    writer = _writer(lake, name, rows, interval)
+    return writer.toTable(table.full_name, lake.table_format, "append", **table.sink_options())
+
+
+def rebuild_appended(table: Table, rows: DataFrame, origin: Table) -> None:
+    """Replace a table of :func:`start_append` by ``rows``, which derive from all of ``origin``.
+
+    Both tables must follow the same source, and their streams be stopped. The table's stream will
+    go on where that of ``origin`` stands, so it neither repeats nor skips a row.
+    """
+    lake = table.lake
+    reached = Folder(lake.spark, lake.checkpoint(_stream_name(origin, origin.generation)))
+    if _last_batch(reached / "offsets") != _last_batch(reached / "commits"):
+        raise RuntimeError(f"The stream into {origin.full_name} stopped within a batch. Resume it first.")
+    resumed = Folder(lake.spark, lake.checkpoint(_stream_name(table, table.generation + 1)))
+    for log in {"sources", "offsets", "commits"}.intersection(reached.names()):
+        (reached / log).copy_into(resumed)
+    lake.table(table.name, [LOAD_ID]).replace(rows.withColumn(LOAD_ID, F.lit(REBUILT_LOAD)))
 
 
 def run_batches(
@@ -69,6 +86,15 @@ def run_streams(
             running = [each for each in running if not each.awaitTermination(_FAILURE_CHECK_SECONDS)]
 
 
+def _stream_name(table: Table, generation: int) -> str:
+    """Each generation of a table has its own checkpoint, so the two change in one step."""
+    return f"{table.name}-{generation}" if generation else table.name
+
+
+def _last_batch(log: Folder) -> int | None:
+    return max((int(name) for name in log.names() if name.isdecimal()), default=None)
+
+
 def _start_batches(
     lake: Lakehouse, name: str, rows: DataFrame, apply_batch: ApplyBatch, interval: str | None
 ) -> StreamingQuery:

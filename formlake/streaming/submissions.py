@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formlake.functions.keys import ulid_period
+from formlake.functions.keys import ulid_time
 from formlake.operators import events, increments
 from formlake.operators.completion import SLOT
 from formlake.operators.conform import unusable_reason, usable_events
@@ -26,6 +26,8 @@ SKIPPED_EVENTS = "audit.skipped_response_events"
 ARRIVAL_LOG = "state.submission_arrivals"
 RATING_LOG = "state.rating_events"
 COUNTED_SUBMISSIONS = "state.respondent_submissions"
+RESPONDENT_TOTALS = "state.respondent_totals"
+RESPONDENT_CHANGES = "state.respondent_changes"
 
 
 def merge_response_events(
@@ -38,13 +40,13 @@ def merge_response_events(
 ) -> DataFrame:
     """Upsert new and late events into the current answers: corrections win, replays do nothing."""
     lake, topics = lake or Lakehouse.scratch(spark), topics or Topics.in_folder(source)
-    table = lake.bucketed(CURRENT_ANSWERS, SLOT, ulid_period("submission_id"))
+    table = lake.by_period(CURRENT_ANSWERS, SLOT, ulid_time("submission_id"))
     columns = [*SLOT, "event_time", "answer_numeric", "answer_text"]
     is_skipped = F.isnotnull(unusable_reason(SLOT))
 
-    def report_skipped(timed: DataFrame, origin: str) -> None:
-        check = f"response events of {origin} have keys and a readable time"
-        report_finding(lake, SKIPPED_EVENTS, check, timed.where(is_skipped).count())
+    def report_skipped(timed: DataFrame, load_id: int) -> None:
+        check = "response events have keys and a readable time"
+        report_finding(lake, SKIPPED_EVENTS, check, timed.where(is_skipped).count(), load_id)
 
     if not table.exists():
         history = events.with_event_ts(read_table(spark, source, "response_facts"))
@@ -52,7 +54,7 @@ def merge_response_events(
         run_together(
             spark,
             lambda: table.create_if_absent(answers.withColumn("outcome", F.lit("kept"))),
-            lambda: report_skipped(history, "the history"),
+            lambda: report_skipped(history, INITIAL_LOAD),
         )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -61,7 +63,7 @@ def merge_response_events(
             run_together(
                 spark,
                 lambda: table.merge(new, increments.merge_answers),
-                lambda: report_skipped(batch, f"batch {batch_id}"),
+                lambda: report_skipped(batch, batch_id),
             )
 
     responses = events.decode_responses(topics.responses.stream(spark), only=columns)
@@ -79,8 +81,8 @@ def stream_assemble_submissions(
 ) -> DataFrame:
     """Tell when each submission has arrived with all its responses, whichever topic runs ahead."""
     lake, topics = lake or Lakehouse.scratch(spark), topics or Topics.in_folder(source)
-    log = lake.bucketed(ARRIVAL_LOG, increments.ARRIVAL, ulid_period("submission_id"))
-    states = lake.bucketed(SUBMISSION_ASSEMBLY, ["submission_id"], ulid_period("submission_id"))
+    log = lake.by_period(ARRIVAL_LOG, increments.ARRIVAL, ulid_time("submission_id"))
+    states = lake.by_period(SUBMISSION_ASSEMBLY, ["submission_id"], ulid_time("submission_id"))
 
     def assemble(batch: DataFrame, _batch_id: int) -> None:
         with cached(increments.arrivals(batch)) as arrived:
@@ -102,9 +104,9 @@ def stream_scoring_events(
 ) -> DataFrame:
     """Append a scoring event whenever streamed ratings change a score; return the latest scores."""
     lake, topics = lake or Lakehouse.scratch(spark), topics or Topics.in_folder(source)
-    locality = ulid_period("submission_id")
-    log = lake.bucketed(RATING_LOG, increments.RATING_EVENT, locality)
-    emitted = lake.bucketed(LIVE_SCORING_EVENTS, [*SCORED_SUBMISSION, LOAD_ID], locality)
+    submitted_at = ulid_time("submission_id")
+    log = lake.by_period(RATING_LOG, increments.RATING_EVENT, submitted_at)
+    emitted = lake.by_period(LIVE_SCORING_EVENTS, [*SCORED_SUBMISSION, LOAD_ID], submitted_at)
 
     def latest(scoring_events: DataFrame) -> DataFrame:
         return highest_per_key(scoring_events, SCORED_SUBMISSION, [LOAD_ID]).drop(LOAD_ID)
@@ -133,32 +135,43 @@ def stream_dim_respondent(
     lake: Lakehouse | None = None,
     topics: Topics | None = None,
     interval: str | None = None,
+    batches_per_compaction: int = 100,
 ) -> DataFrame:
     """Keep the respondent dimension current, counting a replayed submission only once.
 
-    A log notes the load that first brought each submission. A batch adds just those to the stored
-    counts, so a busy respondent's history is never read again.
+    A log notes the load that first brought each submission, and a batch writes one row of changes
+    for each respondent that it touches. The dimension is a view that adds the recent changes to
+    the stored totals, which absorb them every ``batches_per_compaction`` batches.
     """
     lake, topics = lake or Lakehouse.scratch(spark), topics or Topics.in_folder(source)
-    counted = lake.bucketed(COUNTED_SUBMISSIONS, RESPONDENT_SUBMISSION, ulid_period("submission_id"))
-    dimension = lake.bucketed(LIVE_DIM_RESPONDENT, ["respondent_id"], F.col("respondent_id"))
+    counted = lake.by_period(COUNTED_SUBMISSIONS, RESPONDENT_SUBMISSION, ulid_time("submission_id"))
+    totals, changes = lake.table(RESPONDENT_TOTALS), lake.table(RESPONDENT_CHANGES, [LOAD_ID])
 
     def activity(timed: DataFrame, load_id: int) -> DataFrame:
         new_pairs = counted.first_seen(timed.select(*RESPONDENT_SUBMISSION).distinct(), load_id)
-        return increments.respondent_activity(timed, new_pairs)
+        return increments.respondent_activity(timed, new_pairs).withColumn(LOAD_ID, F.lit(load_id))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            dimension.merge(activity(batch, batch_id), increments.merge_respondents, str(batch_id))
-
-    if not dimension.exists():
-        history = read_table(spark, source, "submission_facts")
-        dimension.create_if_absent(
-            activity(usable_events(history, RESPONDENT_SUBMISSION), INITIAL_LOAD)
-        )
+            changes.append_load(activity(batch, batch_id), batch_id)
+        if batch_id > 0 and batch_id % batches_per_compaction == 0:
+            totals.replace(spark.sql(current))
+
+    if not totals.exists():
+        history = usable_events(read_table(spark, source, "submission_facts"), RESPONDENT_SUBMISSION)
+        totals.create_if_absent(activity(history, INITIAL_LOAD))
+    changes.create_if_absent(totals.read().limit(0))
+    current = f"""
+        SELECT respondent_id, {", ".join(increments.RESPONDENT_MEASURES)}, max({LOAD_ID}) AS {LOAD_ID}
+        FROM (
+            TABLE {totals.full_name}
+            UNION ALL
+            SELECT * FROM {changes.full_name}
+            WHERE {LOAD_ID} > (SELECT nvl(max({LOAD_ID}), {INITIAL_LOAD}) FROM {totals.full_name}))
+        GROUP BY respondent_id"""
+    lake.create_view(LIVE_DIM_RESPONDENT, increments.respondent_dimension_query(f"({current})"))
     submissions = events.decode_submissions(
         topics.submissions.stream(spark), only=[*RESPONDENT_SUBMISSION, "event_time", "channel"]
     )
-    usable = usable_events(submissions, RESPONDENT_SUBMISSION)
-    run_batches(lake, LIVE_DIM_RESPONDENT, usable, upsert, interval)
-    return dimension.read().drop("latest")
+    run_batches(lake, LIVE_DIM_RESPONDENT, usable_events(submissions, RESPONDENT_SUBMISSION), upsert, interval)
+    return spark.table(lake.full_name(LIVE_DIM_RESPONDENT))

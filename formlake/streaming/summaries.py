@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formlake.functions.times import utc_day
+from formlake.functions.times import midnight
 from formlake.operators import events, increments, marts
 from formlake.operators.joins import with_keys
 from formlake.session import cached
@@ -16,10 +16,6 @@ LIVE_QUESTION_SUMMARY = "gold.question_response_summary_live"
 LIVE_QUESTION_METRICS = "gold.fact_question_metric_live"
 SUBMISSION_METRICS = "gold.submission_metrics"
 
-# The summary's state is one row per question, however many events arrive. Every state partition
-# writes files in every micro-batch, so it gets a few instead of the cluster's usual thousands.
-SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
-
 
 def stream_question_summary(
     spark: SparkSession,
@@ -28,17 +24,21 @@ def stream_question_summary(
     lake: Lakehouse | None = None,
     topics: Topics | None = None,
     interval: str | None = None,
+    state_partitions: int = 4,
 ) -> DataFrame:
-    """Keep response counts and mean numeric answers per question current from the topic."""
+    """Keep response counts and mean numeric answers per question current from the topic.
+
+    The state is one row per key that the payloads name. Each of its ``state_partitions`` writes
+    files in every micro-batch, so give it one per million keys or so. The first run fixes the number.
+    """
     lake, topics = lake or Lakehouse.scratch(spark), topics or Topics.in_folder(source)
     responses = events.decode_responses(
         topics.responses.stream(spark), only=[*marts.QUESTION, "answer_numeric"]
     )
-    table = lake.bucketed(LIVE_QUESTION_SUMMARY, marts.QUESTION, F.col("template_id"))
-    summary = marts.question_summary(responses)
-    run_batches(
-        lake, LIVE_QUESTION_SUMMARY, summary, lambda rows, _: table.upsert(rows), interval, SMALL_STATE
-    )
+    hashes_per_bucket = 2**32 // state_partitions
+    table = lake.bucketed(LIVE_QUESTION_SUMMARY, marts.QUESTION, F.hash(*marts.QUESTION), hashes_per_bucket)
+    summary, state = marts.question_summary(responses), {"spark.sql.shuffle.partitions": str(state_partitions)}
+    run_batches(lake, LIVE_QUESTION_SUMMARY, summary, lambda rows, _: table.upsert(rows), interval, state)
     return table.read()
 
 
@@ -57,7 +57,7 @@ def stream_submission_metrics(
         topics.submissions.stream(spark),
         only=["event_time", "template_id", "channel", "answer_count"],
     )
-    table = lake.bucketed(SUBMISSION_METRICS, increments.WINDOW, utc_day("window_start"))
+    table = lake.by_period(SUBMISSION_METRICS, increments.WINDOW, F.col("window_start"))
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         with cached(increments.windowed_submissions(batch, window)) as counts:
@@ -78,9 +78,9 @@ def merge_question_metrics(
     topics: Topics | None = None,
     interval: str | None = None,
 ) -> DataFrame:
-    """Add newly arrived events to the daily question metrics, rewriting only the days they touch."""
+    """Add newly arrived events to the daily question metrics, rewriting only the periods they touch."""
     lake, topics = lake or Lakehouse.scratch(spark), topics or Topics.in_folder(source)
-    table = lake.bucketed(LIVE_QUESTION_METRICS, marts.QUESTION_DAY, F.col("event_date"))
+    table = lake.by_period(LIVE_QUESTION_METRICS, marts.QUESTION_DAY, midnight(F.col("event_date")))
     history = marts.daily_question_metrics(read_table(spark, source, "response_facts"))
     table.create_if_absent(history.withColumn("outcome", F.lit("kept")))
 

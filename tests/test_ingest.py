@@ -80,3 +80,10 @@ def test_a_stream_killed_while_noting_its_first_offsets_starts_again(spark, awkw
     (offsets / ".0.unfinished.tmp").touch()
     rows = ingest.ingest_silver_responses(spark, awkward.path, lake=lake)
     assert rows.count() == len(awkward["response_messages"])
+
+
+def test_ingest_may_start_before_the_first_publish(spark, awkward, lake, tmp_path):
+    dataset = DataFolder(tmp_path / "absent")
+    assert ingest.ingest_event_topics(spark, dataset.path, lake=lake).isEmpty()
+    dataset.add("response_messages", awkward["response_messages"][:3])
+    assert ingest.ingest_silver_responses(spark, dataset.path, lake=lake).count() == 3

@@ -1,6 +1,7 @@
 """Every stream ends with the table that one pass over all its input gives.
 
-That must hold for one batch, for several batches across restarts, and for batches delivered again.
+That must hold for one batch, for several batches across restarts, for batches delivered again,
+and for files that are far older than those before them.
 """
 
 import json
@@ -266,12 +267,12 @@ def test_one_batch(spark, data, job):
 
 
 @every_stream
-def test_restarts_and_batches_delivered_again(spark, awkward, lake, tmp_path, job):
+def test_restarts_old_files_and_batches_delivered_again(spark, awkward, lake, tmp_path, job):
     history = ("questions", "submission_facts", "response_facts")
     growing = DataFolder.create(tmp_path, **{name: awkward[name] for name in history})
     for part in range(3):
         for name in STREAMED_TABLES:
-            growing.add(name, awkward[name][part::3])
+            growing.add(name, awkward[name][part::3], days_old=30 * part)
         forget_last_commits(lake)
         lake = reopened(lake)
         assert_rows(job(spark, growing.path, lake=lake), EXPECTED[job][0](growing))
@@ -342,7 +343,20 @@ def test_revised_windows_reach_the_metrics_topic(spark, lake, tmp_path):
     )
 
 
-def test_skipped_events_are_reported(spark, awkward, lake):
+def test_compactions_and_their_replays_keep_the_respondent_dimension(spark, awkward, lake, tmp_path):
+    growing = DataFolder.create(tmp_path, submission_facts=awkward["submission_facts"])
+    for part in range(4):
+        growing.add("submission_messages", awkward["submission_messages"][part::4])
+        forget_last_commits(lake)
+        lake = reopened(lake)
+        dimension = submissions.stream_dim_respondent(spark, growing.path, lake=lake, batches_per_compaction=2)
+        assert_rows(dimension, respondents(growing))
+    assert lake.table(submissions.RESPONDENT_TOTALS).read().selectExpr("max(load_id)").first()[0] == 2
+
+
+def test_skipped_events_are_reported_once(spark, awkward, lake):
+    submissions.merge_response_events(spark, awkward.path, lake=lake)
+    forget_last_commits(lake)
     submissions.merge_response_events(spark, awkward.path, lake=lake)
     skipped = [
         [len(events) - len(rules.timed(events, "submission_id", "question_key"))]
