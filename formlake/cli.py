@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
@@ -10,9 +11,10 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from formlake.jobs import JOBS
+from formlake.operators.constraints import Constraint
 from formlake.session import build_session
 from formlake.sources.datasets import Dataset
-from formlake.sources.lakehouse import Lakehouse
+from formlake.sources.lakehouse import MAX_BUCKETS, PERIOD, Lakehouse
 from formlake.sources.topics import Topics
 
 
@@ -26,11 +28,17 @@ def _file_content(path: str) -> str:
     return Path(path).read_text(encoding="utf-8").strip()
 
 
+def _constraints(path: str) -> list[Constraint]:
+    return [Constraint(**fields) for fields in json.loads(_file_content(path))]
+
+
 # How an option is read, by the type of the job parameter that it sets.
 _OPTION_STYLES = {
     bool: {"action": "store_true"},
     int: {"type": int, "metavar": "N"},
+    float: {"type": float, "metavar": "X"},
     str: {"metavar": "TEXT"},
+    Sequence[str]: {"nargs": "*", "metavar": "TEXT"},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     timedelta: {"type": _duration, "metavar": "'N UNIT'"},
 }
@@ -58,18 +66,28 @@ def run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         options.lake,
         prefix=options.prefix,
         table_format=options.table_format,
+        period=options.period,
         buckets=options.buckets,
     )
     tables = lake.as_source(options.data_dir).tables if options.from_lake else {}
     source = Dataset(options.data_dir, {**tables, **dict(options.table)})
     job = JOBS[options.job]
-    settings, accepted = vars(options) | {"lake": lake}, inspect.signature(job).parameters
+    settings = vars(options) | {"lake": lake, "topics": chosen_topics(options)}
+    accepted = inspect.signature(job).parameters
     return job(spark, source, **{name: settings[name] for name in accepted if name in settings})
 
 
+def chosen_topics(options: argparse.Namespace) -> Topics | None:
+    """The topics that the options name; None leaves the choice to the job."""
+    if options.brokers:
+        return Topics.on_kafka(options.brokers, **dict(options.kafka_option))
+    return Topics.in_folder(options.topic_folder) if options.topic_folder else None
+
+
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of the job's own settings."""
     parser = argparse.ArgumentParser(prog="formlake", description="Questionnaire analytics on Spark.")
+    parser.set_defaults(brokers=None, topic_folder=None)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in JOBS.items():
         purpose = inspect.getdoc(job)
@@ -93,7 +111,8 @@ def _add_common_options(add: Callable) -> None:
     add("--from-lake", action="store_true", help="read the lakehouse's own store and silver tables")
     add("--prefix", default="", help="put before every namespace of the lakehouse")
     add("--table-format", default="parquet", help="format of new tables; default: parquet")
-    add("--buckets", type=int, help="partitions of new tables that are updated in place")
+    add("--period", type=_duration, default=PERIOD, metavar="'N UNIT'", help="time per bucket of new tables")
+    add("--buckets", type=int, default=MAX_BUCKETS, help="the most buckets that a new table gets")
     add("--master", help="Spark master, unless spark-submit names it")
     add("--output", help="new folder for the result, which is otherwise shown")
 
@@ -101,8 +120,11 @@ def _add_common_options(add: Callable) -> None:
 def _add_job_options(add: Callable, job: Callable) -> None:
     for name, parameter in inspect.signature(job).parameters.items():
         if name == "topics":
-            add("--brokers", dest=name, type=Topics.on_kafka, metavar="HOSTS", help="topics on Kafka")
-            add("--topic-folder", dest=name, type=Topics.in_folder, metavar="PATH")
+            add("--brokers", metavar="HOSTS", help="use the topics on this Kafka cluster")
+            add("--kafka-option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
+            add("--topic-folder", metavar="PATH", help="use the topics in this folder")
+        elif name == "constraints":
+            add("--constraints", type=_constraints, default=parameter.default, metavar="JSON_FILE")
         elif name == "interval":
             add("--interval", help="keep running, with a batch every '1 minute' or so")
         elif name == "secret":

@@ -13,6 +13,7 @@ from formlake.plans import (
     marts,
     models,
     quality,
+    releases,
     scoring,
 )
 from formlake.streaming import cleaning, edits, ingest, requests, submissions, summaries
@@ -48,16 +49,20 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         flows.refresh_lakehouse,
         flows.requests_to_overview,
         flows.replay_raw_responses,
+        flows.rebuild_silver_from_bronze,
+        releases.publish_tested_mart,
         quality.check_question_key_not_null,
         quality.check_event_contracts,
         quality.check_storage_limits,
         quality.check_unique_keys,
         quality.find_orphan_rows,
         quality.check_answer_domain,
+        quality.check_answer_constraints,
         quality.data_test_report,
         quality.reconcile_answer_counts,
         quality.repeated_submissions,
         quality.delivery_lag_report,
+        quality.submission_audit_trail,
         quality.backfill_lost_events,
         forms.latest_answers,
         forms.answer_history,
@@ -86,8 +91,11 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         marts.answer_distribution,
         scoring.score_submissions,
         scoring.custom_scoring_hooks,
+        scoring.weighted_template_scores,
         scoring.section_maturity,
         scoring.respondent_section_ranks,
+        scoring.reassessment_progress,
+        scoring.questionnaire_reliability,
         features.submission_velocity,
         features.question_completion_rates,
         features.multiselect_entropy,
@@ -95,6 +103,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         features.cohort_adoption,
         features.respondent_sessions,
         features.respondent_feature_table,
+        features.answer_feature_matrix,
         features.outcome_labels,
         features.feature_view_as_of,
         features.answer_drift,

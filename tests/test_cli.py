@@ -11,6 +11,7 @@ import pytest
 import formlake
 from formlake.cli import build_parser
 from formlake.jobs import JOBS
+from formlake.operators.constraints import Constraint
 from tests.support.dataset import DataFolder
 
 
@@ -25,6 +26,13 @@ def test_job_settings_become_options():
     assert (options.cutoff, options.horizon) == (date(2025, 3, 1), timedelta(days=30))
 
 
+def test_constraints_are_read_from_a_file(tmp_path):
+    settings = tmp_path / "constraints.json"
+    settings.write_text('[{"kind": "max_picks", "bound": 2, "template_id": "t"}]')
+    options = build_parser().parse_args(["check_answer_constraints", "data", "--constraints", str(settings)])
+    assert options.constraints == [Constraint("max_picks", 2, template_id="t")]
+
+
 @pytest.mark.parametrize(
     "arguments",
     ["no_such_job data", "dim_time data --brokers host", "outcome_labels data --horizon long"],

@@ -4,12 +4,19 @@ import json
 from datetime import UTC, datetime
 
 import pytest
-from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, WriterCommitMessage
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    DataSourceWriter,
+    SimpleDataSourceStreamReader,
+    WriterCommitMessage,
+)
 
 from formlake import Topics, names
+from formlake.cli import build_parser, run_job
 from formlake.operators.events import encode
 from formlake.schemas import MESSAGE
-from formlake.sources.topics import KafkaTopic
+from formlake.sources.topics import MESSAGES_PER_BATCH, KafkaTopic
 from tests.support.compare import assert_columns
 
 CONNECTION = {"kafka.bootstrap.servers": "made-up-host:1", "kafka.client.id": "tests"}
@@ -31,6 +38,21 @@ def topics(spark, monkeypatch, tmp_path):
             (tmp_path / "sent.json").write_text(json.dumps([self.options, sent]))
             return WriterCommitMessage()
 
+    class EchoOnce(SimpleDataSourceStreamReader):
+        """A topic whose only record holds the reader's options."""
+
+        def __init__(self, options):
+            self.records = list(Echo(options).read(None))
+
+        def initialOffset(self):
+            return {"next": 0}
+
+        def read(self, start):
+            return iter(self.records[start["next"] :]), {"next": 1}
+
+        def readBetweenOffsets(self, start, end):
+            return iter(self.records[start["next"] : end["next"]])
+
     class StandIn(DataSource):
         def schema(self):
             return "key binary, value binary, partition int, offset bigint, timestamp timestamp"
@@ -38,6 +60,9 @@ def topics(spark, monkeypatch, tmp_path):
         def reader(self, schema):
             return Echo(self.options)
 
+        def simpleStreamReader(self, schema):
+            return EchoOnce(self.options)
+
         def writer(self, schema, overwrite):
             return Echo(self.options)
 
@@ -61,3 +86,16 @@ def test_events_are_sent_under_their_submission(spark, topics, tmp_path):
     options, sent = json.loads((tmp_path / "sent.json").read_text())
     assert options == CONNECTION | {"topic": names.SUBMISSION_TOPIC}
     assert sent == [["s", '{"submission_id":"s","channel":null}']]
+
+
+@pytest.mark.parametrize(
+    ("more", "batch_size"), [([], MESSAGES_PER_BATCH), (["--kafka-option", "maxOffsetsPerTrigger", "5"], 5)]
+)
+def test_the_command_line_streams_topics_in_bounded_batches(spark, topics, more, batch_size):
+    command = "ingest_bronze_messages unused --brokers made-up-host:1 --kafka-option kafka.client.id tests"
+    bronze = run_job(spark, build_parser().parse_args(command.split() + more))
+    asked = CONNECTION | {"startingoffsets": "earliest", "maxoffsetspertrigger": str(batch_size)}
+    assert {row.topic: json.loads(row.raw_payload) for row in bronze.collect()} == {
+        "submissions": asked | {"subscribe": names.SUBMISSION_TOPIC},
+        "responses": asked | {"subscribe": names.RESPONSE_TOPIC},
+    }

@@ -16,7 +16,8 @@ LAZY_JOBS = """
     check_storage_limits check_unique_keys cohort_adoption delivery_lag_report feature_view_as_of
     find_orphan_rows form_drop_off form_progress latest_answers model_feedback model_quality_trend
     multiselect_entropy numeric_answer_quantiles publish_lag question_completion_rates
-    question_overview_mart reconcile_answer_counts repeated_submissions respondent_section_ranks
+    question_overview_mart questionnaire_reliability reassessment_progress
+    reconcile_answer_counts repeated_submissions respondent_section_ranks
     section_maturity submission_completion_state submission_kpi_rollup submission_velocity
     template_documents validate_submission_requests validate_template_requests
 """.split()
