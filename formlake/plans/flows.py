@@ -85,7 +85,7 @@ def rebuild_silver_from_bronze(
     """Recover both silver tables from the raw history alone, whatever state they are in.
 
     Bronze first catches up with what the topics still hold, unless the job runs ``offline``. Stop
-    ingest meanwhile; it then continues the rebuilt tables. A rebuild that fails changes nothing.
+    ingest meanwhile; it then continues the rebuilt tables. One whose rebuild fails stays as it was.
     """
     lake = lake or Lakehouse.scratch(spark)
     if not offline:

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from formlake import names
 from formlake.bodies import SUBMISSION_BODY, TEMPLATE_BODY
 from formlake.functions.answers import json_member
+from formlake.functions.keys import ulid_time
 from formlake.operators import events, intake, payloads, requests
 from formlake.session import cached, run_together
+from formlake.sources.bucketed import BucketedTable
 from formlake.sources.datasets import Source, read_table, read_tables
 from formlake.sources.lakehouse import Lakehouse
 from formlake.sources.outbox import publish_once
@@ -41,7 +43,7 @@ def decide_requests(
     """Split the request log into accepted and quarantined requests. A decision is final."""
     lake = lake or Lakehouse.scratch(spark)
     log, templates = read_tables(spark, source, "api_requests", "templates")
-    accepted, rejected = lake.table(ACCEPTED_REQUESTS), lake.table(REJECTED_REQUESTS)
+    accepted, rejected = lake.table(ACCEPTED_REQUESTS), _quarantine(lake)
     for table in (accepted, rejected):
         if table.exists():
             log = log.join(table.read(), "request_id", "left_anti")
@@ -49,7 +51,7 @@ def decide_requests(
         run_together(
             spark,
             lambda: accepted.append(decided.where(requests.ACCEPTED)),
-            lambda: rejected.append(decided.where(requests.REJECTED)),
+            lambda: rejected.append_new(_rejected(decided)),
         )
     return accepted.read().unionByName(rejected.read()).select("request_id", "route", "outcome")
 
@@ -67,7 +69,7 @@ def intake_templates(
             spark,
             lambda: templates.append_new(accepted.drop("questions"), ["template_id"]),
             lambda: questions.append_new(intake.question_rows(accepted), ["question_id"]),
-            lambda: lake.table(REJECTED_REQUESTS).append_new(_rejected(decided), ["request_id"]),
+            lambda: _quarantine(lake).append_new(_rejected(decided)),
         )
     return (
         templates.read()
@@ -96,11 +98,10 @@ def store_and_publish(log: DataFrame, source: Source, lake: Lakehouse, topics: T
     """Store a log's accepted submission requests with their responses, then publish their events."""
     spark = lake.spark
     with _accepted_submissions(log, source, lake) as accepted:
-        headers = intake.submission_rows(accepted)
         run_together(
             spark,
-            lambda: lake.table(names.SUBMISSIONS).append_new(headers, ["submission_id"]),
-            lambda: _store_responses(lake, accepted),
+            lambda: _submissions(lake).append_new(intake.submission_rows(accepted)),
+            lambda: _responses(lake).append_new(intake.response_rows(accepted)),
         )
         run_together(
             spark,
@@ -150,8 +151,8 @@ def intake_responses(
     """Store one response per answer of the accepted submission requests."""
     lake = lake or Lakehouse.scratch(spark)
     with _accepted_submissions(read_table(spark, source, "api_requests"), source, lake) as accepted:
-        _store_responses(lake, accepted)
-    return lake.table(names.RESPONSES).read()
+        _responses(lake).append_new(intake.response_rows(accepted))
+    return _responses(lake).read()
 
 
 def publish_submission_events(
@@ -201,13 +202,13 @@ def _accepted_submissions(log: DataFrame, source: Source, lake: Lakehouse) -> It
 
     The rejected ones are quarantined afterwards, but for those that an earlier run has stored.
     """
-    quarantine, templates = lake.table(REJECTED_REQUESTS), read_table(log.sparkSession, source, "templates")
-    decided = requests.decide(quarantine.lacking(log, ["request_id"]), SUBMISSION_BODY, templates)
+    quarantine, templates = _quarantine(lake), read_table(log.sparkSession, source, "templates")
+    decided = requests.decide(quarantine.lacking(log), SUBMISSION_BODY, templates)
     with cached(_without_accepted_bodies(decided)) as decided:
         keyed = _rejected(decided).withColumn("submission_id", intake.submission_key())
-        never_stored = lake.table(names.SUBMISSIONS).lacking(keyed, ["submission_id"])
+        never_stored = _submissions(lake).lacking(keyed)
         yield intake.accepted_submissions(decided)
-        quarantine.append(never_stored.drop("submission_id"))
+        quarantine.append_new(never_stored.drop("submission_id"))
 
 
 def _without_accepted_bodies(decided: DataFrame) -> DataFrame:
@@ -219,8 +220,16 @@ def _rejected(decided: DataFrame) -> DataFrame:
     return decided.where(requests.REJECTED).select(*requests.DECISION)
 
 
-def _store_responses(lake: Lakehouse, accepted: DataFrame) -> None:
-    lake.table(names.RESPONSES).append_new(intake.response_rows(accepted), ["response_id"])
+def _quarantine(lake: Lakehouse) -> BucketedTable:
+    return lake.by_period(REJECTED_REQUESTS, ["request_id"], F.col("received_at"))
+
+
+def _submissions(lake: Lakehouse) -> BucketedTable:
+    return lake.by_period(names.SUBMISSIONS, ["submission_id"], ulid_time("submission_id"))
+
+
+def _responses(lake: Lakehouse) -> BucketedTable:
+    return lake.by_period(names.RESPONSES, ["response_id"], ulid_time("response_id"))
 
 
 def _publish_submissions(lake: Lakehouse, topics: Topics, accepted: DataFrame) -> None:

@@ -53,8 +53,8 @@ class BucketedTable:
         self._width = width
         self._deletes = deletes
         self._table = lake.table(name, [BUCKET])
-        self._journal = self._table.journal
-        self._last_change = Marker(self._journal / "last_change")
+        self.journal = self._table.journal
+        self._last_change = Marker(self.journal / "last_change")
 
     def exists(self) -> bool:
         """Whether the table has been written."""
@@ -68,6 +68,10 @@ class BucketedTable:
         """The stored rows in the buckets of ``rows``, and within the range of their first key."""
         return self._read_within(self._reach_of(rows))
 
+    def lacking(self, rows: DataFrame) -> DataFrame:
+        """Those of ``rows`` whose keys the table doesn't hold."""
+        return without_keys(rows, self.read_near(rows), self.keys) if self.exists() else rows
+
     def create_if_absent(self, rows: DataFrame) -> None:
         """Give the table its first content, unless it exists."""
         self._table.create_if_absent(self._with_bucket(rows))
@@ -115,7 +119,7 @@ class BucketedTable:
         self.finish_interrupted()
         if self._last_change.label == change_id:
             return
-        staged = self._journal / "staged" / change_id
+        staged = self.journal / "staged" / change_id
         is_own = not staged.exists()
         with cached(changes):
             buckets = self._reach_of(changes).buckets
@@ -129,15 +133,15 @@ class BucketedTable:
 
     def finish_interrupted(self) -> None:
         """Complete the overwrite that a stop may have cut short, so that the table can be read."""
-        for change_id in (self._journal / "staged").names():
-            staged = self._journal / "staged" / change_id
+        for change_id in (self.journal / "staged").names():
+            staged = self.journal / "staged" / change_id
             if (staged / "rows").is_committed() and not (staged / "applied").exists():
                 if self._last_change.label != change_id:
                     self._apply_staged(change_id)
                 (staged / "applied").create()
 
     def _apply_staged(self, change_id: str, buckets: Sequence[int] | None = None) -> None:
-        staged = self._journal / "staged" / change_id
+        staged = self.journal / "staged" / change_id
         rows = self._lake.spark.read.schema(self._table.read().schema).parquet((staged / "rows").path)
         self._table.replace_partitions(rows, buckets)
         if self._deletes:
@@ -148,7 +152,7 @@ class BucketedTable:
     @cached_property
     def _bucket(self) -> Column:
         """A row's bucket. Their width and number are fixed with the table, whatever later settings say."""
-        layout = Marker(self._journal / "layout")
+        layout = Marker(self.journal / "layout")
         if not layout.count:
             layout.advance(f"{self._width}x{self._lake.buckets}")
         width, count = map(int, layout.label.split("x"))

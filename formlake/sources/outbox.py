@@ -23,8 +23,9 @@ def publish_once(
     lake: Lakehouse, topic: Topic, submissions: DataFrame, encode: Callable[[DataFrame], DataFrame]
 ) -> None:
     """Send those messages of ``encode(submissions)`` that the topic hasn't received yet."""
-    published = lake.table(f"state.published_{sha256(topic.name.encode()).hexdigest()[:12]}")
-    pending = published.lacking(submissions, ["submission_id"])
+    name = f"state.published_{sha256(topic.name.encode()).hexdigest()[:12]}"
+    published = lake.by_period(name, ["submission_id"], ulid_time("submission_id"))
+    pending = published.lacking(submissions)
     lowest, highest = pending.agg(F.min("submission_id"), F.max("submission_id")).first()
     if lowest is None:
         return
@@ -38,7 +39,7 @@ def publish_once(
         messages = without_keys(_identified(messages), received, ["submission_id", "question_key"])
     (in_doubt / own_mark).create()
     topic.publish(messages)
-    published.append(pending.select("submission_id"))
+    published.append_new(pending.select("submission_id"))
     if own_mark not in marks:
         (in_doubt / own_mark).remove()
 

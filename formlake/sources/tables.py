@@ -79,7 +79,7 @@ class Table:
         They go to the folder that isn't in use. Readers see the old rows until the new ones are
         complete, and keep them if the write fails.
         """
-        is_first_in_use = self.exists() and not self._current.label
+        is_first_in_use = self._claim("").exists() and not self._current.label
         return self._write_whole(rows, _SECOND_FOLDER if is_first_in_use else "")
 
     def create_if_absent(self, rows: DataFrame) -> Table:
@@ -102,11 +102,7 @@ class Table:
         if not self.exists():
             return self._write_whole(rows)
         with cached(rows):
-            return self.append(self.lacking(rows, keys))
-
-    def lacking(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Those of ``rows`` whose keys the table doesn't hold; see :func:`not_yet_stored`."""
-        return not_yet_stored(rows, self.read(), keys) if self.exists() else rows
+            return self.append(not_yet_stored(rows, self.read(), keys))
 
     def replace_partitions(self, rows: DataFrame, partitions: Sequence[int] | None = None) -> Table:
         """Overwrite only the partitions that ``rows`` fall into, which may be named as in :meth:`append`."""
@@ -142,21 +138,21 @@ class Table:
     def _write_whole(self, rows: DataFrame, suffix: str = "") -> Table:
         self.lake.create_namespace_of(self.name)
         if self._is_files:
-            folder = self._claimed_folder(suffix)
+            is_listed, folder = self._is_listed(), self._claimed_folder(suffix)
             self._writer(rows).save(folder.path, mode="overwrite", partitionOverwriteMode="static")
             self._current.advance(suffix)
-            self._point_catalog(rows, folder)
+            self.lake.open_tables.discard(self.name)
+            self._point_catalog(rows, folder, is_listed)
         else:
             self._writer(rows).saveAsTable(self.full_name, mode="overwrite")
             self._current.advance()
         self.lake.open_tables.add(self.name)
         return self
 
-    def _point_catalog(self, rows: DataFrame, folder: Folder) -> None:
+    def _point_catalog(self, rows: DataFrame, folder: Folder, is_listed: bool) -> None:
         """Let the table's name stand for the folder that ``rows`` were written to. No file is touched."""
         name, location = self.full_name, f"LOCATION {folder.as_literal()}"
-        if self.name in self.lake.open_tables:
-            self.lake.open_tables.remove(self.name)
+        if is_listed:
             if self.spark.table(name).dtypes == rows.dtypes and not self._is_partitioned():
                 self.spark.sql(f"ALTER TABLE {name} SET {location}")
                 return
@@ -182,25 +178,29 @@ class Table:
 
     def _open(self) -> bool:
         """Look the table up, and bring the catalog up to date with files written earlier."""
-        is_listed = self.spark.catalog.tableExists(self.full_name)
         if not self._is_files:
-            return is_listed
-        if not (is_listed and self._keep_entry() or self._register_files()):
+            return self.spark.catalog.tableExists(self.full_name)
+        if not (self._is_listed() or self._register_files()):
             return False
         self._sync_catalog()
         return True
 
+    def _claim(self, suffix: str) -> Folder:
+        return self.journal / f"claimed{suffix}"
+
     def _claimed_folder(self, suffix: str) -> Folder:
         """One of the table's two folders, unless it holds files that weren't written as this table."""
-        folder, claim = self._folder_ending(suffix), self.journal / f"claimed{suffix}"
+        folder, claim = self._folder_ending(suffix), self._claim(suffix)
         if not claim.exists():
             if folder.names():
                 raise FileExistsError(f"{folder.path} holds files that this lakehouse didn't write.")
             claim.create()
         return folder
 
-    def _keep_entry(self) -> bool:
-        """Drop a catalog entry that a replacement has outdated, and refuse one of another lakehouse."""
+    def _is_listed(self) -> bool:
+        """Whether the catalog has the table. An outdated entry is dropped, and another lakehouse's refused."""
+        if not self.spark.catalog.tableExists(self.full_name):
+            return False
         location = self._description()["Location"]
         if self.folder.is_at(location):
             return True

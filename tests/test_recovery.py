@@ -15,7 +15,7 @@ from formlake.streaming.requests import stream_submission_intake
 from tests.support import rules
 from tests.support.compare import assert_rows, rows_of
 from tests.support.dataset import DataFolder, table_of, utc
-from tests.support.restarts import forget_last_commits, reopened
+from tests.support.restarts import forget_last_commits, local_root, reopened
 
 TEMPLATES = [{"template_id": "t"}]
 
@@ -116,12 +116,14 @@ def test_rebuilt_silver_equals_the_decoded_topics(spark, data):
     )
 
 
-def test_a_stale_silver_is_rebuilt_without_the_topic_and_then_continued(spark, awkward, lake, tmp_path):
+def test_a_stale_and_damaged_silver_is_rebuilt_without_the_topic_and_then_continued(spark, awkward, lake, tmp_path):
     messages = awkward["response_messages"]
     dataset = DataFolder.create(tmp_path, response_messages=messages[:10])
     ingest.ingest_event_topics(spark, dataset.path, lake=lake)
     dataset.add("response_messages", messages[10:20])
     ingest.ingest_bronze_messages(spark, dataset.path, lake=lake)
+    for file in local_root(lake).glob("silver/*/part-*"):
+        file.write_text("made-up damage")
     for _ in range(2):
         assert flows.rebuild_silver_from_bronze(spark, "/no/topics", lake=reopened(lake), offline=True).count() == 20
     dataset.add("response_messages", messages[20:30])
