@@ -58,8 +58,8 @@ class Policy:
         return None
 
     def prefers(self, challenger: Quality, champion: Quality) -> bool:
-        """Whether the challenger's scores are enough closer to the outcomes."""
-        return challenger.brier <= champion.brier - self.min_brier_gain
+        """Whether the challenger's scores are enough closer to the outcomes, and rank them no worse."""
+        return challenger.brier <= champion.brier - self.min_brier_gain and challenger.auc >= champion.auc
 
 
 @dataclass(frozen=True)
@@ -187,7 +187,10 @@ class FeedbackLoop:
             "as_of",
         )
 
-    def _challenger(self, day: date) -> Contender:
+    def _challenger(self, day: date) -> Contender | None:
+        """A newly trained model; None while the history is too short to learn from."""
+        if self._examples.where(F.col("as_of").isin(*self._cutoffs[day])).isEmpty():
+            return None
         model = churn.train(self._examples, self._cutoffs[day])
         return Contender(new_version("churn", _period_start(day)), model, self._judge(model, day))
 
