@@ -16,15 +16,19 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 def one_row_per_id(rows: DataFrame, key: str) -> DataFrame:
     """Make ``key`` a key: rows without one go, and of rows that share one the greatest stays.
 
-    Rows compare as text. Where ``key`` is unique already, only that column is read and shuffled.
+    Rows compare as text. Only that column is shuffled, and the rows of the keys that repeat.
     """
     configure(rows.sparkSession)
     rows = rows.where(F.col(key).isNotNull())
-    if rows.groupBy(key).count().where("count > 1").count() == 0:
+    repeated = rows.groupBy(key).count().where("count > 1").select(key)
+    if not (n_repeated := repeated.count()):
         return rows
-    whole = rows.select(key, F.struct("*").alias("row"))
-    greatest = whole.groupBy(key).agg(F.max_by("row", F.col("row").cast("string")).alias("row"))
-    return materialize(greatest.select("row.*"))
+    repeated, whole = broadcast_if_small(materialize(repeated)), rows.select(key, F.struct("*").alias("row"))
+    rivals = whole.join(repeated, key, "left_semi").groupBy(key)
+    greatest = materialize(rivals.agg(F.max_by("row", F.col("row").cast("string")).alias("row")))
+    settled = whole.join(repeated, key, "left_anti").union(greatest).select("row.*")
+    # Callers scan the result several times, which is cheap only while that join is a broadcast.
+    return settled if n_repeated <= MAX_BROADCAST_ROWS else materialize(settled)
 
 
 def identified_texts(docs: DataFrame) -> DataFrame:
