@@ -6,11 +6,13 @@ at most. What each stage does with odd rows is described in ``formlake.llm.stage
 """
 
 import argparse
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from formlake.llm import stages
 from formlake.session import build_session, materialize
+from formlake.sources.folders import Folder, commit_options
 
 STAGES = [
     ("quality", stages.filter_quality),
@@ -29,9 +31,28 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def resume(spark: SparkSession, sf_dir: str, work: str) -> DataFrame:
+    """Like ``run``, but keep each stage's result under ``work``, and skip the stages that are there.
+
+    Every attempt at a stage writes a folder of its own, and only a complete one counts.
+    """
+    docs = stages.read_corpus_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        attempts = Folder(spark, work) / name
+        result = next(filter(Folder.is_committed, (attempts / each for each in attempts.names())), None)
+        if not result:
+            result = attempts / uuid4().hex
+            stage(spark, docs, sf_dir).write.options(**commit_options()).parquet(result.path)
+        docs = spark.read.parquet(result.path)
+    return docs
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
     parser.add_argument("corpus", help="the folder with documents, labels and benchmark")
     parser.add_argument("output", help="a new folder for the mix")
+    parser.add_argument("--work", help="keep the stages of this corpus here, and resume from them")
     arguments = parser.parse_args()
-    run(build_session(), arguments.corpus).write.parquet(arguments.output)
+    session = build_session()
+    mix = resume(session, arguments.corpus, arguments.work) if arguments.work else run(session, arguments.corpus)
+    mix.write.parquet(arguments.output)

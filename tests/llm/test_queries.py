@@ -3,6 +3,8 @@
 import duckdb
 import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from formlake.llm import queries, sql
@@ -91,3 +93,16 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert redacted == clean | {305: f"{prose(305, 80)} password=[SECRET]"}
     assert mixed.items() < redacted.items() and len(mixed) == pytest.approx(len(redacted) / 2, rel=0.25)
     assert all(result.dtypes == docs.dtypes for result in results[:-1])
+
+
+def test_a_resumed_pipeline_repeats_only_the_stage_that_failed(spark, tmp_path, monkeypatch):
+    def stage(name, text):
+        return name, lambda spark, docs, folder: docs.withColumn("text", F.expr(text))
+
+    documents(spark, [(1, "a")]).write.parquet(f"{tmp_path}/documents.parquet")
+    failure = "string(raise_error(text))"
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("first", "text || 'b'"), stage("second", failure)])
+    with pytest.raises(SparkRuntimeException):
+        corpus_pipeline.resume(spark, str(tmp_path), f"{tmp_path}/work")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("first", failure), stage("second", "text || 'c'")])
+    assert by_key(corpus_pipeline.resume(spark, str(tmp_path), f"{tmp_path}/work"), "text") == {1: ("abc",)}
