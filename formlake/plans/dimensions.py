@@ -73,7 +73,7 @@ def merge_dim_template(
 ) -> DataFrame:
     """Merge newly requested templates into the dimension, closing the versions they supersede."""
     lake = lake or Lakehouse.scratch(spark)
-    dimension = lake.bucketed(MERGED_DIM_TEMPLATE, ["name", "source_id"], F.col("name"))
+    dimension = lake.by_hash(MERGED_DIM_TEMPLATE, ["name", "source_id"], ["name"])
     dimension.create_if_absent(
         dimensions.mergeable_template_history(read_table(spark, source, "templates"))
     )

@@ -6,6 +6,7 @@ import threading
 import uuid
 from collections.abc import Sequence
 from datetime import timedelta
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,6 +102,10 @@ class Lakehouse:
         seconds = self.period // timedelta(seconds=1)
         return self.bucketed(name, keys, F.unix_seconds(time), seconds, deletes=deletes)
 
+    def by_hash(self, name: str, keys: Sequence[str], columns: Sequence[str], buckets: int = 8) -> BucketedTable:
+        """Open a :meth:`bucketed` table that doesn't grow with time, spread by a hash of ``columns``."""
+        return self.bucketed(name, keys, F.hash(*columns) + 2**31, ceil(2**32 / buckets))
+
     def create_view(self, name: str, query: str) -> DataFrame:
         """Define or redefine a view and return its rows."""
         self.create_namespace_of(name)

@@ -198,11 +198,11 @@ class Table:
         return folder
 
     def _is_listed(self) -> bool:
-        """Whether the catalog has the table. An outdated entry is dropped, and another lakehouse's refused."""
+        """Whether the catalog has the table or view. An outdated entry is dropped, and a foreign one refused."""
         if not self.spark.catalog.tableExists(self.full_name):
             return False
-        location = self._description()["Location"]
-        if self.folder.is_at(location):
+        location = self._description().get("Location")
+        if not location or self.folder.is_at(location):
             return True
         if not any(self._folder_ending(suffix).is_at(location) for suffix in ("", _SECOND_FOLDER)):
             raise ValueError(f"{self.full_name} is stored at {location}; choose another prefix.")

@@ -35,8 +35,7 @@ def stream_question_summary(
     responses = events.decode_responses(
         topics.responses.stream(spark), only=[*marts.QUESTION, "answer_numeric"]
     )
-    hashes_per_bucket = 2**32 // state_partitions
-    table = lake.bucketed(LIVE_QUESTION_SUMMARY, marts.QUESTION, F.hash(*marts.QUESTION), hashes_per_bucket)
+    table = lake.by_hash(LIVE_QUESTION_SUMMARY, marts.QUESTION, marts.QUESTION, state_partitions)
     summary, state = marts.question_summary(responses), {"spark.sql.shuffle.partitions": str(state_partitions)}
     run_batches(lake, LIVE_QUESTION_SUMMARY, summary, lambda rows, _: table.upsert(rows), interval, state)
     return table.read()
