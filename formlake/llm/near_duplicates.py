@@ -106,24 +106,25 @@ def _sketch(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return docs.mapInArrow(sketch, "doc_id long, n_shingles long, fingerprint binary, bands array<long>")
 
 
+def _least_holders(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """Each value of ``key`` that several documents share, with the least of these as ``name``.
+
+    It is written out, because Spark splits a hot key in a join with a table but not with an aggregate.
+    """
+    holders = rows.groupBy(key).agg(F.min("doc_id").alias(name), F.count("*").alias("holders"))
+    return broadcast_if_small(materialize(holders.where("holders > 1").drop("holders")))
+
+
 def _equal_sets(sketches: DataFrame) -> DataFrame:
     """The documents that have the same set as one with a smaller id, their ``original``."""
-    originals = (
-        sketches.groupBy("fingerprint")
-        .agg(F.min("doc_id").alias("original"), F.count("*").alias("holders"))
-        .where("holders > 1")
-    )
+    originals = _least_holders(sketches, "fingerprint", "original")
     return sketches.join(originals, "fingerprint").where("doc_id != original").select("doc_id", "original")
 
 
 def _candidate_groups(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     """The members of each ``group``, which is named after the least document of its buckets."""
     entries = sketches.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
-    buckets = (
-        entries.groupBy("bucket")
-        .agg(F.min("doc_id").alias("group"), F.count("*").alias("holders"))
-        .where("holders > 1")
-    )
+    buckets = _least_holders(entries, "bucket", "group")
     least_weight = similarity.block_shingles // similarity.block_documents
     return (
         entries.join(buckets, "bucket")
