@@ -1,7 +1,6 @@
 """The star schema: conformed facts, dimensions, and the separation of personal data."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from formlake.bodies import TEMPLATE_BODY
 from formlake.operators import conform, dimensions, intake, linking, privacy, requests

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from formlake.operators import point_rules, reassessment, reliability, scoring, scoring_rules
+from formlake.operators import point_rules, reassessment, reliability, scoring, weighted_scores
 from formlake.sources.datasets import Source, read_answers, read_table
 from formlake.sources.lakehouse import Lakehouse
 
@@ -56,7 +56,7 @@ def weighted_template_scores(
     lake = lake or Lakehouse.scratch(spark)
     if templates is None:
         templates = read_table(spark, source, "templates")
-    scores = scoring_rules.rule_scores(templates, *read_answers(spark, source))
+    scores = weighted_scores.rule_scores(templates, *read_answers(spark, source))
     events = lake.table(RULE_SCORING_EVENTS)
     return events.append_new(scores, ["submission_id", "rules_version"]).read()
 

@@ -14,7 +14,7 @@ from formlake.session import cached, run_together
 from formlake.sources.audit import report_finding
 from formlake.sources.datasets import Source, read_table
 from formlake.sources.lakehouse import Lakehouse
-from formlake.sources.tables import INITIAL_LOAD, LOAD_ID
+from formlake.sources.tables import INITIAL_LOAD, LOAD_ID, Table
 from formlake.sources.topics import Topics
 from formlake.streaming.runner import run_batches
 
@@ -151,27 +151,40 @@ def stream_dim_respondent(
         new_pairs = counted.first_seen(timed.select(*RESPONDENT_SUBMISSION).distinct(), load_id)
         return increments.respondent_activity(timed, new_pairs).withColumn(LOAD_ID, F.lit(load_id))
 
+    def define_view() -> None:
+        current = _current_activity(totals, changes)
+        lake.create_view(LIVE_DIM_RESPONDENT, increments.respondent_dimension_query(f"({current})"))
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             changes.append_load(activity(batch, batch_id), batch_id)
         if batch_id > 0 and batch_id % batches_per_compaction == 0:
-            totals.replace(spark.sql(current))
+            totals.replace(spark.sql(_current_activity(totals, changes)))
+            define_view()
 
     if not totals.exists():
         history = usable_events(read_table(spark, source, "submission_facts"), RESPONDENT_SUBMISSION)
         totals.create_if_absent(activity(history, INITIAL_LOAD))
     changes.create_if_absent(totals.read().limit(0))
-    current = f"""
+    define_view()
+    submissions = events.decode_submissions(
+        topics.submissions.stream(spark), only=[*RESPONDENT_SUBMISSION, "event_time", "channel"]
+    )
+    run_batches(lake, LIVE_DIM_RESPONDENT, usable_events(submissions, RESPONDENT_SUBMISSION), upsert, interval)
+    return spark.table(lake.full_name(LIVE_DIM_RESPONDENT))
+
+
+def _current_activity(totals: Table, changes: Table) -> str:
+    """SQL that adds to the totals the changes which they haven't absorbed.
+
+    The literal bound spares listing older partitions. The subquery keeps it right across a compaction.
+    """
+    absorbed = f"SELECT nvl(max({LOAD_ID}), {INITIAL_LOAD}) FROM {totals.full_name}"
+    return f"""
         SELECT respondent_id, {", ".join(increments.RESPONDENT_MEASURES)}, max({LOAD_ID}) AS {LOAD_ID}
         FROM (
             TABLE {totals.full_name}
             UNION ALL
             SELECT * FROM {changes.full_name}
-            WHERE {LOAD_ID} > (SELECT nvl(max({LOAD_ID}), {INITIAL_LOAD}) FROM {totals.full_name}))
+            WHERE {LOAD_ID} > {totals.spark.sql(absorbed).first()[0]} AND {LOAD_ID} > ({absorbed}))
         GROUP BY respondent_id"""
-    lake.create_view(LIVE_DIM_RESPONDENT, increments.respondent_dimension_query(f"({current})"))
-    submissions = events.decode_submissions(
-        topics.submissions.stream(spark), only=[*RESPONDENT_SUBMISSION, "event_time", "channel"]
-    )
-    run_batches(lake, LIVE_DIM_RESPONDENT, usable_events(submissions, RESPONDENT_SUBMISSION), upsert, interval)
-    return spark.table(lake.full_name(LIVE_DIM_RESPONDENT))

@@ -115,7 +115,8 @@ def test_feature_vectors_and_their_layout(spark, data, lake):
             )
             for each in data["submissions"]
         ],
-        "submission_id string, template_id string, respondent_id string, submitted_at timestamp, features array<double>",
+        """submission_id string, template_id string, respondent_id string, submitted_at timestamp,
+        features array<double>""",
     )
     assert_rows(
         lake.table(features.ANSWER_FEATURE_LAYOUT).read(),
@@ -135,7 +136,8 @@ def is_applicable(rule):
 
 def times_earned(rule, answer):
     bounds = present([rule.low, answer.answer_numeric, rule.high])
-    in_bounds, choices = answer.answer_numeric is not None and bounds == sorted(bounds), set(present(rule.choices or ()))
+    in_bounds = answer.answer_numeric is not None and bounds == sorted(bounds)
+    choices = set(present(rule.choices or ()))
     if rule.kind == "scale":
         return answer.answer_numeric if in_bounds else None
     return {
@@ -183,8 +185,9 @@ def test_audit_trail(spark, data, lake):
     for entries in grouped(sorted(copies, key=lambda entry: nulls_lowest(*entry)), lambda entry: entry[0]).values():
         for number, entry in enumerate(entries, 1):
             key, time, rank, question, *values = entry
-            state = "absent" if (key, question) not in store else "same" if store[key, question] == values else "differs"
-            expected.append((key, number, time, trail.ACTIONS[rank], *entry[3:], copies[entry], state if rank > 1 else None))
+            stored = store.get((key, question))
+            state = None if rank < 2 else "same" if stored == values else "differs" if stored else "absent"
+            expected.append((key, number, time, trail.ACTIONS[rank], *entry[3:], copies[entry], state))
     assert_rows(
         quality.submission_audit_trail(spark, data.path, lake=lake),
         expected,

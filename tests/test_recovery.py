@@ -27,7 +27,8 @@ def request(number):
 
 
 def published_keys(lake):
-    return sorted(json.loads(m.message_value)["question_key"] for m in rows_of(lake.topics().responses.read(lake.spark)))
+    messages = rows_of(lake.topics().responses.read(lake.spark))
+    return sorted(json.loads(each.message_value)["question_key"] for each in messages)
 
 
 @pytest.mark.parametrize(
@@ -127,7 +128,8 @@ def test_a_stale_and_damaged_silver_is_rebuilt_without_the_topic_and_then_contin
     for _ in range(2):
         assert flows.rebuild_silver_from_bronze(spark, "/no/topics", lake=reopened(lake), offline=True).count() == 20
     dataset.add("response_messages", messages[20:30])
-    assert_rows(ingest.ingest_silver_responses(spark, dataset.path, lake=reopened(lake)), rules.response_events(dataset))
+    silver = ingest.ingest_silver_responses(spark, dataset.path, lake=reopened(lake))
+    assert_rows(silver, rules.response_events(dataset))
 
 
 def test_a_failed_rebuild_leaves_silver_as_it_was(spark, awkward, lake, tmp_path, monkeypatch):
@@ -142,7 +144,8 @@ def test_a_failed_rebuild_leaves_silver_as_it_was(spark, awkward, lake, tmp_path
     forget_last_commits(lake)
     with pytest.raises(RuntimeError, match="Resume it first"):
         ingest.rebuild_silver(lake, "responses")
-    assert_rows(ingest.ingest_silver_responses(spark, dataset.path, lake=reopened(lake)), rules.response_events(dataset))
+    silver = ingest.ingest_silver_responses(spark, dataset.path, lake=reopened(lake))
+    assert_rows(silver, rules.response_events(dataset))
 
 
 def test_the_mart_is_published_only_within_the_tolerance(spark, lake, tmp_path):
@@ -150,7 +153,8 @@ def test_the_mart_is_published_only_within_the_tolerance(spark, lake, tmp_path):
         return table_of("question_key", *zip(keys), template_id="t", respondent_id="r", answer_numeric=2)
 
     def publish(percent, blocking="not_null:question_key"):
-        return releases.publish_tested_mart(spark, dataset.path, lake=lake, blocking=[blocking], tolerated_percent=percent)
+        gate = {"blocking": [blocking], "tolerated_percent": percent}
+        return releases.publish_tested_mart(spark, dataset.path, lake=lake, **gate)
 
     dataset = DataFolder.create(tmp_path, response_facts=answers("a", "a", "a", None))
     assert_rows(publish(24.9), [])

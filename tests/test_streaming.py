@@ -109,7 +109,10 @@ def question_summary(data):
     unique_respondents bigint""",
 )
 def refreshed_overview(data):
-    silver = data["response_facts"] + rules.response_events(data)
+    return exact_overview(data["response_facts"] + rules.response_events(data))
+
+
+def exact_overview(silver):
     for key, events in grouped(silver, "template_id question_key").items():
         respondents = set(present(each.respondent_id for each in events))
         yield (*key, len(events), mean(each.answer_numeric for each in events), len(respondents))

@@ -110,10 +110,8 @@ def test_a_form_that_ends_on_an_unknown_key_stops_at_no_question(run):
 
 
 def test_limits_count_code_points_and_let_empty_text_pass(run):
-    facts = table_of(
-        "submission_id channel", ("fits", "😀" * 50), ("long", " " * 51), (None, ""), (None, ""),
-        template_id="t" * 26, respondent_id="",
-    )
+    channels = [("fits", "😀" * 50), ("long", " " * 51), (None, ""), (None, "")]
+    facts = table_of("submission_id channel", *channels, template_id="t" * 26, respondent_id="")
     assert_rows(
         run("check_storage_limits", submission_facts=facts),
         [
@@ -124,7 +122,8 @@ def test_limits_count_code_points_and_let_empty_text_pass(run):
 
 
 def test_cohorts_count_calendar_months_and_skip_idle_ones(run):
-    submissions = visits("a", "2024-12-31T23:59:59", "2025-01-01", "2025-01-02", "2025-03-01") + visits("", "2024-12-01")
+    submissions = visits("a", "2024-12-31T23:59:59", "2025-01-01", "2025-01-02", "2025-03-01")
+    submissions += visits("", "2024-12-01")
     december = date(2024, 12, 1)
     assert_rows(
         run("cohort_adoption", submissions=submissions),
