@@ -60,7 +60,8 @@ def with_topic_and_tokens(docs: DataFrame, keywords: Mapping[str, Sequence[str]]
     A tie goes to the topic that sorts first. A text without keywords, or a null one, is "general".
     Earlier columns of these two names are replaced.
     """
-    rows = docs.drop("topic", "n_tokens").select(F.struct("*").alias("row"), plain_words(text_or_empty()).alias("words"))
+    docs = docs.drop("topic", "n_tokens")
+    rows = docs.select(F.struct("*").alias("row"), plain_words(text_or_empty()).alias("words"))
     found = F.array_intersect("words", F.lit(sorted(set(chain(*keywords.values())))))
     rows = rows.select("row", F.size("words").cast("long").alias("n_tokens"), found.alias("found"))
     votes = (

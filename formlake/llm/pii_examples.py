@@ -19,7 +19,13 @@ from formlake.llm.pii_candidates import CUE_WORDS, KINDS, OTHER_CUES, passes_luh
 PERSONAL_FORMATS = {
     "email": ("W@W.T", "W.W##@W#.W.T", "Wé@W.T", "W [at] W [dot] T", "W(at)W.T", "W.W at W dot T", "W @ W.T"),
     "ip": ("O.O.O.O", "O.O.O.O", "H:H:H:H:H:H:H:H", "2001:H::H:H", "2a0#:H:H::H"),
-    "card": ("4###############", "4### #### #### ####", "5###-####-####-####", "3### ###### #####", "5###.####.####.####"),
+    "card": (
+        "4###############",
+        "4### #### #### ####",
+        "5###-####-####-####",
+        "3### ###### #####",
+        "5###.####.####.####",
+    ),
     "phone": (
         "+1 (N##) N##-####",
         "+N# ## #### ####",
@@ -74,7 +80,8 @@ def _example(random: Random, vocabulary: list[str], is_personal: bool) -> dict:
         before.append(_fill(random, random.choice(("#", "20##"))))
     opening = "".join(f"{word} " for word in before)
     spans = [{"kind": kind, "start": len(opening), "end": len(opening) + len(value)}] * is_personal
-    return {"text": opening + value + random.choice((" ", " ", " ", ", ", ". ", "\n")) + " ".join(after), "spans": spans}
+    closing = random.choice((" ", " ", " ", ", ", ". ", "\n")) + " ".join(after)
+    return {"text": opening + value + closing, "spans": spans}
 
 
 def _personal(random: Random, kind: str) -> tuple[str, str | None]:

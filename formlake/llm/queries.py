@@ -168,7 +168,8 @@ def _span_report(base: Column, every: Column, kinds: list[str]) -> list[Column]:
     """The number of base spans of each kind, their digest, and all spans as ``kind:start:end,...``."""
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+        spelt = F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"]))
+        return F.array_join(spelt, ",")
 
     def count(kind: str) -> Column:
         return F.size(F.filter(base, lambda one: one["kind"] == kind)).cast("long").alias(f"n_{kind}")

@@ -39,7 +39,8 @@ def test_matches_equal_brute_force(spark, monkeypatch, threshold, max_broadcast_
     passages = [*items, *(edited(item, 1, seed) for item in items for seed in range(3))]
     passages += [" ".join(item.split()[cut:]) for item in items for cut in (1, 2, 3, 7)]
     texts = [f"{prose(number, 30)} {passage} {prose(-number - 0.1, 30)}" for number, passage in enumerate(passages)]
-    texts += [f"{prose('long', 60_000)}\n{items[4].upper().replace(' ', ',  ')}!", " ".join(items * 2), PREAMBLE, "", None]
+    texts += [f"{prose('long', 60_000)}\n{items[4].upper().replace(' ', ',  ')}!"]
+    texts += [" ".join(items * 2), PREAMBLE, "", None]
     texts = list(enumerate(texts))
 
     benchmark = with_clashes(spark.createDataFrame(ITEMS, "item_id long, text string").checkpoint())

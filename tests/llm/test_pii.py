@@ -36,7 +36,9 @@ def detector(spark):
 
 
 @settings(max_examples=1000, database=None, deadline=None)
-@given(st.lists(st.sampled_from([*"a_@.+ -()é07", "a@b.c", "1.2", ".255", ".0256", "+1 ", "4111 ", "1111"]), max_size=25))
+@given(
+    st.lists(st.sampled_from([*"a_@.+ -()é07", "a@b.c", "1.2", ".255", ".0256", "+1 ", "4111 ", "1111"]), max_size=25)
+)
 def test_strict_spans_equal_the_plain_patterns(pieces):
     text = "".join(pieces)
     assert strict_spans(text) == [

@@ -14,7 +14,9 @@ from formlake.llm.warc import Compression, read_warc, write_warc
 from tests.llm.corpora import by_key, prose, with_clashes
 
 SCHEMA = "page_id long, url string, html string"
-SITE = [(key, f"https://example.org/{key}", f"<html>{prose('menu', 80)}<p>{prose(key, 30)}</html>") for key in range(200)]
+SITE = [
+    (key, f"https://example.org/{key}", f"<html>{prose('menu', 80)}<p>{prose(key, 30)}</html>") for key in range(200)
+]
 ODD = [
     (300, None, None),
     (301, "", ""),
