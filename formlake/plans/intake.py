@@ -5,8 +5,8 @@ write adds only the keys that it lacks, so running a job again completes whateve
 A request in quarantine stays there, even if the template that it lacked is added later.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,19 +96,21 @@ def intake_templates(
 
 def store_and_publish(log: DataFrame, source: Source, lake: Lakehouse, topics: Topics) -> None:
     """Store a log's accepted submission requests with their responses, then publish their events."""
-    spark = lake.spark
-    with _accepted_submissions(log, source, lake) as accepted:
+
+    def accept(accepted: DataFrame) -> None:
         run_together(
-            spark,
+            lake.spark,
             lambda: _submissions(lake).append_new(intake.submission_rows(accepted)),
-            lambda: _responses(lake).append_new(intake.response_rows(accepted)),
+            lambda: _store_responses(lake, accepted),
         )
         run_together(
-            spark,
+            lake.spark,
             lambda: _publish_submissions(lake, topics, accepted),
             lambda: _publish_responses(lake, topics, accepted),
         )
 
+    _take_in(log, source, lake, accept)
+
 
 def intake_submissions(
     spark: SparkSession,
@@ -150,8 +152,7 @@ def intake_responses(
 ) -> DataFrame:
     """Store one response per answer of the accepted submission requests."""
     lake = lake or Lakehouse.scratch(spark)
-    with _accepted_submissions(read_table(spark, source, "api_requests"), source, lake) as accepted:
-        _responses(lake).append_new(intake.response_rows(accepted))
+    _take_in(read_table(spark, source, "api_requests"), source, lake, partial(_store_responses, lake))
     return _responses(lake).read()
 
 
@@ -165,8 +166,7 @@ def publish_submission_events(
     """Publish one event per accepted submission request, and read the messages back."""
     lake = lake or Lakehouse.scratch(spark)
     topics = topics or lake.topics()
-    with _accepted_submissions(read_table(spark, source, "api_requests"), source, lake) as accepted:
-        _publish_submissions(lake, topics, accepted)
+    _take_in(read_table(spark, source, "api_requests"), source, lake, partial(_publish_submissions, lake, topics))
     return events.decode_submissions(
         _read_back(spark, source, topics.submissions),
         only=["event_type", "event_time", "template_id", "respondent_id", "channel", "answer_count"],
@@ -184,8 +184,7 @@ def publish_response_events(
     """Publish one event per answer of the accepted submission requests, and read them back."""
     lake = lake or Lakehouse.scratch(spark)
     topics = topics or lake.topics()
-    with _accepted_submissions(read_table(spark, source, "api_requests"), source, lake) as accepted:
-        _publish_responses(lake, topics, accepted)
+    _take_in(read_table(spark, source, "api_requests"), source, lake, partial(_publish_responses, lake, topics))
     values = ["event_type", "event_time", "template_id", "respondent_id", "answer_text", "answer_numeric"]
     decoded = events.decode_responses(
         _read_back(spark, source, topics.responses),
@@ -196,19 +195,21 @@ def publish_response_events(
     return decoded.select("request_id", "question_key", "message_key", "payload", *values, json_kind)
 
 
-@contextmanager
-def _accepted_submissions(log: DataFrame, source: Source, lake: Lakehouse) -> Iterator[DataFrame]:
-    """Decide the requests that aren't in quarantine, and lend out the accepted ones.
+def _take_in(log: DataFrame, source: Source, lake: Lakehouse, accept: Callable[[DataFrame], None]) -> None:
+    """Decide the submission requests that aren't in quarantine, and hand the accepted to ``accept``.
 
-    The rejected ones are quarantined afterwards, but for those that an earlier run has stored.
+    The rejected are quarantined meanwhile, but for those that an earlier run has stored.
     """
     quarantine, templates = _quarantine(lake), read_table(log.sparkSession, source, "templates")
     decided = requests.decide(quarantine.lacking(log), SUBMISSION_BODY, templates)
     with cached(_without_accepted_bodies(decided)) as decided:
         keyed = _rejected(decided).withColumn("submission_id", intake.submission_key())
         never_stored = _submissions(lake).lacking(keyed)
-        yield intake.accepted_submissions(decided)
-        quarantine.append_new(never_stored.drop("submission_id"))
+        run_together(
+            lake.spark,
+            lambda: accept(intake.accepted_submissions(decided)),
+            lambda: quarantine.append_new(never_stored.drop("submission_id")),
+        )
 
 
 def _without_accepted_bodies(decided: DataFrame) -> DataFrame:
@@ -232,6 +233,10 @@ def _responses(lake: Lakehouse) -> BucketedTable:
     return lake.by_period(names.RESPONSES, ["response_id"], ulid_time("response_id"))
 
 
+def _store_responses(lake: Lakehouse, accepted: DataFrame) -> None:
+    _responses(lake).append_new(intake.response_rows(accepted))
+
+
 def _publish_submissions(lake: Lakehouse, topics: Topics, accepted: DataFrame) -> None:
     publish_once(lake, topics.submissions, accepted, events.encode_submissions)
 

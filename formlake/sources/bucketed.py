@@ -69,8 +69,13 @@ class BucketedTable:
         return self._read_within(self._reach_of(rows))
 
     def lacking(self, rows: DataFrame) -> DataFrame:
-        """Those of ``rows`` whose keys the table doesn't hold."""
-        return without_keys(rows, self.read_near(rows), self.keys) if self.exists() else rows
+        """Those of ``rows`` whose keys the table doesn't hold.
+
+        Mostly nothing is stored near them. They then need no join, and a cache of them outlives the next write.
+        """
+        if not self.exists() or (near := self.read_near(rows)).isEmpty():
+            return rows
+        return without_keys(rows, near, self.keys)
 
     def create_if_absent(self, rows: DataFrame) -> None:
         """Give the table its first content, unless it exists."""
