@@ -1,7 +1,7 @@
 """NumPy and Arrow helpers for the work inside tasks."""
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -70,6 +70,15 @@ def text_slices(batches: Iterable[pa.RecordBatch], size: int = 1 << 20) -> Itera
             yield batch[rows]
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """One batch for each stretch of rows with an equal ``key``, which isn't null, wherever batches end."""
+    pieces = (
+        batch[rows] for batch in batches for rows in equal_stretches(batch[key].dictionary_encode().indices.to_numpy())
+    )
+    for _, (first, *others) in groupby(pieces, lambda piece: piece[key][0].as_py()):
+        yield pa.concat_batches([first, *others]) if others else first
+
+
 def list_array(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     """Deal values out to lists of the given lengths."""
     return pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), values)

@@ -7,6 +7,10 @@ longer signatures share enough pivots, and candidates are verified by their cosi
 Pivots are drawn from the data, so a large group of copies has one in its midst. The vectors within
 half the linking angle of a pivot, its *core*, are all linked by the triangle inequality. They are
 counted rather than compared, which keeps the work on such a group linear.
+
+A list holds *codes* of one byte per component, each with a bound on what its rounding does to a
+cosine. They settle nearly every candidate for certain. Only the vectors of pairs within that bound
+of the threshold are fetched whole, so the links are those that double precision gives.
 """
 
 from collections.abc import Iterator
@@ -18,10 +22,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formlake.llm.arrays import list_array
-from formlake.llm.frames import bounded_sample, one_row_per_id
+from formlake.llm.arrays import list_array, whole_groups
+from formlake.llm.frames import bounded_sample, broadcast_if_small, one_row_per_id
 from formlake.llm.pivots import (
     as_matrix,
+    byte_codes,
     cosines,
     directions,
     nearest_pivots,
@@ -35,6 +40,8 @@ from formlake.session import materialize
 
 # Keeps rounding from putting a vector into a core that it lies just outside of.
 CORE_MARGIN = 1e-9
+SEAT = "tile", "block", "vec_id"
+FINDINGS = "n_links long, least long, in_doubt boolean"
 
 
 @dataclass(frozen=True)
@@ -92,7 +99,7 @@ def _choose_pivots(vectors: DataFrame, threshold: float, index: PivotIndex) -> n
 
 
 def _describe(vectors: DataFrame, pivots: np.ndarray, threshold: float, index: PivotIndex) -> DataFrame:
-    """The usable vectors with their ``signature``, and as ``clique`` the core that they lie in."""
+    """The usable vectors with ``signature``, ``code`` and its ``error``, and as ``clique`` their core."""
     shared = vectors.sparkSession.sparkContext.broadcast(pivots)
     (count, width), core_cosine = pivots.shape, sqrt((1 + threshold) / 2) + CORE_MARGIN
     depth = min(index.depth, count)
@@ -101,13 +108,17 @@ def _describe(vectors: DataFrame, pivots: np.ndarray, threshold: float, index: P
         for batch in (whole[rows] for whole in batches for rows in slabs(len(whole), max(count, width))):
             usable, units = directions(batch["embedding"], width)
             signatures, closest = nearest_pivots(units, shared.value, depth)
+            codes, errors = byte_codes(batch["embedding"].take(usable))
             yield (
                 batch.take(usable)
                 .append_column("signature", list_array(signatures.ravel(), np.full(len(usable), depth)))
                 .append_column("clique", pa.array(signatures[:, 0], mask=closest < core_cosine))
+                .append_column("code", codes)
+                .append_column("error", pa.array(errors))
             )
 
-    described = vectors.mapInArrow(describe, f"{vectors.schema.toDDL()}, signature array<int>, clique int")
+    added = "signature array<int>, clique int, code array<tinyint>, error double"
+    described = vectors.mapInArrow(describe, f"{vectors.schema.toDDL()}, {added}")
     return described.withColumn("space", F.struct("label", F.size("embedding").alias("width"))).drop("label")
 
 
@@ -127,33 +138,70 @@ def _listed_links(described: DataFrame, threshold: float, index: PivotIndex) ->
     postings = (
         described.withColumn("pivot", F.explode(F.slice("signature", 1, index.listed)))
         .withColumns({"group": F.struct("space", "pivot"), "weight": F.lit(1)})
-        .drop("space")
+        .drop("space", "pivot", "embedding")
     )
+    by_codes = materialize(_search(deal_tiles(postings, "vec_id", index.block_vectors), threshold, index))
+    in_doubt = broadcast_if_small(by_codes.where("in_doubt").select(*SEAT))
+    by_vectors = _search(described.drop("space").join(in_doubt, "vec_id"), threshold, index)
+    return by_codes.union(by_vectors).where("n_links > 0").select("vec_id", "n_links", "least")
 
-    def search(tile: pa.Table) -> pa.Table:
-        return _search_tile(tile.sort_by("vec_id").combine_chunks().to_batches()[0], threshold, index)
 
-    tiles = deal_tiles(postings, "vec_id", index.block_vectors).groupBy("tile")
-    return tiles.applyInArrow(search, "vec_id long, n_links long, least long")
+def _search(seats: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
+    """Stream the tiles through ``_search_tile``. Most are small, so many share an Arrow batch."""
 
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in whole_groups(batches, "name"):
+            yield from _search_tile(tile, threshold, index)
 
-def _search_tile(rows: pa.RecordBatch, threshold: float, index: PivotIndex) -> pa.Table:
-    tile, blocks = rows["tile"][0].as_py(), rows["block"].to_numpy()
-    left, right = np.flatnonzero(blocks == tile["low"]), np.flatnonzero(blocks == tile["high"])
-    signatures, cores = as_matrix(rows["signature"]), rows["clique"].fill_null(-1).to_numpy()
+    return (
+        seats.repartition("tile")
+        .withColumn("name", F.col("tile").cast("string"))
+        .sortWithinPartitions(F.xxhash64("name"), "name", "vec_id")
+        .mapInArrow(search, f"{seats.select(*SEAT).schema.toNullable().toDDL()}, {FINDINGS}")
+    )
 
-    candidates = shared_pivots(signatures[left], signatures[right]) >= min(index.min_shared, signatures.shape[1])
-    # A pair may meet in several lists. It counts in that of its lowest pivot, and not within a core.
-    listed = signatures[:, : index.listed]
-    candidates &= shared_pivots(listed[left], listed[right], below=tile["group"]["pivot"]) == 0
-    candidates &= np.not_equal.outer(cores[left], cores[right]) | (cores[right] < 0)
-    if tile["low"] == tile["high"]:
-        candidates = np.triu(candidates, 1)
 
+def _search_tile(rows: pa.RecordBatch, threshold: float, index: PivotIndex) -> Iterator[pa.RecordBatch]:
+    """Link the candidates that the codes prove, and mark the rows of those that they leave ``in_doubt``.
+
+    Rows that come with their ``embedding`` are here a second time, and link only the pairs in doubt.
+    Codes multiply without rounding, so both visits agree on which those are.
+    """
+    left, right, candidates = _candidates(rows, index)
+    if not len(left):
+        return
+    codes, errors = as_matrix(rows["code"]), rows["error"].to_numpy()
+    lead, bound = cosines(codes[left], codes[right]) - threshold, np.add.outer(errors[left], errors[right])
+    candidates &= lead >= -bound
+    if not candidates.any():
+        return
+    # A pair may meet in several lists. It counts in that of its lowest pivot.
+    listed, pivot = as_matrix(rows["signature"])[:, : index.listed], rows["tile"][0]["group"]["pivot"].as_py()
+    candidates &= shared_pivots(listed[left], listed[right], below=pivot) == 0
+    linked, doubted = candidates & (lead > bound), candidates & (lead <= bound)
+    if "embedding" in rows.column_names:
+        vectors = as_matrix(rows["embedding"])
+        linked = doubted & (cosines(vectors[left], vectors[right]) >= threshold)
+
+    in_doubt, pairs = np.zeros(len(rows), bool), np.nonzero(linked)
+    in_doubt[left[doubted.any(axis=1)]] = in_doubt[right[doubted.any(axis=0)]] = True
+    left, right = left[pairs[0]], right[pairs[1]]
+    n_links = np.bincount(np.concatenate([left, right]), minlength=len(rows))
+    if (reported := in_doubt | (n_links > 0)).any():
+        least = rows["vec_id"].take(least_reachable(len(rows), left, right))
+        findings = {"n_links": n_links, "least": least, "in_doubt": in_doubt}
+        yield pa.record_batch({name: rows[name] for name in SEAT} | findings).filter(reported)
+
+
+def _candidates(rows: pa.RecordBatch, index: PivotIndex) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows of a tile's two blocks, and a matrix of those pairs that share enough pivots but no core."""
+    low, high, blocks = rows["tile"][0]["low"].as_py(), rows["tile"][0]["high"].as_py(), rows["block"].to_numpy()
+    left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
+    signatures, cores = as_matrix(rows["signature"]), rows["clique"].to_numpy(zero_copy_only=False)
+    candidates = shared_pivots(signatures[left], signatures[right]) >= min(index.min_shared, signatures.shape[1])
+    # No core is NaN here, which differs from itself.
+    candidates &= np.not_equal.outer(cores[left], cores[right])
+    if low == high:
+        candidates &= np.less.outer(left, right)
     in_left, in_right = candidates.any(axis=1), candidates.any(axis=0)
-    left, right, vectors = left[in_left], right[in_right], as_matrix(rows["embedding"])
-    pairs = np.nonzero(candidates[in_left][:, in_right] & (cosines(vectors[left], vectors[right]) >= threshold))
-    left, right, ids = left[pairs[0]], right[pairs[1]], rows["vec_id"].to_numpy()
-    n_links = np.bincount(np.concatenate([left, right]), minlength=len(ids))
-    least = ids[least_reachable(len(ids), left, right)]
-    return pa.table({"vec_id": ids, "n_links": n_links, "least": least}).filter(n_links > 0)
+    return left[in_left], right[in_right], candidates[in_left][:, in_right]

@@ -8,7 +8,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
+from formlake.llm.arrays import list_array, offsets_of
+
 MATRIX_CELLS = 1 << 21
+# Widens the error of a code by far more than double precision can lose.
+ROUNDING_MARGIN = 1e-9
 
 
 def as_matrix(lists: pa.Array) -> np.ndarray:
@@ -46,6 +50,24 @@ def directions(lists: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(usable), units[usable]
 
 
+def byte_codes(lists: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
+    """Finite vectors other than zero rounded to a byte per component, and how far each direction moved.
+
+    The cosine of two codes differs from that of their vectors by at most the sum of those distances.
+    """
+    lengths = lists.value_lengths().to_numpy()
+    starts = offsets_of(lengths)[:-1]
+
+    def norms(values: np.ndarray) -> np.ndarray:
+        return np.sqrt(np.add.reduceat(values**2, starts))
+
+    values = lists.flatten().to_numpy().astype(np.float64)
+    values /= np.repeat(np.maximum.reduceat(np.abs(values), starts), lengths)
+    codes = np.rint(127 * values)
+    moved = values / np.repeat(norms(values), lengths) - codes / np.repeat(norms(codes), lengths)
+    return list_array(codes.astype(np.int8), lengths), norms(moved) + ROUNDING_MARGIN
+
+
 def spread_pivots(sample: pa.Array, max_cosine: float) -> np.ndarray:
     """The sample's directions without those that are close to an earlier one.
 

@@ -1,9 +1,12 @@
 """Embedding groups against all cosines."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from formlake.llm.arrays import whole_groups
 from formlake.llm.embeddings import PivotIndex, embedding_duplicate_groups
+from formlake.llm.pivots import as_matrix, byte_codes, cosines
 from tests.llm.corpora import by_key, least_linked, with_clashes
 
 SCHEMA = "vec_id long, embedding array<double>, label int"
@@ -56,3 +59,27 @@ def test_odd_vectors_link_with_nothing(spark):
     rows += [(4, [1.0, 2.0], None), (5, [1.0, 2.0], None), (6, [1.0, 2.0], 2), (None, [1.0, 2.0], 1)]
     alone = {key: (0, key, True) for key in (4, 5, 6, *range(10, 23))}
     assert groups(spark, rows) == {1: (2, 1, True), 2: (2, 1, False), 3: (2, 1, False), **alone}
+
+
+def test_a_crowd_around_the_threshold_counts_each_link_once(spark):
+    random = np.random.default_rng(2)
+    vectors = turned(random, random.normal(size=(1, 32)).repeat(200, 0), 0.93**0.5)
+    linked = vectors @ vectors.T >= 0.93
+    assert 0.3 < linked.mean() < 0.7
+    every_list = PivotIndex(max_pivots=3, block_vectors=50)
+    found = groups(spark, [(key, vector, 0) for key, vector in enumerate(vectors.tolist())], index=every_list)
+    assert [found[key][0] for key in range(200)] == (linked.sum(axis=1) - 1).tolist()
+
+
+@pytest.mark.parametrize("width", [1, 2, 64, 1000])
+def test_codes_bound_the_error_of_every_cosine(width):
+    random = np.random.default_rng(width)
+    vectors = random.standard_cauchy((200, width)) * 10.0 ** random.integers(-290, 290, (200, 1))
+    codes, errors = byte_codes(pa.array(vectors.tolist()))
+    missed = np.abs(cosines(as_matrix(codes), as_matrix(codes)) - cosines(vectors, vectors))
+    assert (missed <= np.add.outer(errors, errors)).all()
+
+
+def test_groups_are_whole_wherever_batches_end():
+    batches = [pa.record_batch({"key": pa.array(list(keys), pa.string())}) for keys in ("aab", "", "bb", "bcd")]
+    assert ["".join(group["key"].to_pylist()) for group in whole_groups(batches, "key")] == ["aa", "bbbb", "c", "d"]
