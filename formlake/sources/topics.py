@@ -70,7 +70,8 @@ class KafkaTopic:
     """A Kafka topic. Needs the ``spark-sql-kafka`` package on the class path.
 
     ``options`` go to the connector, and override its defaults here: security settings,
-    ``maxOffsetsPerTrigger`` and the like.
+    ``maxOffsetsPerTrigger`` and the like. ``minPartitions`` defaults to the cluster's cores, so that
+    all of them decode even a topic of few partitions, and without a shuffle.
     """
 
     brokers: str
@@ -84,11 +85,11 @@ class KafkaTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the topic retains now."""
-        return self._load(configure(spark).read)
+        return self._load(spark, configure(spark).read)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """All messages, from the earliest on, as they arrive."""
-        return self._load(configure(spark).readStream.option("maxOffsetsPerTrigger", MESSAGES_PER_BATCH))
+        return self._load(spark, configure(spark).readStream.option("maxOffsetsPerTrigger", MESSAGES_PER_BATCH))
 
     def publish(self, messages: DataFrame) -> None:
         """Send messages, at least once each."""
@@ -98,8 +99,10 @@ class KafkaTopic:
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.brokers, **self.options}
 
-    def _load(self, reader) -> DataFrame:
-        subscribed = reader.format(self.connector).options(subscribe=self.name, startingOffsets="earliest")
+    def _load(self, spark: SparkSession, reader) -> DataFrame:
+        subscribed = reader.format(self.connector).options(
+            subscribe=self.name, startingOffsets="earliest", minPartitions=spark.sparkContext.defaultParallelism
+        )
         records = subscribed.load(**self._connection())
         return records.selectExpr(
             "key AS message_key",

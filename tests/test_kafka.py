@@ -22,6 +22,10 @@ from tests.support.compare import assert_columns
 CONNECTION = {"kafka.bootstrap.servers": "made-up-host:1", "kafka.client.id": "tests"}
 
 
+def on_all_cores(spark):
+    return {"minpartitions": str(spark.sparkContext.defaultParallelism)}
+
+
 @pytest.fixture
 def topics(spark, monkeypatch, tmp_path):
     class Echo(DataSourceReader, DataSourceWriter):
@@ -77,7 +81,7 @@ def test_a_topic_is_read_from_its_earliest_offset(spark, topics):
     (message,) = messages.collect()
     assert (message.message_key, message.topic_partition, message.topic_offset) == (b"key", 3, 7)
     subscription = {"subscribe": names.RESPONSE_TOPIC, "startingoffsets": "earliest"}
-    assert json.loads(message.message_value) == CONNECTION | subscription
+    assert json.loads(message.message_value) == CONNECTION | subscription | on_all_cores(spark)
 
 
 def test_events_are_sent_under_their_submission(spark, topics, tmp_path):
@@ -94,7 +98,7 @@ def test_events_are_sent_under_their_submission(spark, topics, tmp_path):
 def test_the_command_line_streams_topics_in_bounded_batches(spark, topics, more, batch_size):
     command = "ingest_bronze_messages unused --brokers made-up-host:1 --kafka-option kafka.client.id tests"
     bronze = run_job(spark, build_parser().parse_args(command.split() + more))
-    asked = CONNECTION | {"startingoffsets": "earliest", "maxoffsetspertrigger": str(batch_size)}
+    asked = CONNECTION | on_all_cores(spark) | {"startingoffsets": "earliest", "maxoffsetspertrigger": str(batch_size)}
     assert {row.topic: json.loads(row.raw_payload) for row in bronze.collect()} == {
         "submissions": asked | {"subscribe": names.SUBMISSION_TOPIC},
         "responses": asked | {"subscribe": names.RESPONSE_TOPIC},
