@@ -23,6 +23,16 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.verifyCheckpointDirectoryEmptyOnStart": "false",
 }
 
+# For sessions that the library starts itself.
+START_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Noting the Python line behind every column expression takes several calls to the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams and iterative jobs repeat their plans; the default keeps only 100 compiled classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 MAX_CONCURRENT_ACTIONS = 8
 
 
@@ -38,9 +48,7 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Without ``master``, the choice is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName("formlake").config(
-        map={"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **(settings or {})}
-    )
+    builder = SparkSession.builder.appName("formlake").config(map={**START_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
     return configure(builder.getOrCreate())
