@@ -8,6 +8,9 @@ a window. See Deorowicz et al., "KMC 2: fast and resource-frugal k-mer counting"
 Hashes only route: what is removed is decided on the words themselves. Two things keep a common
 phrase from swamping its bucket. Equal runs are settled before they travel, and the windows of a
 bucket that a count shows to be crowded are spread by their own hash instead.
+
+The runs that a batch sends to one bucket are compressed together. A larger corpus has more buckets,
+and so smaller parcels; a shared dictionary keeps those from compressing much worse.
 """
 
 from collections.abc import Iterator
@@ -37,20 +40,23 @@ from formlake.llm.words import Words
 from formlake.session import materialize
 
 PACKED_TOGETHER = 4 << 20
+DICTIONARY_BYTES = 64 << 10
+DICTIONARY_TEXT_BYTES = 16 << 10
 PARCELS = "bucket long, doc_id array<long>, start array<int>, n_words array<int>, packed binary"
 SPAN_COLUMNS = ["doc_id", "start", "n_words"]
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 13, minimiser: int = 4, bucket_bytes: int = 8 << 20
+    docs: DataFrame, window: int = 13, minimiser: int = 4, bucket_bytes: int = 8 << 20, dictionary_texts: int = 1000
 ) -> DataFrame:
     """Cut out every ``window`` consecutive words that a document with a smaller id has too.
 
     Returns ``doc_id``, ``n_words``, ``n_removed``, the ``removed`` ranges of words (from 0, ``end``
     exclusive) and the ``text`` that is left, with the white space around each cut. Words are runs
     of anything but ASCII white space and compare exactly. Windows are judged on the input, and a
-    repeat within one document removes nothing. ``minimiser`` (in words) and ``bucket_bytes`` shape
-    the shuffle only; a task needs about fifteen times ``bucket_bytes`` of memory.
+    repeat within one document removes nothing. ``minimiser`` (in words), ``bucket_bytes`` and
+    ``dictionary_texts``, the number of short texts that compression is tuned on, shape the shuffle
+    only; a task needs about fifteen times ``bucket_bytes`` of memory.
 
     Texts of any length count whole; a null text is empty, and one shorter than a window stays.
     Rows that share an id are one document, the greatest of them, and rows without an id are left
@@ -60,13 +66,14 @@ def remove_repeated_passages(
         raise ValueError("The window, the minimiser and the bucket size must be positive.")
     docs = identified_texts(docs)
     router = _plan_buckets(docs, window, min(minimiser, window), bucket_bytes)
+    dictionary = _dictionary(docs, dictionary_texts)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, PACKED_TOGETHER):
-            yield from _parcels(batch, router)
+            yield from _parcels(batch, router, dictionary)
 
     def judge(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _repeated_spans(parcels, window)
+        yield from _repeated_spans(parcels, window, dictionary)
 
     spans = docs.mapInArrow(pack, PARCELS).groupBy("bucket")
     spans = materialize(spans.applyInArrow(judge, "doc_id long, start int, n_words int"))
@@ -133,7 +140,18 @@ def _plan_buckets(docs: DataFrame, window: int, minimiser: int, bucket_bytes: in
     return replace(router, crowded=crowded.select("bucket").toArrow()["bucket"].to_numpy())
 
 
-def _parcels(batch: pa.RecordBatch, router: _Router) -> Iterator[pa.RecordBatch]:
+def _dictionary(docs: DataFrame, count: int) -> bytes:
+    """A compression dictionary from whichever texts come first, which spares a scan of the corpus."""
+    sample = docs.where(F.octet_length("text").between(1, DICTIONARY_TEXT_BYTES)).select("text").take(count)
+    try:
+        trained = zstandard.train_dictionary(DICTIONARY_BYTES, [row.text.encode() for row in sample], level=1)
+    except zstandard.ZstdError:
+        # The trainer refuses too little text. Parcels are then compressed on their own.
+        return b""
+    return trained.as_bytes()
+
+
+def _parcels(batch: pa.RecordBatch, router: _Router, dictionary: bytes) -> Iterator[pa.RecordBatch]:
     """One row per bucket with its runs compressed, and one without words for the settled runs."""
     words = Words(batch["text"])
     first, n_words, bucket = router.runs(words)
@@ -151,7 +169,8 @@ def _parcels(batch: pa.RecordBatch, router: _Router) -> Iterator[pa.RecordBatch]
     )
     settled = _has_earlier_copy(_numbered(pa.array(strings, pa.binary())), runs["doc_id"].to_numpy())
     strings, bucket = np.array(strings, object)[~settled], bucket[~settled]
-    stretches, compressor = list(equal_stretches(bucket)), zstandard.ZstdCompressor(level=1)
+    stretches = list(equal_stretches(bucket))
+    compressor = zstandard.ZstdCompressor(1, zstandard.ZstdCompressionDict(dictionary), write_dict_id=False)
     packed = [compressor.compress(b"\n".join(strings[rows])) for rows in stretches]
     sizes = [rows.stop - rows.start for rows in stretches]
     yield _wrap(runs.filter(~settled), bucket[changes(bucket)], sizes, packed)
@@ -180,9 +199,9 @@ def _has_earlier_copy(numbers: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
     return doc_ids > earliest[numbers]
 
 
-def _repeated_spans(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+def _repeated_spans(batches: Iterator[pa.RecordBatch], window: int, dictionary: bytes) -> Iterator[pa.RecordBatch]:
     """Judge one bucket. Copies of a run are settled as they come in, so only distinct runs are held."""
-    held, decompressor = [], zstandard.ZstdDecompressor()
+    held, decompressor = [], zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary))
     for parcels in batches:
         yield _unwrap(parcels.filter(parcels["packed"].is_null()))
         parcels = parcels.filter(parcels["packed"].is_valid())

@@ -1,5 +1,6 @@
 """Removal of repeated passages against a dictionary of all windows."""
 
+import pyarrow as pa
 import pytest
 
 from formlake.llm import substrings
@@ -50,6 +51,13 @@ def test_a_common_phrase_crowds_its_bucket(spark):
     assert 0 < len(router.crowded) < router.buckets / 10
 
 
+def test_a_dictionary_shrinks_the_small_parcels_of_a_large_corpus(spark):
+    dictionary = substrings._dictionary(documents(spark, [(key, prose(key, 300)) for key in range(200)]), 200)
+    unseen, router = pa.record_batch({"doc_id": [1], "text": [prose("unseen", 5000)]}), substrings._Router(13, 4, 10**7)
+    tuned, plain = (next(substrings._parcels(unseen, router, each))["packed"].nbytes for each in (dictionary, b""))
+    assert tuned < 0.9 * plain
+
+
 def test_spacing_stays_and_a_repeated_row_does_not_remove_itself(spark):
     docs = documents(spark, [(1, "a b c"), (1, "a b c"), (2, " x\na  b c\n\ny a b"), (None, "a b c")])
     assert by_key(remove_repeated_passages(docs, window=3), "text") == {1: ("a b c",), 2: (" x\n\n\ny a b",)}
