@@ -96,6 +96,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         scoring.respondent_section_ranks,
         scoring.reassessment_progress,
         scoring.questionnaire_reliability,
+        scoring.screen_careless_submissions,
         features.submission_velocity,
         features.question_completion_rates,
         features.multiselect_entropy,

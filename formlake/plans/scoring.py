@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from formlake.operators import point_rules, reassessment, reliability, scoring, weighted_scores
+from formlake.operators import point_rules, reassessment, reliability, scoring, screening, weighted_scores
 from formlake.sources.datasets import Source, read_answers, read_table
 from formlake.sources.lakehouse import Lakehouse
 
@@ -79,3 +79,8 @@ def reassessment_progress(spark: SparkSession, source: Source) -> DataFrame:
 def questionnaire_reliability(spark: SparkSession, source: Source) -> DataFrame:
     """Tell whether a template's ratings agree enough to be averaged, and which questions weaken it."""
     return reliability.item_reliability(*read_answers(spark, source))
+
+
+def screen_careless_submissions(spark: SparkSession, source: Source, *, min_ratings: int = 4) -> DataFrame:
+    """Mark submissions whose ratings are all equal or alternate, for review before they enter benchmarks."""
+    return screening.rating_patterns(*read_answers(spark, source), min_ratings)

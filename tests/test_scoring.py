@@ -133,3 +133,26 @@ def test_reliability_worked_by_hand(spark, tmp_path):
         scoring.questionnaire_reliability(spark, dataset.path),
         [("t", "a", 3, 3, 0.5, 0.0, 0.5), ("t", "b", 3, 3, 0.5, 0.0, 0.5), ("t", "c", 3, 3, 0.5, 0.666666667, None)],
     )
+
+
+def test_rating_patterns_worked_by_hand(spark, tmp_path):
+    # The form shows its questions as b, a, c, d, e. A 0 is off the scale, and so no rating.
+    sheets = {"flat": "33033", "zigzag": "15150", "varied": "14444", "short": "20002", "blank": "00000"}
+    answers = [(name, key, int(rating)) for name, sheet in sheets.items() for key, rating in zip("bacde", sheet)]
+    asked = zip("bacde", (1, 2, 2, 7, 9))
+    dataset = DataFolder.create(
+        tmp_path,
+        questions=table_of("question_key ordinal", *asked, template_id="t", question_type="rating"),
+        submissions=table_of("submission_id", *zip(sheets), template_id="t"),
+        responses=table_of("submission_id question_key answer_numeric", *answers),
+    )
+    screened = scoring.screen_careless_submissions(spark, dataset.path)
+    assert_rows(
+        screened.select("submission_id", "ratings", "longest_run", "rating_stddev", "pattern"),
+        [
+            ("flat", 4, 4, 0.0, "straight_line"),
+            ("zigzag", 4, 1, 2.0, "alternating"),
+            ("varied", 5, 4, 1.2, "varied"),
+            ("short", 2, 2, 0.0, "too_short"),
+        ],
+    )
