@@ -17,7 +17,7 @@ LAZY_JOBS = """
     find_orphan_rows form_drop_off form_progress latest_answers model_feedback model_quality_trend
     multiselect_entropy numeric_answer_quantiles publish_lag question_completion_rates
     question_overview_mart questionnaire_reliability reassessment_progress
-    reconcile_answer_counts repeated_submissions respondent_section_ranks
+    reconcile_answer_counts repeated_submissions respondent_section_ranks screen_careless_submissions
     section_maturity submission_completion_state submission_kpi_rollup submission_velocity
     template_documents validate_submission_requests validate_template_requests
 """.split()
