@@ -1,8 +1,9 @@
-"""Group near copies among embeddings through a pivot-permutation index.
+"""Group near copies among embeddings through a pivot index that misses no link.
 
-Close vectors see the reference points, the pivots, in nearly the same order. Each vector is filed
-in the inverted lists of its very nearest pivots; two vectors of one list are candidates if their
-longer signatures share enough pivots, and candidates are verified by their cosine.
+A vector lies in the *cell* of its nearest reference point, or pivot, and cells are bundled into
+inverted lists. It is filed in the list of its own cell, and as a *guest* in every earlier list with
+a cell whose border is within the linking angle. Two linked vectors thus meet exactly once, in the
+earlier of their own lists, however many pivots are almost equally near to them.
 
 Pivots are drawn from the data, so a large group of copies has one in its midst. The vectors within
 half the linking angle of a pivot, its *core*, are all linked by the triangle inequality. They are
@@ -22,16 +23,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formlake.llm.arrays import list_array, whole_groups
+from formlake.llm.arrays import whole_groups
 from formlake.llm.frames import bounded_sample, broadcast_if_small, one_row_per_id
 from formlake.llm.pivots import (
     as_matrix,
     byte_codes,
+    cells_in_reach,
     cosines,
     directions,
-    nearest_pivots,
-    shared_pivots,
+    lists_of,
     slabs,
+    sparse_first,
     spread_pivots,
 )
 from formlake.llm.tiles import deal_tiles, least_reachable
@@ -40,7 +42,9 @@ from formlake.session import materialize
 
 # Keeps rounding from putting a vector into a core that it lies just outside of.
 CORE_MARGIN = 1e-9
-SEAT = "tile", "block", "vec_id"
+# The clique of a list's guests, who meet each other elsewhere.
+GUESTS = -1
+SEAT = "tile", "block", "clique", "vec_id"
 FINDINGS = "n_links long, least long, in_doubt boolean"
 
 
@@ -49,31 +53,22 @@ class PivotIndex:
     """The shape of the index.
 
     The pivots are a sample of four times the root of the number of rows, but ``max_pivots`` at most;
-    only they are broadcast. A signature has ``depth`` pivots, of which the first ``listed`` file the
-    vector, and candidates share ``min_shared``. The defaults find about 99 % of the pairs right at a
-    cosine of 0.93; lower thresholds need more ``listed`` pivots. Lists longer than
-    ``block_vectors`` are searched in tiles, which loses nothing.
+    only they are broadcast. Lists longer than ``block_vectors`` are searched in tiles. Both settings
+    bear on the cost alone, never on the result.
     """
 
     max_pivots: int = 16_384
-    depth: int = 16
-    listed: int = 6
-    min_shared: int = 4
     block_vectors: int = 1024
 
-    def __post_init__(self):
-        if not (1 <= self.listed <= self.depth < 256 and 1 <= self.min_shared <= self.depth):
-            raise ValueError("listed and min_shared must lie from 1 to depth, and depth under 256.")
-
 
 def embedding_duplicate_groups(
     vectors: DataFrame, threshold: float = 0.93, index: PivotIndex = PivotIndex()
 ) -> DataFrame:
     """Per ``vec_id``: ``n_links``, the least id it is linked to, ``component_id``, and ``kept``.
 
-    Two rows are linked if the index finds them, their ``label`` and the length of their
-    ``embedding`` are equal, and their cosine is at least ``threshold``. A null label links to
-    nothing, nor does a vector that is null, empty or zero or has a null or non-finite component.
+    Two rows are linked if their ``label`` and the length of their ``embedding`` are equal, and
+    their cosine is at least ``threshold``. A null label links to nothing, nor does a vector that
+    is null, empty or zero or has a null or non-finite component.
     Rows that share an id are one vector, the greatest of them, and rows without an id are left
     out. Other columns are ignored, and an empty table gives an empty result.
     """
@@ -81,7 +76,7 @@ def embedding_duplicate_groups(
         raise ValueError("The threshold must lie between 0 and 1.")
     vectors = one_row_per_id(vectors.select(F.col("vec_id").cast("long"), "label", "embedding"), "vec_id")
     labelled = vectors.where("label IS NOT NULL")
-    described = materialize(_describe(labelled, _choose_pivots(labelled, threshold, index), threshold, index))
+    described = materialize(_describe(labelled, threshold, index))
     links = materialize(_listed_links(described, threshold, index).unionByName(_core_links(described)))
     roots = connected_components(links.where("least < vec_id").selectExpr("vec_id AS high", "least AS low"))
     return (
@@ -92,33 +87,42 @@ def embedding_duplicate_groups(
     )
 
 
-def _choose_pivots(vectors: DataFrame, threshold: float, index: PivotIndex) -> np.ndarray:
+def _choose_pivots(vectors: DataFrame, threshold: float, index: PivotIndex) -> tuple[np.ndarray, np.ndarray]:
+    """The pivots, and the share of the vectors in the cells before each.
+
+    A vector far from all pivots has most cells in reach. Pivots with a crowd within twice the linking
+    angle come last, so that such vectors are no guests of theirs.
+    """
     count = min(ceil(4 * sqrt(vectors.count())), index.max_pivots)
-    sample = bounded_sample(vectors, "vec_id", count).select("embedding").toArrow()
-    return spread_pivots(sample["embedding"].combine_chunks(), threshold)
+    sample = bounded_sample(vectors, "vec_id", count).select("embedding").toArrow()["embedding"].combine_chunks()
+    return sparse_first(spread_pivots(sample, threshold), sample, 2 * threshold**2 - 1)
 
 
-def _describe(vectors: DataFrame, pivots: np.ndarray, threshold: float, index: PivotIndex) -> DataFrame:
-    """The usable vectors with ``signature``, ``code`` and its ``error``, and as ``clique`` their core."""
+def _describe(vectors: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
+    """The usable vectors with ``lists``, their own last, ``code`` and its ``error``, and as ``clique`` their core."""
+    pivots, shares = _choose_pivots(vectors, threshold, index)
     shared = vectors.sparkSession.sparkContext.broadcast(pivots)
     (count, width), core_cosine = pivots.shape, sqrt((1 + threshold) / 2) + CORE_MARGIN
-    depth = min(index.depth, count)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (whole[rows] for whole in batches for rows in slabs(len(whole), max(count, width))):
             usable, units = directions(batch["embedding"], width)
-            signatures, closest = nearest_pivots(units, shared.value, depth)
-            codes, errors = byte_codes(batch["embedding"].take(usable))
+            batch = batch.take(usable)
+            nearest, closest, in_reach = cells_in_reach(units, shared.value, threshold)
+            in_reach &= np.arange(count) <= nearest[:, None]
+            codes, errors = byte_codes(batch["embedding"])
             yield (
-                batch.take(usable)
-                .append_column("signature", list_array(signatures.ravel(), np.full(len(usable), depth)))
-                .append_column("clique", pa.array(signatures[:, 0], mask=closest < core_cosine))
+                batch.append_column("lists", lists_of(in_reach, shares, batch["n_lists"].to_numpy()))
+                .append_column("clique", pa.array(nearest, pa.int32(), mask=closest < core_cosine))
                 .append_column("code", codes)
                 .append_column("error", pa.array(errors))
             )
 
-    added = "signature array<int>, clique int, code array<tinyint>, error double"
-    described = vectors.mapInArrow(describe, f"{vectors.schema.toDDL()}, {added}")
+    sizes = vectors.groupBy("label").agg(F.ceil(F.count("*") / index.block_vectors).alias("n_lists"))
+    large = broadcast_if_small(materialize(sizes.where("n_lists > 1")))
+    sized = vectors.join(large, "label", "left").fillna({"n_lists": 1})
+    added = "lists array<int>, clique int, code array<tinyint>, error double"
+    described = sized.mapInArrow(describe, f"{sized.schema.toDDL()}, {added}").drop("n_lists")
     return described.withColumn("space", F.struct("label", F.size("embedding").alias("width"))).drop("label")
 
 
@@ -136,22 +140,24 @@ def _core_links(described: DataFrame) -> DataFrame:
 def _listed_links(described: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
     """Per tile and vector: the links found there, and the least vector that they connect it to."""
     postings = (
-        described.withColumn("pivot", F.explode(F.slice("signature", 1, index.listed)))
-        .withColumns({"group": F.struct("space", "pivot"), "weight": F.lit(1)})
-        .drop("space", "pivot", "embedding")
+        described.withColumn("own", F.element_at("lists", -1))
+        .withColumn("list", F.explode("lists"))
+        .withColumn("clique", F.when(F.col("list") == F.col("own"), F.col("clique")).otherwise(GUESTS))
+        .withColumns({"group": F.struct("space", "list"), "weight": F.lit(1)})
+        .drop("space", "own", "list", "lists", "embedding")
     )
-    by_codes = materialize(_search(deal_tiles(postings, "vec_id", index.block_vectors), threshold, index))
+    by_codes = materialize(_search(deal_tiles(postings, "vec_id", index.block_vectors), threshold))
     in_doubt = broadcast_if_small(by_codes.where("in_doubt").select(*SEAT))
-    by_vectors = _search(described.drop("space").join(in_doubt, "vec_id"), threshold, index)
+    by_vectors = _search(described.drop("space", "lists", "clique").join(in_doubt, "vec_id"), threshold)
     return by_codes.union(by_vectors).where("n_links > 0").select("vec_id", "n_links", "least")
 
 
-def _search(seats: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
+def _search(seats: DataFrame, threshold: float) -> DataFrame:
     """Stream the tiles through ``_search_tile``. Most are small, so many share an Arrow batch."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile in whole_groups(batches, "name"):
-            yield from _search_tile(tile, threshold, index)
+            yield from _search_tile(tile, threshold)
 
     return (
         seats.repartition("tile")
@@ -161,13 +167,13 @@ def _search(seats: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
     )
 
 
-def _search_tile(rows: pa.RecordBatch, threshold: float, index: PivotIndex) -> Iterator[pa.RecordBatch]:
+def _search_tile(rows: pa.RecordBatch, threshold: float) -> Iterator[pa.RecordBatch]:
     """Link the candidates that the codes prove, and mark the rows of those that they leave ``in_doubt``.
 
     Rows that come with their ``embedding`` are here a second time, and link only the pairs in doubt.
     Codes multiply without rounding, so both visits agree on which those are.
     """
-    left, right, candidates = _candidates(rows, index)
+    left, right, candidates = _candidates(rows)
     if not len(left):
         return
     codes, errors = as_matrix(rows["code"]), rows["error"].to_numpy()
@@ -175,9 +181,6 @@ def _search_tile(rows: pa.RecordBatch, threshold: float, index: PivotIndex) -> I
     candidates &= lead >= -bound
     if not candidates.any():
         return
-    # A pair may meet in several lists. It counts in that of its lowest pivot.
-    listed, pivot = as_matrix(rows["signature"])[:, : index.listed], rows["tile"][0]["group"]["pivot"].as_py()
-    candidates &= shared_pivots(listed[left], listed[right], below=pivot) == 0
     linked, doubted = candidates & (lead > bound), candidates & (lead <= bound)
     if "embedding" in rows.column_names:
         vectors = as_matrix(rows["embedding"])
@@ -193,14 +196,13 @@ def _search_tile(rows: pa.RecordBatch, threshold: float, index: PivotIndex) -> I
         yield pa.record_batch({name: rows[name] for name in SEAT} | findings).filter(reported)
 
 
-def _candidates(rows: pa.RecordBatch, index: PivotIndex) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rows of a tile's two blocks, and a matrix of those pairs that share enough pivots but no core."""
+def _candidates(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows of a tile's two blocks, and a matrix of those pairs that are neither of one core nor both guests."""
     low, high, blocks = rows["tile"][0]["low"].as_py(), rows["tile"][0]["high"].as_py(), rows["block"].to_numpy()
     left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-    signatures, cores = as_matrix(rows["signature"]), rows["clique"].to_numpy(zero_copy_only=False)
-    candidates = shared_pivots(signatures[left], signatures[right]) >= min(index.min_shared, signatures.shape[1])
-    # No core is NaN here, which differs from itself.
-    candidates &= np.not_equal.outer(cores[left], cores[right])
+    cliques = rows["clique"].to_numpy(zero_copy_only=False)
+    # No clique is NaN here, which differs from itself.
+    candidates = np.not_equal.outer(cliques[left], cliques[right])
     if low == high:
         candidates &= np.less.outer(left, right)
     in_left, in_right = candidates.any(axis=1), candidates.any(axis=0)

@@ -1,17 +1,14 @@
-"""Describe vectors by the order of their nearest pivots, and count the pivots that they share.
-
-See Tellez, Chavez and Navarro, "Succinct nearest neighbor search", 2013.
-"""
+"""Divide vectors into the cells of their nearest pivots, and bound the cells that can hold their near copies."""
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
-from formlake.llm.arrays import list_array, offsets_of
+from formlake.llm.arrays import changes, list_array, offsets_of
 
 MATRIX_CELLS = 1 << 21
-# Widens the error of a code by far more than double precision can lose.
+# Widens a bound by far more than double precision can lose.
 ROUNDING_MARGIN = 1e-9
 
 
@@ -71,7 +68,7 @@ def byte_codes(lists: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
 def spread_pivots(sample: pa.Array, max_cosine: float) -> np.ndarray:
     """The sample's directions without those that are close to an earlier one.
 
-    Near copies among the pivots would fill a signature with what is in effect one pivot. A sample
+    Near copies among the pivots would split a group of copies over many cells. A sample
     without a usable vector gives a single pivot, under which all vectors are compared.
     """
     width = sample.value_lengths().fill_null(0).to_numpy().max(initial=1)
@@ -85,28 +82,45 @@ def spread_pivots(sample: pa.Array, max_cosine: float) -> np.ndarray:
     return units[~np.concatenate(close)]
 
 
+def sparse_first(pivots: np.ndarray, sample: pa.Array, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """The pivots by how much of the sample is close to them, and its share in the cells before each."""
+    units = directions(sample, pivots.shape[1])[1]
+    crowds, cells = np.zeros((2, len(pivots)), np.int64)
+    for rows in slabs(len(units), len(pivots)):
+        closeness = units[rows] @ pivots.T
+        crowds += (closeness >= min_cosine).sum(axis=0)
+        cells += np.bincount(closeness.argmax(axis=1), minlength=len(pivots))
+    order = np.argsort(crowds, kind="stable")
+    return pivots[order], offsets_of(cells[order])[:-1] / max(len(units), 1)
+
+
 def slabs(rows: int, columns: int) -> Iterator[slice]:
     """Slices of rows for which a matrix with so many columns stays small."""
     step = max(MATRIX_CELLS // columns, 1)
     return (slice(start, start + step) for start in range(0, rows, step))
 
 
-def nearest_pivots(units: np.ndarray, pivots: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each vector's signature, its ``depth`` nearest pivots in order, and its cosine to the first."""
+def cells_in_reach(
+    units: np.ndarray, pivots: np.ndarray, min_cosine: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each vector's nearest pivot, its cosine to that, and a matrix of the cells that can hold a close vector.
+
+    The cell of a pivot q lies beyond the plane halfway between q and the nearest pivot p of x. The sine
+    of the angle from x to that plane is (x.p - x.q) / |p - q|, and no vector of the cell is any nearer.
+    """
     closeness = units @ pivots.T
-    nearest = np.argpartition(closeness, -depth, axis=1)[:, -depth:]
-    closeness = np.take_along_axis(closeness, nearest, axis=1)
-    order = np.argsort(-closeness, axis=1, kind="stable")
-    return np.take_along_axis(nearest, order, axis=1).astype(np.int32), closeness.max(axis=1)
+    nearest, closest = closeness.argmax(axis=1), closeness.max(axis=1)
+    squared_gaps = 2 - 2 * pivots[nearest] @ pivots.T + ROUNDING_MARGIN
+    margins = np.sqrt(squared_gaps * (1 - min_cosine**2 + ROUNDING_MARGIN))
+    return nearest, closest, closest[:, None] - closeness <= margins
 
 
-def shared_pivots(left: np.ndarray, right: np.ndarray, below: float = np.inf) -> np.ndarray:
-    """How many pivots numbered under ``below`` each left signature shares with each right one.
+def lists_of(cells: np.ndarray, shares: np.ndarray, n_lists: np.ndarray) -> pa.ListArray:
+    """Per row, the rising numbers of the lists that hold its marked cells.
 
-    The right side is inverted into one list per pivot, and a left signature adds up its lists.
+    Consecutive cells form ``n_lists`` lists of about equal length, going by the ``shares`` before them.
     """
-    pivots, local = np.unique(np.vstack([left, right]), return_inverse=True)
-    left, right = np.split(local.reshape(-1, left.shape[1]), [len(left)])
-    lists = np.zeros((len(pivots), len(right)), np.uint8)
-    lists[right, np.arange(len(right))[:, None]] = pivots[right] < below
-    return sum(lists[column] for column in left.T)
+    rows, pivots = np.nonzero(cells)
+    lists = (shares[pivots] * n_lists[rows]).astype(np.int32)
+    distinct = changes(rows) | changes(lists)
+    return list_array(lists[distinct], np.bincount(rows[distinct], minlength=len(cells)))

@@ -28,6 +28,20 @@ def groups(spark, rows, **settings):
     return by_key(found, "n_links", "component_id", "kept")
 
 
+def brute_force(vectors, threshold=0.93):
+    units = unit(vectors)
+    linked = [np.flatnonzero(units @ vector >= threshold).tolist() for vector in units]
+    least = least_linked(range(len(units)), ((key, other) for key, others in enumerate(linked) for other in others))
+    return {key: (len(linked[key]) - 1, least[key], least[key] == key) for key in least}
+
+
+def with_loose_third(random, count, low, high):
+    """Vectors of which a third have mutual cosines of about ``low`` to ``high``; the rest are unrelated."""
+    centres = random.normal(size=(1, 64)).repeat(count // 3, 0)
+    loose = turned(random, centres, random.uniform(low, high, (len(centres), 1)) ** 0.5)
+    return np.vstack([loose, random.normal(size=(count - len(loose), 64))])
+
+
 @pytest.mark.parametrize("block_vectors", [1024, 40])
 def test_links_and_groups_equal_brute_force(spark, block_vectors):
     random = np.random.default_rng(0)
@@ -52,6 +66,30 @@ def test_recall_right_at_the_threshold_and_no_link_below_it(spark):
     assert all(found[key] == (0, key, True) for key in range(4000, 8000))
 
 
+@pytest.mark.parametrize("count", [3000, 12_000])
+def test_a_large_loose_group_keeps_every_link(spark, count):
+    vectors = with_loose_third(np.random.default_rng(3), count, 0.86, 0.90)
+    assert groups(spark, [(key, vector, 0) for key, vector in enumerate(vectors.tolist())]) == brute_force(vectors)
+
+
+def test_pairs_right_at_the_threshold_are_all_linked_inside_and_outside_a_looser_group(spark):
+    random = np.random.default_rng(4)
+    originals = with_loose_third(random, 3000, 0.70, 0.80)
+    vectors = np.vstack([originals, turned(random, originals, 0.930001)])
+    assert groups(spark, [(key, vector, 0) for key, vector in enumerate(vectors.tolist())]) == brute_force(vectors)
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.93, 0.999])
+def test_links_across_cell_borders_are_found_in_few_dimensions_at_any_threshold(spark, threshold):
+    random, rows, expected = np.random.default_rng(5), [], {}
+    for width in (2, 3, 5):
+        vectors, first = random.normal(size=(500, width)), len(rows)
+        rows += [(key, vector, 0) for key, vector in enumerate(vectors.tolist(), first)]
+        for key, (n_links, least, kept) in brute_force(vectors, threshold).items():
+            expected[first + key] = n_links, first + least, kept
+    assert groups(spark, rows, threshold=threshold, index=PivotIndex(block_vectors=40)) == expected
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]] * 2 + [[1.0, 2.0, 0.0]]
     rows = [(key, vector, 1) for key, vector in enumerate(odd, 10)]
