@@ -78,6 +78,10 @@ def violations(
     """One row per response and kind of constraint that it breaks. Nulls and the bounds themselves pass.
 
     Answers are measured before the joins, so no text or JSON is shuffled.
+
+    Responses and submissions both grow without bound, so they meet in a sort-merge join, which can
+    spill. Spark's size estimate is no guide here: it takes the parsed JSON for most of a row, so the
+    measures seem a twentieth of the compressed files, and millions of them would be broadcast.
     """
     value = F.col("value")
     measured = responses.withColumn("value", once(json_answer())).select(
@@ -100,7 +104,7 @@ def violations(
         _check("answer_type", f"answer_type AND ({is_mistyped})", "NULL"),
     )
     return (
-        answers_to(submissions, measured, constrained_questions(questions, constraints))
+        answers_to(submissions.hint("merge"), measured, constrained_questions(questions, constraints))
         .select("response_id", "submission_id", *QUESTION, F.inline(checks))
         .where("is_broken")
         .select("response_id", "constraint_kind", "submission_id", *QUESTION, "observed")

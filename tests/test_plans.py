@@ -7,7 +7,7 @@ import pytest
 from formlake import Topics
 from formlake.bodies import SUBMISSION_BODY
 from formlake.jobs import JOBS
-from formlake.operators import conform, events, intake, requests, scoring
+from formlake.operators import conform, constraints, events, intake, requests, scoring
 from formlake.sources.datasets import read_answers, read_tables
 
 # Jobs whose whole work is in the plan that they return.
@@ -76,3 +76,14 @@ def test_orphans_are_counted_before_they_are_joined(large, empty, plan):
     lines = plan(JOBS["find_orphan_rows"](large, empty.path)).splitlines()
     shuffled = [below for line, below in zip(lines, lines[1:], strict=False) if "Exchange" in line]
     assert shuffled and all("HashAggregate" in line for line in shuffled)
+
+
+def test_constraint_checks_broadcast_neither_responses_nor_submissions(spark, awkward, plan):
+    found = constraints.violations(*read_answers(spark, awkward.path), constraints.DEFAULT_CONSTRAINTS)
+    assert found.collect()
+    # After a run, the text holds both the initial plan and the one that adaptive execution ended on.
+    assert set(re.findall(r"(\w+Join) \[(\w+)", plan(found))) == {
+        ("BroadcastHashJoin", "question_key"),
+        ("SortMergeJoin", "submission_id"),
+        ("BroadcastHashJoin", "template_id"),
+    }
