submission_audit_trail: shuffle the entries once

Symptom: Building the trail from 0.06 GB of input shuffled 393 MB.
Evidence: Every entry was shuffled to count its copies (115 MB), to number it (118 MB) and to join the store (101 MB, plus 47 MB for the store).
Fix: Partition once by submission and do all three in windows there, over twice as many tasks because each sorts twice. Only crowded submissions keep the aggregate, slices and join. The rows are the same.
Effect: at 1 GB of input CPU 978 -> 792 s, shuffle 4.49 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 1.47 -> 1.15 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 268 -> 168 MB; at 6 GB of input CPU 3182 -> 2560 s, shuffle 27.39 -> 5.58 GB, spill 0.00 -> 0.00 GB, read 9.19 -> 6.65 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 570 -> 436 MB; with hot keys, at 1 GB of input CPU 895 -> 799 s, shuffle 4.52 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 1.54 -> 1.20 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 268 -> 168 MB.

@@ -1,14 +1,18 @@
 """A submission's audit trail: all that the store and the events say about it, in order of time."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from formlake.operators.joins import union_all
 from formlake.operators.ordering import MAX_GROUP_ROWS, crowded_keys, with_neighbours
+from formlake.session import materialize
 
 # Entries of the same time follow each other in this order.
 ACTIONS = ("submission_stored", "response_stored", "submission_event", "response_event")
 _ANSWER = {"question_key": "string", "answer_numeric": "int", "answer_text": "string"}
+_ORDER = ("occurred_at", "action_rank", *_ANSWER)
+_IS_STORED = f"action_rank <= {ACTIONS.index('response_stored')}"
+_VALUES = "struct(answer_numeric, answer_text)"
 
 
 def audit_trail(
@@ -23,34 +27,67 @@ def audit_trail(
     Events need their keys and an ``event_ts``. Their ``store_state`` says whether the store holds
     the same, differs in the number or text, or lacks the record altogether ("absent").
     """
-    stored = _entries(submissions, "submission_stored", "submitted_at").union(
-        _entries(responses, "response_stored", "updated_at")
-    )
     entries = union_all(
         [
-            stored,
+            _entries(submissions, "submission_stored", "submitted_at"),
+            _entries(responses, "response_stored", "updated_at"),
             _entries(submission_events, "submission_event", "event_ts"),
             _entries(response_events, "response_event", "event_ts"),
         ]
     )
-    numbered = with_neighbours(
-        entries.groupBy(*entries.columns).agg(F.count("*").alias("copies")),
-        ["submission_id"],
-        ["occurred_at", "action_rank", *_ANSWER],
-        crowded_keys(entries, ["submission_id"], max_group_rows),
-    )
-    store = stored.selectExpr(*(f"{name} AS stored_{name}" for name in ("submission_id", *_ANSWER)))
-    same_record = F.expr("submission_id = stored_submission_id AND question_key <=> stored_question_key")
-    store_state = """CASE
-        WHEN endswith(action, '_stored') THEN NULL
-        WHEN stored_submission_id IS NULL THEN 'absent'
-        WHEN answer_numeric <=> stored_answer_numeric AND answer_text <=> stored_answer_text THEN 'same'
+    # Counted once, and the joins below are planned by the true size of the list.
+    crowded = materialize(crowded_keys(entries, ["submission_id"], max_group_rows))
+    if crowded.isEmpty():
+        trails = _small_trails(entries)
+    else:
+        trails = _small_trails(entries.join(crowded, "submission_id", "left_anti")).unionByName(
+            _crowded_trails(entries.join(crowded, "submission_id", "left_semi"), crowded)
+        )
+    store_state = f"""CASE
+        WHEN {_IS_STORED} THEN NULL
+        WHEN stored IS NULL THEN 'absent'
+        WHEN answer_numeric <=> stored.answer_numeric AND answer_text <=> stored.answer_text THEN 'same'
         ELSE 'differs'
     END AS store_state"""
+    return trails.withColumn("action", F.get(F.lit(list(ACTIONS)), "action_rank")).selectExpr(
+        "submission_id", "position AS entry_number", "occurred_at", "action", *_ANSWER, "copies", store_state
+    )
+
+
+def _small_trails(entries: DataFrame) -> DataFrame:
+    """Distinct entries with their ``copies``, ``position`` and the ``stored`` values of their record.
+
+    All of it is settled within a submission, so one shuffle serves every window. An entry gets a
+    row for each time that the store holds its record.
+    """
+    # A task sorts its rows twice, by time and by question, so it is given half the usual share.
+    partitions = 2 * int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    same_entry = Window.partitionBy("submission_id", *_ORDER).orderBy("submission_id")
+    distinct = (
+        entries.repartition(partitions, "submission_id")
+        .withColumns({"copies": F.count("*").over(same_entry), "copy": F.row_number().over(same_entry)})
+        .where("copy = 1")
+    )
+    same_record = Window.partitionBy("submission_id", "question_key")
+    held = F.expr(f"if({_IS_STORED} AND submission_id IS NOT NULL, array_repeat({_VALUES}, int(copies)), NULL)")
+    return (
+        with_neighbours(distinct, ["submission_id"], _ORDER)
+        .withColumn("records", F.flatten(F.collect_list(held).over(same_record)))
+        .select(*entries.columns, "copies", "position", F.explode_outer("records").alias("stored"))
+    )
+
+
+def _crowded_trails(entries: DataFrame, crowded: DataFrame) -> DataFrame:
+    """The same as :func:`_small_trails`, in steps that each spread a submission over many tasks."""
+    distinct = entries.groupBy(*entries.columns).agg(F.count("*").alias("copies"))
+    store = entries.where(_IS_STORED).selectExpr(
+        "submission_id AS stored_submission_id", "question_key AS stored_question_key", f"{_VALUES} AS stored"
+    )
+    same_record = F.expr("submission_id = stored_submission_id AND question_key <=> stored_question_key")
     return (
-        numbered.join(store, same_record, "left")
-        .withColumns({"action": F.get(F.lit(list(ACTIONS)), "action_rank"), "entry_number": F.col("position")})
-        .selectExpr("submission_id", "entry_number", "occurred_at", "action", *_ANSWER, "copies", store_state)
+        with_neighbours(distinct, ["submission_id"], _ORDER, crowded)
+        .join(store, same_record, "left")
+        .select(*entries.columns, "copies", "position", "stored")
     )
 
 

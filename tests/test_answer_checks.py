@@ -11,7 +11,7 @@ from formlake.plans import features, quality, scoring
 from formlake.sources.datasets import read_answers, read_tables
 from tests.support import rules
 from tests.support.compare import assert_rows, grouped, nulls_lowest, present
-from tests.support.dataset import DataFolder, Record, table_of
+from tests.support.dataset import DataFolder, Record, table_of, utc
 
 
 def answered_questions(data):
@@ -206,6 +206,38 @@ def test_slicing_a_busy_submission_keeps_its_trail(spark, awkward):
     assert_rows(trail.audit_trail(*stored, *events, max_group_rows=3), trail.audit_trail(*stored, *events))
 
 
+@pytest.mark.parametrize("max_group_rows", [0, 3, 100])
+def test_the_trail_of_repeated_records_and_null_keys(spark, tmp_path, max_group_rows):
+    time = utc("2026-01-01")
+    answer = "submission_id question_key answer_text"
+    stored = [("s", "q", "a"), ("s", "q", None), ("t", None, "a"), (None, "q", "a"), (None, "q", "a")]
+    sent = [("s", "q", None), ("s", "q", None), ("s", "", None)]
+    dataset = DataFolder.create(
+        tmp_path,
+        submissions=table_of("submission_id", ["s"], ["s"], submitted_at=time),
+        responses=table_of(answer, *stored, updated_at=time),
+        submission_facts=table_of("submission_id", ["t"], ["u"], event_time=time.isoformat()),
+        response_facts=table_of(answer, *sent, event_time=time.isoformat()),
+    )
+    tables = read_tables(spark, dataset.path, "submissions", "responses", "submission_facts", "response_facts")
+    events = (usable_events(facts, ["submission_id"]) for facts in tables[2:])
+    assert_rows(
+        trail.audit_trail(*tables[:2], *events, max_group_rows).drop("occurred_at", "answer_numeric"),
+        [
+            (None, 1, "response_stored", "q", "a", 2, None),
+            *[("s", 1, "submission_stored", None, None, 2, None)] * 2,
+            *[("s", 2, "response_stored", "q", None, 1, None)] * 2,
+            *[("s", 3, "response_stored", "q", "a", 1, None)] * 2,
+            ("s", 4, "response_event", "", None, 1, "absent"),
+            ("s", 5, "response_event", "q", None, 2, "same"),
+            ("s", 5, "response_event", "q", None, 2, "differs"),
+            ("t", 1, "response_stored", None, "a", 1, None),
+            ("t", 2, "submission_event", None, None, 1, "differs"),
+            ("u", 1, "submission_event", None, None, 1, "absent"),
+        ],
+    )
+
+
 def test_slicing_a_busy_respondent_keeps_its_progress(spark, awkward):
     tables = read_tables(spark, awkward.path, "templates") + read_answers(spark, awkward.path)
     assert_rows(reassessment.rating_changes(*tables, max_group_rows=3), reassessment.rating_changes(*tables))

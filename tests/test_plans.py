@@ -7,7 +7,7 @@ import pytest
 from formlake import Topics
 from formlake.bodies import SUBMISSION_BODY
 from formlake.jobs import JOBS
-from formlake.operators import conform, constraints, events, intake, requests, scoring
+from formlake.operators import conform, constraints, events, intake, requests, scoring, trail
 from formlake.sources.datasets import read_answers, read_tables
 
 # Jobs whose whole work is in the plan that they return.
@@ -72,6 +72,13 @@ def test_a_request_body_is_parsed_and_typed_once(large, empty, plan):
     assert not re.search(r"Filter .*transform\(", text)
 
 
+def test_the_audit_trail_shuffles_its_entries_once(large, awkward, plan):
+    stored = read_tables(large, awkward.path, "submissions", "responses")
+    facts = read_tables(large, awkward.path, "submission_facts", "response_facts")
+    text = plan(trail.audit_trail(*stored, *(conform.usable_events(each, ["submission_id"]) for each in facts)))
+    assert re.findall(r"Exchange|Join|Aggregate|Sort", text) == ["Sort", "Sort", "Exchange"]
+
+
 def test_orphans_are_counted_before_they_are_joined(large, empty, plan):
     lines = plan(JOBS["find_orphan_rows"](large, empty.path)).splitlines()
     shuffled = [below for line, below in zip(lines, lines[1:], strict=False) if "Exchange" in line]
