@@ -20,12 +20,14 @@ from formlake.session import cached, run_together
 from formlake.sources.bucketed import BucketedTable
 from formlake.sources.datasets import Source, read_table, read_tables
 from formlake.sources.lakehouse import Lakehouse
-from formlake.sources.outbox import publish_once
+from formlake.sources.outbox import SubmissionIds, publish_once, submission_ids
 from formlake.sources.topics import Topic, Topics
 
 ACCEPTED_REQUESTS = "store.accepted_requests"
 REJECTED_REQUESTS = "quarantine.rejected_requests"
 
+type Accept = Callable[[DataFrame, SubmissionIds], None]
+
 
 def validate_template_requests(spark: SparkSession, source: Source) -> DataFrame:
     """List every schema fault of the template requests, with its place in the body."""
@@ -97,7 +99,7 @@ def intake_templates(
 def store_and_publish(log: DataFrame, source: Source, lake: Lakehouse, topics: Topics) -> None:
     """Store a log's accepted submission requests with their responses, then publish their events."""
 
-    def accept(accepted: DataFrame) -> None:
+    def accept(accepted: DataFrame, ids: SubmissionIds) -> None:
         run_together(
             lake.spark,
             lambda: _submissions(lake).append_new(intake.submission_rows(accepted)),
@@ -105,8 +107,8 @@ def store_and_publish(log: DataFrame, source: Source, lake: Lakehouse, topics: T
         )
         run_together(
             lake.spark,
-            lambda: _publish_submissions(lake, topics, accepted),
-            lambda: _publish_responses(lake, topics, accepted),
+            lambda: _publish_submissions(lake, topics, accepted, ids),
+            lambda: _publish_responses(lake, topics, accepted, ids),
         )
 
     _take_in(log, source, lake, accept)
@@ -152,7 +154,7 @@ def intake_responses(
 ) -> DataFrame:
     """Store one response per answer of the accepted submission requests."""
     lake = lake or Lakehouse.scratch(spark)
-    _take_in(read_table(spark, source, "api_requests"), source, lake, partial(_store_responses, lake))
+    _take_in(read_table(spark, source, "api_requests"), source, lake, lambda rows, _ids: _store_responses(lake, rows))
     return _responses(lake).read()
 
 
@@ -195,7 +197,7 @@ def publish_response_events(
     return decoded.select("request_id", "question_key", "message_key", "payload", *values, json_kind)
 
 
-def _take_in(log: DataFrame, source: Source, lake: Lakehouse, accept: Callable[[DataFrame], None]) -> None:
+def _take_in(log: DataFrame, source: Source, lake: Lakehouse, accept: Accept) -> None:
     """Decide the submission requests that aren't in quarantine, and hand the accepted to ``accept``.
 
     The rejected are quarantined meanwhile, but for those that an earlier run has stored.
@@ -203,11 +205,14 @@ def _take_in(log: DataFrame, source: Source, lake: Lakehouse, accept: Callable[[
     quarantine, templates = _quarantine(lake), read_table(log.sparkSession, source, "templates")
     decided = requests.decide(quarantine.lacking(log), SUBMISSION_BODY, templates)
     with cached(_without_accepted_bodies(decided)) as decided:
+        accepted = intake.accepted_submissions(decided)
+        # This pass fills the cache. Writers that met it empty, side by side, would each validate the log.
+        ids = submission_ids(accepted)
         keyed = _rejected(decided).withColumn("submission_id", intake.submission_key())
         never_stored = _submissions(lake).lacking(keyed)
         run_together(
             lake.spark,
-            lambda: accept(intake.accepted_submissions(decided)),
+            lambda: accept(accepted, ids),
             lambda: quarantine.append_new(never_stored.drop("submission_id")),
         )
 
@@ -237,12 +242,12 @@ def _store_responses(lake: Lakehouse, accepted: DataFrame) -> None:
     _responses(lake).append_new(intake.response_rows(accepted))
 
 
-def _publish_submissions(lake: Lakehouse, topics: Topics, accepted: DataFrame) -> None:
-    publish_once(lake, topics.submissions, accepted, events.encode_submissions)
+def _publish_submissions(lake: Lakehouse, topics: Topics, accepted: DataFrame, ids: SubmissionIds) -> None:
+    publish_once(lake, topics.submissions, accepted, events.encode_submissions, ids)
 
 
-def _publish_responses(lake: Lakehouse, topics: Topics, accepted: DataFrame) -> None:
-    publish_once(lake, topics.responses, accepted, lambda rows: events.encode_responses(intake.answer_rows(rows)))
+def _publish_responses(lake: Lakehouse, topics: Topics, accepted: DataFrame, ids: SubmissionIds) -> None:
+    publish_once(lake, topics.responses, accepted, lambda rows: events.encode_responses(intake.answer_rows(rows)), ids)
 
 
 def _read_back(spark: SparkSession, source: Source, topic: Topic) -> DataFrame:

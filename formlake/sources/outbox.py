@@ -7,6 +7,7 @@ range are compared with the topic, to send just the events that didn't get there
 
 from collections.abc import Callable
 from hashlib import sha256
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,14 +20,35 @@ from formlake.sources.lakehouse import Lakehouse
 from formlake.sources.topics import Topic
 
 
+class SubmissionIds(NamedTuple):
+    """The ids of some submissions, and their range."""
+
+    rows: DataFrame
+    lowest: str | None
+    highest: str | None
+
+
+def submission_ids(submissions: DataFrame) -> SubmissionIds:
+    """Take the ids of ``submissions``, and find their range in one pass over all of them."""
+    rows = submissions.select("submission_id")
+    return SubmissionIds(rows, *rows.agg(F.min("submission_id"), F.max("submission_id")).first())
+
+
 def publish_once(
-    lake: Lakehouse, topic: Topic, submissions: DataFrame, encode: Callable[[DataFrame], DataFrame]
+    lake: Lakehouse,
+    topic: Topic,
+    submissions: DataFrame,
+    encode: Callable[[DataFrame], DataFrame],
+    ids: SubmissionIds | None = None,
 ) -> None:
-    """Send those messages of ``encode(submissions)`` that the topic hasn't received yet."""
+    """Send those messages of ``encode(submissions)`` that the topic hasn't received yet.
+
+    Giving the ``ids`` of the submissions saves finding them again for each topic.
+    """
     name = f"state.published_{sha256(topic.name.encode()).hexdigest()[:12]}"
     published = lake.by_period(name, ["submission_id"], ulid_time("submission_id"))
     pending = published.lacking(submissions)
-    lowest, highest = pending.agg(F.min("submission_id"), F.max("submission_id")).first()
+    pending_ids, lowest, highest = ids if ids and pending is submissions else submission_ids(pending)
     if lowest is None:
         return
     in_doubt = published.journal / "in_doubt"
@@ -39,7 +61,7 @@ def publish_once(
         messages = without_keys(_identified(messages), received, ["submission_id", "question_key"])
     (in_doubt / own_mark).create()
     topic.publish(messages)
-    published.append_new(pending.select("submission_id"))
+    published.append_new(pending_ids)
     if own_mark not in marks:
         (in_doubt / own_mark).remove()
 
