intake_submissions: don't read a first load's responses back

Symptom: Taking in a log of 46,782 rows read 410,977 rows.
Evidence: 331,896 of them were the responses just written, read back only to be counted. Three scans of the cached requests needed nothing but the submission ids.
Fix: A first load writes its ids and answer counts once, under spark.checkpoint.dir, and uses that tally for the listing and for noting what is published. Later loads still count from the store. The rows are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 441 -> 386 s, shuffle 0.40 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 2.58 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 1153 -> 961 s, shuffle 2.39 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 24.46 -> 15.29 GB, longest task 31 -> 31 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 396 -> 378 s, shuffle 0.40 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 4.26 -> 2.58 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -1,6 +1,6 @@
 """Turn decided, typed requests into the rows of the operational tables."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formlake.functions.keys import ulid
@@ -55,6 +55,16 @@ def submission_rows(submissions: DataFrame) -> DataFrame:
     return submissions.drop("answers", "answer_count")
 
 
+def response_counts(submissions: DataFrame) -> DataFrame:
+    """The ``count`` of responses under each key, from the ``answer_count`` of accepted submissions.
+
+    Keys hardly ever repeat, so they are sorted rather than gathered in a hash table.
+    """
+    same_key = Window.partitionBy("submission_id").orderBy("submission_id")
+    totals = {"count": F.sum("answer_count").over(same_key), "copy": F.row_number().over(same_key)}
+    return submissions.withColumns(totals).where("copy = 1").select("submission_id", "count")
+
+
 def answer_rows(submissions: DataFrame) -> DataFrame:
     """Unnest the answers of accepted submissions as they were sent, blank ones included."""
     return submissions.selectExpr(

@@ -16,7 +16,7 @@ from formlake.bodies import SUBMISSION_BODY, TEMPLATE_BODY
 from formlake.functions.answers import json_member
 from formlake.functions.keys import ulid_time
 from formlake.operators import events, intake, payloads, requests
-from formlake.session import cached, run_together
+from formlake.session import cached, materialize, run_together
 from formlake.sources.bucketed import BucketedTable
 from formlake.sources.datasets import Source, read_table, read_tables
 from formlake.sources.lakehouse import Lakehouse
@@ -96,8 +96,13 @@ def intake_templates(
     )
 
 
-def store_and_publish(log: DataFrame, source: Source, lake: Lakehouse, topics: Topics) -> None:
-    """Store a log's accepted submission requests with their responses, then publish their events."""
+def store_and_publish(
+    log: DataFrame, source: Source, lake: Lakehouse, topics: Topics, *, keep_tally: bool = False
+) -> DataFrame | None:
+    """Store a log's accepted submission requests with their responses, then publish their events.
+
+    With ``keep_tally``, return the ``submission_id`` and ``answer_count`` of each of those requests.
+    """
 
     def accept(accepted: DataFrame, ids: SubmissionIds) -> None:
         run_together(
@@ -111,7 +116,7 @@ def store_and_publish(log: DataFrame, source: Source, lake: Lakehouse, topics: T
             lambda: _publish_responses(lake, topics, accepted, ids),
         )
 
-    _take_in(log, source, lake, accept)
+    return _take_in(log, source, lake, accept, keep_tally)
 
 
 def intake_submissions(
@@ -124,17 +129,25 @@ def intake_submissions(
     """Store and publish the accepted submission requests, and list the stored submissions."""
     lake = lake or Lakehouse.scratch(spark)
     log = read_table(spark, source, "api_requests")
-    store_and_publish(log, source, lake, topics or lake.topics())
-    return stored_submissions(lake)
+    is_first_load = not (_submissions(lake).exists() or _responses(lake).exists())
+    tally = store_and_publish(log, source, lake, topics or lake.topics(), keep_tally=is_first_load)
+    return stored_submissions(lake, tally)
 
 
-def stored_submissions(lake: Lakehouse) -> DataFrame:
-    """The submissions that intake has stored, each with its number of stored responses."""
-    counts = lake.table(names.RESPONSES).read().groupBy("submission_id").count()
+def stored_submissions(lake: Lakehouse, tally: DataFrame | None = None) -> DataFrame:
+    """The submissions that intake has stored, each with its number of stored responses.
+
+    Given the ``tally`` of a store's first load, that load is listed without reading its responses back.
+    """
+    if tally is None:
+        counts, how = lake.table(names.RESPONSES).read().groupBy("submission_id").count(), "left"
+    else:
+        # Both sides grow with the load, so neither is to be broadcast.
+        counts, how = intake.response_counts(tally).hint("merge"), "inner"
     return (
         lake.table(names.SUBMISSIONS)
         .read()
-        .join(counts, "submission_id", "left")
+        .join(counts, "submission_id", how)
         .selectExpr(
             "request_id",
             "submission_id",
@@ -197,7 +210,9 @@ def publish_response_events(
     return decoded.select("request_id", "question_key", "message_key", "payload", *values, json_kind)
 
 
-def _take_in(log: DataFrame, source: Source, lake: Lakehouse, accept: Accept) -> None:
+def _take_in(
+    log: DataFrame, source: Source, lake: Lakehouse, accept: Accept, keep_tally: bool = False
+) -> DataFrame | None:
     """Decide the submission requests that aren't in quarantine, and hand the accepted to ``accept``.
 
     The rejected are quarantined meanwhile, but for those that an earlier run has stored.
@@ -206,8 +221,9 @@ def _take_in(log: DataFrame, source: Source, lake: Lakehouse, accept: Accept) ->
     decided = requests.decide(quarantine.lacking(log), SUBMISSION_BODY, templates)
     with cached(_without_accepted_bodies(decided)) as decided:
         accepted = intake.accepted_submissions(decided)
-        # This pass fills the cache. Writers that met it empty, side by side, would each validate the log.
-        ids = submission_ids(accepted)
+        # The first pass fills the cache. Writers that met it empty, side by side, would each validate the log.
+        tally = materialize(accepted.select("submission_id", "answer_count")) if keep_tally else None
+        ids = submission_ids(tally if keep_tally else accepted)
         keyed = _rejected(decided).withColumn("submission_id", intake.submission_key())
         never_stored = _submissions(lake).lacking(keyed)
         run_together(
@@ -215,6 +231,7 @@ def _take_in(log: DataFrame, source: Source, lake: Lakehouse, accept: Accept) ->
             lambda: accept(accepted, ids),
             lambda: quarantine.append_new(never_stored.drop("submission_id")),
         )
+    return tally
 
 
 def _without_accepted_bodies(decided: DataFrame) -> DataFrame:

@@ -77,3 +77,28 @@ def test_both_topics_share_one_search_for_the_range_of_ids(spark, odd, lake, mon
     monkeypatch.setattr(frame, "agg", agg)
     flows.requests_to_overview(spark, odd.path, lake=lake)
     assert len(aggregated) == 1
+
+
+def test_odd_requests_are_listed_with_their_stored_responses(spark, odd, lake):
+    def listed():
+        return intake.intake_submissions(spark, odd.path, lake=lake).select("request_id", "response_count")
+
+    expected = [(1, 2), (2, 3), (2, 3), (3, 0), (4, 1), (None, 1)]
+    assert_rows(listed(), expected)
+    odd.add("api_requests", [request(9, "ab"), request(1, "z")])
+    assert_rows(listed(), [(1, 3), *expected[1:], (9, 2)])
+
+
+def test_responses_from_before_a_stop_are_counted(spark, lake, tmp_path):
+    for job, question_keys in ((intake.intake_responses, "ab"), (intake.intake_submissions, "bc")):
+        log = [request(1, question_keys)]
+        dataset = DataFolder.create(tmp_path / question_keys, api_requests=log, templates=[{"template_id": "t"}])
+        result = job(spark, dataset.path, lake=lake)
+    assert_rows(result.select("request_id", "response_count"), [(1, 3)])
+
+
+def test_a_first_load_is_listed_without_reading_responses_or_requests_again(spark, odd, lake, capsys):
+    intake.intake_submissions(spark, odd.path, lake=lake).explain("formatted")
+    plan = capsys.readouterr().out
+    assert names.SUBMISSIONS in plan
+    assert not [word for word in (names.RESPONSES, "api_requests", "Broadcast") if word in plan]
